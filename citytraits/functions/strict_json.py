@@ -22,26 +22,33 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def with_json(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
-    """Add ``text``, read with ``schema``, as column ``name``.
+def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add ``text``, parsed once, as a column for ``json_at``; null unless it is exactly one well-formed value.
 
-    The column is null unless the text is exactly one well-formed JSON value of the schema's
-    outer kind. An inner object or array of the wrong kind is null and leaves the rest intact.
     Of a repeated key the last value counts; Spark offers that only as a session setting.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value. So the text is parsed inside an array, followed by
     # its own hash: the hash is the second element only if nothing else came after that value.
-    seal = F.xxhash64(text)
+    seal = F.col("_seal")
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    intact = F.try_variant_get("_sealed", "$[1]", "bigint") == F.col("_seal")
+    intact = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
     return (
-        rows.withColumns({"_sealed": sealed, "_seal": seal})
-        .withColumn(name, computed_once(F.when(intact, F.try_variant_get("_sealed", "$[0]", schema))))
+        rows.withColumn("_seal", F.xxhash64(text))
+        .withColumn("_sealed", sealed)
+        .withColumn(name, computed_once(F.when(intact, F.col("_sealed"))))
         .drop("_sealed", "_seal")
     )
 
 
+def json_at(document: str, path: str = "", schema: str = "variant") -> Column:
+    """The part of a parsed document at a path such as ``.user.id``, read with a declared schema.
+
+    An object or array that is missing or of the wrong kind is null and leaves the rest intact.
+    """
+    return F.try_variant_get(document, f"$[0]{path}", schema)
+
+
 def has_type(leaf: Column, sql_type: str) -> Column:
     """Whether a leaf is present and of the given type; never null."""
     return F.schema_of_variant(leaf).eqNullSafe(sql_type)

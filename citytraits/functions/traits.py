@@ -6,10 +6,12 @@ nodes under ``tree.children[0].children[0]``, and a trait's children are its fac
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citytraits.functions.strict_json import json_number, json_string
+from citytraits.functions.strict_json import computed_once, json_at, json_number, json_string
 
 # The five traits in vector order, each with the zero-based place of the facet that stands for it.
 KEY_FACET_PLACE = {
@@ -22,44 +24,55 @@ KEY_FACET_PLACE = {
 TRAITS = tuple(KEY_FACET_PLACE)
 N_TRAITS = len(TRAITS)
 
-_FACET = "struct<id: variant, percentage: variant>"
-_TRAIT = f"struct<id: variant, percentage: variant, children: array<{_FACET}>>"
-PROFILE_SCHEMA = (
-    f"struct<tree: struct<children: array<struct<children: array<struct<children: array<{_TRAIT}>>>>>>>"
-)
-
-
-def trait_nodes(profile: Column) -> Column:
-    """The trait nodes of a parsed profile as ``(trait, score, children)``; empty if there are none."""
-    branch = F.get(F.get(profile["tree"]["children"], 0)["children"], 0)
-    nodes = F.transform(
-        F.slice(branch["children"], 1, N_TRAITS),
-        lambda node: F.struct(
-            json_string(node["id"]).alias("trait"),
-            json_number(node["percentage"]).alias("score"),
-            node["children"].alias("children"),
-        ),
-    )
-    return F.coalesce(F.filter(nodes, lambda node: node["trait"].isin(*TRAITS)), F.array())
+_TRAIT_PATH = ".tree.children[0].children[0].children"
+_FACET_SCHEMA = "struct<id: variant, percentage: variant>"
+_SLOTS = range(N_TRAITS)
+
 
+def with_key_facets(profiles: DataFrame) -> DataFrame:
+    """Add to a parsed ``profile`` its key ``facets`` as ``(trait, facet, score)``, and ``has_traits``.
+
+    Only the five wanted children are read from the tree, which is several times faster than
+    converting all of it.
+    """
+    traits = [F.col(f"_trait_{slot}") for slot in _SLOTS]
+
+    def key_child(slot: int) -> Column:
+        return F.coalesce(
+            *[
+                F.when(traits[slot] == trait, _node(slot, f".children[{place}]", _FACET_SCHEMA))
+                for trait, place in KEY_FACET_PLACE.items()
+            ]
+        )
 
-def key_facets(nodes: Column) -> Column:
-    """The facet that stands for each trait node, as ``(trait, facet, score)``."""
-    places = F.create_map(*[F.lit(item) for pair in KEY_FACET_PLACE.items() for item in pair])
-    return _usable(
-        F.transform(nodes, lambda node: _facet(node, F.get(node["children"], places[node["trait"]])))
+    return (
+        profiles.withColumns({f"_trait_{slot}": _node(slot, ".id", "string") for slot in _SLOTS})
+        .withColumns({f"_child_{slot}": key_child(slot) for slot in _SLOTS})
+        .select(
+            *profiles.columns,
+            F.arrays_overlap(F.array(*traits), F.lit(list(TRAITS))).eqNullSafe(True).alias("has_traits"),
+            F.array(*[_facet(traits[slot], F.col(f"_child_{slot}")) for slot in _SLOTS]).alias("facets"),
+        )
+        .withColumn("facets", computed_once(_usable(F.col("facets"))))
     )
 
 
-def all_facets(nodes: Column) -> Column:
-    """Every facet of the trait nodes, as ``(trait, facet, score)``."""
-    nested = F.transform(nodes, lambda node: F.transform(node["children"], lambda child: _facet(node, child)))
+def all_facets() -> Column:
+    """Every facet of a parsed ``profile``, as ``(trait, facet, score)``."""
+    nested = F.transform(
+        _trait_nodes(f"children: array<{_FACET_SCHEMA}>"),
+        lambda node: F.transform(node["children"], lambda child: _facet(node["id"], child)),
+    )
     return _usable(F.flatten(F.array_compact(nested)))
 
 
-def without_traits(facets: Column | str) -> Column:
-    """Facets as ``(facet, score)``."""
-    return F.transform(facets, lambda facet: facet.dropFields("trait"))
+def trait_scores() -> Column:
+    """The scores of the traits themselves in a parsed ``profile``, in trait order."""
+    scored = F.transform(
+        _trait_nodes("percentage: variant"),
+        lambda node: F.struct(node["id"].alias("trait"), json_number(node["percentage"]).alias("score")),
+    )
+    return _using_once(scored, scores_by_trait)
 
 
 def scores_by_trait(entries: Column) -> Column:
@@ -72,11 +85,23 @@ def scores_by_trait(entries: Column) -> Column:
     return F.transform(F.lit(list(TRAITS)), last_score)
 
 
-def _facet(node: Column, child: Column) -> Column:
+def without_traits(facets: Column | str) -> Column:
+    """Facets as ``(facet, score)``."""
+    return F.transform(facets, lambda facet: facet.dropFields("trait"))
+
+
+def _node(slot: int, path: str, schema: str) -> Column:
+    return json_at("profile", f"{_TRAIT_PATH}[{slot}]{path}", schema)
+
+
+def _trait_nodes(field: str) -> Column:
+    nodes = json_at("profile", _TRAIT_PATH, f"array<struct<id: string, {field}>>")
+    return F.filter(F.slice(nodes, 1, N_TRAITS), lambda node: node["id"].isin(*TRAITS))
+
+
+def _facet(trait: Column, child: Column) -> Column:
     return F.struct(
-        node["trait"].alias("trait"),
-        json_string(child["id"]).alias("facet"),
-        json_number(child["percentage"]).alias("score"),
+        trait.alias("trait"), json_string(child["id"]).alias("facet"), json_number(child["percentage"]).alias("score")
     )
 
 
@@ -84,12 +109,13 @@ def _usable(facets: Column) -> Column:
     """Drop facets without a name or a score; of two with the same name, keep the later."""
 
     def latest(named: Column) -> Column:
-        names = named["facet"]
-        unrepeated = F.filter(
-            named, lambda one, place: F.array_position(F.reverse(names), one["facet"]) == F.size(named) - place
-        )
-        return F.when(F.size(F.array_distinct(names)) == F.size(named), named).otherwise(unrepeated)
+        names, count = named["facet"], F.size(named)
+        last = F.filter(named, lambda one, place: F.array_position(F.reverse(names), one["facet"]) == count - place)
+        return F.when(F.size(F.array_distinct(names)) == count, named).otherwise(last)
+
+    return _using_once(F.filter(facets, lambda one: one["facet"].isNotNull() & one["score"].isNotNull()), latest)
+
 
-    complete = F.filter(facets, lambda one: one["facet"].isNotNull() & one["score"].isNotNull())
-    # As a lambda's argument the array is built once, however often ``latest`` refers to it.
-    return F.transform(F.array(complete), latest)[0]
+def _using_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``. As a lambda's argument the value is built once, however often it is referred to."""
+    return F.transform(F.array(value), use)[0]

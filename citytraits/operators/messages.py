@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from citytraits.functions import utc
 from citytraits.functions.strict_json import (
+    computed_once,
     has_type,
+    json_at,
     json_boolean,
     json_integer,
     json_number,
@@ -37,7 +39,8 @@ def screen_messages(raw: DataFrame) -> DataFrame:
         .when(~has_type(user["protected"], "BOOLEAN"), "bad_protected")
     )
     point = message["coordinates"]["coordinates"]
-    typed = with_json(raw, "_message", F.col("payload"), MESSAGE_SCHEMA).select(
+    parsed = with_json(raw, "_json", F.col("payload"))
+    typed = parsed.withColumn("_message", computed_once(json_at("_json", schema=MESSAGE_SCHEMA))).select(
         "seq",
         "received_at",
         json_integer(message["id"]).alias("id"),

@@ -6,32 +6,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citytraits.functions.http import succeeded
-from citytraits.functions.strict_json import computed_once, json_number, json_string, with_json
-from citytraits.functions.traits import N_TRAITS, PROFILE_SCHEMA, TRAITS, key_facets, scores_by_trait, trait_nodes
+from citytraits.functions.strict_json import computed_once, json_at, json_number, json_string, with_json
+from citytraits.functions.traits import N_TRAITS, TRAITS, scores_by_trait, with_key_facets
 from citytraits.operators.ordering import latest_per_key
 from citytraits.session import materialize, union_all
 
 RESPONSE_ORDER = ("scored_at", "response_id")
 
-_NODE_SCHEMA = "struct<id: variant, percentage: variant, children: variant>"
 _LEVELS_PER_PASS = 5
 
 
 def screen_responses(responses: DataFrame) -> DataFrame:
-    """Add each answer's trait ``nodes`` and key ``facets``, and a ``reason`` if a trait gives no facet."""
+    """Add each answer's parsed ``profile`` and key ``facets``, and a ``reason`` if a trait gives no facet."""
     reason = (
         F.when(~succeeded(), "http_error")
-        .when(F.col("_corrupt"), "corrupt")
-        .when(F.size("nodes") == 0, "no_traits")
+        .when(json_at("profile", schema="struct<>").isNull(), "corrupt")
+        .when(~F.col("has_traits"), "no_traits")
         .when(F.size("missing_traits") > 0, "incomplete")
     )
     return (
-        with_json(responses, "_profile", F.when(succeeded(), F.col("body")), PROFILE_SCHEMA)
-        .withColumns({"_corrupt": F.col("_profile").isNull(), "nodes": trait_nodes(F.col("_profile"))})
-        .withColumn("facets", computed_once(key_facets(F.col("nodes"))))
+        with_key_facets(with_json(responses, "profile", F.when(succeeded(), F.col("body"))))
         .withColumn("missing_traits", F.array_except(F.lit(sorted(TRAITS)), F.col("facets.trait")))
         .withColumn("reason", reason)
-        .drop("_profile", "_corrupt")
+        .drop("has_traits")
     )
 
 
@@ -68,58 +65,75 @@ def trait_vectors(answers: DataFrame, *columns: str) -> DataFrame:
 def tree_nodes(responses: DataFrame) -> DataFrame:
     """Every node of every profile tree, at any depth.
 
-    A pass opens several levels without a shuffle, which is enough for ordinary trees. Only the
+    A pass unfolds several levels without a shuffle, which is enough for ordinary trees. Only the
     branches that go deeper enter another pass.
     """
     bodies = responses.where(succeeded()).select("response_id", "body").distinct()
-    trees = with_json(bodies, "_profile", F.col("body"), f"struct<tree: {_NODE_SCHEMA}>")
-    root = _tree_node(F.col("_profile.tree"), F.lit("0"), F.lit(0), F.lit(None).cast("string"))
-    closed = trees.where(F.col("_profile.tree").isNotNull()).select("response_id", F.inline(F.array(root)))
-    opened = []
-    while not opened or not closed.isEmpty():
-        for _ in range(_LEVELS_PER_PASS):
-            closed = _open_level(closed)
-        nodes = materialize(closed)
-        opened.append(nodes.where(F.col("children").isNull()).drop("children"))
-        closed = nodes.where(F.col("children").isNotNull())
-    return union_all(opened)
-
-
-def _tree_node(node: Column, path: Column, depth: Column, parent_id: Column) -> Column:
-    """A node that counts as a leaf until its ``children`` are opened."""
-    return F.struct(
-        path.alias("node_path"),
-        depth.alias("depth"),
-        json_string(node["id"]).alias("node_id"),
-        parent_id.alias("parent_id"),
-        json_number(node["percentage"]).alias("percentage"),
-        F.lit(True).alias("is_leaf"),
-        node["children"].alias("children"),
+    branches = with_json(bodies, "profile", F.col("body")).select(
+        "response_id",
+        F.lit("0").alias("node_path"),
+        F.lit(0).alias("depth"),
+        F.lit(None).cast("string").alias("parent_id"),
+        computed_once(json_at("profile", ".tree", _branch_schema(_LEVELS_PER_PASS))).alias("node"),
     )
-
-
-def _open_level(nodes: DataFrame) -> DataFrame:
-    """Replace each node that still holds its ``children`` by itself without them, and by each of them."""
-    elements = F.try_variant_get("children", "$", f"array<{_NODE_SCHEMA}>")
-    childless = F.coalesce(F.size(F.array_compact("_elements")) <= 0, F.lit(True))
-    itself = F.struct(
-        "node_path",
-        "depth",
-        "node_id",
-        "parent_id",
-        "percentage",
-        "is_leaf",
-        F.lit(None).cast("variant").alias("children"),
-    )
-    place = F.col("_place")
-    child = _tree_node(F.col("_child"), F.concat_ws(".", "node_path", place - 1), F.col("depth") + 1, F.col("node_id"))
-    # Place 0 stands for the node itself, as does the null place of a node without elements.
+    passes = []
+    while True:
+        branches = branches.where(F.col("node").isNotNull())
+        nodes = materialize(_unfold(branches))
+        passes.append(nodes.drop("deeper"))
+        unfinished = nodes.where(F.size("deeper") > 0)
+        if unfinished.isEmpty():
+            return union_all(passes)
+        branches = unfinished.select("*", F.posexplode("deeper").alias("place", "child")).select(
+            "response_id",
+            F.concat_ws(".", "node_path", "place").alias("node_path"),
+            (F.col("depth") + 1).alias("depth"),
+            F.col("node_id").alias("parent_id"),
+            F.try_variant_get("child", "$", _branch_schema(_LEVELS_PER_PASS)).alias("node"),
+        )
+
+
+def _branch_schema(levels: int) -> str:
+    """A node and its descendants, so many levels in all. Whatever lies below stays a variant."""
+    if levels == 0:
+        return "variant"
+    return f"struct<id: variant, percentage: variant, children: array<{_branch_schema(levels - 1)}>>"
+
+
+def _unfold(branches: DataFrame) -> DataFrame:
+    """One row per node of each branch; the nodes of the last level keep their children in ``deeper``.
+
+    At every level, a row with a ``node`` becomes the finished row of that node, at place 0, followed
+    by a row for each child. A finished row has no ``node`` and passes through.
+    """
+    node, place = F.col("node"), F.col("place")
     is_child = F.coalesce(place, F.lit(0)) > 0
-    return (
-        nodes.withColumn("_elements", elements)
-        .withColumn("is_leaf", F.col("is_leaf") & childless)
-        .select("*", F.posexplode_outer(F.array_prepend("_elements", F.lit(None))).alias("_place", "_child"))
-        .where(~is_child | F.col("_child").isNotNull())
-        .select("response_id", F.when(is_child, child).otherwise(itself).alias("node"))
-        .select("response_id", "node.*")
+
+    def described(children: Column) -> Column:
+        facts = F.struct(
+            json_string(node["id"]).alias("node_id"),
+            F.col("parent_id"),
+            json_number(node["percentage"]).alias("percentage"),
+            F.coalesce(~F.exists(children, F.isnotnull), F.lit(True)).alias("is_leaf"),
+        )
+        return F.when(node.isNotNull(), facts).otherwise(F.col("facts"))
+
+    rows = branches.withColumn("facts", F.lit(None))
+    for _ in range(_LEVELS_PER_PASS - 1):
+        itself_and_children = F.posexplode_outer(F.array_prepend(node["children"], F.lit(None)))
+        rows = (
+            rows.withColumn("facts", described(node["children"]))
+            .select("response_id", "node_path", "depth", "facts", itself_and_children.alias("place", "node"))
+            .where(~is_child | node.isNotNull())
+            .withColumns(
+                {
+                    "node_path": F.concat_ws(".", "node_path", F.when(is_child, place - 1)),
+                    "depth": F.col("depth") + is_child.cast("int"),
+                    "parent_id": F.col("facts.node_id"),
+                }
+            )
+        )
+    objects = F.transform(node["children"], lambda child: F.try_variant_get(child, "$", "struct<>"))
+    return rows.withColumn("facts", described(objects)).select(
+        "response_id", "node_path", "depth", "facts.*", node["children"].alias("deeper")
     )

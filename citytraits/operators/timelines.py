@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from citytraits import limits
 from citytraits.functions.http import succeeded
-from citytraits.functions.strict_json import has_type, json_integer, json_string, json_time, with_json
+from citytraits.functions.strict_json import has_type, json_at, json_integer, json_string, json_time, with_json
 from citytraits.operators.ordering import first_per_key, latest_per_key, with_place
 from citytraits.session import materialize
 
@@ -39,7 +39,8 @@ def screen_pages(pages: DataFrame) -> DataFrame:
         .when(~(has_type(item["id"], "BIGINT") & has_type(item["user"]["id"], "BIGINT")), "bad_element")
     )
     return (
-        with_json(pages, "_items", F.when(succeeded(), F.col("body")), PAGE_SCHEMA)
+        with_json(pages, "_json", F.when(succeeded(), F.col("body")))
+        .withColumn("_items", json_at("_json", schema=PAGE_SCHEMA))
         .withColumn("_unreadable", F.col("_items").isNull())
         .withColumn("body", F.when(unreadable, F.col("body")))
         .select(*pages.columns, unreadable, F.posexplode_outer("_items").alias("item_no", "_item"))

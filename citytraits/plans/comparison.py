@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from citytraits.functions.traits import N_TRAITS, all_facets
 from citytraits.operators import comparison, neighbors, profiles, responses
@@ -37,7 +36,7 @@ def city_shrunk_means(spark: SparkSession, data: Data) -> DataFrame:
 
 def facet_variance_split(spark: SparkSession, data: Data) -> DataFrame:
     """Find which of all facets tell cities apart best, by the share of variance that the city explains."""
-    members = Inputs(spark, data).scored_members(all_facets(F.col("nodes")).alias("facets"))
+    members = Inputs(spark, data).scored_members(all_facets().alias("facets"))
     return comparison.variance_split(profiles.summarize(responses.facet_scores(members, "city"), "city"))
 
 

@@ -75,7 +75,7 @@ def city_from_traits(spark: SparkSession, data: Data, output: Output = None) ->
     Writes ``model``, ``predictions``, ``confusion`` and ``accuracy``.
     """
     folder = Folder.for_output(spark, output)
-    members = materialize(Inputs(spark, data).scored_members(all_facets(F.col("nodes")).alias("facets")))
+    members = materialize(Inputs(spark, data).scored_members(all_facets().alias("facets")))
     training = members.where(_trains("response_id"))
     if training.isEmpty():
         return local_frame(spark, [], _PREDICTION_SCHEMA)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytraits import limits
-from citytraits.functions.traits import scores_by_trait
+from citytraits.functions.traits import trait_scores
 from citytraits.operators import lexicon, profiles, progress, reliability, responses, roster, sketches, timelines, writing
 from citytraits.operators.ordering import first_per_key
 from citytraits.plans import collection, steps
@@ -98,8 +98,7 @@ def city_trait_means(spark: SparkSession, data: Data, output: Output = None) ->
 
 def city_big_five(spark: SparkSession, data: Data) -> DataFrame:
     """Give each city one row with the means of the five traits themselves, not of their key facets."""
-    trait_scores = scores_by_trait(F.col("nodes")).alias("trait_scores")
-    return profiles.trait_columns(Inputs(spark, data).scored_members(trait_scores))
+    return profiles.trait_columns(Inputs(spark, data).scored_members(trait_scores().alias("trait_scores")))
 
 
 def city_mean_by_batch(spark: SparkSession, data: Data, *, batch_size: int = limits.BATCH_SIZE) -> DataFrame:

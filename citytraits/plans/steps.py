@@ -49,7 +49,7 @@ def lines_after_quarantine(screened: DataFrame, quarantine: Folder) -> DataFrame
 def responses_after_quarantine(screened: DataFrame, quarantine: Folder) -> DataFrame:
     """Parse the scoring answers once, store those without any key facet, and return the others."""
     unusable = F.size("facets") == 0
-    screened = materialize(screened.withColumn("body", F.when(unusable, F.col("body"))).drop("nodes"))
+    screened = materialize(screened.withColumn("body", F.when(unusable, F.col("body"))).drop("profile"))
     quarantine.write_table(responses.rejects(screened.where(unusable)))
     return responses.usable(screened, "facets")
 
