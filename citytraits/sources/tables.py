@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from citytraits.session import local_frame
 from citytraits.sources.folders import Folder
 
 # Either a folder that holds ``<table>.parquet`` for each table, or a path for each table.
@@ -35,6 +36,14 @@ SCHEMAS = {
     "trait_lexicon": "term string, facet string, weight double",
 }
 
+# The gazetteer of a run that names none: collection order, name, and west, south, east and north in degrees.
+DEFAULT_CITIES = (
+    (0, "Chicago", -88.0, 41.6, -87.5, 42.0),
+    (1, "Rio", -43.8, -23.0, -43.1, -22.7),
+    (2, "California", -124.4, 32.5, -114.1, 42.0),
+    (3, "NewYork", -74.2, 40.5, -73.7, 40.9),
+)
+
 _FORMATS = {".parquet": "parquet", ".csv": "csv", ".json": "json", ".jsonl": "json"}
 _OPTIONS = {
     "csv": {"header": "true", "multiLine": "true", "escape": '"', "mode": "FAILFAST"},
@@ -43,12 +52,20 @@ _OPTIONS = {
 _SPLIT_BYTES = 128 << 20
 
 
+class MissingTableError(LookupError):
+    """A job needs a table for which it was given no path."""
+
+    def __init__(self, table: str):
+        super().__init__(f"This job reads {table}, but no path was given for it.")
+        self.table = table
+
+
 def table_path(data: Data, table: str) -> str:
     """Where ``data`` says that a table lies."""
     if not isinstance(data, Mapping):
         return f"{os.fspath(data).rstrip('/')}/{table}.parquet"
     if table not in data:
-        raise ValueError(f"This job reads {table}, but no path was given for it.")
+        raise MissingTableError(table)
     return os.fspath(data[table])
 
 
@@ -56,8 +73,10 @@ def read_table(spark: SparkSession, data: Data, table: str) -> DataFrame:
     """Read a file or folder with the table's declared schema.
 
     The path's suffix picks Parquet, CSV with a header, or JSON lines. Any other path is plain
-    text for the roster and Parquet for the other tables.
+    text for the roster and Parquet for the other tables. Without a path, ``city_boxes`` is ``DEFAULT_CITIES``.
     """
+    if table == "city_boxes" and isinstance(data, Mapping) and table not in data:
+        return local_frame(spark, DEFAULT_CITIES, SCHEMAS[table])
     return _load(spark.read, table, table_path(data, table))
 
 
