@@ -46,9 +46,10 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple])
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, job: str, folder: str | Path) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, job: str, folder: str | Path) -> None:
     """The same columns, types and rows as the job's SQL gives."""
-    actual, expected = result.toArrow(), duck(folder, duckdb_sql.statement(job))
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = duck(folder, duckdb_sql.statement(job))
     assert [(field.name, _kind(field.type)) for field in actual.schema] == [
         (field.name, _kind(field.type)) for field in expected.schema
     ]
