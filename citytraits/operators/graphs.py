@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citytraits.session import BROADCAST_ROWS, materialize, union_all
+from citytraits.sources.folders import scratch_table
 
 _HOPS_WHEN_BROADCAST = 7
 
@@ -39,7 +40,7 @@ def find_roots(links: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFr
                 (F.col("depth") + F.coalesce("next.depth", F.lit(0))).alias("depth"),
                 F.coalesce("next.arrived", F.lit(True)).alias("arrived"),
             )
-        moved = materialize(climbing)
+        moved = scratch_table(climbing)
         finished.append(moved.where("arrived"))
         climbing = moved.where("not arrived")
     return union_all(finished).drop("arrived")
@@ -54,7 +55,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     def between_different(pairs: DataFrame) -> DataFrame:
         ordered = pairs.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        return materialize(ordered.distinct())
+        return scratch_table(ordered.distinct())
 
     edges = between_different(edges)
     merges = [edges.limit(0).toDF("node", "root")]

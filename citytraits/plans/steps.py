@@ -11,7 +11,7 @@ from citytraits.functions.text import city_name
 from citytraits.operators import messages, responses, roster
 from citytraits.operators.geofence import Geofence
 from citytraits.session import materialize
-from citytraits.sources.folders import Folder
+from citytraits.sources.folders import Folder, scratch_table
 
 _MEMBER_SCHEMA = "screen_name string, number bigint, city string, n_lines bigint, city_key string"
 
@@ -29,8 +29,7 @@ def stored_by(rows: DataFrame, column: str) -> DataFrame:
 
     Rebalancing gives a rare value one file and spreads a hot one over many.
     """
-    scratch = Folder.for_output(rows.sparkSession, None)
-    return scratch.write_table(rows.hint("rebalance", column), partition_by=[column])
+    return scratch_table(rows.hint("rebalance", column), partition_by=[column])
 
 
 def waves(work: DataFrame) -> Iterator[DataFrame]:

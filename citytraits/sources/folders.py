@@ -96,3 +96,12 @@ class Folder:
     def stage(self, build: Callable[[], DataFrame]) -> DataFrame:
         """Like ``write_table``, but a rerun that finds the table does not even call ``build``."""
         return self.read_table() if self.exists() else self.write_table(build())
+
+
+def scratch_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared checkpoint folder.
+
+    A checkpoint inherits the size that Spark estimated for its plan, which a loop of self-joins
+    squares in every pass until planning takes minutes. A table has its true size.
+    """
+    return Folder.for_output(rows.sparkSession, None).write_table(rows, partition_by)

@@ -76,10 +76,9 @@ def test_quantiles_are_scores_of_about_the_right_rank(spark, sample_tables):
 def test_frequent_terms(spark, sample_tables):
     query = """SELECT city, term, count(*), CAST(sum(count(*)) OVER (PARTITION BY city) AS BIGINT),
         term IN (SELECT term FROM trait_lexicon)
-        FROM (SELECT city, unnest(regexp_extract_all(lower(text), '[a-z]+')) AS term
-            FROM stored_statuses JOIN members USING (screen_name))
+        FROM tokens JOIN members USING (screen_name)
         GROUP BY city, term"""
-    exact = {row[:2]: row[2:] for row in duck_rows(sample_tables, "stored_statuses, members", query)}
+    exact = {row[:2]: row[2:] for row in duck_rows(sample_tables, "tokens, members", query)}
     found = {row[:2]: row[2:] for row in rows_of(behaviour.approx_city_terms(spark, sample_tables))}
     assert {key for key, (count, total, _) in exact.items() if count >= 0.005 * total} <= found.keys()
     for key, (estimate, total, known) in found.items():
