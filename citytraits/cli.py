@@ -125,7 +125,7 @@ def _add_paths(command: argparse.ArgumentParser, job: Job) -> None:
         tables.add_argument(option, dest=table, metavar="PATH", help=f"read {table} from here instead")
     if "output" in inspect.signature(job).parameters:
         command.add_argument("--output", metavar="FOLDER", required=True, help="the run's folder; reuse it to resume")
-    command.add_argument("--result", metavar="FOLDER", help="write the returned rows as Parquet instead of showing some")
+    command.add_argument("--result", metavar="FOLDER", help="write the rows as Parquet instead of showing some")
     command.add_argument("--master", help="a Spark master such as local[8]; leave it out under spark-submit")
 
 

@@ -1,29 +1,71 @@
 """JSON parsing that neither repairs nor coerces.
 
 ``from_json`` turns the number 7 into the string "7" and accepts text after the closing brace.
-Here a text is parsed as a variant and laid over a declared schema whose leaves stay variants,
-so that each leaf is taken only if it has the expected JSON type.
+Here a text is parsed as a variant, and a field is taken only if it has the expected JSON type.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citytraits.functions.once import computed_once
+
 _UTC_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
 
-def computed_once(value: Column) -> Column:
-    """``value`` behind a one-row generator, for costly columns that are filtered on.
+@dataclass(frozen=True, eq=False)
+class Json:
+    """A place in a variant column. Each reader gives null where the value is missing or of another type."""
 
-    Catalyst pushes a filter through a projection by copying the projected expression into it.
-    It cannot push one through the generator that yields the column.
-    """
-    return F.explode(F.array(value))
+    variant: Column | str
+    path: str = "$"
+
+    def at(self, steps: str) -> Json:
+        """A place further inside, such as ``.user.id`` or ``[0]``."""
+        return Json(self.variant, self.path + steps)
+
+    def typed(self, schema: str) -> Column:
+        """The value read with a declared schema. A part of the wrong kind is null and spares the rest.
+
+        Spark casts leaves between types, so declare a leaf as ``variant`` and read it with ``Json``,
+        or a string as ``binary``, which nothing else can be cast to.
+        """
+        return F.try_variant_get(self.variant, self.path, schema)
+
+    def is_object(self) -> Column:
+        """Whether an object is here; never null."""
+        return self.typed("struct<>").isNotNull()
+
+    def string(self) -> Column:
+        """A JSON string."""
+        return self.typed("binary").cast("string")
 
+    def boolean(self) -> Column:
+        """``true`` or ``false``."""
+        return F.create_map(F.lit("true"), F.lit(True), F.lit("false"), F.lit(False))[self._unquoted()]
 
-def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add ``text``, parsed once, as a column for ``json_at``; null unless it is exactly one well-formed value.
+    def number(self) -> Column:
+        """Any JSON number, as a double."""
+        return self._unquoted().try_cast("double")
+
+    def integer(self) -> Column:
+        """An integer that fits 64 bits."""
+        return F.when(F.schema_of_variant(self.typed("variant")) == "BIGINT", self.typed("bigint"))
+
+    def time(self) -> Column:
+        """A real UTC time written like ``2024-03-05T17:23:15Z``."""
+        return F.regexp_extract(self.typed("string"), _UTC_TIME, 0).try_cast("timestamp")
+
+    def _unquoted(self) -> Column:
+        """The text of any value but a string."""
+        return F.when(self.typed("binary").isNull(), self.typed("string"))
+
+
+def with_document(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add ``text``, parsed once, as a column for ``document``; null unless it is exactly one well-formed value.
 
     Of a repeated key the last value counts; Spark offers that only as a session setting.
     """
@@ -36,50 +78,10 @@ def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
     return (
         rows.withColumn("_seal", F.xxhash64(text))
         .withColumn("_sealed", sealed)
-        .withColumn(name, computed_once(F.when(intact, F.col("_sealed"))))
-        .drop("_sealed", "_seal")
+        .select(*rows.columns, computed_once(F.when(intact, F.col("_sealed"))).alias(name))
     )
 
 
-def json_at(document: str, path: str = "", schema: str = "variant") -> Column:
-    """The part of a parsed document at a path such as ``.user.id``, read with a declared schema.
-
-    An object or array that is missing or of the wrong kind is null and leaves the rest intact.
-    """
-    return F.try_variant_get(document, f"$[0]{path}", schema)
-
-
-def has_type(leaf: Column, sql_type: str) -> Column:
-    """Whether a leaf is present and of the given type; never null."""
-    return F.schema_of_variant(leaf).eqNullSafe(sql_type)
-
-
-def _only(leaf: Column, sql_type: str) -> Column:
-    return F.when(has_type(leaf, sql_type), F.try_variant_get(leaf, "$", sql_type))
-
-
-def json_string(leaf: Column) -> Column:
-    """The leaf if it is a JSON string, else null."""
-    return _only(leaf, "STRING")
-
-
-def json_boolean(leaf: Column) -> Column:
-    """The leaf if it is ``true`` or ``false``, else null."""
-    return _only(leaf, "BOOLEAN")
-
-
-def json_integer(leaf: Column) -> Column:
-    """The leaf if it is an integer that fits 64 bits, else null."""
-    return _only(leaf, "BIGINT")
-
-
-def json_number(leaf: Column) -> Column:
-    """The leaf as a double if it is any JSON number, else null."""
-    kind = F.substring_index(F.schema_of_variant(leaf), "(", 1)
-    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), F.try_variant_get(leaf, "$", "double"))
-
-
-def json_time(leaf: Column) -> Column:
-    """The leaf if it is a real UTC time written like ``2024-03-05T17:23:15Z``, else null."""
-    text = F.try_variant_get(leaf, "$", "string")
-    return F.when(text.rlike(_UTC_TIME), text.try_cast("timestamp"))
+def document(name: str) -> Json:
+    """The root of the document in a column that ``with_document`` added."""
+    return Json(name, "$[0]")

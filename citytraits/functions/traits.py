@@ -6,12 +6,14 @@ nodes under ``tree.children[0].children[0]``, and a trait's children are its fac
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citytraits.functions.strict_json import computed_once, json_at, json_number, json_string
+from citytraits.functions.once import all_computed_once, computed_once, using_once
+from citytraits.functions.strict_json import Json, document
 
 # The five traits in vector order, each with the zero-based place of the facet that stands for it.
 KEY_FACET_PLACE = {
@@ -24,43 +26,27 @@ KEY_FACET_PLACE = {
 TRAITS = tuple(KEY_FACET_PLACE)
 N_TRAITS = len(TRAITS)
 
-_TRAIT_PATH = ".tree.children[0].children[0].children"
-_FACET_SCHEMA = "struct<id: variant, percentage: variant>"
-_SLOTS = range(N_TRAITS)
+PROFILE = document("profile")
+NODE_FIELDS = "id: binary, percentage: variant"
+
+_TRAIT_NODES = PROFILE.at(".tree.children[0].children[0].children")
 
 
 def with_key_facets(profiles: DataFrame) -> DataFrame:
     """Add to a parsed ``profile`` its key ``facets`` as ``(trait, facet, score)``, and ``has_traits``.
 
-    Only the five wanted children are read from the tree, which is several times faster than
-    converting all of it.
+    Only the five wanted children are read from the tree, and with no higher-order function, so that
+    all of it is compiled. That is several times faster than picking them from ``all_facets``.
     """
-    traits = [F.col(f"_trait_{slot}") for slot in _SLOTS]
-
-    def key_child(slot: int) -> Column:
-        return F.coalesce(
-            *[
-                F.when(traits[slot] == trait, _node(slot, f".children[{place}]", _FACET_SCHEMA))
-                for trait, place in KEY_FACET_PLACE.items()
-            ]
-        )
-
-    return (
-        profiles.withColumns({f"_trait_{slot}": _node(slot, ".id", "string") for slot in _SLOTS})
-        .withColumns({f"_child_{slot}": key_child(slot) for slot in _SLOTS})
-        .select(
-            *profiles.columns,
-            F.arrays_overlap(F.array(*traits), F.lit(list(TRAITS))).eqNullSafe(True).alias("has_traits"),
-            F.array(*[_facet(traits[slot], F.col(f"_child_{slot}")) for slot in _SLOTS]).alias("facets"),
-        )
-        .withColumn("facets", computed_once(_usable(F.col("facets"))))
-    )
+    traits, children, candidates, results = _key_facet_steps()
+    slots = profiles.select("*", *traits).select("*", *children).select("*", candidates)
+    return slots.select(*profiles.columns, *results)
 
 
 def all_facets() -> Column:
     """Every facet of a parsed ``profile``, as ``(trait, facet, score)``."""
     nested = F.transform(
-        _trait_nodes(f"children: array<{_FACET_SCHEMA}>"),
+        _trait_nodes(f"children: array<struct<{NODE_FIELDS}>>"),
         lambda node: F.transform(node["children"], lambda child: _facet(node["id"], child)),
     )
     return _usable(F.flatten(F.array_compact(nested)))
@@ -70,9 +56,9 @@ def trait_scores() -> Column:
     """The scores of the traits themselves in a parsed ``profile``, in trait order."""
     scored = F.transform(
         _trait_nodes("percentage: variant"),
-        lambda node: F.struct(node["id"].alias("trait"), json_number(node["percentage"]).alias("score")),
+        lambda node: F.struct(node["id"].alias("trait"), Json(node["percentage"]).number().alias("score")),
     )
-    return _using_once(scored, scores_by_trait)
+    return using_once(scored, scores_by_trait)
 
 
 def scores_by_trait(entries: Column) -> Column:
@@ -90,19 +76,37 @@ def without_traits(facets: Column | str) -> Column:
     return F.transform(facets, lambda facet: facet.dropFields("trait"))
 
 
-def _node(slot: int, path: str, schema: str) -> Column:
-    return json_at("profile", f"{_TRAIT_PATH}[{slot}]{path}", schema)
+@cache
+def _key_facet_steps() -> tuple[list[Column], list[Column], Column, list[Column]]:
+    """The columns of each step from a tree to its key facets. They are many, so they are built once."""
+    nodes = {f"_slot_{slot}": _TRAIT_NODES.at(f"[{slot}]") for slot in range(N_TRAITS)}
+    traits = {slot: F.col(f"{slot}_trait") for slot in nodes}
+    has_traits = F.arrays_overlap(F.array(*traits.values()), F.lit(list(TRAITS))).eqNullSafe(True)
+    facets = computed_once(_usable_of_few([F.col(slot) for slot in nodes]))
+    return (
+        [node.at(".id").string().alias(f"{slot}_trait") for slot, node in nodes.items()],
+        [_key_child(node, traits[slot]).alias(f"{slot}_child") for slot, node in nodes.items()],
+        all_computed_once(**{slot: _facet(traits[slot], F.col(f"{slot}_child")) for slot in nodes}),
+        [has_traits.alias("has_traits"), facets.alias("facets")],
+    )
+
+
+def _key_child(node: Json, trait: Column) -> Column:
+    choices = [
+        F.when(trait == name, node.at(f".children[{place}]").typed(f"struct<{NODE_FIELDS}>"))
+        for name, place in KEY_FACET_PLACE.items()
+    ]
+    return F.coalesce(*choices)
 
 
 def _trait_nodes(field: str) -> Column:
-    nodes = json_at("profile", _TRAIT_PATH, f"array<struct<id: string, {field}>>")
+    nodes = _TRAIT_NODES.typed(f"array<struct<id: string, {field}>>")
     return F.filter(F.slice(nodes, 1, N_TRAITS), lambda node: node["id"].isin(*TRAITS))
 
 
 def _facet(trait: Column, child: Column) -> Column:
-    return F.struct(
-        trait.alias("trait"), json_string(child["id"]).alias("facet"), json_number(child["percentage"]).alias("score")
-    )
+    name, score = child["id"].cast("string"), Json(child["percentage"]).number()
+    return F.struct(trait.alias("trait"), name.alias("facet"), score.alias("score"))
 
 
 def _usable(facets: Column) -> Column:
@@ -113,9 +117,14 @@ def _usable(facets: Column) -> Column:
         last = F.filter(named, lambda one, place: F.array_position(F.reverse(names), one["facet"]) == count - place)
         return F.when(F.size(F.array_distinct(names)) == count, named).otherwise(last)
 
-    return _using_once(F.filter(facets, lambda one: one["facet"].isNotNull() & one["score"].isNotNull()), latest)
+    return using_once(F.filter(facets, lambda one: one["facet"].isNotNull() & one["score"].isNotNull()), latest)
 
 
-def _using_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``. As a lambda's argument the value is built once, however often it is referred to."""
-    return F.transform(F.array(value), use)[0]
+def _usable_of_few(facets: Sequence[Column]) -> Column:
+    """``_usable``, unrolled over a fixed number of facets."""
+    names = [F.when(facet["score"].isNotNull(), facet["facet"]) for facet in facets]
+    parts = []
+    for place, (facet, name) in enumerate(zip(facets, names, strict=True)):
+        overwritten = name.isin(*names[place + 1 :]).eqNullSafe(True)
+        parts.append(F.array_repeat(facet, (name.isNotNull() & ~overwritten).cast("int")))
+    return F.concat(*parts)

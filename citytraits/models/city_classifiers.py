@@ -20,6 +20,10 @@ from citytraits.session import materialize
 _SHRINKAGE = 0.05
 # Words are hashed, which bounds the row of even the most prolific author.
 _WORD_BUCKETS = 1 << 18
+_MAX_FACETS = 256
+# A model has a weight per city and feature and travels to every task. It takes only as many of the
+# commonest features as keep it to this many weights, 128 MiB.
+_MAX_WEIGHTS = 1 << 24
 
 
 def fit_discriminant(users: DataFrame) -> DataFrame:
@@ -28,8 +32,10 @@ def fit_discriminant(users: DataFrame) -> DataFrame:
     Facets of one trait move together, and what tells cities apart is how they differ from each
     other, so the model needs the whole covariance. It is a table with one row per city.
     """
-    scores = users.select(F.inline("facets"))
-    means = dict(sorted(scores.groupBy("facet").agg(F.avg("score")).collect()))
+    n_users, n_cities = users.agg(F.count("*"), F.count_distinct("city")).first()
+    facets = users.select(F.inline("facets")).groupBy("facet").agg(F.avg("score"), F.count("*").alias("n"))
+    commonest = facets.orderBy(F.desc("n"), "facet").limit(_affordable_features(n_cities, _MAX_FACETS))
+    means = {facet: mean for facet, mean, _ in sorted(commonest.collect())}
     width = len(means)
     rows = users.select("screen_name", "city", _centred_entries(means))
     cities = materialize(
@@ -47,7 +53,7 @@ def fit_discriminant(users: DataFrame) -> DataFrame:
     )
     total = rows.select(F.lit("total").alias("key"), "screen_name", "entries")
     scatter = {key: to_matrix(gram) for key, gram in gram_matrices(total.unionByName(between), width).collect()}
-    within = (scatter["total"] - scatter["between"]) / users.count()
+    within = (scatter["total"] - scatter["between"]) / n_users
     precision = np.linalg.inv((1 - _SHRINKAGE) * within + np.diag(_SHRINKAGE * np.diag(within) + 1e-9))
 
     def discriminants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,7 +86,8 @@ def predict_by_discriminant(model: DataFrame, users: DataFrame) -> DataFrame:
             best = (to_dense(batch["entries"], weights.shape[1]) @ weights.T + intercepts).argmax(axis=1)
             yield batch.select(["screen_name", "city"]).append_column("predicted_city", cities.take(best))
 
-    rows = users.select("screen_name", "city", _centred_entries(dict(zip(fitted[0].facets, fitted[0].means))))
+    means = dict(zip(fitted[0].facets, fitted[0].means, strict=True))
+    rows = users.select("screen_name", "city", _centred_entries(means))
     return rows.mapInArrow(predict, "screen_name string, city string, predicted_city string")
 
 
@@ -94,16 +101,19 @@ def word_sets(statuses: DataFrame) -> DataFrame:
     users = words.groupBy("screen_name").agg(
         F.collect_set(F.pmod(F.hash("col"), F.lit(_WORD_BUCKETS))).alias("buckets"), F.max("pos").alias("longest")
     )
-    return users.where(F.col("longest") > 0).select("screen_name", F.col("buckets").cast("array<string>").alias("words"))
+    writers = users.where(F.col("longest") > 0)
+    return writers.select("screen_name", F.col("buckets").cast("array<string>").alias("words"))
 
 
 def fit_word_classifier(users: DataFrame, smoothing: float) -> PipelineModel:
     """Naive Bayes from ``words`` to ``city``. The model adds ``predicted_city`` and needs only ``words``."""
     indexer = StringIndexer(inputCol="city", outputCol="label").fit(users)
+    (cities,) = indexer.labelsArray
+    n_words = _affordable_features(len(cities), _WORD_BUCKETS)
     stages = [
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=_WORD_BUCKETS),
+        CountVectorizer(inputCol="words", outputCol="features", vocabSize=n_words),
         NaiveBayes(smoothing=smoothing),
-        IndexToString(inputCol="prediction", outputCol="predicted_city", labels=indexer.labelsArray[0]),
+        IndexToString(inputCol="prediction", outputCol="predicted_city", labels=cities),
     ]
     return Pipeline(stages=stages).fit(indexer.transform(users))
 
@@ -128,6 +138,10 @@ def accuracy(confused: DataFrame, training: DataFrame) -> DataFrame:
     )
 
 
+def _affordable_features(n_cities: int, wanted: int) -> int:
+    return max(min(wanted, _MAX_WEIGHTS // n_cities), 1)
+
+
 def _centred_entries(means: dict[str, float]) -> Column:
     """A row's known ``facets`` as ``(index, value)``, each less its mean."""
     names, centre = F.lit(list(means)), F.lit(list(means.values()))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citytraits.session import materialize
+from citytraits.session import materialize_counted
 
 # A Gram matrix of this width takes 128 MiB.
 MAX_WIDTH = 4096
@@ -42,8 +43,8 @@ def gram_matrices(rows: DataFrame, width: int, rows_per_shard: int = _ROWS_PER_S
     def add(shards: pa.Table) -> pa.Table:
         return packed(shards, sum(to_matrix(gram.as_py()) for gram in shards["gram"]))
 
-    rows = materialize(rows.select("key", "screen_name", "entries"))
-    n_shards = max(math.ceil(rows.count() / rows_per_shard), 1)
+    rows, count = materialize_counted(rows.select("key", "screen_name", "entries"))
+    n_shards = max(math.ceil(count / rows_per_shard), 1)
     schema = "key string, shard bigint, gram binary"
     sharded = rows.withColumn("shard", F.pmod(F.xxhash64("screen_name"), F.lit(n_shards)))
     sums = sharded.groupBy("key", "shard").applyInArrow(multiply, schema)
@@ -64,7 +65,7 @@ def fit_ridge(examples: DataFrame, n_features: int, penalty: float) -> DataFrame
         F.struct(F.lit(label).alias("index"), F.col("label").alias("value")),
     )
 
-    def solve(batches):
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key, gram in (row for batch in batches for row in zip(batch["key"], batch["gram"], strict=True)):
             sums = to_matrix(gram.as_py())
             n, means = sums[one, one], sums[one] / sums[one, one]

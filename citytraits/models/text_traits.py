@@ -6,24 +6,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from citytraits.functions.once import computed_once
 from citytraits.functions.text import WHOLE_TEXT, tokens
 from citytraits.models.linear import fit_ridge, to_dense
 from citytraits.operators.lexicon import term_shares
-from citytraits.operators.timelines import distinct_statuses
-from citytraits.session import broadcast_if_small, local_frame, materialize
+from citytraits.session import local_frame, materialize_counted
 
 # Added to a user's token count, so that a short timeline pulls its prediction less far from the mean.
 _DAMPING_TOKENS = 30
+_PREDICTION_SCHEMA = "screen_name string, facet string, predicted double"
 
 
 def refit_lexicon(newest: DataFrame, scores: DataFrame, lexicon: DataFrame, penalty: float) -> DataFrame:
     """New weights, and an intercept per facet, with which the lexicon scorer best reproduces ``scores``."""
     slot = F.row_number().over(Window.partitionBy("facet").orderBy("term")) - 1
-    slots = materialize(lexicon.withColumn("index", slot))
-    width = slots.agg(F.max("index") + 1).first()[0] or 0
+    slots, _, width = materialize_counted(lexicon.withColumn("index", slot), F.coalesce(F.max("index") + 1, F.lit(0)))
     everyone = slots.where(F.col("index") == 0).select("facet", F.lit(WHOLE_TEXT).alias("term"))
     features = slots.where(F.col("term") != WHOLE_TEXT).unionByName(everyone, allowMissingColumns=True)
     examples = (
@@ -42,31 +43,26 @@ def refit_lexicon(newest: DataFrame, scores: DataFrame, lexicon: DataFrame, pena
     )
 
 
-def term_counts(statuses: DataFrame) -> DataFrame:
-    """How often each user has used each term, over their whole timeline."""
-    terms = distinct_statuses(statuses, "text").select("screen_name", F.explode(tokens("text")).alias("term"))
-    return terms.groupBy("screen_name", "term").agg(F.count("*").alias("uses"))
+def fit_text_model(texts: DataFrame, scores: DataFrame, vocabulary_size: int, penalty: float) -> DataFrame:
+    """A ridge regression per facet, on the terms that most of the scored users' ``texts`` hold.
 
-
-def fit_text_model(counts: DataFrame, scores: DataFrame, vocabulary_size: int, penalty: float) -> DataFrame:
-    """A ridge regression per facet, on the terms that most of the scored users use.
-
-    The model is a table with one row per facet: ``terms``, their ``weights`` and the ``intercept``.
+    ``texts`` come from ``timelines.text_chunks``. The model is a table with one row per facet:
+    ``terms``, their ``weights`` and the ``intercept``.
     """
-    training = counts.join(materialize(scores.select("screen_name").distinct()), "screen_name", "left_semi")
-    commonest = training.groupBy("term").count().orderBy(F.desc("count"), "term").limit(vocabulary_size)
-    terms = [row.term for row in commonest.collect()]
-    examples = _features(training, terms).join(scores, "screen_name")
+    used = texts.select(F.explode(F.array_distinct(tokens("text"))).alias("term"))
+    commonest = used.groupBy("term").count().orderBy(F.desc("count"), "term").limit(vocabulary_size)
+    terms = [row.term for row in commonest.collect()] or [WHOLE_TEXT]
+    examples = _features(texts, terms).join(scores, "screen_name")
     fitted = fit_ridge(examples.withColumnsRenamed({"facet": "key", "score": "label"}), len(terms), penalty)
     vocabulary = F.split(F.lit(" ".join(terms)), " ").alias("terms")
     return fitted.select(F.col("key").alias("facet"), F.col("n").alias("n_users"), "intercept", vocabulary, "weights")
 
 
-def predict_scores(model: DataFrame, counts: DataFrame) -> DataFrame:
-    """The ``predicted`` score of every user in ``counts`` for every facet of the model."""
+def predict_scores(model: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``predicted`` score for every facet of the model, of every user whose ``texts`` hold a token."""
     fitted = model.collect()
     if not fitted:
-        return local_frame(counts.sparkSession, [], "screen_name string, facet string, predicted double")
+        return local_frame(texts.sparkSession, [], _PREDICTION_SCHEMA)
     facets, terms = pa.array([row.facet for row in fitted]), fitted[0].terms
     weights, intercepts = np.array([row.weights for row in fitted]), np.array([row.intercept for row in fitted])
 
@@ -77,7 +73,7 @@ def predict_scores(model: DataFrame, counts: DataFrame) -> DataFrame:
             columns = [batch["screen_name"].take(user), facets.take(facet), predicted.ravel()]
             yield pa.RecordBatch.from_arrays(columns, ["screen_name", "facet", "predicted"])
 
-    return _features(counts, terms).mapInArrow(predict, "screen_name string, facet string, predicted double")
+    return _features(texts, terms).mapInArrow(predict, _PREDICTION_SCHEMA)
 
 
 def held_out_errors(predictions: DataFrame, training_scores: DataFrame) -> DataFrame:
@@ -99,13 +95,27 @@ def _entries(value: Column) -> Column:
     return F.collect_list(entry).alias("entries")
 
 
-def _features(counts: DataFrame, terms: list[str]) -> DataFrame:
-    """Per user, the square root of each known term's share, which evens out common and rare words."""
-    vocabulary = local_frame(counts.sparkSession, enumerate(terms), "index int, term string")
-    users = (
-        counts.join(broadcast_if_small(vocabulary, len(terms)), "term", "left")
+def _features(texts: DataFrame, terms: list[str]) -> DataFrame:
+    """Per user with a token, the square root of each known term's share, which evens out common and rare words."""
+    vectorizer = CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="counts")
+    counts = F.unwrap_udt("counts")
+    entries = F.arrays_zip(counts["indices"].alias("index"), counts["values"].alias("value"))
+
+    def counted(chunks: DataFrame) -> DataFrame:
+        bags = vectorizer.transform(chunks.select("screen_name", computed_once(tokens("text")).alias("tokens")))
+        return bags.select("screen_name", entries.alias("entries"), F.size("tokens").cast("bigint").alias("length"))
+
+    # A chunk's length is added up through its first entry alone.
+    length = F.sum(F.when(F.coalesce("pos", F.lit(0)) == 0, F.col("length")))
+    merged = (
+        counted(texts.where(F.col("chunk").isNotNull()))
+        .select("screen_name", "length", F.posexplode_outer("entries"))
+        .groupBy("screen_name", "col.index")
+        .agg(F.sum("col.value").alias("uses"), length.alias("length"))
         .groupBy("screen_name")
-        .agg(_entries(F.col("uses")), (F.sum("uses") + _DAMPING_TOKENS).alias("length"))
+        .agg(_entries(F.col("uses")), F.sum("length").alias("length"))
     )
-    scaled = F.transform("entries", lambda entry: entry.withField("value", F.sqrt(entry["value"] / F.col("length"))))
+    users = counted(texts.where(F.col("chunk").isNull())).unionByName(merged).where(F.col("length") > 0)
+    damped = F.col("length") + _DAMPING_TOKENS
+    scaled = F.transform("entries", lambda entry: entry.withField("value", F.sqrt(entry["value"] / damped)))
     return users.select("screen_name", scaled.alias("entries"))

@@ -1,36 +1,32 @@
-"""The shape of the cloud of trait vectors: its types, its main axes, and the families of cities in it."""
+"""The shape of the cloud of trait vectors: its types and its main axes."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from citytraits.functions.stats import euclidean, mean_vector
 from citytraits.functions.traits import N_TRAITS, TRAITS
-from citytraits.operators.profiles import DECIMALS, centres
-from citytraits.session import local_frame, materialize
+from citytraits.operators.profiles import centres
+from citytraits.session import local_frame, materialize, materialize_counted
 
 AXES_SCHEMA = "axis int, trait string, loading double, centre double, variance_share double"
 
 # Types have settled when no more than this share of users lies nearer to another type's mean.
 _UNSETTLED_SHARE = 0.01
 _MAX_REFINEMENTS = 100
-# The distance matrix of this many cities takes 512 MiB.
-MAX_FAMILY_CITIES = 8192
 
 
 def cluster_types(users: DataFrame, n_types: int, seed: int) -> DataFrame:
     """K-means on ``vector``: add each user's ``type_id`` and their ``distance`` to the type's mean."""
     users = materialize(users)
-    distinct = materialize(users.groupBy("vector").count())
-    n_types = distinct.limit(n_types).count()
+    distinct, n_vectors = materialize_counted(users.groupBy("vector").count())
+    n_types = min(n_types, n_vectors)
     seeds: list[Sequence[float]] = [[0.0] * N_TRAITS]
     if n_types > 1:
         kmeans = KMeans(k=n_types, seed=seed, weightCol="count", maxIter=50, tol=1e-3)
@@ -101,49 +97,6 @@ def place_cities(users: DataFrame, axes: DataFrame) -> DataFrame:
     )
 
 
-def family_tree(users: DataFrame) -> DataFrame:
-    """Average-linkage clustering of the cities' mean vectors, as a list of merges.
-
-    The users are reduced to one vector per city first. The merges depend on each other, so one task
-    makes them, on a matrix whose size is checked.
-    """
-    cities = materialize(centres(users))
-    if (count := cities.count()) > MAX_FAMILY_CITIES:
-        raise ValueError(f"A family tree takes up to {MAX_FAMILY_CITIES} cities; the roster has {count}.")
-
-    def link(table: pa.Table) -> pa.Table:
-        names, points = zip(*sorted(zip(table["city"].to_pylist(), table["centre"].to_pylist())), strict=True)
-        merges = [
-            {"step": step, "group_a": names[a], "group_b": names[b], "distance": distance, "n_cities": size}
-            for step, (a, b, distance, size) in enumerate(_average_linkage(np.array(points)), start=1)
-        ]
-        return pa.Table.from_pylist(merges, _MERGE)
-
-    return cities.groupBy(F.lit("all")).applyInArrow(link, from_arrow_schema(_MERGE))
-
-
-_MERGE = pa.schema(
-    {"step": pa.int32(), "group_a": pa.string(), "group_b": pa.string(), "distance": pa.float64(), "n_cities": pa.int32()}
-)
-
-
-def _average_linkage(points: np.ndarray) -> Iterator[tuple[int, int, float, int]]:
-    """Merge the two nearest groups until one is left; a group goes by its lowest index."""
-    gaps = np.sqrt(sum(np.square(column[:, None] - column) for column in points.T))
-    np.fill_diagonal(gaps, np.inf)
-    sizes, nearest = np.ones(len(points), int), gaps.min(axis=1)
-    for _ in range(len(points) - 1):
-        a = int(nearest.round(DECIMALS).argmin())
-        b = int(gaps[a].round(DECIMALS).argmin())
-        yield a, b, round(float(gaps[a, b]), DECIMALS), int(sizes[a] + sizes[b])
-        outdated = np.isfinite(nearest) & ((nearest == gaps[a]) | (nearest == gaps[b]))
-        outdated[[a, b]] = True
-        gaps[a] = gaps[:, a] = (sizes[a] * gaps[a] + sizes[b] * gaps[b]) / (sizes[a] + sizes[b])
-        gaps[b] = gaps[:, b] = np.inf
-        sizes[a] += sizes[b]
-        nearest[outdated] = gaps[outdated].min(axis=1)
-
-
 def _nearest(means: Sequence[Sequence[float]]) -> Column:
     """The index of the mean that is nearest to a row's ``vector``."""
     distances = F.array(*[euclidean(F.col("vector"), mean, N_TRAITS) for mean in means])

@@ -18,11 +18,13 @@ from citytraits.functions.text import city_name
 from citytraits.operators.messages import public
 from citytraits.operators.ordering import first_per_key, with_place
 from citytraits.operators.roster import roster_line
-from citytraits.session import broadcast_if_small, local_frame, materialize, union_all
+from citytraits.session import broadcast_if_small, local_frame, materialize, materialize_counted
 
 ADMISSION_SCHEMA = "screen_name string, number bigint, city_pos bigint, city string, seq bigint, line string"
 PROGRESS_SCHEMA = "admitted bigint, observed bigint, closed_at bigint"
 
+_PICKS_PER_PARTITION = 1_000_000
+
 
 class Progress(NamedTuple):
     """How far the live collector has come. The open box is number ``admitted // quota``."""
@@ -55,31 +57,29 @@ def collect_live(
     _check_quota(quota)
     spark = hits.sparkSession
     admitted, observed, closed_at = progress or Progress()
-    taken = [local_frame(spark, [], "screen_name string") if known is None else known.select("screen_name")]
-    picks, spans = [], []
-    for city_pos in box_order(boxes)[admitted // quota :]:
-        room = quota - admitted % quota
+    picks, spans = local_frame(spark, [], "screen_name string, city_pos bigint, seq bigint"), []
+    earlier, n_earlier = (picks if known is None else known).select("screen_name"), admitted
+    for turn, city_pos in list(enumerate(box_order(boxes), start=1))[admitted // quota :]:
         in_box = hits.where(F.col("city_pos") == city_pos)
         while_open = in_box if closed_at is None else in_box.where(F.col("seq") > closed_at)
-        unknown = _first_public_hits(while_open).join(
-            broadcast_if_small(union_all(taken), admitted), "screen_name", "left_anti"
-        )
-        picks.append(materialize(unknown.orderBy("seq").limit(room)))
-        taken.append(picks[-1].select("screen_name"))
-        count, last_seq = picks[-1].agg(F.count("*"), F.max("seq")).first()
-        admitted += count
-        spans.append((city_pos, closed_at, last_seq if count == room else None))
-        if count < room:
+        unknown = _first_hits_of_others(while_open, earlier.union(picks.select("screen_name")))
+        picks = picks.union(unknown.orderBy("seq").limit(turn * quota - admitted))
+        n_partitions = 1 + admitted // _PICKS_PER_PARTITION
+        picks, n_picks, last_seq = materialize_counted(picks.coalesce(n_partitions), F.max("seq"))
+        admitted = n_earlier + n_picks
+        full = admitted == turn * quota
+        spans.append((city_pos, closed_at, last_seq if full else None))
+        if not full:
             break
         closed_at = last_seq
-    if not picks:
+    if not spans:
         return local_frame(spark, [], ADMISSION_SCHEMA), Progress(admitted, observed, closed_at)
 
     opened = hits.where(F.col("city_pos").between(spans[0][0], spans[-1][0]))
     span_table = local_frame(spark, spans, "city_pos bigint, after bigint, until bigint")
-    seen = materialize(_within_spans(opened, broadcast_if_small(span_table, len(spans))))
-    admissions = _number_admissions(union_all(picks), seen, boxes, observed)
-    return admissions, Progress(admitted, observed + seen.count(), closed_at)
+    seen, n_seen = materialize_counted(_within_spans(opened, broadcast_if_small(span_table, len(spans))))
+    admissions = _number_admissions(broadcast_if_small(picks, admitted), seen, boxes, observed)
+    return admissions, Progress(admitted, observed + n_seen, closed_at)
 
 
 def collect_from_archive(hits: DataFrame, boxes: DataFrame, quota: int) -> DataFrame:
@@ -91,27 +91,25 @@ def collect_from_archive(hits: DataFrame, boxes: DataFrame, quota: int) -> DataF
     """
     _check_quota(quota)
     n_boxes = boxes.count()
-    # The other boxes take at most ``quota`` users each, so no box reads further down its list.
-    ranked = with_place(_first_public_hits(hits), ["city_pos"], ["seq"])
-    lists = materialize(ranked.where(F.col("place") <= quota * n_boxes).drop("place"))
-    while True:
-        picks = first_per_key(lists, ["city_pos"], ["seq"], quota)
-        claims = materialize(
-            picks.groupBy("screen_name").agg(
-                F.min("city_pos").alias("city_pos"),
-                F.min_by("seq", "city_pos").alias("seq"),
-                F.count("*").alias("n_boxes"),
-            )
+    most = quota * n_boxes
+    lists, n_candidates = materialize_counted(_first_public_hits(hits))
+    if n_candidates > most * n_boxes:
+        # The other boxes take at most ``quota`` users each, so no box reads further down its list.
+        lists = materialize(with_place(lists, ["city_pos"], ["seq"]).where(F.col("place") <= most).drop("place"))
+
+    eligible, contested = lists, True
+    while contested:
+        claims = first_per_key(eligible, ["city_pos"], ["seq"], quota).groupBy("screen_name").agg(
+            F.min("city_pos").alias("city_pos"), F.min_by("seq", "city_pos").alias("seq"), F.count("*").alias("bids")
         )
-        if claims.where(F.col("n_boxes") > 1).isEmpty():
-            break
-        holders = claims.select("screen_name", F.col("city_pos").alias("holder"))
-        lists = lists.join(broadcast_if_small(holders, quota * n_boxes), "screen_name", "left")
-        lists = materialize(lists.where("holder is null or city_pos <= holder").drop("holder"))
+        claims, _, contested = materialize_counted(claims, F.count_if(F.col("bids") > 1))
+        holders = broadcast_if_small(claims.select("screen_name", F.col("city_pos").alias("holder")), most)
+        eligible = lists.join(holders, "screen_name", "left").where("holder is null or city_pos <= holder")
 
     spans = claims.groupBy("city_pos").agg(F.when(F.count("*") == quota, F.max("seq")).alias("until"))
     spans = boxes.select("city_pos", F.lit(None).cast("bigint").alias("after")).join(spans, "city_pos", "left")
-    return _number_admissions(claims, _within_spans(hits, broadcast_if_small(spans, n_boxes)), boxes, 0)
+    seen = _within_spans(hits, broadcast_if_small(spans, n_boxes))
+    return _number_admissions(broadcast_if_small(claims, most), seen, boxes, 0)
 
 
 def number_observations(hits: DataFrame, n_boxes: int) -> DataFrame:
@@ -180,6 +178,18 @@ def _first_public_hits(hits: DataFrame) -> DataFrame:
     return public(hits).groupBy("city_pos", "screen_name").agg(F.min("seq").alias("seq"))
 
 
+def _first_hits_of_others(hits: DataFrame, taken: DataFrame) -> DataFrame:
+    """The first public hit in one box of each user who is not ``taken``.
+
+    The taken users enter the aggregation as rows without a ``seq``, which spares each box a join.
+    """
+    users = public(hits).unionByName(taken, allowMissingColumns=True).groupBy("screen_name")
+    firsts = users.agg(
+        F.min("city_pos").alias("city_pos"), F.min("seq").alias("seq"), F.bool_or(F.isnull("seq")).alias("taken")
+    )
+    return firsts.where("not taken").drop("taken")
+
+
 def _within_spans(hits: DataFrame, spans: DataFrame) -> DataFrame:
     """The hits with ``after < seq <= until`` for their box; a null bound is no bound."""
     in_span = "(after is null or seq > after) and (until is null or seq <= until)"

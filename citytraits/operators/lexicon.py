@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from citytraits.functions.once import computed_once
 from citytraits.functions.stats import correlation
-from citytraits.functions.strict_json import computed_once
 from citytraits.functions.text import WHOLE_TEXT, tokens
 
 ROLLING_SCHEMA = (

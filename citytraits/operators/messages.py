@@ -2,63 +2,58 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citytraits.functions import utc
-from citytraits.functions.strict_json import (
-    computed_once,
-    has_type,
-    json_at,
-    json_boolean,
-    json_integer,
-    json_number,
-    json_string,
-    json_time,
-    with_json,
-)
+from citytraits.functions.once import all_computed_once
+from citytraits.functions.strict_json import Json, document, with_document
 from citytraits.session import materialize
 
-MESSAGE_SCHEMA = """struct<
-    id: variant,
-    created_at: variant,
-    coordinates: struct<coordinates: array<variant>>,
-    user: struct<id: variant, screen_name: variant, protected: variant>
->"""
+# The schema of a message: each column with its place in the payload and its JSON type.
+MESSAGE_FIELDS = {
+    "id": (".id", Json.integer),
+    "created_at": (".created_at", Json.time),
+    "user_id": (".user.id", Json.integer),
+    "screen_name": (".user.screen_name", Json.string),
+    "protected": (".user.protected", Json.boolean),
+    "lon": (".coordinates.coordinates[0]", Json.number),
+    "lat": (".coordinates.coordinates[1]", Json.number),
+}
+POINT = ("lon", "lat")
+
 
+def screen_messages(raw: DataFrame, fields: Collection[str] = MESSAGE_FIELDS) -> DataFrame:
+    """Parse every message once. An unusable one gets a ``reason``, and only it keeps its payload.
 
-def screen_messages(raw: DataFrame) -> DataFrame:
-    """Parse every message once. An unusable one gets a ``reason``, and only it keeps its payload."""
-    message = F.col("_message")
-    user = message["user"]
-    blank = F.btrim(F.coalesce("payload", F.lit("")), F.lit(" \t\r\n")) == ""
+    ``screen_name`` and ``protected`` are always read, the other fields only if ``fields`` has them.
+    """
+    message, with_point = document("_json"), any(axis in fields for axis in POINT)
+    wanted = {"screen_name", "protected", *fields, *(POINT if with_point else ())}
+    values = {name: read(message.at(path)) for name, (path, read) in MESSAGE_FIELDS.items() if name in wanted}
+
+    named = F.col("screen_name").isNotNull()
+    invalid = ~named | F.col("protected").isNull()
     reason = (
-        F.when(message.isNull(), F.when(blank, "blank").otherwise("corrupt"))
-        .when(user.isNull(), "no_user")
-        .when(~has_type(user["screen_name"], "STRING"), "bad_name")
-        .when(~has_type(user["protected"], "BOOLEAN"), "bad_protected")
-    )
-    point = message["coordinates"]["coordinates"]
-    parsed = with_json(raw, "_json", F.col("payload"))
-    typed = parsed.withColumn("_message", computed_once(json_at("_json", schema=MESSAGE_SCHEMA))).select(
-        "seq",
-        "received_at",
-        json_integer(message["id"]).alias("id"),
-        json_time(message["created_at"]).alias("created_at"),
-        json_integer(user["id"]).alias("user_id"),
-        json_string(user["screen_name"]).alias("screen_name"),
-        json_boolean(user["protected"]).alias("protected"),
-        json_number(F.get(point, 0)).alias("lon"),
-        json_number(F.get(point, 1)).alias("lat"),
-        "payload",
-        reason.alias("reason"),
+        F.when(named, "bad_protected")
+        .when(message.at(".user").is_object(), "bad_name")
+        .when(message.is_object(), "no_user")
+        .when(F.btrim("payload", F.lit(" \t\r\n")) != "", "corrupt")
+        .otherwise("blank")
     )
-    return typed.withColumns(
-        {
-            "lon": F.when(F.col("lat").isNotNull(), F.col("lon")),
-            "lat": F.when(F.col("lon").isNotNull(), F.col("lat")),
-            "payload": F.when(F.col("reason").isNotNull(), F.col("payload")),
-        }
+    located = F.col("lon").isNotNull() & F.col("lat").isNotNull()
+    return (
+        with_document(raw, "_json", F.col("payload"))
+        .select("*", all_computed_once(**values))
+        .select(
+            "seq",
+            "received_at",
+            *[F.when(located, F.col(name)).alias(name) if name in POINT else name for name in values],
+            F.when(invalid, F.col("payload")).alias("payload"),
+            F.when(invalid, reason).alias("reason"),
+        )
     )
 
 

@@ -7,6 +7,8 @@ point then visits just those other cells that lie within the bound, so nothing n
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from citytraits.functions.stats import add_up
 from citytraits.operators.ordering import first_per_key
-from citytraits.session import broadcast_if_small, materialize
+from citytraits.session import broadcast_if_small, materialize, materialize_counted, spread_by
 
 _POINTS_PER_CELL = 2048
 _BRANCHES = 4
@@ -28,21 +30,23 @@ def nearest_neighbors(users: DataFrame, width: int, k: int, cell_size: int = _PO
     """For each ``screen_name``, the ``k`` others with the nearest ``vector``, with ``place`` and ``distance``."""
     users = materialize(users.select("screen_name", "vector"))
     # Of users with equal vectors, k + 1 are enough to search with; the others are at distance 0 from them.
-    points = materialize(first_per_key(users, ["vector"], ["screen_name"], k + 1, "copy"))
+    points, count = materialize_counted(first_per_key(users, ["vector"], ["screen_name"], k + 1, "copy"))
     twins = points.where(F.col("copy") <= k).select("vector", F.col("screen_name").alias("neighbor"))
     surplus = (
         users.join(points, "screen_name", "left_anti")
         .join(twins, "vector")
         .select("screen_name", "neighbor", F.lit(0.0).alias("distance"))
     )
-    matches = _search(points.drop("copy"), width, k, max(cell_size, 4 * _BRANCHES * k)).unionByName(surplus)
+    n_cells = count / max(cell_size, 4 * _BRANCHES * k)
+    depth = math.ceil(math.log(max(n_cells, 1), _BRANCHES))
+    matches = _search(points.drop("copy"), width, k, depth).unionByName(surplus)
     nearest = first_per_key(matches, ["screen_name"], ["distance", "neighbor"], k)
     return nearest.select("screen_name", "neighbor", "place", "distance")
 
 
-def _search(points: DataFrame, width: int, k: int, cell_size: int) -> DataFrame:
+def _search(points: DataFrame, width: int, k: int, depth: int) -> DataFrame:
     """Candidate matches among which are each point's ``k`` nearest."""
-    residents, levels = _cut_into_cells(points, width, cell_size)
+    residents, levels = _cut_into_cells(points, width, depth)
 
     def at_home(cell: pa.Table) -> pa.Table:
         return _nearest_in_cell(cell, cell, k)
@@ -50,19 +54,18 @@ def _search(points: DataFrame, width: int, k: int, cell_size: int) -> DataFrame:
     def visiting(visitors: pa.Table, cell: pa.Table) -> pa.Table:
         return _nearest_in_cell(visitors, cell, k)
 
-    near = residents.groupBy("cell").applyInArrow(at_home, _MATCH_SCHEMA)
+    cells = spread_by(residents, "cell").groupBy("cell")
+    near = cells.applyInArrow(at_home, _MATCH_SCHEMA)
     if not levels:
         return near
     near = materialize(near)
     radius = F.when(F.count("*") == k, F.max("distance")).otherwise(float("inf"))
     seekers = residents.join(near.groupBy("screen_name").agg(radius.alias("radius")), "screen_name")
-    visitors = _visits(seekers, levels, width)
-    return near.unionByName(
-        visitors.groupBy("cell").cogroup(residents.groupBy("cell")).applyInArrow(visiting, _MATCH_SCHEMA)
-    )
+    visitors = spread_by(_visits(seekers, levels, width), "cell").groupBy("cell")
+    return near.unionByName(visitors.cogroup(cells).applyInArrow(visiting, _MATCH_SCHEMA))
 
 
-def _cut_into_cells(points: DataFrame, width: int, cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
+def _cut_into_cells(points: DataFrame, width: int, depth: int) -> tuple[DataFrame, list[DataFrame]]:
     """The points with their ``cell``, and per level each cell's widest ``axis`` and its ``cuts`` there."""
     lot = F.pmod(F.xxhash64("screen_name"), F.lit(1 << 20)) / (1 << 20)
 
@@ -80,12 +83,11 @@ def _cut_into_cells(points: DataFrame, width: int, cell_size: int) -> tuple[Data
         for axis in range(width)
     ]
     branch = add_up((position(F.col("axis")) > F.col("cuts")[cut]).cast("int") for cut in range(_BRANCHES - 1))
-    count = points.count()
     residents, levels = points.withColumn("cell", F.lit(0).cast("bigint")), []
-    while count > cell_size * _BRANCHES ** len(levels):
+    for level in range(depth):
         widest = residents.groupBy("cell").agg(F.array_max(F.array(*choices)).alias("widest"))
         cuts = materialize(widest.select("cell", "widest.axis", "widest.cuts"))
-        levels.append(broadcast_if_small(cuts, _BRANCHES ** len(levels)))
+        levels.append(broadcast_if_small(cuts, _BRANCHES**level))
         child = (F.col("cell") * _BRANCHES + branch).alias("cell")
         residents = materialize(residents.join(levels[-1], "cell").select(*points.columns, child))
     return residents, levels

@@ -15,7 +15,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from citytraits.session import materialize
+from citytraits.session import materialize, shuffle_partitions
 
 _SLICE = "_slice"
 
@@ -33,9 +33,8 @@ def first_per_key(
         rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
         return frame.withColumn(place, rank).where(F.col(place) <= limit)
 
-    settings = rows.sparkSession.conf
-    if limit > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(int(settings.get("spark.sql.shuffle.partitions"))))
+    if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(rows)))
         rows = keep_first(rows, *keys, salt).drop(place)
     return keep_first(rows, *keys)
 
@@ -114,4 +113,6 @@ def _slices_with_carry(
     )
     # Only a slice's first key can continue from an earlier slice: at most one row per partition.
     joined = sliced.join(F.broadcast(carried), [*keys, _SLICE], "left")
-    return joined, Window.partitionBy(*keys, _SLICE).orderBy(*order)
+    # Hashing could put several slices of a hot key together again, so each goes to the task of its number.
+    apart = joined.repartitionById(shuffle_partitions(rows), _SLICE)
+    return apart, Window.partitionBy(*keys, _SLICE).orderBy(*order)

@@ -10,7 +10,7 @@ from citytraits.functions.stats import euclidean, mean_vector
 from citytraits.functions.traits import N_TRAITS, TRAITS
 from citytraits.operators.ordering import first_per_key, latest_per_key, with_running_sums
 from citytraits.operators.responses import RESPONSE_ORDER, facet_scores
-from citytraits.session import materialize
+from citytraits.session import lookup_side, materialize
 
 # Computed values are rounded before they are ranked, so that summation order cannot break a tie.
 DECIMALS = 9
@@ -103,15 +103,15 @@ def percentiles(scores: DataFrame) -> DataFrame:
     group = ["scope", "facet"]
     ranks = with_running_sums(scoped.groupBy(*group, "score").count(), group, ["score"], rank=F.col("count"))
     sizes = scoped.groupBy(*group).agg(F.count("*").alias("size"))
-    shares = materialize(
-        ranks.join(materialize(sizes), group).select(*group, "score", (F.col("rank") / F.col("size")).alias("share"))
-    )
-    in_city = shares.withColumnsRenamed({"scope": "city", "share": "city_percentile"})
-    overall = shares.where(F.col("scope") == "").select("facet", "score", F.col("share").alias("overall_percentile"))
+    share, overall = F.col("rank") / F.col("size"), F.col("scope") == ""
     return (
-        scores.join(in_city, ["city", "facet", "score"])
-        .join(overall, ["facet", "score"])
-        .select(*scores.columns, "city_percentile", "overall_percentile")
+        scoped.join(ranks, [*group, "score"])
+        .join(lookup_side(sizes), group)
+        .groupBy(*scores.columns)
+        .agg(
+            F.max(F.when(~overall, share)).alias("city_percentile"),
+            F.max(F.when(overall, share)).alias("overall_percentile"),
+        )
     )
 
 
@@ -124,7 +124,7 @@ def closest_to_centre(vectors: DataFrame, count: int) -> DataFrame:
     """The users whose trait vectors lie nearest to their city's mean."""
     vectors = materialize(vectors)
     distance = F.round(euclidean(F.col("vector"), F.col("centre"), N_TRAITS), DECIMALS)
-    measured = vectors.join(materialize(centres(vectors)), "city").select(
+    measured = vectors.join(lookup_side(centres(vectors)), "city").select(
         "screen_name", "city", distance.alias("distance")
     )
     nearest = first_per_key(measured, ["city"], ["distance", "screen_name"], count)

@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from citytraits.operators.graphs import find_roots
 from citytraits.operators.timelines import distinct_statuses
-from citytraits.session import broadcast_if_small, materialize, union_all
-
-_WAVES_PER_UNION = 32
+from citytraits.session import appended, broadcast_if_small, lookup_side, materialize, materialize_counted, union_all
 
 
 def _reply_table(statuses: DataFrame) -> DataFrame:
@@ -36,7 +34,7 @@ def conversations(statuses: DataFrame, members: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"), F.max("depth").alias("depth"), (F.min("depth") == 0).alias("began"))
     )
     cities = (
-        authors.join(materialize(members.select("screen_name", "city")), "screen_name", "left")
+        authors.join(lookup_side(members.select("screen_name", "city")), "screen_name", "left")
         .groupBy("root", "city")
         .agg(
             F.sum("n").alias("n"),
@@ -60,7 +58,7 @@ def spread_cities(statuses: DataFrame, members: DataFrame) -> DataFrame:
     ``round_no`` is the number of ties to the nearest member. Authors never reached keep nulls.
     """
     stored = _reply_table(statuses)
-    members = materialize(members.select("screen_name", "city"))
+    members, n_members = materialize_counted(members.select("screen_name", "city"))
     both_ways = F.array(
         F.struct(F.col("replier").alias("voter"), F.col("author").alias("screen_name")),
         F.struct(F.col("author").alias("voter"), F.col("replier").alias("screen_name")),
@@ -75,12 +73,12 @@ def spread_cities(statuses: DataFrame, members: DataFrame) -> DataFrame:
     )
 
     waves, frontier, behind = [], members, members.limit(0)
-    size, size_behind = members.count(), 0
+    size, size_behind = n_members, 0
     for distance in itertools.count(1):
         voters = broadcast_if_small(frontier.select(F.col("screen_name").alias("voter"), "city"), size)
         # Ties run both ways, so a partner of the last wave was placed in the last two waves or not yet.
         placed = frontier.select("screen_name").union(behind.select("screen_name"))
-        wave = materialize(
+        wave, n_placed = materialize_counted(
             ties.join(voters, "voter")
             .groupBy("screen_name", "city")
             .agg(F.count("*").alias("n_votes"))
@@ -92,12 +90,10 @@ def spread_cities(statuses: DataFrame, members: DataFrame) -> DataFrame:
             )
             .join(broadcast_if_small(placed, size + size_behind), "screen_name", "left_anti")
         )
-        waves.append(wave)
-        frontier, behind, size, size_behind = wave, frontier, wave.count(), size
-        if size == 0:
+        waves = appended(waves, wave)
+        if not n_placed:
             break
-        if len(waves) == _WAVES_PER_UNION:
-            waves = [materialize(union_all(waves).hint("rebalance"))]
+        frontier, behind, size, size_behind = wave, frontier, n_placed, size
 
     outsiders = stored.select("screen_name").distinct().join(members, "screen_name", "left_anti")
     return outsiders.join(union_all(waves), "screen_name", "left")

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citytraits.functions.http import succeeded
-from citytraits.functions.strict_json import computed_once, json_at, json_number, json_string, with_json
-from citytraits.functions.traits import N_TRAITS, TRAITS, scores_by_trait, with_key_facets
+from citytraits.functions.once import computed_once
+from citytraits.functions.strict_json import Json, with_document
+from citytraits.functions.traits import N_TRAITS, NODE_FIELDS, PROFILE, TRAITS, scores_by_trait, with_key_facets
 from citytraits.operators.ordering import latest_per_key
-from citytraits.session import materialize, union_all
+from citytraits.session import materialize_counted, union_all
 
 RESPONSE_ORDER = ("scored_at", "response_id")
 
@@ -20,12 +21,12 @@ def screen_responses(responses: DataFrame) -> DataFrame:
     """Add each answer's parsed ``profile`` and key ``facets``, and a ``reason`` if a trait gives no facet."""
     reason = (
         F.when(~succeeded(), "http_error")
-        .when(json_at("profile", schema="struct<>").isNull(), "corrupt")
+        .when(~PROFILE.is_object(), "corrupt")
         .when(~F.col("has_traits"), "no_traits")
         .when(F.size("missing_traits") > 0, "incomplete")
     )
     return (
-        with_key_facets(with_json(responses, "profile", F.when(succeeded(), F.col("body"))))
+        with_key_facets(with_document(responses, "profile", F.when(succeeded(), F.col("body"))))
         .withColumn("missing_traits", F.array_except(F.lit(sorted(TRAITS)), F.col("facets.trait")))
         .withColumn("reason", reason)
         .drop("has_traits")
@@ -69,27 +70,26 @@ def tree_nodes(responses: DataFrame) -> DataFrame:
     branches that go deeper enter another pass.
     """
     bodies = responses.where(succeeded()).select("response_id", "body").distinct()
-    branches = with_json(bodies, "profile", F.col("body")).select(
+    branches = with_document(bodies, "profile", F.col("body")).select(
         "response_id",
         F.lit("0").alias("node_path"),
         F.lit(0).alias("depth"),
         F.lit(None).cast("string").alias("parent_id"),
-        computed_once(json_at("profile", ".tree", _branch_schema(_LEVELS_PER_PASS))).alias("node"),
+        computed_once(PROFILE.at(".tree").typed(_branch_schema(_LEVELS_PER_PASS))).alias("node"),
     )
     passes = []
     while True:
         branches = branches.where(F.col("node").isNotNull())
-        nodes = materialize(_unfold(branches))
+        nodes, _, unfinished = materialize_counted(_unfold(branches), F.count_if(F.size("deeper") > 0))
         passes.append(nodes.drop("deeper"))
-        unfinished = nodes.where(F.size("deeper") > 0)
-        if unfinished.isEmpty():
+        if not unfinished:
             return union_all(passes)
-        branches = unfinished.select("*", F.posexplode("deeper").alias("place", "child")).select(
+        branches = nodes.select("*", F.posexplode("deeper").alias("place", "child")).select(
             "response_id",
             F.concat_ws(".", "node_path", "place").alias("node_path"),
             (F.col("depth") + 1).alias("depth"),
             F.col("node_id").alias("parent_id"),
-            F.try_variant_get("child", "$", _branch_schema(_LEVELS_PER_PASS)).alias("node"),
+            Json("child").typed(_branch_schema(_LEVELS_PER_PASS)).alias("node"),
         )
 
 
@@ -97,7 +97,7 @@ def _branch_schema(levels: int) -> str:
     """A node and its descendants, so many levels in all. Whatever lies below stays a variant."""
     if levels == 0:
         return "variant"
-    return f"struct<id: variant, percentage: variant, children: array<{_branch_schema(levels - 1)}>>"
+    return f"struct<{NODE_FIELDS}, children: array<{_branch_schema(levels - 1)}>>"
 
 
 def _unfold(branches: DataFrame) -> DataFrame:
@@ -111,9 +111,9 @@ def _unfold(branches: DataFrame) -> DataFrame:
 
     def described(children: Column) -> Column:
         facts = F.struct(
-            json_string(node["id"]).alias("node_id"),
+            node["id"].cast("string").alias("node_id"),
             F.col("parent_id"),
-            json_number(node["percentage"]).alias("percentage"),
+            Json(node["percentage"]).number().alias("percentage"),
             F.coalesce(~F.exists(children, F.isnotnull), F.lit(True)).alias("is_leaf"),
         )
         return F.when(node.isNotNull(), facts).otherwise(F.col("facts"))
@@ -133,7 +133,7 @@ def _unfold(branches: DataFrame) -> DataFrame:
                 }
             )
         )
-    objects = F.transform(node["children"], lambda child: F.try_variant_get(child, "$", "struct<>"))
+    objects = F.transform(node["children"], lambda child: Json(child).typed("struct<>"))
     return rows.withColumn("facts", described(objects)).select(
         "response_id", "node_path", "depth", "facts.*", node["children"].alias("deeper")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citytraits import limits
-from citytraits.functions.strict_json import computed_once
+from citytraits.functions.once import computed_once
 from citytraits.functions.text import city_name
 from citytraits.operators.ordering import first_per_key, with_place
 
@@ -23,9 +23,11 @@ def writable_lines(users: DataFrame) -> DataFrame:
     """The users' roster lines, for a text file.
 
     The format has no quoting. A name that is empty or padded, or that holds a comma or a line
-    break, would be read back as somebody else; such a user stays in the tables but gets no line.
+    break, would be read back as somebody else. A user with such a name or city stays in the tables
+    but gets no line.
     """
-    return users.where(F.col("screen_name").rlike(_FIELD)).select(roster_line().alias("line"))
+    readable = F.col("screen_name").rlike(_FIELD) & F.trim("city").rlike(_FIELD)
+    return users.where(readable).select(roster_line().alias("line"))
 
 
 def screen_lines(lines: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from citytraits.functions import utc
 from citytraits.functions.text import tokens
 from citytraits.operators.comparison import city_pairs
 from citytraits.operators.timelines import distinct_statuses
-from citytraits.session import materialize
+from citytraits.session import lookup_side
 
 # 2**14 slots give a distinct count a standard error of about 0.8%.
 _LOG_SLOTS = 14
@@ -77,11 +77,9 @@ def frequent_terms(statuses: DataFrame, members: DataFrame, lexicon: DataFrame,
     wanted = math.ceil(2 / min_share)
     top = F.call_function("approx_top_k", F.col("term"), F.lit(wanted), F.lit(max(8 * wanted, _TERMS_TRACKED)))
     known = lexicon.select("term").distinct().withColumn("in_lexicon", F.lit(True))
-    # Against a plain table, adaptive execution can split the partition of a prolific author.
-    cities = materialize(members.select("screen_name", "city"))
     return (
         distinct_statuses(statuses, "text")
-        .join(cities, "screen_name")
+        .join(lookup_side(members.select("screen_name", "city")), "screen_name")
         .select("city", F.explode(tokens("text")).alias("term"))
         .groupBy("city")
         .agg(F.count("*").alias("n_tokens"), top.alias("top"))

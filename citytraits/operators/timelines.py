@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from citytraits import limits
 from citytraits.functions.http import succeeded
-from citytraits.functions.strict_json import has_type, json_at, json_integer, json_string, json_time, with_json
+from citytraits.functions.strict_json import Json, document, with_document
 from citytraits.operators.ordering import first_per_key, latest_per_key, with_place
-from citytraits.session import materialize
+from citytraits.session import lookup_side
 
 PAGE_SCHEMA = """array<struct<
     id: variant,
     created_at: variant,
     user: struct<id: variant>,
-    lang: variant,
-    text: variant,
+    lang: binary,
+    text: binary,
     in_reply_to_status_id: variant
 >>"""
 STATUS_COLUMNS = ("id", "screen_name", "user_id", "created_at", "lang", "text", "in_reply_to_status_id")
@@ -26,6 +26,8 @@ ITEM_COLUMNS = ("user_id", "lang", "text", "in_reply_to_status_id")
 SOURCE_ID = "python-twitter"
 CONTENT_TYPE = "text/plain"
 
+_STATUSES_PER_CHUNK = 2000
+
 
 def screen_pages(pages: DataFrame) -> DataFrame:
     """One row per element of a fetched page, and one per unreadable page.
@@ -35,12 +37,12 @@ def screen_pages(pages: DataFrame) -> DataFrame:
     item, unreadable = F.col("_item"), F.col("_unreadable")
     reason = (
         F.when(~succeeded(), "http_error")
-        .when(unreadable, "corrupt")
-        .when(~(has_type(item["id"], "BIGINT") & has_type(item["user"]["id"], "BIGINT")), "bad_element")
+        .when(F.col("item_no").isNull(), "corrupt")
+        .when(F.col("id").isNull() | F.col("user_id").isNull(), "bad_element")
     )
     return (
-        with_json(pages, "_json", F.when(succeeded(), F.col("body")))
-        .withColumn("_items", json_at("_json", schema=PAGE_SCHEMA))
+        with_document(pages, "_json", F.when(succeeded(), F.col("body")))
+        .withColumn("_items", document("_json").typed(PAGE_SCHEMA))
         .withColumn("_unreadable", F.col("_items").isNull())
         .withColumn("body", F.when(unreadable, F.col("body")))
         .select(*pages.columns, unreadable, F.posexplode_outer("_items").alias("item_no", "_item"))
@@ -50,16 +52,16 @@ def screen_pages(pages: DataFrame) -> DataFrame:
             "item_no",
             "screen_name",
             "fetched_at",
-            json_integer(item["id"]).alias("id"),
-            json_integer(item["user"]["id"]).alias("user_id"),
-            json_time(item["created_at"]).alias("created_at"),
-            json_string(item["lang"]).alias("lang"),
-            json_string(item["text"]).alias("text"),
-            json_integer(item["in_reply_to_status_id"]).alias("in_reply_to_status_id"),
+            Json(item["id"]).integer().alias("id"),
+            Json(item["user"]["id"]).integer().alias("user_id"),
+            Json(item["created_at"]).time().alias("created_at"),
+            item["lang"].cast("string").alias("lang"),
+            item["text"].cast("string").alias("text"),
+            Json(item["in_reply_to_status_id"]).integer().alias("in_reply_to_status_id"),
             "http_code",
             "body",
-            reason.alias("reason"),
         )
+        .withColumn("reason", reason)
     )
 
 
@@ -78,7 +80,7 @@ def changed_statuses(stored: DataFrame, fetched: DataFrame) -> DataFrame:
     """The last fetched version of each status that ``stored``, one row per id, lacks or has otherwise."""
     incoming = latest_per_key(fetched, ["id"], ["fetched_at", "page_id", "item_no"])
     # The semi join lets Spark filter a large stored table by a few fetched ids without a shuffle.
-    before = stored.join(fetched.select("id"), "id", "left_semi").select(
+    before = stored.join(fetched.select("id").distinct(), "id", "left_semi").select(
         "id", F.struct(*STATUS_COLUMNS).alias("_before")
     )
     action = F.when(F.col("_before").isNull(), "inserted").otherwise("updated")
@@ -105,6 +107,21 @@ def newest(statuses: DataFrame, *columns: str, limit: int = limits.NEWEST_STATUS
     return first_per_key(distinct_statuses(statuses, *columns), ["screen_name"], [F.desc("id")], limit, "recency")
 
 
+def text_chunks(statuses: DataFrame, chunk_size: int = _STATUSES_PER_CHUNK) -> DataFrame:
+    """Each user's whole timeline, every status once, as one ``text`` whose ``chunk`` is null.
+
+    A prolific author's timeline is salted into numbered chunks of about ``chunk_size`` statuses.
+    """
+    sizes = statuses.groupBy("screen_name").agg(F.ceil(F.count("*") / chunk_size).alias("n_chunks"))
+    part = F.struct("screen_name", F.pmod(F.xxhash64("id"), "n_chunks").alias("chunk"))
+    return (
+        statuses.join(lookup_side(sizes.where(F.col("n_chunks") > 1)), "screen_name", "left")
+        .groupBy(part.alias("part"))
+        .agg(F.array_join(F.collect_set(F.struct("id", "text"))["text"], " ").alias("text"))
+        .select("part.*", "text")
+    )
+
+
 def page_number(page_size: int = limits.PAGE_SIZE) -> Column:
     """The page, from 1, that holds a row's ``recency``."""
     return F.ceil(F.col("recency") / page_size)
@@ -163,11 +180,13 @@ def document_json(*extra_fields: str) -> Column:
 
 def posted_since_scoring(statuses: DataFrame, current: DataFrame) -> DataFrame:
     """The users with statuses newer than their current response, and how many there are."""
-    # Against a plain table, adaptive execution can split the partition of a prolific author.
-    scored = materialize(current.select("screen_name", "response_id", "scored_at"))
+    scored = lookup_side(current.select("screen_name", "response_id", "scored_at"))
+    # Grouping by the join's own key would keep Spark from splitting a prolific author's partition.
     return (
         statuses.join(scored, "screen_name")
         .where(F.col("created_at") > F.col("scored_at"))
-        .groupBy(*scored.columns)
+        .withColumn("user", F.struct(*scored.columns))
+        .groupBy("user")
         .agg(F.count_distinct("id").alias("n_new"), F.max("id").alias("newest_id"))
+        .select("user.*", "n_new", "newest_id")
     )

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citytraits.functions import utc
+from citytraits.functions.once import computed_once
 from citytraits.functions.text import WHOLE_TEXT, tokens
 from citytraits.operators.ordering import first_per_key
 from citytraits.operators.profiles import DECIMALS
 from citytraits.operators.timelines import distinct_statuses
-from citytraits.session import materialize
+from citytraits.session import lookup_side, materialize
 
 UNDETERMINED = "und"
 
@@ -61,16 +62,13 @@ def posting_habits(statuses: DataFrame, members: DataFrame) -> DataFrame:
 def distinctive_terms(statuses: DataFrame, members: DataFrame, count: int) -> DataFrame:
     """Each city's terms with the highest z-score of the log odds that a user of it lives there."""
     used = (
-        statuses.select("screen_name", F.posexplode(tokens("text")).alias("place", "token"))
-        .select(
-            "screen_name",
-            F.explode(F.when(F.col("place") == 0, F.array("token", F.lit(WHOLE_TEXT))).otherwise(F.array("token"))),
-        )
-        .toDF("screen_name", "term")
+        statuses.select("screen_name", computed_once(tokens("text")).alias("tokens"))
+        .where(F.size("tokens") > 0)
+        .select("screen_name", F.explode(F.array_prepend("tokens", WHOLE_TEXT)).alias("term"))
         .distinct()
     )
     usage = materialize(
-        used.join(materialize(members.select("screen_name", "city")), "screen_name")
+        used.join(lookup_side(members.select("screen_name", "city")), "screen_name")
         .groupBy("city", "term")
         .agg(F.count("*").alias("n_city_users"))
         .withColumn("n_other_users", F.sum("n_city_users").over(Window.partitionBy("term")) - F.col("n_city_users"))
@@ -81,7 +79,7 @@ def distinctive_terms(statuses: DataFrame, members: DataFrame, count: int) -> Da
     here, there = F.col("n_city_users"), F.col("n_other_users")
     a, b, c, d = (cell + 0.5 for cell in (here, F.col("city_writers") - here, there, F.col("other_writers") - there))
     z_score = F.round(F.log(a * d / (b * c)) / F.sqrt(1 / a + 1 / b + 1 / c + 1 / d), DECIMALS)
-    scored = usage.where(F.col("term") != WHOLE_TEXT).join(writers, "city").withColumn("z_score", z_score)
+    scored = usage.where(F.col("term") != WHOLE_TEXT).join(lookup_side(writers), "city").withColumn("z_score", z_score)
     return first_per_key(scored, ["city"], [F.desc("z_score"), "term"], count).select(
         "city", "term", "place", "n_city_users", "n_other_users", "z_score"
     )

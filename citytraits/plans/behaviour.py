@@ -18,13 +18,13 @@ def city_posting_habits(spark: SparkSession, data: Data) -> DataFrame:
 def city_distinctive_terms(spark: SparkSession, data: Data, *, count: int = 20) -> DataFrame:
     """Find the words that most set each city's members apart from those of the other cities."""
     inputs = Inputs(spark, data)
-    return writing.distinctive_terms(inputs.spread_table("statuses"), inputs.members(), count)
+    return writing.distinctive_terms(inputs.statuses(), inputs.members(), count)
 
 
 def approx_city_terms(spark: SparkSession, data: Data, *, min_share: float = 0.004) -> DataFrame:
     """Find each city's most frequent words with approximate counts, and tell which the lexicon lacks."""
     inputs = Inputs(spark, data)
-    return sketches.frequent_terms(inputs.table("statuses"), inputs.members(), inputs.table("trait_lexicon"), min_share)
+    return sketches.frequent_terms(inputs.statuses(), inputs.members(), inputs.table("trait_lexicon"), min_share)
 
 
 def city_conversations(spark: SparkSession, data: Data) -> DataFrame:

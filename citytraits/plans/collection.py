@@ -9,8 +9,8 @@ from citytraits import limits
 from citytraits.operators import collector, roster
 from citytraits.plans import steps
 from citytraits.plans.inputs import Inputs
-from citytraits.session import materialize
-from citytraits.sources.folders import Folder, Output
+from citytraits.session import materialize, materialize_counted
+from citytraits.sources.folders import Folder, Output, stored_by
 from citytraits.sources.stored import batch_folder, next_batch
 from citytraits.sources.tables import Data, read_table
 
@@ -27,9 +27,9 @@ def roster_collect(
     inputs, folder = Inputs(spark, data), Folder.for_output(spark, output)
 
     def admit() -> DataFrame:
-        quarantine = folder / "quarantine/messages"
-        hits = steps.hits_after_quarantine(inputs.screened_messages(), inputs.city_fence(), quarantine)
-        return collector.collect_live(steps.stored_by(hits, "city_pos"), inputs.table("city_boxes"), quota)[0]
+        raw, quarantine = inputs.spread_table("stream_messages"), folder / "quarantine/messages"
+        with stored_by(steps.hits_after_quarantine(raw, inputs.city_fence(), quarantine), "city_pos") as hits:
+            return collector.collect_live(hits, inputs.table("city_boxes"), quota)[0]
 
     admissions = (folder / "admissions").stage(admit)
     batch_folder(folder / "roster", 0).write_lines(roster.writable_lines(admissions))
@@ -61,12 +61,12 @@ def roster_append(spark: SparkSession, data: Data, output: Output = None) -> Dat
     Only the new users' lines are appended there, so a rerun finds nobody new. Returns all users.
     """
     inputs, appended = Inputs(spark, data), Folder.for_output(spark, output) / "roster"
-    text = inputs.table("roster_lines")
+    text = inputs.spread_table("roster_lines")
     if appended.exists():
         text = text.union(read_table(spark, {"roster_lines": appended.path}, "roster_lines"))
     lines = roster.valid_lines(roster.screen_lines(text))
-    members = materialize(roster.members(lines, F.max("number").alias("highest")))
-    last_number = members.agg(F.max("highest")).first()[0] or 0
+    listed = roster.members(lines, F.max("number").alias("highest"))
+    members, _, last_number = materialize_counted(listed, F.coalesce(F.max("highest"), F.lit(0)))
 
     located = inputs.city_fence("city").first_hits(inputs.messages("seq", "screen_name", "protected", "lon", "lat"))
     observed = materialize(located.select("seq", "screen_name", "protected", "city"))

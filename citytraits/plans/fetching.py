@@ -39,9 +39,8 @@ def timeline_fetch_remote(
     pending = remote.unfetched(inputs.members(), inputs.table("fetch_log"), landed.read())
     for wave in steps.waves(remote.assign_to_apps(pending, len(apps), windows_per_wave)):
         landed.write(next_batch(landed.folder), remote.fetch_timelines(wave, service, apps, clock or Clock()))
-    return landed.read().select(
-        "call_id", "screen_name", "app", "requested_at", "page_no", "http_code", outcome_of("http_code").alias("outcome")
-    )
+    outcome = outcome_of("http_code").alias("outcome")
+    return landed.read().select("call_id", "screen_name", "app", "requested_at", "page_no", "http_code", outcome)
 
 
 def fetch_outcomes(spark: SparkSession, data: Data) -> DataFrame:

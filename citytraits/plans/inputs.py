@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from citytraits.operators import messages, responses, roster, timelines
 from citytraits.operators.geofence import Geofence
-from citytraits.sources.tables import Data, read_for_parsing, read_table
+from citytraits.sources.tables import Data, read_stream, read_table, spread
 
 
 @dataclass(frozen=True)
@@ -24,7 +24,19 @@ class Inputs:
 
     def spread_table(self, name: str) -> DataFrame:
         """An input table for work that is costly per row, on all cores even if it is one small file."""
-        return read_for_parsing(self.spark, self.data, name)
+        return spread(self.table(name), self.data, name)
+
+    def stream(self, name: str, files_per_batch: int | None) -> DataFrame:
+        """An input table's files as a stream."""
+        return read_stream(self.spark, self.data, name, files_per_batch)
+
+    def spread_stream(self, name: str, files_per_batch: int | None) -> DataFrame:
+        """``spread_table`` as a stream."""
+        return spread(self.stream(name, files_per_batch), self.data, name)
+
+    def statuses(self) -> DataFrame:
+        """The stored statuses, copies included, for work on their texts."""
+        return self.spread_table("statuses")
 
     def city_fence(self, *labels: str) -> Geofence:
         """The city boxes, labelled with ``city_pos`` and any further columns."""
@@ -34,17 +46,17 @@ class Inputs:
         """The districts, labelled with ``district_id`` and any further columns."""
         return Geofence(self.table("districts"), ["district_id", *labels])
 
-    def screened_messages(self) -> DataFrame:
-        """All stream messages, parsed or given a reason."""
-        return messages.screen_messages(self.spread_table("stream_messages"))
+    def screened_messages(self, *fields: str) -> DataFrame:
+        """All stream messages, with their user and the given fields or with a reason."""
+        return messages.screen_messages(self.spread_table("stream_messages"), fields)
 
     def messages(self, *columns: str) -> DataFrame:
         """The given columns of the valid messages, redeliveries included."""
-        return messages.valid_messages(self.screened_messages()).select(*columns)
+        return messages.valid_messages(self.screened_messages(*columns)).select(*columns)
 
     def posts(self, *columns: str) -> DataFrame:
         """The given columns of the valid messages, without redeliveries."""
-        return messages.posts(self.messages("*"), *columns)
+        return messages.posts(messages.valid_messages(self.screened_messages("id", *columns)), *columns)
 
     def public_points(self, *columns: str) -> DataFrame:
         """The user, point and given columns of the public messages, redeliveries included."""
@@ -56,7 +68,7 @@ class Inputs:
 
     def screened_lines(self) -> DataFrame:
         """All roster lines, split or given a reason."""
-        return roster.screen_lines(self.table("roster_lines"))
+        return roster.screen_lines(self.spread_table("roster_lines"))
 
     def members(self) -> DataFrame:
         """The roster's users: ``screen_name``, ``number`` and ``city``."""
@@ -68,7 +80,7 @@ class Inputs:
 
     def member_statuses(self, *columns: str) -> DataFrame:
         """The members' newest statuses, with the given columns and the member's ``city``."""
-        return timelines.newest(self.table("statuses"), *columns).join(self.members(), "screen_name")
+        return timelines.newest(self.statuses(), *columns).join(self.members(), "screen_name")
 
     def screened_responses(self) -> DataFrame:
         """All scoring answers, with their key facets or a reason."""

@@ -20,7 +20,7 @@ def messages_parsed(spark: SparkSession, data: Data, output: Output = None) -> D
 
     Writes ``messages``.
     """
-    valid = Inputs(spark, data).messages("*")
+    valid = Inputs(spark, data).messages("seq", "received_at", *messages.MESSAGE_FIELDS)
     return (Folder.for_output(spark, output) / "messages").stage(lambda: messages.mark_redeliveries(valid))
 
 

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytraits.functions.traits import all_facets
-from citytraits.models import city_classifiers, text_traits, trait_space
+from citytraits.models import city_classifiers, families, text_traits, trait_space
 from citytraits.operators import responses, timelines
 from citytraits.plans.inputs import Inputs
-from citytraits.session import local_frame, materialize
+from citytraits.session import local_frame, lookup_side, materialize
 from citytraits.sources.folders import Folder, Output
 from citytraits.sources.tables import Data
 
@@ -40,14 +40,15 @@ def text_trait_model(
     facet, and ``model``, with which ``text_traits.predict_scores`` scores new users.
     """
     inputs, folder = Inputs(spark, data), Folder.for_output(spark, output)
-    counts = materialize(text_traits.term_counts(inputs.table("statuses")))
     current = materialize(inputs.current_responses("facets"))
-    training = current.where(_trains("response_id"))
-    labels = responses.facet_scores(training, "screen_name")
-    model = (folder / "model").stage(lambda: text_traits.fit_text_model(counts, labels, vocabulary_size, penalty))
-
-    actual = responses.facet_scores(current, "screen_name").select("screen_name", "facet", F.col("score").alias("actual"))
-    predicted = text_traits.predict_scores(model, counts.join(training, "screen_name", "left_anti"))
+    labels = responses.facet_scores(current.where(_trains("response_id")), "screen_name")
+    scored = lookup_side(current.select("screen_name", "response_id"))
+    texts = materialize(timelines.text_chunks(inputs.table("statuses")).join(scored, "screen_name", "left"))
+    training, others = texts.where(_trains("response_id")), texts.where(~_trains("response_id"))
+    model = (folder / "model").stage(lambda: text_traits.fit_text_model(training, labels, vocabulary_size, penalty))
+
+    actual = responses.facet_scores(current, "screen_name").drop("trait").withColumnRenamed("score", "actual")
+    predicted = text_traits.predict_scores(model, others)
     predictions = (folder / "predictions").write_table(predicted.join(actual, ["screen_name", "facet"], "left"))
     (folder / "errors").write_table(text_traits.held_out_errors(predictions, labels))
     return predictions
@@ -59,7 +60,7 @@ def lexicon_refit(spark: SparkSession, data: Data, output: Output = None, *, pen
     Writes ``refit``, ``lexicon``, which other jobs can read as ``trait_lexicon``, and ``intercepts``.
     """
     inputs, folder = Inputs(spark, data), Folder.for_output(spark, output)
-    newest = timelines.newest(inputs.table("statuses"), "text")
+    newest = timelines.newest(inputs.statuses(), "text")
     scores = responses.facet_scores(inputs.current_responses("facets"), "screen_name")
     refit = (folder / "refit").stage(
         lambda: text_traits.refit_lexicon(newest, scores, inputs.table("trait_lexicon"), penalty)
@@ -90,14 +91,17 @@ def city_from_text(spark: SparkSession, data: Data, output: Output = None, *, sm
     Writes ``model``, a Spark ML pipeline, and ``predictions``, ``confusion`` and ``accuracy``.
     """
     inputs, folder = Inputs(spark, data), Folder.for_output(spark, output)
-    words = city_classifiers.word_sets(inputs.spread_table("statuses"))
+    words = city_classifiers.word_sets(inputs.statuses())
     users = materialize(words.join(inputs.members(), "screen_name", "left"))
     training = users.where(_trains("number"))
     if training.isEmpty():
         return local_frame(spark, [], _PREDICTION_SCHEMA)
     saved = folder / "model"
-    model = PipelineModel.load(saved.path) if saved.exists() else city_classifiers.fit_word_classifier(training, smoothing)
-    saved.publish(model.save)
+    if saved.exists():
+        model = PipelineModel.load(saved.path)
+    else:
+        model = city_classifiers.fit_word_classifier(training, smoothing)
+        saved.publish(model.save)
     return _report_cities(model.transform(users.where(~_trains("number"))), training, folder)
 
 
@@ -131,4 +135,4 @@ def city_principal_axes(spark: SparkSession, data: Data, output: Output = None,
 
 def city_families(spark: SparkSession, data: Data) -> DataFrame:
     """Build a family tree of cities by merging, again and again, the groups with the most similar profiles."""
-    return trait_space.family_tree(Inputs(spark, data).member_vectors())
+    return families.family_tree(Inputs(spark, data).member_vectors())

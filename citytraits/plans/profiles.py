@@ -10,7 +10,17 @@ from pyspark.sql import functions as F
 
 from citytraits import limits
 from citytraits.functions.traits import trait_scores
-from citytraits.operators import lexicon, profiles, progress, reliability, responses, roster, sketches, timelines, writing
+from citytraits.operators import (
+    lexicon,
+    profiles,
+    progress,
+    reliability,
+    responses,
+    roster,
+    sketches,
+    timelines,
+    writing,
+)
 from citytraits.operators.ordering import first_per_key
 from citytraits.plans import collection, steps
 from citytraits.plans.inputs import Inputs
@@ -46,7 +56,8 @@ def city_profile_report(
     lines = steps.lines_after_quarantine(inputs.screened_lines(), folder / "quarantine/roster_lines")
     answers = steps.responses_after_quarantine(inputs.screened_responses(), folder / "quarantine/responses")
     selected = roster.first_batches(roster.members(lines), batch_size, batches)
-    users = materialize(progress.contributions(selected, inputs.table("fetch_log"), responses.current(answers, "facets")))
+    current = responses.current(answers, "facets")
+    users = materialize(progress.contributions(selected, inputs.table("fetch_log"), current))
     causes = users.where(F.col("left_out").isNotNull()).groupBy("city", F.col("left_out").alias("cause")).count()
     (folder / "left_out").write_table(causes)
     means = materialize(profiles.run_means(users, responses.facet_scores(users, "city"), quota, "city"))
@@ -71,7 +82,8 @@ def messages_to_city_profiles(
     """
     inputs, folder = Inputs(spark, data), Folder.for_output(spark, output)
     admissions = collection.roster_collect(spark, data, folder.path, quota=quota)
-    selected = first_per_key(admissions, ["city_pos"], ["seq"], users_per_city).select("screen_name", "city_pos", "city")
+    earliest = first_per_key(admissions, ["city_pos"], ["seq"], users_per_city)
+    selected = earliest.select("screen_name", "city_pos", "city")
 
     def score() -> DataFrame:
         # A quota keeps the roster far smaller than the authors, so their statuses are dropped in the scan.

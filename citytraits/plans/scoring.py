@@ -31,7 +31,7 @@ def user_scoring(spark: SparkSession, data: Data, output: Output = None) -> Data
     inputs = Inputs(spark, data)
     results = BatchTable(Folder.for_output(spark, output) / "scores", _SCORE_SCHEMA)
     pending = inputs.members().join(results.read(), "screen_name", "left_anti")
-    newest = timelines.newest(inputs.table("statuses"), "text").join(pending, "screen_name", "left_semi")
+    newest = timelines.newest(inputs.statuses(), "text").join(pending, "screen_name", "left_semi")
     scored = pending.join(lexicon.scores(newest, inputs.table("trait_lexicon")), "screen_name", "left")
     outcome = F.when(F.col("facet").isNull(), "empty").otherwise("ok")
     results.write(next_batch(results.folder), scored.withColumn("outcome", outcome))
@@ -49,7 +49,7 @@ def custom_scorer_run(
     inputs = Inputs(spark, data)
     results = KeyedTable(Folder.for_output(spark, output) / "results", scoring.RESULT_SCHEMA, ["screen_name"])
     pending = inputs.members().join(results.read().where(F.col("outcome") == "ok"), "screen_name", "left_anti")
-    documents = timelines.documents(inputs.table("statuses")).join(pending.drop("number"), "screen_name")
+    documents = timelines.documents(inputs.statuses()).join(pending.drop("number"), "screen_name")
     results.write(next_batch(results.folder), scoring.score_documents(documents, scorer))
     return results.read().drop("body", "error")
 
@@ -72,14 +72,15 @@ def personality_scoring_remote(
     again only with ``resend_failed``. Returns all landed answers without their bodies.
     """
     inputs, folder, clock = Inputs(spark, data), Folder.for_output(spark, output), clock or Clock()
-    sent, answers = BatchTable(folder / "sent", "screen_name string"), BatchTable(folder / "answers", remote.ANSWER_SCHEMA)
+    sent = BatchTable(folder / "sent", "screen_name string")
+    answers = BatchTable(folder / "answers", remote.ANSWER_SCHEMA)
     for batch in range(next_batch(answers.folder), next_batch(sent.folder)):
         answers.write(batch, remote.mark_interrupted(batch_folder(sent.folder, batch).read_table(), clock))
 
     settled = answers.read().where(succeeded()) if resend_failed else answers.read()
     pending = materialize(inputs.members().join(settled, "screen_name", "left_anti"))
     wave = F.pmod(F.xxhash64("screen_name"), F.lit(max(math.ceil(pending.count() / users_per_wave), 1)))
-    documents = timelines.documents(inputs.table("statuses")).join(pending, "screen_name", "left_semi")
+    documents = timelines.documents(inputs.statuses()).join(pending, "screen_name", "left_semi")
     requests = documents.select("screen_name", timelines.document_json().alias("document"), wave.alias("wave"))
     for batch, outgoing in enumerate(steps.waves(requests), start=next_batch(sent.folder)):
         replies = remote.send_documents(outgoing, service, clock)
@@ -105,5 +106,5 @@ def lexicon_term_drivers(spark: SparkSession, data: Data) -> DataFrame:
 def lexicon_service_agreement(spark: SparkSession, data: Data) -> DataFrame:
     """Measure per facet how well the lexicon agrees with the outside service."""
     inputs = Inputs(spark, data)
-    ours = lexicon.scores(timelines.newest(inputs.table("statuses"), "text"), inputs.table("trait_lexicon"))
+    ours = lexicon.scores(timelines.newest(inputs.statuses(), "text"), inputs.table("trait_lexicon"))
     return lexicon.agreement(ours, responses.facet_scores(inputs.current_responses("facets"), "screen_name"))

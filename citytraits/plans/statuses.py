@@ -43,7 +43,7 @@ def statuses_upsert(spark: SparkSession, data: Data, output: Output = None) -> D
     """
     inputs, folder = Inputs(spark, data), Folder.for_output(spark, output)
     table = KeyedTable(folder / "statuses", SCHEMAS["statuses"], ["id"])
-    table.write(0, inputs.table("statuses").distinct())
+    table.write(0, inputs.statuses().distinct())
     before = table.read()
     changes = materialize(timelines.changed_statuses(before, _statuses_after_quarantine(inputs, folder)))
     if not changes.isEmpty():
@@ -54,7 +54,7 @@ def statuses_upsert(spark: SparkSession, data: Data, output: Output = None) -> D
 
 def newest_statuses(spark: SparkSession, data: Data) -> DataFrame:
     """Take each user's newest 400 statuses, as two pages of 200."""
-    newest = timelines.newest(Inputs(spark, data).table("statuses"), "lang", "text")
+    newest = timelines.newest(Inputs(spark, data).statuses(), "lang", "text")
     page_no = timelines.page_number().cast("int").alias("page_no")
     return newest.select("id", "screen_name", "recency", page_no, "lang", "text")
 
@@ -66,7 +66,7 @@ def timeline_cursors(spark: SparkSession, data: Data) -> DataFrame:
 
 def content_items(spark: SparkSession, data: Data) -> DataFrame:
     """Convert every status into the content item that the scoring service takes."""
-    statuses = timelines.distinct_statuses(Inputs(spark, data).table("statuses"), *timelines.ITEM_COLUMNS)
+    statuses = timelines.distinct_statuses(Inputs(spark, data).statuses(), *timelines.ITEM_COLUMNS)
     return statuses.select(timelines.content_item().alias("item")).select("item.*")
 
 
@@ -75,7 +75,7 @@ def user_documents(spark: SparkSession, data: Data, output: Output = None) -> Da
 
     Writes the text folder ``documents``, one line of JSON per user.
     """
-    documents = materialize(timelines.documents(Inputs(spark, data).table("statuses")))
+    documents = materialize(timelines.documents(Inputs(spark, data).statuses()))
     lines = documents.select(timelines.document_json("screen_name"))
     (Folder.for_output(spark, output) / "documents").write_lines(lines)
     return documents

@@ -11,32 +11,23 @@ from citytraits.functions.text import city_name
 from citytraits.operators import messages, responses, roster
 from citytraits.operators.geofence import Geofence
 from citytraits.session import materialize
-from citytraits.sources.folders import Folder, scratch_table
+from citytraits.sources.folders import Folder, stored_by
 
 _MEMBER_SCHEMA = "screen_name string, number bigint, city string, n_lines bigint, city_key string"
 
 
-def hits_after_quarantine(screened: DataFrame, fence: Geofence, quarantine: Folder) -> DataFrame:
+def hits_after_quarantine(raw: DataFrame, fence: Geofence, quarantine: Folder) -> DataFrame:
     """Parse the messages once, store the invalid ones, and return the hits of the others."""
-    columns = ("seq", "received_at", "screen_name", "protected", "lon", "lat", "payload", "reason")
-    screened = materialize(screened.select(*columns))
+    screened = materialize(messages.screen_messages(raw, messages.POINT))
     quarantine.write_table(messages.invalid_messages(screened))
     return fence.hits(messages.valid_messages(screened)).select("city_pos", "seq", "screen_name", "protected")
 
 
-def stored_by(rows: DataFrame, column: str) -> DataFrame:
-    """The rows in a scratch table from which one value of ``column`` can be read alone.
-
-    Rebalancing gives a rare value one file and spreads a hot one over many.
-    """
-    return scratch_table(rows.hint("rebalance", column), partition_by=[column])
-
-
 def waves(work: DataFrame) -> Iterator[DataFrame]:
     """Store the work once, and hand it out one ``wave`` after another."""
-    stored = stored_by(work, "wave")
-    for row in sorted(stored.select("wave").distinct().collect()):
-        yield stored.where(F.col("wave") == row.wave).drop("wave")
+    with stored_by(work, "wave") as stored:
+        for row in sorted(stored.select("wave").distinct().collect()):
+            yield stored.where(F.col("wave") == row.wave).drop("wave")
 
 
 def lines_after_quarantine(screened: DataFrame, quarantine: Folder) -> DataFrame:

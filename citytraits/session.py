@@ -8,14 +8,18 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Narrow rows, such as names and ids, that an executor holds in some tens of megabytes.
+# What may be broadcast: this much, or this many narrow rows such as names and ids.
+BROADCAST_BYTES = 64 << 20
 BROADCAST_ROWS = 1_000_000
 
+# What a row costs in a hash table beyond its values.
+_ROW_BYTES = 48
+_PARTS_PER_UNION = 12
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -26,6 +30,8 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Loops and streams run the same stages again and again; the default keeps only 100 of them compiled.
     "spark.sql.codegen.cache.maxEntries": "5000",
+    # With a class loader per session, every stream would compile the same stages anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -58,11 +64,40 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_counted(rows: DataFrame, *aggregates: Column) -> tuple:
+    """The materialized rows, their count and the value of each aggregate, all from the same pass."""
+    observation = Observation()
+    measures = {f"measure_{place}": value for place, value in enumerate([F.count("*"), *aggregates])}
+    stored = materialize(rows.observe(observation, *[value.alias(name) for name, value in measures.items()]))
+    found = observation.get
+    return stored, *[found[name] for name in measures]
+
+
+def lookup_side(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``rows``, one per key, ready to be joined to a table with hot keys.
+
+    They are measured, and broadcast if small. Otherwise they are a plain table, against which
+    adaptive execution can split the hot partitions of the other side.
+    """
+    stored, _, size = materialize_counted(rows, F.sum(F.octet_length(F.struct("*").cast("string")) + _ROW_BYTES))
+    return F.broadcast(stored) if (size or 0) <= broadcast_bytes else stored.hint("merge")
+
+
 def broadcast_if_small(rows: DataFrame, row_bound: int) -> DataFrame:
     """Broadcast ``rows`` if their known upper bound allows it; otherwise leave the join to a shuffle."""
     return F.broadcast(rows) if row_bound <= BROADCAST_ROWS else rows
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many partitions the session of ``rows`` shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` for work that is heavy for its bytes, which adaptive execution would give to few tasks."""
+    return rows.repartition(shuffle_partitions(rows), *keys)
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows, or none, as a local relation: the optimizer knows its size and no worker is started."""
     struct = StructType.fromDDL(schema)
@@ -74,3 +109,10 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames, matched by column name, repeats kept."""
     return reduce(DataFrame.unionByName, frames)
+
+
+def appended(parts: Sequence[DataFrame], part: DataFrame) -> list[DataFrame]:
+    """A loop's results with one more. Now and then they are merged, so that their union stays a short plan."""
+    if len(parts) < _PARTS_PER_UNION:
+        return [*parts, part]
+    return [materialize(union_all([*parts, part]).hint("rebalance"))]

@@ -8,9 +8,11 @@ a file system that renames atomically.
 
 from __future__ import annotations
 
+import math
 import os
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -20,6 +22,9 @@ from citytraits.session import checkpoint_folder
 
 Output = str | os.PathLike | None
 
+_SMALLEST_PIECE = 4 << 20
+_WORTH_SHARING = 512 << 10
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -54,11 +59,25 @@ class Folder:
         """Make the folder if it is missing."""
         self._files.mkdirs(self._location)
 
-    def file_size(self) -> int | None:
-        """The size in bytes if the path is a single file, else None."""
-        if not self._files.isFile(self._location):
-            return None
-        return self._files.getFileStatus(self._location).getLen()
+    def is_cramped(self, tasks: int) -> bool:
+        """Whether a Parquet file or folder holds work worth sharing, but a scan would give it to fewer tasks.
+
+        Spark cuts a file only between its row groups, and not into pieces under a few megabytes.
+        """
+        parquet, size, pieces = self.spark._jvm.org.apache.parquet.hadoop, 0, 0
+        for entry in self._files.listStatus(self._location):
+            if entry.getPath().getName().startswith(("_", ".")):
+                continue
+            if entry.isDirectory() or pieces >= tasks:
+                return False
+            size += (length := entry.getLen())
+            if length <= _SMALLEST_PIECE:
+                pieces += 1
+                continue
+            file = parquet.util.HadoopInputFile.fromStatus(entry, self._files.getConf())
+            with closing(parquet.ParquetFileReader.open(file)) as reader:
+                pieces += min(reader.getRowGroups().size(), math.ceil(length / _SMALLEST_PIECE))
+        return size > _WORTH_SHARING and pieces < tasks
 
     def names(self) -> list[str]:
         """The names of the entries in the folder; none if it is missing."""
@@ -98,10 +117,23 @@ class Folder:
         return self.read_table() if self.exists() else self.write_table(build())
 
 
-def scratch_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def scratch_table(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared checkpoint folder.
 
     A checkpoint inherits the size that Spark estimated for its plan, which a loop of self-joins
     squares in every pass until planning takes minutes. A table has its true size.
     """
-    return Folder.for_output(rows.sparkSession, None).write_table(rows, partition_by)
+    return Folder.for_output(rows.sparkSession, None).write_table(rows)
+
+
+@contextmanager
+def stored_by(rows: DataFrame, column: str) -> Iterator[DataFrame]:
+    """For the length of a block, the rows in a scratch table from which one value of ``column`` can be read alone.
+
+    Rebalancing gives a rare value one file and spreads a hot one over many.
+    """
+    scratch = Folder.for_output(rows.sparkSession, None)
+    try:
+        yield scratch.write_table(rows.hint("rebalance", column), partition_by=[column])
+    finally:
+        scratch._files.delete(scratch._location, True)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from citytraits.operators.ordering import latest_per_key
-from citytraits.session import broadcast_if_small, local_frame, materialize
+from citytraits.session import local_frame, lookup_side
 from citytraits.sources.folders import Folder
 
 _PREFIX = "batch="
@@ -68,8 +68,7 @@ class BatchTable:
         """
         if not stored_batches(self.folder, before):
             return self.read(before)
-        wanted = materialize(wanted.distinct())
-        return self.read(before).join(broadcast_if_small(wanted, wanted.count()), wanted.columns, "left_semi")
+        return self.read(before).join(lookup_side(wanted.distinct()), wanted.columns, "left_semi")
 
     def _scan(self, batches: Sequence[int]) -> DataFrame:
         spark, schema = self.folder.spark, f"{self.schema}, batch bigint"

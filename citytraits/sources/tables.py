@@ -49,7 +49,6 @@ _OPTIONS = {
     "csv": {"header": "true", "multiLine": "true", "escape": '"', "mode": "FAILFAST"},
     "json": {"mode": "FAILFAST"},
 }
-_SPLIT_BYTES = 128 << 20
 
 
 class MissingTableError(LookupError):
@@ -80,14 +79,16 @@ def read_table(spark: SparkSession, data: Data, table: str) -> DataFrame:
     return _load(spark.read, table, table_path(data, table))
 
 
-def read_for_parsing(spark: SparkSession, data: Data, table: str) -> DataFrame:
-    """``read_table`` for rows that are costly to parse: a file too small to split is spread out."""
-    rows = read_table(spark, data, table)
-    size = Folder(spark, table_path(data, table)).file_size()
-    cores = spark.sparkContext.defaultParallelism
-    if size is None or size >= cores * _SPLIT_BYTES:
-        return rows
-    return rows.repartition(cores)
+def spread(rows: DataFrame, data: Data, table: str) -> DataFrame:
+    """A table's rows or stream, dealt to all cores if its files would leave half of them idle.
+
+    Rows go by their id, so that copies can then be dropped without another shuffle.
+    """
+    spark, path = rows.sparkSession, table_path(data, table)
+    files, cores = Folder(spark, path), spark.sparkContext.defaultParallelism
+    if _format_of(path) in (None, "parquet") and files.exists() and files.is_cramped(cores // 2 + 1):
+        return rows.repartition(cores, "line" if table == "roster_lines" else rows.columns[0])
+    return rows
 
 
 def read_stream(spark: SparkSession, data: Data, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -98,8 +99,12 @@ def read_stream(spark: SparkSession, data: Data, table: str, files_per_batch: in
     return _load(reader, table, table_path(data, table))
 
 
+def _format_of(path: str) -> str | None:
+    return _FORMATS.get(os.path.splitext(path.rstrip("/"))[1])
+
+
 def _load(reader: DataFrameReader | DataStreamReader, table: str, path: str) -> DataFrame:
-    file_format = _FORMATS.get(os.path.splitext(path.rstrip("/"))[1])
+    file_format = _format_of(path)
     reader = reader.option("recursiveFileLookup", "true")
     if table == "roster_lines" and file_format is None:
         return reader.text(path).select(

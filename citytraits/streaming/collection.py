@@ -10,9 +10,9 @@ from citytraits.operators import collector, messages, roster
 from citytraits.plans import steps
 from citytraits.plans.inputs import Inputs
 from citytraits.session import local_frame
-from citytraits.sources.folders import Folder, Output
+from citytraits.sources.folders import Folder, Output, stored_by
 from citytraits.sources.stored import BatchTable, batch_folder, stored_batches
-from citytraits.sources.tables import Data, read_stream
+from citytraits.sources.tables import Data
 from citytraits.streaming.runner import CATCH_UP, Pace, Stage, run, upsert_into
 
 
@@ -28,6 +28,7 @@ def roster_collect_stream(
     admissions = BatchTable(folder / "admissions", collector.ADMISSION_SCHEMA)
     counters = BatchTable(folder / "progress", collector.PROGRESS_SCHEMA)
     fence, boxes = inputs.city_fence(), inputs.table("city_boxes")
+    capacity = quota * boxes.count()
 
     def progress_before(batch: int) -> collector.Progress:
         earlier = stored_batches(counters.folder, before=batch)
@@ -36,30 +37,36 @@ def roster_collect_stream(
         return collector.Progress(*batch_folder(counters.folder, earlier[-1]).read_table().first())
 
     def admit(batch: int, raw: DataFrame) -> None:
-        quarantine = batch_folder(folder / "quarantine/messages", batch)
-        hits = steps.stored_by(steps.hits_after_quarantine(messages.screen_messages(raw), fence, quarantine), "city_pos")
-        admitted, progress = collector.collect_live(hits, boxes, quota, progress_before(batch), admissions.read(batch))
+        hits = steps.hits_after_quarantine(raw, fence, batch_folder(folder / "quarantine/messages", batch))
+        progress = progress_before(batch)
+        if progress.admitted >= capacity:
+            return
+        with stored_by(hits, "city_pos") as hits_by_box:
+            known = admissions.read(before=batch)
+            admitted, progress = collector.collect_live(hits_by_box, boxes, quota, progress, known)
         batch_folder(folder / "roster", batch).write_lines(roster.writable_lines(admissions.write(batch, admitted)))
         counters.write(batch, local_frame(spark, [progress], counters.schema))
 
-    run(folder, pace, Stage("collector", read_stream(spark, data, "stream_messages", pace.files_per_batch), admit))
+    run(folder, pace, Stage("collector", inputs.spread_stream("stream_messages", pace.files_per_batch), admit))
     return admissions.read()
 
 
-def stream_first_seen_users(spark: SparkSession, data: Data, output: Output = None, *, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_first_seen_users(
+    spark: SparkSession, data: Data, output: Output = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Collect from all cities at once, with no quota: each public user once, where they are first seen.
 
     Appends to ``users``. Known users are remembered in the stream's state, one small row each.
     """
-    folder = Folder.for_output(spark, output)
+    inputs, folder = Inputs(spark, data), Folder.for_output(spark, output)
     users = BatchTable(
         folder / "users", "screen_name string, city_pos bigint, city string, seq bigint, received_at timestamp"
     )
-    raw = read_stream(spark, data, "stream_messages", pace.files_per_batch)
-    public = messages.public(messages.valid_messages(messages.screen_messages(raw)))
+    raw = inputs.spread_stream("stream_messages", pace.files_per_batch)
+    public = messages.public(messages.valid_messages(messages.screen_messages(raw, messages.POINT)))
     # In a stream the current time is that of the micro-batch, also in a replay. The aggregation
     # emits every user whom a batch touches; the new ones are those with a single batch time.
-    sightings = Inputs(spark, data).city_fence("city").hits(public).withColumn("batch_time", F.current_timestamp())
+    sightings = inputs.city_fence("city").hits(public).withColumn("batch_time", F.current_timestamp())
     newcomers = (
         sightings.groupBy("screen_name")
         .agg(

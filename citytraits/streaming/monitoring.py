@@ -15,7 +15,7 @@ from citytraits.plans.inputs import Inputs
 from citytraits.session import materialize
 from citytraits.sources.folders import Folder, Output
 from citytraits.sources.stored import BatchTable, KeyedTable, batch_folder
-from citytraits.sources.tables import Data, read_stream
+from citytraits.sources.tables import Data
 from citytraits.streaming.runner import CATCH_UP, Pace, Stage, run, upsert_into
 
 log = logging.getLogger(__name__)
@@ -25,25 +25,27 @@ _ACTIVITY_WINDOW_SECONDS = 900
 _RATE_SLIDE_SECONDS = 300
 
 
-def stream_message_health(spark: SparkSession, data: Data, output: Output = None, *, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_message_health(
+    spark: SparkSession, data: Data, output: Output = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Count the valid, protected, blank, corrupt and other messages of every hour of the feed.
 
     Each micro-batch adds to ``quarantine/messages`` and leaves its own hourly counts in
     ``batch_counts``. Counts add up, so there is no state and no message can be late.
     """
-    folder = Folder.for_output(spark, output)
+    inputs, folder = Inputs(spark, data), Folder.for_output(spark, output)
     columns = ", ".join(f"{name} bigint" for name in _HEALTH_COUNTS)
     counts = BatchTable(folder / "batch_counts", f"hour_start timestamp, {columns}")
     totals = [F.sum(name).alias(name) for name in _HEALTH_COUNTS]
 
     def count(batch: int, raw: DataFrame) -> None:
-        screened = materialize(messages.screen_messages(raw).select("seq", "received_at", "protected", "payload", "reason"))
+        screened = materialize(messages.screen_messages(raw, fields=()))
         batch_folder(folder / "quarantine/messages", batch).write_table(messages.invalid_messages(screened))
         hourly = counts.write(batch, messages.hourly_health(screened))
         if log.isEnabledFor(logging.INFO):
             log.info("Messages of batch %d: %s", batch, hourly.agg(*totals).first().asDict())
 
-    run(folder, pace, Stage("health", read_stream(spark, data, "stream_messages", pace.files_per_batch), count))
+    run(folder, pace, Stage("health", inputs.spread_stream("stream_messages", pace.files_per_batch), count))
     return counts.read().groupBy("hour_start").agg(*totals)
 
 
@@ -62,9 +64,11 @@ def stream_city_activity(
     how late a post can be, and the watermark frees the state of old windows without losing any.
     Messages are parsed once, into ``timely_hits``, from which the keyed table ``activity`` is kept.
     """
-    folder, fence = Folder.for_output(spark, output), Inputs(spark, data).city_fence()
+    inputs, folder = Inputs(spark, data), Folder.for_output(spark, output)
+    fence = inputs.city_fence()
     hits = BatchTable(
-        folder / "timely_hits", "city_pos bigint, created_at timestamp, id bigint, screen_name string, protected boolean"
+        folder / "timely_hits",
+        "city_pos bigint, created_at timestamp, id bigint, screen_name string, protected boolean",
     )
     activity = KeyedTable(
         folder / "activity",
@@ -79,19 +83,21 @@ def stream_city_activity(
         hits.write(batch, fence.hits(valid.where(timely)))
 
     # A hit stands for a post and, if public, for a user; both are counted once per box and window.
+    public_name = F.when(~F.col("protected"), F.col("screen_name"))
     marks = F.array(
         F.struct(F.col("id").alias("post"), F.lit(None).cast("string").alias("user")),
-        F.struct(F.lit(None).cast("bigint").alias("post"), F.when(~F.col("protected"), F.col("screen_name")).alias("user")),
+        F.struct(F.lit(None).cast("bigint").alias("post"), public_name.alias("user")),
     )
+    window_start = utc.period_start("created_at", _ACTIVITY_WINDOW_SECONDS)
     counts = (
         hits.read_stream()
-        .select("city_pos", utc.period_start("created_at", _ACTIVITY_WINDOW_SECONDS).alias("window_start"), F.inline(marks))
+        .select("city_pos", window_start.alias("window_start"), F.inline(marks))
         .withWatermark("window_start", f"{2 * tolerance_seconds + _ACTIVITY_WINDOW_SECONDS} seconds")
         .dropDuplicates()
         .groupBy("city_pos", "window_start")
         .agg(F.count("post").alias("n_posts"), F.count("user").alias("n_public_users"))
     )
-    raw = read_stream(spark, data, "stream_messages", pace.files_per_batch)
+    raw = inputs.spread_stream("stream_messages", pace.files_per_batch)
     run(folder, pace, Stage("timely", raw, sort_out), Stage("activity", counts, upsert_into(activity), "update"))
     return activity.read()
 
@@ -102,7 +108,7 @@ def stream_rate_windows(spark: SparkSession, data: Data, output: Output = None,
     Keeps the keyed table ``rate_windows``. A call counts once however late or often it comes, so
     there is no watermark and the state holds every call's id.
     """
-    folder = Folder.for_output(spark, output)
+    inputs, folder = Inputs(spark, data), Folder.for_output(spark, output)
     windows = KeyedTable(
         folder / "rate_windows",
         "app string, window_start timestamp, n_calls bigint, n_rate_limited bigint, n_timeouts bigint, alert boolean",
@@ -110,7 +116,7 @@ def stream_rate_windows(spark: SparkSession, data: Data, output: Output = None,
     )
     window = F.window("requested_at", f"{limits.RATE_WINDOW_SECONDS} seconds", f"{_RATE_SLIDE_SECONDS} seconds")
     counts = (
-        read_stream(spark, data, "fetch_log", pace.files_per_batch)
+        inputs.stream("fetch_log", pace.files_per_batch)
         .dropDuplicates(["call_id"])
         .groupBy("app", window)
         .agg(
@@ -138,16 +144,18 @@ def stream_fetch_to_score(
     answer turns up, however late. A stream-stream join could do neither, and would pair all fetches
     and answers of a busy user. Instead each micro-batch rematches the fetches that it can affect.
     """
-    folder = Folder.for_output(spark, output)
-    answers = BatchTable(folder / "answers", "response_id bigint, screen_name string, scored_at timestamp, http_code int")
+    inputs, folder = Inputs(spark, data), Folder.for_output(spark, output)
+    answers = BatchTable(
+        folder / "answers", "response_id bigint, screen_name string, scored_at timestamp, http_code int"
+    )
     matches = KeyedTable(
         folder / "matches",
         "call_id bigint, screen_name string, requested_at timestamp, response_id bigint, scored_at timestamp,"
         " score_code int",
         ["screen_name", "call_id"],
     )
-    fetch_stream = calls.finished_fetches(read_stream(spark, data, "fetch_log", pace.files_per_batch))
-    answer_stream = read_stream(spark, data, "profile_responses", pace.files_per_batch).select(*answers.columns)
+    fetch_stream = calls.finished_fetches(inputs.stream("fetch_log", pace.files_per_batch))
+    answer_stream = inputs.stream("profile_responses", pace.files_per_batch).select(*answers.columns)
 
     def rematch(batch: int, events: DataFrame) -> None:
         events = materialize(events.distinct())

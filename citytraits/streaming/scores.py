@@ -14,7 +14,7 @@ from citytraits.plans.inputs import Inputs
 from citytraits.session import materialize
 from citytraits.sources.folders import Folder, Output
 from citytraits.sources.stored import BatchTable, KeyedTable, batch_folder
-from citytraits.sources.tables import Data, read_stream
+from citytraits.sources.tables import Data
 from citytraits.streaming.runner import CATCH_UP, Pace, Stage, run
 
 _SCORES = "array<struct<facet: string, score: double>>"
@@ -27,7 +27,7 @@ def user_traits_upsert(spark: SparkSession, data: Data, output: Output = None, *
     ``merged`` makes an answer count once in ``n_versions``, however many loads repeat it. Unusable
     answers go to ``quarantine/responses``.
     """
-    folder = Folder.for_output(spark, output)
+    inputs, folder = Inputs(spark, data), Folder.for_output(spark, output)
     ledger = BatchTable(folder / "merged", "response_id bigint")
     table = KeyedTable(
         folder / "user_traits",
@@ -49,7 +49,7 @@ def user_traits_upsert(spark: SparkSession, data: Data, output: Output = None, *
         table.write(batch, merged.withColumn("n_versions", F.col("n_all")))
         ledger.write(batch, new)
 
-    run(folder, pace, Stage("user_traits", read_stream(spark, data, "profile_responses", pace.files_per_batch), merge))
+    run(folder, pace, Stage("user_traits", inputs.spread_stream("profile_responses", pace.files_per_batch), merge))
     return table.read()
 
 
@@ -60,16 +60,16 @@ def stream_city_means(spark: SparkSession, data: Data, output: Output = None, *,
     touches into ``member_scores`` and writes the next version of ``city_means`` from that table:
     summing afresh leaves no trace of withdrawn scores, as subtracting them would.
     """
-    folder = Folder.for_output(spark, output)
+    inputs, folder = Inputs(spark, data), Folder.for_output(spark, output)
     scores = KeyedTable(folder / "member_scores", f"screen_name string, city string, facets {_SCORES}", ["screen_name"])
     means = BatchTable(folder / "city_means", "city string, facet string, n bigint, total double, mean double")
-    members = materialize(Inputs(spark, data).members())
+    members = materialize(inputs.members())
 
     def refresh(batch: int, touched: DataFrame) -> None:
         scores.write(batch, materialize(touched).join(members, "screen_name"))
         means.write(batch, profiles.summarize(responses.facet_scores(scores.read(batch + 1), "city"), "city"))
 
-    screened = responses.screen_responses(read_stream(spark, data, "profile_responses", pace.files_per_batch))
+    screened = responses.screen_responses(inputs.spread_stream("profile_responses", pace.files_per_batch))
     current = responses.current(screened, without_traits("facets").alias("facets"))
     run(folder, pace, Stage("city_means", current, refresh, "update"))
     return means.last_batch()
@@ -88,12 +88,14 @@ def stream_lexicon_scores(
     The keyed table ``lexicon_scores`` holds, beside each score, what every counted status adds to
     it. So a new status can push out the oldest without any text being kept or read again.
     """
-    folder, weights = Folder.for_output(spark, output), Inputs(spark, data).table("trait_lexicon")
+    inputs, folder = Inputs(spark, data), Folder.for_output(spark, output)
+    weights = inputs.table("trait_lexicon")
     table = KeyedTable(folder / "lexicon_scores", lexicon.ROLLING_SCHEMA, ["screen_name", "facet"])
 
     def rescore(batch: int, statuses: DataFrame) -> None:
         stored = table.lookup(statuses.select("screen_name"), batch)
-        table.write(batch, lexicon.roll_scores(stored, timelines.newest(statuses, "text", limit=newest), weights, newest))
+        arrived = timelines.newest(statuses, "text", limit=newest)
+        table.write(batch, lexicon.roll_scores(stored, arrived, weights, newest))
 
-    run(folder, pace, Stage("lexicon_scores", read_stream(spark, data, "statuses", pace.files_per_batch), rescore))
+    run(folder, pace, Stage("lexicon_scores", inputs.spread_stream("statuses", pace.files_per_batch), rescore))
     return table.read().where(F.col("score").isNotNull()).drop("counted")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import SparkSession
 from citytraits.session import build_session
 from tests import awkward
 from tests.rows import write_tables
+from tests.runs import Runs
 
 _SETTINGS = {
     "spark.driver.memory": "6g",
@@ -34,6 +36,24 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def pool(spark) -> Iterator[ThreadPoolExecutor]:
+    """Small jobs mostly wait for their plans, so several run at a time."""
+    threads = ThreadPoolExecutor(5)
+    yield threads
+    threads.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="session")
+def runs(spark, pool, tmp_path_factory) -> Runs:
+    return Runs(spark, pool, tmp_path_factory.mktemp("runs"))
+
+
+@pytest.fixture(params=["sample_tables", "awkward_tables"])
+def tables(request) -> Path:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def sample_tables() -> Path:
     return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"

@@ -89,9 +89,10 @@ def land(folder: Path, table: str, *loads: Iterable[Sequence]) -> None:
     landing = folder / f"{table}.parquet"
     landing.mkdir(parents=True, exist_ok=True)
     for number, rows in enumerate(loads, start=len(list(landing.iterdir()))):
-        path = landing / f"load-{number}.parquet"
-        write_file(path, table, rows)
-        os.utime(path, (START.timestamp() + number,) * 2)
+        hidden = landing / "_loading"
+        write_file(hidden, table, rows)
+        os.utime(hidden, (START.timestamp() + number,) * 2)
+        hidden.rename(landing / f"load-{number}.parquet")
 
 
 def text_lines(folder: Path) -> list[str]:

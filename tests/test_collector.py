@@ -111,14 +111,13 @@ def test_appending_goes_on_with_the_counter_and_adds_nobody_twice(spark, tmp_pat
 def test_the_random_sample_favours_neither_early_posters_nor_names(spark, tmp_path):
     posts = [Post(f"u{number:04}", 3) for number in range(3000)] + [Post("few", 9), Post("hidden", 9, True)]
     rows = as_messages(posts)
-    draws = [
-        rows_of(collection.roster_random_sample(spark, write_tables(folder, stream_messages=order, city_boxes=BOXES), folder / "out"))
-        for folder, order in ((tmp_path / "a", rows), (tmp_path / "b", rows[::-1]))
-    ]
+    orders = {"forward": rows, "backward": rows[::-1]}
+    folders = [write_tables(tmp_path / name, stream_messages=order, city_boxes=BOXES) for name, order in orders.items()]
+    draws = [rows_of(collection.roster_random_sample(spark, folder, folder / "out")) for folder in folders]
     assert draws[0] == draws[1]
     assert draws[0][0] == ("few", 4, 1)
     assert {row[1:] for row in draws[0][1:]} == {(1, 3000)}
-    assert len(draws[0]) == len(text_lines(tmp_path / "a/out/roster")) == 1001
+    assert len(draws[0]) == len(text_lines(tmp_path / "forward/out/roster")) == 1001
     assert 450 <= sum(name < "u1500" for name, _, _ in draws[0][1:]) <= 550
 
 

@@ -2,42 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
-from citytraits import cli, duckdb_sql
+from citytraits import duckdb_sql
 from tests.compare import assert_matches_sql
+from tests.runs import JOBS, selected_jobs
 
-JOBS = cli.jobs()
 NEED_A_SERVICE = {"timeline_fetch_remote", "personality_scoring_remote"}
 
 
 @pytest.fixture(scope="module", params=["sample_tables", "awkward_tables", "empty_tables"])
-def tables(request) -> Path:
-    return request.getfixturevalue(request.param)
-
-
-@pytest.fixture(scope="module")
-def results(request, spark, tables) -> Iterator[dict[str, Future]]:
-    """The selected jobs' rows. Small jobs mostly wait for their plans, so several run at a time."""
-    items = [item for item in request.session.items if item.module is request.module]
-    selected = {item.callspec.params["job"] for item in items if "results" in item.fixturenames}
-    pool = ThreadPoolExecutor(5)
-    yield {job: pool.submit(lambda job: JOBS[job](spark, tables).toArrow(), job) for job in sorted(selected)}
-    pool.shutdown(cancel_futures=True)
+def tables(request, runs) -> Path:
+    folder = request.getfixturevalue(request.param)
+    for job in selected_jobs(request):
+        runs.start(job, folder)
+    return folder
 
 
 @pytest.mark.parametrize("job", duckdb_sql.names())
-def test_job_gives_the_rows_of_its_sql(results, tables, job):
-    assert_matches_sql(results[job].result(), job, tables)
+def test_job_gives_the_rows_of_its_sql(runs, tables, job):
+    assert_matches_sql(runs.result(job, tables), job, tables)
 
 
 @pytest.mark.parametrize("job", sorted(JOBS.keys() - duckdb_sql.names() - NEED_A_SERVICE))
-def test_job_without_sql_gives_complete_rows(results, tables, job):
-    rows = results[job].result()
+def test_job_without_sql_gives_complete_rows(runs, tables, job):
+    rows = runs.result(job, tables)
     may_be_null = {"actual", "city"}
     assert (rows.num_rows == 0) == tables.name.startswith("empty")
     assert not [name for name in rows.column_names if rows[name].null_count and name not in may_be_null]

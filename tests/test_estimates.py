@@ -10,7 +10,6 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from citytraits.operators import reliability, sketches
-from citytraits.plans import behaviour, geography, profiles
 from citytraits.session import local_frame
 from tests.compare import duck_rows, rows_of
 
@@ -23,34 +22,35 @@ def near(estimate: int, exact: int, scale: int) -> bool:
 
 
 def scores_by_group(tables) -> dict[tuple, np.ndarray]:
-    rows = duck_rows(tables, "member_scores", "SELECT city, facet, list(score ORDER BY score) FROM member_scores GROUP BY ALL")
-    return {(city, facet): np.array(scores) for city, facet, scores in rows}
+    query = "SELECT city, facet, list(score ORDER BY score) FROM member_scores GROUP BY ALL"
+    return {(city, facet): np.array(scores) for city, facet, scores in duck_rows(tables, "member_scores", query)}
 
 
-def test_daily_and_weekly_audiences(spark, sample_tables, tmp_path):
+def test_daily_and_weekly_audiences(runs, tables):
     users = collections.defaultdict(set)
-    for city_pos, day, name in duck_rows(sample_tables, "message_hits", _VISITS):
+    for city_pos, day, name in duck_rows(tables, "message_hits", _VISITS):
         users[city_pos, day].add(name)
 
     def exact(city_pos: int, last_day: datetime.date, days: int) -> int:
-        return len(set().union(*(users.get((city_pos, last_day - datetime.timedelta(back)), ()) for back in range(days))))
+        span = [last_day - datetime.timedelta(back) for back in range(days)]
+        return len({name for day in span for name in users.get((city_pos, day), ())})
 
-    rows = rows_of(geography.approx_city_audience(spark, sample_tables, tmp_path))
+    rows = rows_of(runs.result("approx_city_audience", tables))
     assert [row[:2] for row in rows] == sorted(users)
     for city_pos, day, *estimates in rows:
         for estimate, days in zip(estimates, (1, 7), strict=True):
             assert near(estimate, exact(city_pos, day, days), exact(city_pos, day, days))
 
-    last_day, stored = datetime.date(2024, 3, 20), spark.read.parquet(str(tmp_path / "daily_audiences"))
+    last_day, stored = datetime.date(2024, 3, 20), runs.stored("approx_city_audience", tables, "daily_audiences")
     for city_pos, estimate in rows_of(sketches.audience_between(stored, last_day - datetime.timedelta(9), last_day)):
         assert near(estimate, exact(city_pos, last_day, 10), exact(city_pos, last_day, 10))
 
 
-def test_audience_overlaps(spark, sample_tables):
+def test_audience_overlaps(runs, tables):
     users = collections.defaultdict(set)
-    for city_pos, _, name in duck_rows(sample_tables, "message_hits", _VISITS):
+    for city_pos, _, name in duck_rows(tables, "message_hits", _VISITS):
         users[city_pos].add(name)
-    rows = rows_of(geography.approx_city_overlap(spark, sample_tables))
+    rows = rows_of(runs.result("approx_city_overlap", tables))
     assert [row[:2] for row in rows] == list(itertools.combinations(sorted(users), 2))
     for a, b, either, shared in rows:
         union = len(users[a] | users[b])
@@ -58,14 +58,15 @@ def test_audience_overlaps(spark, sample_tables):
 
 
 def test_overlaps_of_audiences_larger_than_a_sketch(spark):
-    boxes = [spark.range(0, 200_000).withColumn("city_pos", F.lit(1)), spark.range(150_000, 300_000).withColumn("city_pos", F.lit(2))]
-    hits = boxes[0].union(boxes[1]).withColumn("screen_name", F.col("id").cast("string"))
+    first = spark.range(0, 200_000).withColumn("city_pos", F.lit(1))
+    second = spark.range(150_000, 300_000).withColumn("city_pos", F.lit(2))
+    hits = first.union(second).withColumn("screen_name", F.col("id").cast("string"))
     ((_, _, either, shared),) = rows_of(sketches.audience_overlaps(hits))
     assert near(either, 300_000, 300_000) and near(shared, 50_000, 300_000)
 
 
-def test_quantiles_are_scores_of_about_the_right_rank(spark, sample_tables):
-    groups, rows = scores_by_group(sample_tables), rows_of(profiles.approx_facet_quantiles(spark, sample_tables))
+def test_quantiles_are_scores_of_about_the_right_rank(runs, tables):
+    groups, rows = scores_by_group(tables), rows_of(runs.result("approx_facet_quantiles", tables))
     assert [row[:3] for row in rows] == [(*group, len(scores)) for group, scores in groups.items()]
     for city, facet, n, *quantiles in rows:
         for level, quantile in zip((0.1, 0.25, 0.5, 0.75, 0.9), quantiles, strict=True):
@@ -73,21 +74,21 @@ def test_quantiles_are_scores_of_about_the_right_rank(spark, sample_tables):
             assert np.abs(places - level * n).min() <= 0.01 * n + 1
 
 
-def test_frequent_terms(spark, sample_tables):
+def test_frequent_terms(runs, tables):
     query = """SELECT city, term, count(*), CAST(sum(count(*)) OVER (PARTITION BY city) AS BIGINT),
         term IN (SELECT term FROM trait_lexicon)
         FROM tokens JOIN members USING (screen_name)
         GROUP BY city, term"""
-    exact = {row[:2]: row[2:] for row in duck_rows(sample_tables, "tokens, members", query)}
-    found = {row[:2]: row[2:] for row in rows_of(behaviour.approx_city_terms(spark, sample_tables))}
+    exact = {row[:2]: row[2:] for row in duck_rows(tables, "tokens, members", query)}
+    found = {row[:2]: row[2:] for row in rows_of(runs.result("approx_city_terms", tables))}
     assert {key for key, (count, total, _) in exact.items() if count >= 0.005 * total} <= found.keys()
     for key, (estimate, total, known) in found.items():
         assert (total, known) == exact[key][1:]
         assert exact[key][0] >= 0.003 * total and abs(estimate - exact[key][0]) <= 0.002 * total
 
 
-def test_bootstrap_intervals_are_close_to_the_normal_ones(spark, sample_tables):
-    groups, rows = scores_by_group(sample_tables), rows_of(profiles.city_mean_bootstrap(spark, sample_tables))
+def test_bootstrap_intervals_are_close_to_the_normal_ones(runs, tables):
+    groups, rows = scores_by_group(tables), rows_of(runs.result("city_mean_bootstrap", tables))
     assert [row[:2] for row in rows] == list(groups)
     for city, facet, n, mean, low, high in rows:
         scores = groups[city, facet]
@@ -101,6 +102,7 @@ def test_a_group_in_many_chunks_is_resampled_as_a_whole(spark):
     # Chunks follow the names, and so do the scores: resampling each chunk alone would give a far narrower interval.
     scores = np.linspace(0, 1, 1000)
     rows = [(f"u{number:04}", "facet", "rio", score) for number, score in enumerate(scores)]
-    ((*_, low, high),) = rows_of(reliability.bootstrap_intervals(local_frame(spark, rows, SCORE_SCHEMA), 1000, 0.95, 0, 64))
+    intervals = reliability.bootstrap_intervals(local_frame(spark, rows, SCORE_SCHEMA), 1000, 0.95, 0, 64)
+    ((*_, low, high),) = rows_of(intervals)
     assert np.isclose(high - low, 2 * 1.96 * scores.std() / np.sqrt(1000), rtol=0.12)
     assert (sum(reliability.draws_of_chunk(offset, 64, 1000, 50, 3) for offset in range(0, 1000, 64)) == 1000).all()

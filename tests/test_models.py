@@ -4,53 +4,88 @@ from __future__ import annotations
 
 import collections
 import itertools
+import random
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
-from citytraits.models import city_classifiers, linear, text_traits, trait_space
-from citytraits.plans import comparison, learning
+from citytraits.models import city_classifiers, families, linear, text_traits, trait_space
+from citytraits.operators import timelines
 from citytraits.plans.inputs import Inputs
 from citytraits.session import local_frame
 from tests.compare import assert_rows, duck_rows, rows_of
+from tests.rows import at, flat_profile, status, write_tables
 
 VECTOR_SCHEMA = "screen_name string, city string, vector array<double>"
 
 
-@pytest.fixture(scope="module")
-def members(sample_tables) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+@pytest.fixture
+def members(tables) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The names, cities and trait vectors of the members who have one."""
     query = "SELECT screen_name, city, vector FROM trait_vectors JOIN members USING (screen_name)"
-    return tuple(map(np.array, zip(*duck_rows(sample_tables, "trait_vectors, members", query), strict=True)))
-
-
-def stored(spark, folder) -> list[dict]:
-    return spark.read.parquet(str(folder)).toArrow().to_pylist()
-
-
-def test_text_predicts_held_out_scores_better_than_the_mean(spark, sample_tables, tmp_path):
-    predictions = rows_of(learning.text_trait_model(spark, sample_tables, tmp_path))
-    errors = stored(spark, tmp_path / "errors")
+    return tuple(map(np.array, zip(*duck_rows(tables, "trait_vectors, members", query), strict=True)))
+
+
+def two_towns(folder: Path, swap: str = "") -> Path:
+    """Towns that write and score differently, with odd rows among them.
+
+    ``swap`` names the label, "city" or "score", that each held-out user takes from the other town.
+    """
+    rng, lines, posts, answers = random.Random(0), [], [], []
+    for number in range(60):
+        name, town, held_out = f"u{number}", number % 2, number % 5 == 0
+        lines.append(("run.txt", f"{number},town{town ^ (held_out and swap == 'city')},{name}"))
+        level = 0.2 + 0.5 * (town ^ (held_out and swap == "score"))
+        answers.append((number, name, at(0), 200, flat_profile(*[level + rng.random() / 10 for _ in range(5)])))
+        words = rng.choices([["calm", "rain", "the"], ["bold", "sun", "the"]][town], k=40)
+        posts += [status(2 * number, name, " ".join(words)), status(2 * number + 1, name, None, lang=None)]
+    posts += [*posts[:1] * 50, status(900, "wordless", "дом 123"), status(901, "outsider", "unheard words")]
+    answers += [(900, "u1", at(9), 200, "{"), *answers[:3]]
+    return write_tables(folder, roster_lines=lines * 2, statuses=posts, profile_responses=answers)
+
+
+@pytest.mark.parametrize("job", ["city_from_traits", "city_from_text"])
+def test_held_out_cities_are_found_and_never_looked_at(runs, tmp_path, job):
+    worlds = [runs.start(job, two_towns(tmp_path / f"towns-{swap}", swap)) for swap in ("", "city")]
+    plain, swapped = (rows_of(world.result()) for world in worlds)
+    assert {name for name, _, _ in plain} - {"outsider"} == {f"u{number}" for number in range(0, 60, 5)}
+    assert all(predicted == city for _, city, predicted in plain if city)
+    assert [(row[0], row[2]) for row in swapped] == [(row[0], row[2]) for row in plain]
+
+
+def test_held_out_scores_are_found_and_never_looked_at(runs, tmp_path):
+    worlds = [runs.start("text_trait_model", two_towns(tmp_path / f"towns-{swap}", swap)) for swap in ("", "score")]
+    plain, swapped = (rows_of(world.result()) for world in worlds)
+    assert {row[0] for row in plain} == {"outsider"} | {f"u{number}" for number in range(0, 60, 5)}
+    assert all(abs(predicted - actual) < 0.15 for _, _, predicted, actual in plain if actual is not None)
+    assert_rows([row[:3] for row in swapped], [row[:3] for row in plain])
+
+
+def test_text_predicts_held_out_scores_better_than_the_mean(spark, runs, sample_tables):
+    run = ("text_trait_model", sample_tables)
+    predictions, errors = rows_of(runs.result(*run)), runs.stored(*run, "errors").collect()
     squares = [(predicted - actual) ** 2 for _, _, predicted, actual in predictions if actual is not None]
     assert np.isclose(sum(squares), sum(row["n"] * row["rmse"] ** 2 for row in errors))
     assert sum(squares) <= 0.95**2 * sum(row["n"] * row["baseline_rmse"] ** 2 for row in errors)
 
-    training = duck_rows(sample_tables, "current_answers", "SELECT screen_name FROM current_answers WHERE response_id % 5 > 0")
-    assert not {name for (name,) in training} & {row[0] for row in predictions}
-
-    counts = text_traits.term_counts(Inputs(spark, sample_tables).table("statuses"))
-    again = text_traits.predict_scores(spark.read.parquet(str(tmp_path / "model")), counts)
+    query = "SELECT screen_name FROM current_answers WHERE response_id % 5 > 0"
     held_out = {row[0] for row in predictions}
+    assert not {name for (name,) in duck_rows(sample_tables, "current_answers", query)} & held_out
+
+    # The saved model gives the same scores again, however the timelines are cut into chunks.
+    texts = timelines.text_chunks(Inputs(spark, sample_tables).table("statuses"), chunk_size=7)
+    again = text_traits.predict_scores(runs.stored(*run, "model"), texts)
     assert_rows([row for row in rows_of(again) if row[0] in held_out], [row[:3] for row in predictions])
 
 
-def test_the_refitted_lexicon_is_the_ridge_solution(spark, sample_tables, tmp_path):
-    refit = rows_of(learning.lexicon_refit(spark, sample_tables, tmp_path))
+def test_the_refitted_lexicon_is_the_ridge_solution(runs, tables):
+    refit = rows_of(runs.result("lexicon_refit", tables))
     shares = collections.defaultdict(dict)
-    for name, term, share in duck_rows(sample_tables, "term_shares", "SELECT screen_name, term, share FROM term_shares"):
+    for name, term, share in duck_rows(tables, "term_shares", "SELECT screen_name, term, share FROM term_shares"):
         shares[name][term] = share
-    labels = duck_rows(sample_tables, "current_scores", "SELECT facet, screen_name, score FROM current_scores")
+    labels = duck_rows(tables, "current_scores", "SELECT facet, screen_name, score FROM current_scores")
 
     for facet, rows in itertools.groupby(refit, lambda row: row[0]):
         _, terms, _, weights, intercepts, counts = zip(*rows, strict=True)
@@ -60,8 +95,11 @@ def test_the_refitted_lexicon_is_the_ridge_solution(spark, sample_tables, tmp_pa
         best = np.linalg.solve(centred.T @ centred + 0.02 * np.eye(len(terms)), centred.T @ y)
         assert set(counts) == {len(y)}
         assert np.allclose(weights, best, atol=1e-6) and np.allclose(intercepts, y.mean() - x.mean(axis=0) @ best)
-    assert len(stored(spark, tmp_path / "lexicon")) == len(refit) > 0
-    assert len(stored(spark, tmp_path / "intercepts")) == 5
+    query = "SELECT facet, term FROM trait_lexicon SEMI JOIN current_scores USING (facet)"
+    entries = duck_rows(tables, "current_scores", query)
+    assert [row[:2] for row in refit] == entries != []
+    assert rows_of(runs.stored("lexicon_refit", tables, "lexicon"), "facet", "term") == entries
+    assert runs.stored("lexicon_refit", tables, "intercepts").count() == len(dict(entries))
 
 
 def test_gram_matrices_add_up_over_shards(spark):
@@ -72,33 +110,34 @@ def test_gram_matrices_add_up_over_shards(spark):
     assert np.array_equal(linear.to_matrix(gram), dense.T @ dense)
 
 
-@pytest.mark.parametrize(("job", "margin"), [(learning.city_from_traits, 0.15), (learning.city_from_text, 0.1)])
-def test_cities_are_predicted_better_than_by_naming_the_commonest(spark, sample_tables, tmp_path, job, margin):
-    known = [row for row in rows_of(job(spark, sample_tables, tmp_path)) if row[1] is not None]
-    (report,) = stored(spark, tmp_path / "accuracy")
+@pytest.mark.parametrize(("job", "margin"), [("city_from_traits", 0.15), ("city_from_text", 0.1)])
+def test_cities_are_predicted_better_than_by_naming_the_commonest(runs, sample_tables, job, margin):
+    known = [row for row in rows_of(runs.result(job, sample_tables)) if row[1] is not None]
+    (report,) = runs.stored(job, sample_tables, "accuracy").collect()
     assert np.isclose(report["accuracy"], np.mean([city == predicted for _, city, predicted in known]))
     assert report["accuracy"] >= report["baseline_accuracy"] + margin
-    assert sum(row["n"] for row in stored(spark, tmp_path / "confusion")) == report["n"] == len(known)
+    assert sum(row["n"] for row in runs.stored(job, sample_tables, "confusion").collect()) == report["n"] == len(known)
 
 
-def test_the_saved_word_model_places_new_users(spark, sample_tables, tmp_path):
-    predictions = rows_of(learning.city_from_text(spark, sample_tables, tmp_path), "screen_name", "predicted_city")
+def test_the_saved_word_model_places_new_users(spark, runs, sample_tables):
+    predictions = rows_of(runs.result("city_from_text", sample_tables), "screen_name", "predicted_city")
     words = city_classifiers.word_sets(Inputs(spark, sample_tables).table("statuses"))
-    again = PipelineModel.load(str(tmp_path / "model")).transform(words).select("screen_name", "predicted_city")
-    assert set(predictions) <= set(rows_of(again))
+    again = PipelineModel.load(str(runs.output("city_from_text", sample_tables) / "model")).transform(words)
+    assert set(predictions) <= set(rows_of(again.select("screen_name", "predicted_city")))
 
 
-def test_personality_types_are_settled_and_explain_the_variance(spark, sample_tables, members, tmp_path):
+def test_personality_types_are_settled_and_explain_the_variance(runs, tables, members):
     names, cities, vectors = members
-    rows = rows_of(learning.personality_types(spark, sample_tables, tmp_path))
+    rows = rows_of(runs.result("personality_types", tables))
     assert [row[:2] for row in rows] == list(zip(names, cities, strict=True))
     types, distances = np.array([row[2] for row in rows]), np.array([row[3] for row in rows])
     gaps = np.linalg.norm(vectors[:, None] - [vectors[types == type_id].mean(axis=0) for type_id in range(6)], axis=2)
     assert np.allclose(distances, gaps[np.arange(len(rows)), types])
     assert np.mean(gaps.argmin(axis=1) == types) >= 0.98
     assert 1 - np.mean(distances**2) / vectors.var(axis=0).sum() >= 0.45
-    assert len(stored(spark, tmp_path / "type_centres")) == 6
-    assert np.isclose(sum(row["share"] for row in stored(spark, tmp_path / "city_type_shares")), len(set(cities)))
+    assert runs.stored("personality_types", tables, "type_centres").count() == 6
+    shares = runs.stored("personality_types", tables, "city_type_shares").collect()
+    assert np.isclose(sum(row["share"] for row in shares), len(set(cities)))
 
 
 @pytest.mark.parametrize("distinct", [1, 3, 6])
@@ -108,7 +147,7 @@ def test_every_type_occurs_even_beside_a_crowd_of_equal_vectors(spark, distinct)
     assert {type_id for (type_id,) in rows_of(typed, "type_id")} == set(range(distinct))
 
 
-def test_principal_axes_equal_the_singular_vectors(spark, sample_tables, members):
+def test_principal_axes_equal_the_singular_vectors(runs, tables, members):
     _, cities, vectors = members
     centred = vectors - vectors.mean(axis=0)
     _, spreads, axes = np.linalg.svd(centred, full_matrices=False)
@@ -120,7 +159,7 @@ def test_principal_axes_equal_the_singular_vectors(spark, sample_tables, members
         for own in [centred[cities == city]]
         for axis in range(2)
     ]
-    assert_rows(learning.city_principal_axes(spark, sample_tables), expected)
+    assert_rows(rows_of(runs.result("city_principal_axes", tables)), expected)
 
 
 def average_linkage(centres: dict[str, np.ndarray]) -> list[tuple]:
@@ -135,20 +174,23 @@ def average_linkage(centres: dict[str, np.ndarray]) -> list[tuple]:
     return merges
 
 
-def test_city_families_equal_average_linkage(spark, sample_tables, members):
+def test_city_families_equal_average_linkage(runs, tables, members):
     _, cities, vectors = members
     centres = {str(city): vectors[cities == city].mean(axis=0) for city in set(cities)}
-    assert_rows(learning.city_families(spark, sample_tables), average_linkage(centres))
+    assert_rows(rows_of(runs.result("city_families", tables)), average_linkage(centres))
 
 
-def test_tied_families_merge_by_name(spark):
-    centres = {name: np.array([x, y, 0.0, 0.0, 0.0]) for name, (x, y) in zip("dbfacehg", itertools.product([0, 1], [0, 0, 1, 2]))}
+@pytest.mark.parametrize("cities_per_matrix", [100, 1])
+def test_tied_families_merge_by_name(spark, cities_per_matrix):
+    corners = zip("dbfacehg", itertools.product([0, 1], [0, 0, 1, 2]), strict=True)
+    centres = {name: np.array([x, y, 0.0, 0.0, 0.0]) for name, (x, y) in corners}
     users = local_frame(spark, [(city, city, centre) for city, centre in centres.items()], VECTOR_SCHEMA)
-    assert_rows(trait_space.family_tree(users), average_linkage(centres))
+    assert_rows(families.family_tree(users, cities_per_matrix), average_linkage(centres))
 
 
-def test_similar_users_are_the_true_nearest(spark, sample_tables):
-    names, vectors = zip(*duck_rows(sample_tables, "trait_vectors", "SELECT screen_name, vector FROM trait_vectors"), strict=True)
+def test_similar_users_are_the_true_nearest(runs, tables):
+    users = duck_rows(tables, "trait_vectors", "SELECT screen_name, vector FROM trait_vectors")
+    names, vectors = zip(*users, strict=True)
     nearest = np.sort(np.linalg.norm(np.array(vectors)[:, None] - vectors, axis=2), axis=1)[:, 1:6]
     expected = [(names[user], int(place) + 1, float(gap)) for (user, place), gap in np.ndenumerate(nearest)]
-    assert_rows(comparison.similar_users(spark, sample_tables).drop("neighbor"), expected)
+    assert_rows(rows_of(runs.result("similar_users", tables), "screen_name", "place", "distance"), expected)

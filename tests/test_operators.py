@@ -97,8 +97,10 @@ def test_geofence_equals_testing_every_box(spark, broadcast_rows):
     rng = random.Random(3)
     corners = [(rng.randrange(-20, 20) / 4, rng.randrange(-20, 20) / 4, rng.choice([0, 0.25, 1, 6])) for _ in range(60)]
     edges = [(x, y, x + side, y + side) for x, y, side in corners]
-    edges += [(-math.inf, -1.0, math.inf, 0.0), (175.0, 85.0, 300.0, 99.0), (3.0, 0.0, 2.0, 1.0), (0.0, 0.0, math.nan, 1.0)]
-    points = [(rng.randrange(-24, 48) / 4, rng.randrange(-24, 48) / 4) for _ in range(400)] + [(250.0, 95.0), (1e300, 0.0)]
+    edges += [(-math.inf, -1.0, math.inf, 0.0), (175.0, 85.0, 300.0, 99.0)]
+    edges += [(3.0, 0.0, 2.0, 1.0), (0.0, 0.0, math.nan, 1.0)]
+    points = [(rng.randrange(-24, 48) / 4, rng.randrange(-24, 48) / 4) for _ in range(400)]
+    points += [(250.0, 95.0), (1e300, 0.0)]
     holding = [
         [box for box, (west, south, east, north) in enumerate(edges) if west <= lon <= east and south <= lat <= north]
         for lon, lat in points
@@ -109,10 +111,12 @@ def test_geofence_equals_testing_every_box(spark, broadcast_rows):
         "box int, west double, south double, east double, north double",
     )
     located = [(point, *position) for point, position in enumerate([*points, (None, None)])]
-    frame, fence = local_frame(spark, located, "point int, lon double, lat double"), Geofence(boxes, ["box"], broadcast_rows)
+    frame = local_frame(spark, located, "point int, lon double, lat double")
+    fence = Geofence(boxes, ["box"], broadcast_rows)
 
     assert rows_of(fence.hits(frame), "point", "box") == [(n, box) for n, found in enumerate(holding) for box in found]
-    assert rows_of(fence.first_hits(frame), "point", "box") == [(n, found[0]) for n, found in enumerate(holding) if found]
+    firsts = [(n, found[0]) for n, found in enumerate(holding) if found]
+    assert rows_of(fence.first_hits(frame), "point", "box") == firsts
 
 
 @pytest.mark.parametrize("broadcast_rows", [BROADCAST_ROWS, 0])
@@ -153,7 +157,8 @@ def test_regions_join_across_tiles_by_sides_and_corners(spark):
 def test_nearest_neighbors_are_exact_even_among_equal_vectors(spark, count, copies):
     rng = np.random.default_rng(7)
     vectors = np.vstack([rng.random((count, 3)).round(2), np.full((copies, 3), 0.5)])
-    users = local_frame(spark, [(str(n), vector) for n, vector in enumerate(vectors)], "screen_name string, vector array<double>")
+    rows = [(str(n), vector) for n, vector in enumerate(vectors)]
+    users = local_frame(spark, rows, "screen_name string, vector array<double>")
     found = rows_of(neighbors.nearest_neighbors(users, 3, 5, cell_size=100))
 
     gaps = np.linalg.norm(vectors[:, None] - vectors, axis=2)

@@ -38,7 +38,8 @@ def test_each_unusable_message_gets_the_first_reason_that_applies(spark, tmp_pat
     data = write_tables(tmp_path, stream_messages=arrivals(usable + [payload for payload, _ in expected]))
 
     assert_rows(intake.messages_quarantined(spark, data).select("payload", "reason"), expected)
-    assert rows_of(intake.messages_parsed(spark, data), "seq", "screen_name") == [(1, "ann"), (2, "ann"), (3, ""), (4, "b")]
+    parsed = intake.messages_parsed(spark, data)
+    assert rows_of(parsed, "seq", "screen_name") == [(1, "ann"), (2, "ann"), (3, ""), (4, "b")]
 
 
 def test_a_field_of_the_wrong_type_is_null_and_spares_the_others(spark, tmp_path):
@@ -49,6 +50,7 @@ def test_a_field_of_the_wrong_type_is_null_and_spares_the_others(spark, tmp_path
         message("a", (1,), id=3.0, created_at="2024-03-04T24:00:00Z"),
         message("a", id=-3, created_at="2024-03-04T23:59:60Z", coordinates=[1, 2]),
         message("a", (0.1, 41.123456789012345), id=-3, created_at=written(5) + "\n"),
+        message("a", (True, 2), id=True, created_at={"at": written(5)}),
     ]
     parsed = intake.messages_parsed(spark, write_tables(tmp_path, stream_messages=arrivals(payloads)))
     assert rows_of(parsed, "seq", "id", "created_at", "lon", "lat", "redelivery") == [
@@ -58,11 +60,13 @@ def test_a_field_of_the_wrong_type_is_null_and_spares_the_others(spark, tmp_path
         (4, None, None, None, None, False),
         (5, -3, None, None, None, False),
         (6, -3, None, 0.1, 41.123456789012345, True),
+        (7, None, None, None, None, False),
     ]
 
 
 def test_a_member_keeps_the_lowest_line_by_number_and_then_city(spark, tmp_path):
-    lines = ["10,Rio,ann", " 009 , SÃO Paulo , ann ,x", "9,Zug,ann", "1,Rio,Ann", "1,\tRio,tab\t", "١,Rio,ann", "1,Rio"]
+    lines = ["10,Rio,ann", " 009 , SÃO Paulo , ann ,x", "9,Zug,ann", "1,Rio,Ann", "1,\tRio,tab\t"]
+    lines += ["١,Rio,ann", "1,Rio"]
     data = write_tables(tmp_path, roster_lines=[("run.txt", line) for line in lines])
     members = [("ann", 9, "são paulo", 3), ("Ann", 1, "rio", 1), ("tab\t", 1, "\trio", 1)]
     assert_rows(rosters.roster_members(spark, data), members)
