@@ -29,7 +29,7 @@ from citytraits.plans import (
 )
 from citytraits.session import build_session
 from citytraits.sources.services import HttpScoring, HttpTimelines
-from citytraits.sources.tables import MissingTableError, table_path
+from citytraits.sources.tables import SCHEMAS, MissingTableError, table_path
 from citytraits.streaming import collection as live_collection
 from citytraits.streaming import monitoring, scores
 from citytraits.streaming.runner import Pace
@@ -50,6 +50,8 @@ _TABLE_OPTIONS = {
     "timeline_pages": "--pages",
     "profile_responses": "--responses",
     "trait_lexicon": "--lexicon",
+    "parsed_messages": "--parsed-messages",
+    "members": "--members",
 }
 _SERVICES = {fetching.timeline_fetch_remote: HttpTimelines, scoring.personality_scoring_remote: HttpScoring}
 
@@ -86,7 +88,7 @@ def build_parser() -> argparse.ArgumentParser:
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the chosen job, and write or show the rows that it returns."""
     job, given = arguments.job, vars(arguments)
-    data = {table: table_path(arguments.data, table) for table in _TABLE_OPTIONS} if arguments.data else {}
+    data = {table: table_path(arguments.data, table) for table in SCHEMAS} if arguments.data else {}
     data |= {table: given[table] for table in _TABLE_OPTIONS if given[table]}
     settings = {parameter.name: _setting(arguments, parameter.name) for parameter in _settings_of(job)}
     if "output" in given:
@@ -122,7 +124,7 @@ def _add_paths(command: argparse.ArgumentParser, job: Job) -> None:
     tables = command.add_argument_group("input tables")
     tables.add_argument("--data", metavar="FOLDER", help="a folder with TABLE.parquet for each table")
     for table, option in _TABLE_OPTIONS.items():
-        tables.add_argument(option, dest=table, metavar="PATH", help=f"read {table} from here instead")
+        tables.add_argument(option, dest=table, metavar="PATH", help=f"read {table} from here")
     if "output" in inspect.signature(job).parameters:
         command.add_argument("--output", metavar="FOLDER", required=True, help="the run's folder; reuse it to resume")
     command.add_argument("--result", metavar="FOLDER", help="write the rows as Parquet instead of showing some")

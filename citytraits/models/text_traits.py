@@ -14,7 +14,7 @@ from citytraits.functions.once import computed_once
 from citytraits.functions.text import WHOLE_TEXT, tokens
 from citytraits.models.linear import fit_ridge, to_dense
 from citytraits.operators.lexicon import term_shares
-from citytraits.session import local_frame, materialize_counted
+from citytraits.session import local_frame, materialize_measured
 
 # Added to a user's token count, so that a short timeline pulls its prediction less far from the mean.
 _DAMPING_TOKENS = 30
@@ -24,7 +24,7 @@ _PREDICTION_SCHEMA = "screen_name string, facet string, predicted double"
 def refit_lexicon(newest: DataFrame, scores: DataFrame, lexicon: DataFrame, penalty: float) -> DataFrame:
     """New weights, and an intercept per facet, with which the lexicon scorer best reproduces ``scores``."""
     slot = F.row_number().over(Window.partitionBy("facet").orderBy("term")) - 1
-    slots, _, width = materialize_counted(lexicon.withColumn("index", slot), F.coalesce(F.max("index") + 1, F.lit(0)))
+    slots, width = materialize_measured(lexicon.withColumn("index", slot), F.coalesce(F.max("index") + 1, F.lit(0)))
     everyone = slots.where(F.col("index") == 0).select("facet", F.lit(WHOLE_TEXT).alias("term"))
     features = slots.where(F.col("term") != WHOLE_TEXT).unionByName(everyone, allowMissingColumns=True)
     examples = (

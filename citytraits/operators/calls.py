@@ -45,6 +45,18 @@ def audit_rate(
     )
 
 
+def rate_windows(calls: DataFrame, slide_seconds: int) -> DataFrame:
+    """Each app's distinct ``calls`` in rate windows that start that often, with an ``alert`` above the limit."""
+    window = F.window("requested_at", f"{limits.RATE_WINDOW_SECONDS} seconds", f"{slide_seconds} seconds")
+    counts = calls.groupBy("app", window).agg(
+        F.count("*").alias("n_calls"),
+        F.count_if(F.col("http_code") == TOO_MANY_REQUESTS).alias("n_rate_limited"),
+        F.count_if(F.col("http_code").isNull()).alias("n_timeouts"),
+    )
+    alert = F.col("n_calls") > limits.RATE_LIMIT
+    return counts.withColumns({"window_start": F.col("window.start"), "alert": alert}).drop("window")
+
+
 def failure_runs(log: DataFrame) -> DataFrame:
     """Each unbroken run of a user's failed calls, and the answer that ended it.
 

@@ -18,7 +18,7 @@ from citytraits.functions.text import city_name
 from citytraits.operators.messages import public
 from citytraits.operators.ordering import first_per_key, with_place
 from citytraits.operators.roster import roster_line
-from citytraits.session import broadcast_if_small, local_frame, materialize, materialize_counted
+from citytraits.session import broadcast_if_small, local_frame, materialize, materialize_counted, materialize_measured
 
 ADMISSION_SCHEMA = "screen_name string, number bigint, city_pos bigint, city string, seq bigint, line string"
 PROGRESS_SCHEMA = "admitted bigint, observed bigint, closed_at bigint"
@@ -65,7 +65,7 @@ def collect_live(
         unknown = _first_hits_of_others(while_open, earlier.union(picks.select("screen_name")))
         picks = picks.union(unknown.orderBy("seq").limit(turn * quota - admitted))
         n_partitions = 1 + admitted // _PICKS_PER_PARTITION
-        picks, n_picks, last_seq = materialize_counted(picks.coalesce(n_partitions), F.max("seq"))
+        picks, n_picks, last_seq = materialize_measured(picks.coalesce(n_partitions), F.count("*"), F.max("seq"))
         admitted = n_earlier + n_picks
         full = admitted == turn * quota
         spans.append((city_pos, closed_at, last_seq if full else None))
@@ -102,7 +102,7 @@ def collect_from_archive(hits: DataFrame, boxes: DataFrame, quota: int) -> DataF
         claims = first_per_key(eligible, ["city_pos"], ["seq"], quota).groupBy("screen_name").agg(
             F.min("city_pos").alias("city_pos"), F.min_by("seq", "city_pos").alias("seq"), F.count("*").alias("bids")
         )
-        claims, _, contested = materialize_counted(claims, F.count_if(F.col("bids") > 1))
+        claims, contested = materialize_measured(claims, F.count_if(F.col("bids") > 1))
         holders = broadcast_if_small(claims.select("screen_name", F.col("city_pos").alias("holder")), most)
         eligible = lists.join(holders, "screen_name", "left").where("holder is null or city_pos <= holder")
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +12,7 @@ from citytraits.session import BROADCAST_ROWS, materialize, union_all
 from citytraits.sources.folders import scratch_table
 
 _HOPS_WHEN_BROADCAST = 7
+_EDGES_PER_TASK = 100_000
 
 
 def find_roots(links: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -46,26 +50,47 @@ def find_roots(links: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFr
     return union_all(finished).drop("arrived")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK) -> DataFrame:
     """For edges ``a, b``: each ``node`` with the lowest node of its component as ``root``.
 
     The lowest nodes themselves get no row. Each pass hangs every node under its lowest lower
-    neighbor and contracts the resulting trees, until no edge is left.
+    neighbor and contracts the resulting trees. The last few edges are joined up in one step.
     """
 
     def between_different(pairs: DataFrame) -> DataFrame:
         ordered = pairs.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         return scratch_table(ordered.distinct())
 
-    edges = between_different(edges)
-    merges = [edges.limit(0).toDF("node", "root")]
-    while not edges.isEmpty():
+    def join_up(last: pa.Table) -> pa.Table:
+        roots = lowest_connected(zip(last["a"].to_pylist(), last["b"].to_pylist(), strict=True))
+        return pa.table({"node": list(roots), "root": list(roots.values())})
+
+    edges, merges = between_different(edges), []
+    while edges.count() > edges_per_task:
         hooks = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
         merges.append(find_roots(hooks).select("node", "root"))
         for end in ("a", "b"):
             edges = edges.join(merges[-1].withColumnRenamed("node", end), end, "left")
             edges = edges.withColumn(end, F.coalesce("root", end)).drop("root")
         edges = between_different(edges)
-    if len(merges) <= 2:
-        return merges[-1]
-    return find_roots(union_all(merges).withColumnRenamed("root", "parent")).drop("depth")
+    rest = edges.groupBy(F.lit("last")).applyInArrow(join_up, "node bigint, root bigint")
+    if not merges:
+        return rest
+    return find_roots(union_all([*merges, rest]).withColumnRenamed("root", "parent")).drop("depth")
+
+
+def lowest_connected(edges: Iterable[tuple[int, int]]) -> dict[int, int]:
+    """``connected_components`` of the few edges that one task holds, by union-find."""
+    parents: dict[int, int] = {}
+
+    def root_of(node: int) -> int:
+        while node in parents:
+            parents[node] = parents.get(parents[node], parents[node])
+            node = parents[node]
+        return node
+
+    for edge in edges:
+        low, high = sorted(map(root_of, edge))
+        if low != high:
+            parents[high] = low
+    return {node: root_of(node) for node in parents}

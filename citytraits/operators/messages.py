@@ -111,6 +111,17 @@ def public_user_activity(user_posts: DataFrame) -> DataFrame:
     return activity.where(F.col("n_public_posts") > 0)
 
 
+def sightings(hits: DataFrame, window_seconds: int) -> DataFrame:
+    """Per box and window of posting time, one row for each distinct ``post`` and one for each public ``user``."""
+    public_name = F.when(~F.col("protected"), F.col("screen_name"))
+    post_and_user = F.array(
+        F.struct(F.col("id").alias("post"), F.lit(None).cast("string").alias("user")),
+        F.struct(F.lit(None).cast("bigint").alias("post"), public_name.alias("user")),
+    )
+    window_start = utc.period_start("created_at", window_seconds).alias("window_start")
+    return hits.select("city_pos", window_start, F.inline(post_and_user)).distinct()
+
+
 def hourly_health(screened: DataFrame) -> DataFrame:
     """Per hour of arrival, how many messages were blank, corrupt, valid or something else."""
     reason = F.col("reason")

@@ -15,7 +15,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from citytraits.session import materialize, shuffle_partitions
+from citytraits.session import materialize_measured, shuffle_partitions
 
 _SLICE = "_slice"
 
@@ -98,7 +98,8 @@ def _slices_with_carry(
 ) -> tuple[DataFrame, WindowSpec]:
     """The rows with the combined summaries of their key's earlier slices, and the window of a slice."""
     # Slice borders come from a sample, so they are fixed by a checkpoint before being used twice.
-    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
+    sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+    sliced, last_slice = materialize_measured(sliced, F.coalesce(F.max(_SLICE), F.lit(0)))
     earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*keys, _SLICE)
@@ -114,5 +115,5 @@ def _slices_with_carry(
     # Only a slice's first key can continue from an earlier slice: at most one row per partition.
     joined = sliced.join(F.broadcast(carried), [*keys, _SLICE], "left")
     # Hashing could put several slices of a hot key together again, so each goes to the task of its number.
-    apart = joined.repartitionById(shuffle_partitions(rows), _SLICE)
+    apart = joined.repartitionById(last_slice + 1, _SLICE)
     return apart, Window.partitionBy(*keys, _SLICE).orderBy(*order)

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import itertools
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citytraits.functions import utc
-from citytraits.operators.graphs import connected_components
+from citytraits.operators.graphs import connected_components, lowest_connected
 from citytraits.operators.ordering import as_of_join, with_previous
 from citytraits.operators.responses import facet_scores
 from citytraits.session import materialize
@@ -18,7 +16,8 @@ CELLS_PER_DEGREE = 100
 
 _TILE_SIDE = 128
 _CELL_STRIDE = 1 << 32
-_NEIGHBOR_STEPS = [dx * _CELL_STRIDE + dy for dx, dy in itertools.product((-1, 0, 1), repeat=2) if dx or dy]
+# From a cell's id to the four of its eight neighbors that have a higher one.
+_ONWARD_STEPS = (1, _CELL_STRIDE - 1, _CELL_STRIDE, _CELL_STRIDE + 1)
 
 
 def box_traffic(located: DataFrame, boxes: DataFrame, key: str) -> DataFrame:
@@ -131,11 +130,11 @@ def label_regions(cells: DataFrame, tile_side: int = _TILE_SIDE) -> DataFrame:
     local = materialize(
         cells.select("x", "y", _cell_id().alias("cell"), *tile)
         .groupBy("tile_x", "tile_y")
-        .applyInArrow(_flood_tile, "x int, y int, cell bigint, region bigint")
+        .applyInArrow(_label_tile, "x int, y int, cell bigint, region bigint")
     )
     on_border = [F.pmod(axis, F.lit(tile_side)).isin(0, tile_side - 1) for axis in ("x", "y")]
     border = local.where(on_border[0] | on_border[1])
-    onward = F.explode(F.array(*[F.col("cell") + step for step in _NEIGHBOR_STEPS if step > 0]))
+    onward = F.explode(F.array(*[F.col("cell") + step for step in _ONWARD_STEPS]))
     touching = border.select(F.col("region").alias("a"), onward.alias("cell")).join(
         border.select(F.col("region").alias("b"), "cell"), "cell"
     )
@@ -148,19 +147,12 @@ def _cell_id() -> Column:
     return F.col("x") * _CELL_STRIDE + F.col("y")
 
 
-def _flood_tile(tile: pa.Table) -> pa.Table:
+def _label_tile(tile: pa.Table) -> pa.Table:
     """Label each cell of one tile with the lowest cell that it is connected to."""
     cells = tile["cell"].to_pylist()
-    unvisited, region = set(cells), {}
-    for start in sorted(cells):
-        reached = [start]
-        while reached:
-            cell = reached.pop()
-            if cell in unvisited:
-                unvisited.remove(cell)
-                region[cell] = start
-                reached.extend(cell + step for step in _NEIGHBOR_STEPS)
-    return tile.select(["x", "y", "cell"]).append_column("region", pa.array(map(region.get, cells), pa.int64()))
+    present = set(cells)
+    lowest = lowest_connected((cell, cell + step) for cell in cells for step in _ONWARD_STEPS if cell + step in present)
+    return tile.select(["x", "y", "cell"]).append_column("region", pa.array([lowest.get(cell, cell) for cell in cells]))
 
 
 def _mean_scores(users: DataFrame, *keys: str) -> DataFrame:

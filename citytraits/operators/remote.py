@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -86,6 +86,7 @@ def fetch_timelines(assigned: DataFrame, service: TimelineService, apps: Sequenc
             calls = (_fetch_user(service, apps[user["lane"]], user["screen_name"], clock) for user in window)
             yield pa.RecordBatch.from_pylist(list(itertools.chain.from_iterable(calls)), _RAW_CALL)
 
+    _refuse_speculation(assigned.sparkSession)
     # Calls of equal time are ordered by id, so the page number makes up its low bits.
     call_id = F.shiftleft(F.shiftright(_row_id(), 8), 8) + F.col("page_no")
     time = F.timestamp_micros("micros")
@@ -119,8 +120,7 @@ def send_documents(documents: DataFrame, service: ScoringService, clock: Clock)
             ]
             yield pa.RecordBatch.from_pylist(answers, _RAW_ANSWER)
 
-    if documents.sparkSession.conf.get("spark.speculation", "false") == "true":
-        raise RuntimeError("Turn spark.speculation off: a speculative copy of a task would discard its answers.")
+    _refuse_speculation(documents.sparkSession)
     return _as_responses(documents.mapInArrow(send, from_arrow_schema(_RAW_ANSWER)))
 
 
@@ -137,6 +137,11 @@ def mark_interrupted(users: DataFrame, clock: Clock) -> DataFrame:
     )
 
 
+def _refuse_speculation(spark: SparkSession) -> None:
+    if spark.conf.get("spark.speculation", "false") == "true":
+        raise RuntimeError("Turn spark.speculation off: two copies of a task must not call a service side by side.")
+
+
 def _fetch_user(service: TimelineService, app: str, screen_name: str, clock: Clock) -> Iterator[dict]:
     """Page backwards from the newest status until enough pages, an empty page or a failure."""
     max_id = None

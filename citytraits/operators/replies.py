@@ -12,16 +12,12 @@ from citytraits.operators.timelines import distinct_statuses
 from citytraits.session import appended, broadcast_if_small, lookup_side, materialize, materialize_counted, union_all
 
 
-def _reply_table(statuses: DataFrame) -> DataFrame:
-    return materialize(distinct_statuses(statuses, F.col("in_reply_to_status_id").alias("parent")))
-
-
 def conversations(statuses: DataFrame, members: DataFrame) -> DataFrame:
     """Each tree of replies: its size and depth, and how much of it comes from its first author's city.
 
     A reply to a status that is absent, or not older than itself, starts a conversation of its own.
     """
-    stored = _reply_table(statuses)
+    stored = materialize(distinct_statuses(statuses, F.col("in_reply_to_status_id").alias("parent")))
     links = stored.where(F.col("parent") < F.col("id")).join(
         stored.select(F.col("id").alias("parent")), "parent", "left_semi"
     )
@@ -57,15 +53,15 @@ def spread_cities(statuses: DataFrame, members: DataFrame) -> DataFrame:
 
     ``round_no`` is the number of ties to the nearest member. Authors never reached keep nulls.
     """
-    stored = _reply_table(statuses)
+    replies = statuses.select(F.col("in_reply_to_status_id").alias("id"), F.col("screen_name").alias("replier"))
     members, n_members = materialize_counted(members.select("screen_name", "city"))
     both_ways = F.array(
         F.struct(F.col("replier").alias("voter"), F.col("author").alias("screen_name")),
         F.struct(F.col("author").alias("voter"), F.col("replier").alias("screen_name")),
     )
     ties = materialize(
-        stored.select("parent", F.col("screen_name").alias("replier"))
-        .join(stored.select(F.col("id").alias("parent"), F.col("screen_name").alias("author")), "parent")
+        replies.distinct()
+        .join(distinct_statuses(statuses).withColumnRenamed("screen_name", "author"), "id")
         .where(F.col("replier") != F.col("author"))
         .select(F.inline(both_ways))
         .distinct()
@@ -95,5 +91,5 @@ def spread_cities(statuses: DataFrame, members: DataFrame) -> DataFrame:
             break
         frontier, behind, size, size_behind = wave, frontier, n_placed, size
 
-    outsiders = stored.select("screen_name").distinct().join(members, "screen_name", "left_anti")
+    outsiders = statuses.select("screen_name").distinct().join(members, "screen_name", "left_anti")
     return outsiders.join(union_all(waves), "screen_name", "left")

@@ -10,7 +10,7 @@ from citytraits.functions.once import computed_once
 from citytraits.functions.strict_json import Json, with_document
 from citytraits.functions.traits import N_TRAITS, NODE_FIELDS, PROFILE, TRAITS, scores_by_trait, with_key_facets
 from citytraits.operators.ordering import latest_per_key
-from citytraits.session import materialize_counted, union_all
+from citytraits.session import materialize_measured, spread_by, union_all
 
 RESPONSE_ORDER = ("scored_at", "response_id")
 
@@ -69,7 +69,7 @@ def tree_nodes(responses: DataFrame) -> DataFrame:
     A pass unfolds several levels without a shuffle, which is enough for ordinary trees. Only the
     branches that go deeper enter another pass.
     """
-    bodies = responses.where(succeeded()).select("response_id", "body").distinct()
+    bodies = spread_by(responses.where(succeeded()).select("response_id", "body").distinct(), "response_id")
     branches = with_document(bodies, "profile", F.col("body")).select(
         "response_id",
         F.lit("0").alias("node_path"),
@@ -80,7 +80,7 @@ def tree_nodes(responses: DataFrame) -> DataFrame:
     passes = []
     while True:
         branches = branches.where(F.col("node").isNotNull())
-        nodes, _, unfinished = materialize_counted(_unfold(branches), F.count_if(F.size("deeper") > 0))
+        nodes, unfinished = materialize_measured(_unfold(branches), F.count_if(F.size("deeper") > 0))
         passes.append(nodes.drop("deeper"))
         if not unfinished:
             return union_all(passes)

@@ -9,7 +9,7 @@ from citytraits import limits
 from citytraits.operators import collector, roster
 from citytraits.plans import steps
 from citytraits.plans.inputs import Inputs
-from citytraits.session import materialize, materialize_counted
+from citytraits.session import materialize, materialize_measured
 from citytraits.sources.folders import Folder, Output, stored_by
 from citytraits.sources.stored import batch_folder, next_batch
 from citytraits.sources.tables import Data, read_table
@@ -66,7 +66,7 @@ def roster_append(spark: SparkSession, data: Data, output: Output = None) -> Dat
         text = text.union(read_table(spark, {"roster_lines": appended.path}, "roster_lines"))
     lines = roster.valid_lines(roster.screen_lines(text))
     listed = roster.members(lines, F.max("number").alias("highest"))
-    members, _, last_number = materialize_counted(listed, F.coalesce(F.max("highest"), F.lit(0)))
+    members, last_number = materialize_measured(listed, F.coalesce(F.max("highest"), F.lit(0)))
 
     located = inputs.city_fence("city").first_hits(inputs.messages("seq", "screen_name", "protected", "lon", "lat"))
     observed = materialize(located.select("seq", "screen_name", "protected", "city"))

@@ -8,12 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from citytraits.operators import messages, responses, roster, timelines
 from citytraits.operators.geofence import Geofence
-from citytraits.sources.tables import Data, read_stream, read_table, spread
+from citytraits.sources.folders import Folder
+from citytraits.sources.members import MemberTable
+from citytraits.sources.tables import Data, has_own_path, read_stream, read_table, spread, table_path
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """Lazy views; a job touches only the tables that it asks for."""
+    """Lazy views; a job touches only the tables that it asks for.
+
+    Parsing is most of a job's cost. If ``data`` names ``parsed_messages`` or ``members``, as earlier
+    jobs wrote them, they are read in place of the raw messages or the roster text.
+    """
 
     spark: SparkSession
     data: Data
@@ -34,10 +40,6 @@ class Inputs:
         """``spread_table`` as a stream."""
         return spread(self.stream(name, files_per_batch), self.data, name)
 
-    def statuses(self) -> DataFrame:
-        """The stored statuses, copies included, for work on their texts."""
-        return self.spread_table("statuses")
-
     def city_fence(self, *labels: str) -> Geofence:
         """The city boxes, labelled with ``city_pos`` and any further columns."""
         return Geofence(self.table("city_boxes"), ["city_pos", *labels])
@@ -52,10 +54,14 @@ class Inputs:
 
     def messages(self, *columns: str) -> DataFrame:
         """The given columns of the valid messages, redeliveries included."""
+        if has_own_path(self.data, "parsed_messages"):
+            return self.table("parsed_messages").select(*columns)
         return messages.valid_messages(self.screened_messages(*columns)).select(*columns)
 
     def posts(self, *columns: str) -> DataFrame:
         """The given columns of the valid messages, without redeliveries."""
+        if has_own_path(self.data, "parsed_messages"):
+            return self.table("parsed_messages").where("not redelivery").select(*columns)
         return messages.posts(messages.valid_messages(self.screened_messages("id", *columns)), *columns)
 
     def public_points(self, *columns: str) -> DataFrame:
@@ -72,6 +78,8 @@ class Inputs:
 
     def members(self) -> DataFrame:
         """The roster's users: ``screen_name``, ``number`` and ``city``."""
+        if has_own_path(self.data, "members"):
+            return MemberTable(Folder(self.spark, table_path(self.data, "members"))).read().drop("n_lines")
         return roster.members(roster.valid_lines(self.screened_lines()))
 
     def screened_pages(self) -> DataFrame:
@@ -80,7 +88,7 @@ class Inputs:
 
     def member_statuses(self, *columns: str) -> DataFrame:
         """The members' newest statuses, with the given columns and the member's ``city``."""
-        return timelines.newest(self.statuses(), *columns).join(self.members(), "screen_name")
+        return timelines.newest(self.table("statuses"), *columns).join(self.members(), "screen_name")
 
     def screened_responses(self) -> DataFrame:
         """All scoring answers, with their key facets or a reason."""

@@ -18,7 +18,7 @@ log = logging.getLogger(__name__)
 def messages_parsed(spark: SparkSession, data: Data, output: Output = None) -> DataFrame:
     """Parse the usable stream messages into a typed table and mark redeliveries.
 
-    Writes ``messages``.
+    Writes ``messages``, which other jobs can read as ``parsed_messages`` instead of parsing again.
     """
     valid = Inputs(spark, data).messages("seq", "received_at", *messages.MESSAGE_FIELDS)
     return (Folder.for_output(spark, output) / "messages").stage(lambda: messages.mark_redeliveries(valid))

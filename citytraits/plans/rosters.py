@@ -11,6 +11,7 @@ from citytraits.plans import steps
 from citytraits.plans.inputs import Inputs
 from citytraits.session import materialize
 from citytraits.sources.folders import Folder, Output
+from citytraits.sources.members import MemberTable
 from citytraits.sources.stored import BatchTable, batch_folder, next_batch
 from citytraits.sources.tables import Data
 
@@ -19,12 +20,13 @@ def roster_members(spark: SparkSession, data: Data, output: Output = None) -> Da
     """Load roster text into a table with one row per user, stored city by city.
 
     A user on several lines keeps the lowest by number and city. Writes ``quarantine/roster_lines``
-    and the first version of ``members``, which ``steps.read_members`` reads whole or for one city.
+    and the first version of ``members``, which other jobs can read in place of the roster text, and
+    ``MemberTable`` for one city alone.
     """
     folder = Folder.for_output(spark, output)
     lines = steps.lines_after_quarantine(Inputs(spark, data).screened_lines(), folder / "quarantine/roster_lines")
     members = roster.members(lines, F.count("*").alias("n_lines"))
-    return steps.write_members(batch_folder(folder / "members", 0), members)
+    return MemberTable(folder / "members").write(0, members)
 
 
 def roster_rejects(spark: SparkSession, data: Data, output: Output = None) -> DataFrame:
@@ -54,13 +56,13 @@ def roster_privacy_sweep(spark: SparkSession, data: Data, output: Output = None)
     verdicts = materialize(progress.privacy_verdicts(listed, posts, inputs.table("fetch_log")))
     unwanted = verdicts.where(F.col("verdict") != "keep").select("screen_name", "verdict")
 
-    version = next_batch(folder / "members")
-    stored = steps.read_members(batch_folder(folder / "members", version - 1)) if version else verdicts.drop("verdict")
+    table = MemberTable(folder / "members")
+    version = table.next_version()
+    stored = table.read() if version else verdicts.drop("verdict")
     removals = stored.join(unwanted, "screen_name")
     if version == 0 or not removals.isEmpty():
         removals = batch_folder(folder / "removals", version).write_table(removals)
-        kept = stored.join(removals, "screen_name", "left_anti")
-        steps.write_members(batch_folder(folder / "members", version), kept)
+        table.write(version, stored.join(removals, "screen_name", "left_anti"))
     return verdicts.select("screen_name", "city", "verdict")
 
 

@@ -6,6 +6,7 @@ import re
 import tempfile
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -32,6 +33,11 @@ _SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "5000",
     # With a class loader per session, every stream would compile the same stages anew.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Some streams remember every user or call, which is more than a heap holds.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -64,22 +70,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_counted(rows: DataFrame, *aggregates: Column) -> tuple:
-    """The materialized rows, their count and the value of each aggregate, all from the same pass."""
-    observation = Observation()
-    measures = {f"measure_{place}": value for place, value in enumerate([F.count("*"), *aggregates])}
+def materialize_measured(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, *tuple[Any, ...]]:
+    """The materialized rows and the value of each aggregate over them, all from the same pass."""
+    observation, measures = Observation(), {f"measure_{place}": value for place, value in enumerate(aggregates)}
     stored = materialize(rows.observe(observation, *[value.alias(name) for name, value in measures.items()]))
     found = observation.get
     return stored, *[found[name] for name in measures]
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The materialized rows and their number."""
+    return materialize_measured(rows, F.count("*"))
+
+
 def lookup_side(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """``rows``, one per key, ready to be joined to a table with hot keys.
 
     They are measured, and broadcast if small. Otherwise they are a plain table, against which
     adaptive execution can split the hot partitions of the other side.
     """
-    stored, _, size = materialize_counted(rows, F.sum(F.octet_length(F.struct("*").cast("string")) + _ROW_BYTES))
+    stored, size = materialize_measured(rows, F.sum(F.octet_length(F.struct("*").cast("string")) + _ROW_BYTES))
     return F.broadcast(stored) if (size or 0) <= broadcast_bytes else stored.hint("merge")
 
 

@@ -40,6 +40,16 @@ class Folder:
             return cls(spark, f"{checkpoint_folder(spark)}/run-{uuid.uuid4().hex}")
         return cls(spark, os.fspath(output))
 
+    @classmethod
+    @contextmanager
+    def scratch(cls, spark: SparkSession) -> Iterator[Folder]:
+        """A new folder in the shared checkpoint folder, which is removed at the end of the block."""
+        folder = cls.for_output(spark, None)
+        try:
+            yield folder
+        finally:
+            folder._files.delete(folder._location, True)
+
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
@@ -132,8 +142,5 @@ def stored_by(rows: DataFrame, column: str) -> Iterator[DataFrame]:
 
     Rebalancing gives a rare value one file and spreads a hot one over many.
     """
-    scratch = Folder.for_output(rows.sparkSession, None)
-    try:
+    with Folder.scratch(rows.sparkSession) as scratch:
         yield scratch.write_table(rows.hint("rebalance", column), partition_by=[column])
-    finally:
-        scratch._files.delete(scratch._location, True)

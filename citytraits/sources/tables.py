@@ -35,6 +35,13 @@ SCHEMAS = {
     ),
     "trait_lexicon": "term string, facet string, weight double",
 }
+# What ``messages_parsed`` writes, for the jobs that are given it in place of the raw messages.
+_DERIVED_SCHEMAS = {
+    "parsed_messages": (
+        "seq bigint, received_at timestamp, id bigint, created_at timestamp, user_id bigint, screen_name string,"
+        " protected boolean, lon double, lat double, redelivery boolean"
+    ),
+}
 
 # The gazetteer of a run that names none: collection order, name, and west, south, east and north in degrees.
 DEFAULT_CITIES = (
@@ -49,6 +56,7 @@ _OPTIONS = {
     "csv": {"header": "true", "multiLine": "true", "escape": '"', "mode": "FAILFAST"},
     "json": {"mode": "FAILFAST"},
 }
+_ROWS_PER_RUN = 64
 
 
 class MissingTableError(LookupError):
@@ -59,6 +67,11 @@ class MissingTableError(LookupError):
         self.table = table
 
 
+def has_own_path(data: Data, table: str) -> bool:
+    """Whether ``data`` names a path for this very table."""
+    return isinstance(data, Mapping) and table in data
+
+
 def table_path(data: Data, table: str) -> str:
     """Where ``data`` says that a table lies."""
     if not isinstance(data, Mapping):
@@ -82,12 +95,13 @@ def read_table(spark: SparkSession, data: Data, table: str) -> DataFrame:
 def spread(rows: DataFrame, data: Data, table: str) -> DataFrame:
     """A table's rows or stream, dealt to all cores if its files would leave half of them idle.
 
-    Rows go by their id, so that copies can then be dropped without another shuffle.
+    Rows are dealt in short runs by their place in the file, so no key is hot and neighbors stay together.
     """
     spark, path = rows.sparkSession, table_path(data, table)
     files, cores = Folder(spark, path), spark.sparkContext.defaultParallelism
-    if _format_of(path) in (None, "parquet") and files.exists() and files.is_cramped(cores // 2 + 1):
-        return rows.repartition(cores, "line" if table == "roster_lines" else rows.columns[0])
+    if _format_of(table, path) == "parquet" and files.exists() and files.is_cramped(cores // 2 + 1):
+        run = F.floor(F.col("_metadata.row_index") / _ROWS_PER_RUN).cast("int")
+        return rows.withColumn("_run", run).repartitionById(cores, "_run").select(*rows.columns)
     return rows
 
 
@@ -99,16 +113,16 @@ def read_stream(spark: SparkSession, data: Data, table: str, files_per_batch: in
     return _load(reader, table, table_path(data, table))
 
 
-def _format_of(path: str) -> str | None:
-    return _FORMATS.get(os.path.splitext(path.rstrip("/"))[1])
+def _format_of(table: str, path: str) -> str:
+    return _FORMATS.get(os.path.splitext(path.rstrip("/"))[1], "text" if table == "roster_lines" else "parquet")
 
 
 def _load(reader: DataFrameReader | DataStreamReader, table: str, path: str) -> DataFrame:
-    file_format = _format_of(path)
+    file_format = _format_of(table, path)
     reader = reader.option("recursiveFileLookup", "true")
-    if table == "roster_lines" and file_format is None:
+    if file_format == "text":
         return reader.text(path).select(
             F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")
         )
-    schema = StructType.fromDDL(SCHEMAS[table])
-    return reader.load(path, file_format or "parquet", schema, **_OPTIONS.get(file_format, {}))
+    schema = StructType.fromDDL((SCHEMAS | _DERIVED_SCHEMAS)[table])
+    return reader.load(path, file_format, schema, **_OPTIONS.get(file_format, {}))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from citytraits import limits
 from citytraits.functions import utc
-from citytraits.functions.http import TOO_MANY_REQUESTS
 from citytraits.operators import calls, messages
 from citytraits.plans.inputs import Inputs
 from citytraits.session import materialize
@@ -62,14 +61,11 @@ def stream_city_activity(
     A message counts if it has an id and was posted within ``tolerance_seconds`` of its arrival; the
     other valid ones go to ``untimely``. Files must land in arrival order. Then the tolerance bounds
     how late a post can be, and the watermark frees the state of old windows without losing any.
-    Messages are parsed once, into ``timely_hits``, from which the keyed table ``activity`` is kept.
+    Each micro-batch is parsed once and reduced to ``sightings``, from which the keyed table ``activity`` is kept.
     """
     inputs, folder = Inputs(spark, data), Folder.for_output(spark, output)
     fence = inputs.city_fence()
-    hits = BatchTable(
-        folder / "timely_hits",
-        "city_pos bigint, created_at timestamp, id bigint, screen_name string, protected boolean",
-    )
+    sightings = BatchTable(folder / "sightings", "city_pos bigint, window_start timestamp, post bigint, user string")
     activity = KeyedTable(
         folder / "activity",
         "city_pos bigint, window_start timestamp, n_posts bigint, n_public_users bigint",
@@ -80,18 +76,10 @@ def stream_city_activity(
         valid = materialize(messages.valid_messages(messages.screen_messages(raw)))
         timely = messages.is_timely(tolerance_seconds)
         batch_folder(folder / "untimely", batch).write_table(valid.where(~timely))
-        hits.write(batch, fence.hits(valid.where(timely)))
+        sightings.write(batch, messages.sightings(fence.hits(valid.where(timely)), _ACTIVITY_WINDOW_SECONDS))
 
-    # A hit stands for a post and, if public, for a user; both are counted once per box and window.
-    public_name = F.when(~F.col("protected"), F.col("screen_name"))
-    marks = F.array(
-        F.struct(F.col("id").alias("post"), F.lit(None).cast("string").alias("user")),
-        F.struct(F.lit(None).cast("bigint").alias("post"), public_name.alias("user")),
-    )
-    window_start = utc.period_start("created_at", _ACTIVITY_WINDOW_SECONDS)
     counts = (
-        hits.read_stream()
-        .select("city_pos", window_start.alias("window_start"), F.inline(marks))
+        sightings.read_stream()
         .withWatermark("window_start", f"{2 * tolerance_seconds + _ACTIVITY_WINDOW_SECONDS} seconds")
         .dropDuplicates()
         .groupBy("city_pos", "window_start")
@@ -106,7 +94,8 @@ def stream_rate_windows(spark: SparkSession, data: Data, output: Output = None,
     """Watch the call budget: each app's calls in sliding 15-minute windows, with an alert above the limit.
 
     Keeps the keyed table ``rate_windows``. A call counts once however late or often it comes, so
-    there is no watermark and the state holds every call's id.
+    there is no watermark and the state holds every call's id. A stream would send all copies of a
+    call to one task, so each micro-batch is first reduced to its distinct ``calls``.
     """
     inputs, folder = Inputs(spark, data), Folder.for_output(spark, output)
     windows = KeyedTable(
@@ -114,19 +103,14 @@ def stream_rate_windows(spark: SparkSession, data: Data, output: Output = None,
         "app string, window_start timestamp, n_calls bigint, n_rate_limited bigint, n_timeouts bigint, alert boolean",
         ["app", "window_start"],
     )
-    window = F.window("requested_at", f"{limits.RATE_WINDOW_SECONDS} seconds", f"{_RATE_SLIDE_SECONDS} seconds")
-    counts = (
-        inputs.stream("fetch_log", pace.files_per_batch)
-        .dropDuplicates(["call_id"])
-        .groupBy("app", window)
-        .agg(
-            F.count("*").alias("n_calls"),
-            F.count_if(F.col("http_code") == TOO_MANY_REQUESTS).alias("n_rate_limited"),
-            F.count_if(F.col("http_code").isNull()).alias("n_timeouts"),
-        )
-        .withColumns({"window_start": F.col("window.start"), "alert": F.col("n_calls") > limits.RATE_LIMIT})
-    )
-    run(folder, pace, Stage("rate_windows", counts, upsert_into(windows), "update"))
+    landed = BatchTable(folder / "calls", "call_id bigint, app string, requested_at timestamp, http_code int")
+
+    def fold_copies(batch: int, rows: DataFrame) -> None:
+        landed.write(batch, rows.select(*landed.columns).distinct())
+
+    raw = inputs.stream("fetch_log", pace.files_per_batch)
+    counts = calls.rate_windows(landed.read_stream().dropDuplicates(["call_id"]), _RATE_SLIDE_SECONDS)
+    run(folder, pace, Stage("calls", raw, fold_copies), Stage("rate_windows", counts, upsert_into(windows), "update"))
     return windows.read()
 
 

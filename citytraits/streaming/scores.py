@@ -97,5 +97,5 @@ def stream_lexicon_scores(
         arrived = timelines.newest(statuses, "text", limit=newest)
         table.write(batch, lexicon.roll_scores(stored, arrived, weights, newest))
 
-    run(folder, pace, Stage("lexicon_scores", inputs.spread_stream("statuses", pace.files_per_batch), rescore))
+    run(folder, pace, Stage("lexicon_scores", inputs.stream("statuses", pace.files_per_batch), rescore))
     return table.read().where(F.col("score").isNotNull()).drop("counted")

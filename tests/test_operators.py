@@ -135,11 +135,12 @@ def test_roots_of_deep_chains_and_wide_stars(spark, broadcast_rows):
     assert rows_of(roots, "node", "root", "depth") == [(node, *climb(node)) for node in sorted(parents)]
 
 
-def test_connected_components(spark):
+@pytest.mark.parametrize("edges_per_task", [0, 40, 1000])
+def test_connected_components(spark, edges_per_task):
     rng = random.Random(5)
     path = rng.sample(range(60), 60)
     edges = [*itertools.pairwise(path), (7, 7), *[(rng.randrange(60, 200), rng.randrange(60, 200)) for _ in range(90)]]
-    found = graphs.connected_components(local_frame(spark, edges, "a bigint, b bigint"))
+    found = graphs.connected_components(local_frame(spark, edges, "a bigint, b bigint"), edges_per_task)
     assert_rows(found, [(node, root) for node, root in components_of(edges).items() if node != root])
 
 

@@ -9,10 +9,13 @@ import sys
 import pytest
 from pyspark import cloudpickle
 
-from citytraits.plans import profiles, rosters, scoring, statuses, steps
+from citytraits.plans import profiles, rosters, scoring, statuses
 from citytraits.sources.folders import Folder
-from tests.compare import assert_rows, rows_of
+from citytraits.sources.members import MemberTable
+from citytraits.sources.tables import SCHEMAS, table_path
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.rows import KEY_FACETS, arrivals, at, flat_profile, message, page_item, status, text_lines, write_tables
+from tests.runs import JOBS
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -125,13 +128,13 @@ def test_one_city_is_read_alone_and_a_sweep_removes_members_once(spark, tmp_path
     )
     output = Folder(spark, str(tmp_path / "out"))
     rosters.roster_members(spark, data, output.path)
-    one_city = steps.read_members(output / "members/batch=0", " SÃO/paulo")
-    assert rows_of(one_city, "screen_name") == [("ann",), ("hidden",)]
+    table = MemberTable(output / "members")
+    assert rows_of(table.read(" SÃO/paulo"), "screen_name") == [("ann",), ("hidden",)]
 
     for _ in range(2):
         rosters.roster_privacy_sweep(spark, data, output.path)
     assert sorted((output / "members").names()) == ["batch=0", "batch=1"]
-    assert rows_of(steps.read_members(output / "members/batch=1"), "screen_name") == [("ann",), ("bob",), ("cy",)]
+    assert rows_of(table.read(), "screen_name") == [("ann",), ("bob",), ("cy",)]
     removals = rows_of((output / "removals").read_table(), "screen_name", "verdict")
     assert removals == [("gone", "remove_gone"), ("hidden", "remove_protected")]
 
@@ -146,6 +149,14 @@ def test_finished_users_stay_finished_when_the_logs_are_gone(spark, tmp_path):
         assert rows_of(spark.read.parquet(str(tmp_path / f"out/work_list/batch={version}"))) == work
 
 
+@pytest.mark.parametrize("job", ["home_city", "observation_numbers", "city_funnel"])
+def test_parsed_messages_and_stored_members_stand_in_for_the_raw_tables(spark, runs, awkward_tables, job):
+    data = {table: table_path(awkward_tables, table) for table in SCHEMAS.keys() - {"stream_messages", "roster_lines"}}
+    data["parsed_messages"] = runs.output("messages_parsed", awkward_tables) / "messages"
+    data["members"] = runs.output("roster_members", awkward_tables) / "members"
+    assert_matches_sql(JOBS[job](spark, data), job, awkward_tables)
+
+
 def test_a_schedule_refuses_batches_beyond_the_rate_limit(spark, empty_tables):
     with pytest.raises(ValueError, match="300 calls"):
         rosters.request_schedule(spark, empty_tables, batch_size=151)

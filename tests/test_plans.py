@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from citytraits.operators import ordering, timelines
-from citytraits.plans import comparison, fetching, geography, rosters, scoring, statuses, steps
+from citytraits.plans import comparison, fetching, geography, rosters, scoring, statuses
 from citytraits.plans.inputs import Inputs
 from citytraits.session import lookup_side
 from citytraits.sources.folders import Folder
+from citytraits.sources.members import MemberTable
 from tests.compare import rows_of
 from tests.rows import status, write_tables
 
@@ -55,7 +56,7 @@ def test_only_the_needed_columns_are_read(spark, sample_tables, plan_of):
 
 def test_reading_one_city_prunes_the_other_folders(spark, awkward_tables, tmp_path, plan_of):
     rosters.roster_members(spark, awkward_tables, tmp_path)
-    plan = plan_of(steps.read_members(Folder(spark, str(tmp_path / "members/batch=0")), "Alpha"))
+    plan = plan_of(MemberTable(Folder(spark, str(tmp_path / "members"))).read("Alpha"))
     assert re.search(r"PartitionFilters: \[.*city_key#\d+ = alpha", plan)
 
 
