@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from citytraits.functions.once import computed_once
 
-_UTC_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
+_UTC_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
 
 @dataclass(frozen=True, eq=False)

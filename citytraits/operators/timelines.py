@@ -9,7 +9,7 @@ from citytraits import limits
 from citytraits.functions.http import succeeded
 from citytraits.functions.strict_json import Json, document, with_document
 from citytraits.operators.ordering import first_per_key, latest_per_key, with_place
-from citytraits.session import lookup_side
+from citytraits.session import BROADCAST_ROWS, lookup_side
 
 PAGE_SCHEMA = """array<struct<
     id: variant,
@@ -107,6 +107,17 @@ def newest(statuses: DataFrame, *columns: str, limit: int = limits.NEWEST_STATUS
     return first_per_key(distinct_statuses(statuses, *columns), ["screen_name"], [F.desc("id")], limit, "recency")
 
 
+def newest_of(users: DataFrame, n_users: int, statuses: DataFrame, *columns: str) -> DataFrame:
+    """The ``newest`` statuses of the given users, with the users' columns.
+
+    Few users are broadcast, so that other authors' statuses are dropped in the scan. Many are joined
+    only after the timelines are cut, when no author is a hot key any more.
+    """
+    if n_users <= BROADCAST_ROWS:
+        statuses = statuses.join(F.broadcast(users), "screen_name", "left_semi")
+    return newest(statuses, *columns).join(users, "screen_name")
+
+
 def text_chunks(statuses: DataFrame, chunk_size: int = _STATUSES_PER_CHUNK) -> DataFrame:
     """Each user's whole timeline, every status once, as one ``text`` whose ``chunk`` is null.
 
@@ -161,13 +172,11 @@ def content_item() -> Column:
     )
 
 
-def documents(statuses: DataFrame, limit: int = limits.NEWEST_STATUSES) -> DataFrame:
-    """Per user, the ``content_items`` of their newest statuses, newest first."""
+def documents(newest_statuses: DataFrame, *columns: str) -> DataFrame:
+    """Per user, the ``content_items`` of their newest statuses, newest first; ``columns`` of the user are handed on."""
     items = F.sort_array(F.collect_list(F.struct("recency", content_item().alias("item"))))["item"]
-    return (
-        newest(statuses, *ITEM_COLUMNS, limit=limit)
-        .groupBy("screen_name")
-        .agg(F.count("*").cast("int").alias("n_items"), items.alias("content_items"))
+    return newest_statuses.groupBy("screen_name", *columns).agg(
+        F.count("*").cast("int").alias("n_items"), items.alias("content_items")
     )
 
 

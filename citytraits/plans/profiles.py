@@ -24,7 +24,7 @@ from citytraits.operators import (
 from citytraits.operators.ordering import first_per_key
 from citytraits.plans import collection, steps
 from citytraits.plans.inputs import Inputs
-from citytraits.session import broadcast_if_small, materialize
+from citytraits.session import materialize, materialize_counted
 from citytraits.sources.folders import Folder, Output
 from citytraits.sources.tables import Data
 
@@ -83,12 +83,10 @@ def messages_to_city_profiles(
     inputs, folder = Inputs(spark, data), Folder.for_output(spark, output)
     admissions = collection.roster_collect(spark, data, folder.path, quota=quota)
     earliest = first_per_key(admissions, ["city_pos"], ["seq"], users_per_city)
-    selected = earliest.select("screen_name", "city_pos", "city")
+    selected, n_selected = materialize_counted(earliest.select("screen_name", "city_pos", "city"))
 
     def score() -> DataFrame:
-        # A quota keeps the roster far smaller than the authors, so their statuses are dropped in the scan.
-        few = broadcast_if_small(selected, admissions.count())
-        newest = timelines.newest(inputs.table("statuses").join(few, "screen_name"), "text", "city_pos", "city")
+        newest = timelines.newest_of(selected, n_selected, inputs.table("statuses"), "text")
         return lexicon.scores(newest, inputs.table("trait_lexicon"), "city_pos", "city")
 
     scores = (folder / "user_scores").stage(score)

@@ -11,7 +11,7 @@ from citytraits.functions.http import outcome_of, succeeded
 from citytraits.operators import lexicon, remote, responses, scoring, timelines
 from citytraits.plans import steps
 from citytraits.plans.inputs import Inputs
-from citytraits.session import materialize
+from citytraits.session import materialize_counted
 from citytraits.sources.folders import Folder, Output
 from citytraits.sources.services import Clock, ScoringService
 from citytraits.sources.stored import BatchTable, KeyedTable, batch_folder, next_batch
@@ -22,6 +22,13 @@ _SCORE_SCHEMA = (
 )
 
 
+def _pending_documents(inputs: Inputs, settled: DataFrame) -> DataFrame:
+    """The documents and cities of the members who are not among the ``settled`` users."""
+    pending, n_pending = materialize_counted(inputs.members().join(settled, "screen_name", "left_anti"))
+    newest = timelines.newest_of(pending, n_pending, inputs.table("statuses"), *timelines.ITEM_COLUMNS)
+    return timelines.documents(newest, "city")
+
+
 def user_scoring(spark: SparkSession, data: Data, output: Output = None) -> DataFrame:
     """Score each member once with the lexicon, on their newest 400 statuses.
 
@@ -30,8 +37,8 @@ def user_scoring(spark: SparkSession, data: Data, output: Output = None) -> Data
     """
     inputs = Inputs(spark, data)
     results = BatchTable(Folder.for_output(spark, output) / "scores", _SCORE_SCHEMA)
-    pending = inputs.members().join(results.read(), "screen_name", "left_anti")
-    newest = timelines.newest(inputs.table("statuses"), "text").join(pending, "screen_name", "left_semi")
+    pending, n_pending = materialize_counted(inputs.members().join(results.read(), "screen_name", "left_anti"))
+    newest = timelines.newest_of(pending, n_pending, inputs.table("statuses"), "text")
     scored = pending.join(lexicon.scores(newest, inputs.table("trait_lexicon")), "screen_name", "left")
     outcome = F.when(F.col("facet").isNull(), "empty").otherwise("ok")
     results.write(next_batch(results.folder), scored.withColumn("outcome", outcome))
@@ -48,8 +55,7 @@ def custom_scorer_run(
     """
     inputs = Inputs(spark, data)
     results = KeyedTable(Folder.for_output(spark, output) / "results", scoring.RESULT_SCHEMA, ["screen_name"])
-    pending = inputs.members().join(results.read().where(F.col("outcome") == "ok"), "screen_name", "left_anti")
-    documents = timelines.documents(inputs.table("statuses")).join(pending.drop("number"), "screen_name")
+    documents = _pending_documents(inputs, settled=results.read().where(F.col("outcome") == "ok"))
     results.write(next_batch(results.folder), scoring.score_documents(documents, scorer))
     return results.read().drop("body", "error")
 
@@ -61,6 +67,7 @@ def personality_scoring_remote(
     *,
     service: ScoringService,
     users_per_wave: int = 100_000,
+    senders: int = 32,
     resend_failed: bool = False,
     clock: Clock | None = None,
 ) -> DataFrame:
@@ -69,7 +76,8 @@ def personality_scoring_remote(
     A wave's users are written to ``sent`` before they go out, and what comes back is landed in
     ``answers``, which other jobs can read as ``profile_responses``. Users whose answers were lost
     with a stopped run or an executor are landed as ``interrupted``. They and other failures go out
-    again only with ``resend_failed``. Returns all landed answers without their bodies.
+    again only with ``resend_failed``. A wave is shared among up to ``senders`` tasks. Returns all
+    landed answers without their bodies.
     """
     inputs, folder, clock = Inputs(spark, data), Folder.for_output(spark, output), clock or Clock()
     sent = BatchTable(folder / "sent", "screen_name string")
@@ -77,11 +85,10 @@ def personality_scoring_remote(
     for batch in range(next_batch(answers.folder), next_batch(sent.folder)):
         answers.write(batch, remote.mark_interrupted(batch_folder(sent.folder, batch).read_table(), clock))
 
-    settled = answers.read().where(succeeded()) if resend_failed else answers.read()
-    pending = materialize(inputs.members().join(settled, "screen_name", "left_anti"))
-    wave = F.pmod(F.xxhash64("screen_name"), F.lit(max(math.ceil(pending.count() / users_per_wave), 1)))
-    documents = timelines.documents(inputs.table("statuses")).join(pending, "screen_name", "left_semi")
-    requests = documents.select("screen_name", timelines.document_json().alias("document"), wave.alias("wave"))
+    documents = _pending_documents(inputs, answers.read().where(succeeded()) if resend_failed else answers.read())
+    requests, count = materialize_counted(documents.select("screen_name", timelines.document_json().alias("document")))
+    wave = F.pmod(F.xxhash64("screen_name"), F.lit(max(math.ceil(count / users_per_wave), 1)))
+    requests = requests.withColumns({"wave": wave, "lane": F.pmod(F.hash("screen_name"), F.lit(senders))})
     for batch, outgoing in enumerate(steps.waves(requests), start=next_batch(sent.folder)):
         replies = remote.send_documents(outgoing, service, clock)
         sent.write(batch, outgoing)

@@ -75,7 +75,8 @@ def user_documents(spark: SparkSession, data: Data, output: Output = None) -> Da
 
     Writes the text folder ``documents``, one line of JSON per user.
     """
-    documents = materialize(timelines.documents(Inputs(spark, data).table("statuses")))
+    newest = timelines.newest(Inputs(spark, data).table("statuses"), *timelines.ITEM_COLUMNS)
+    documents = materialize(timelines.documents(newest))
     lines = documents.select(timelines.document_json("screen_name"))
     (Folder.for_output(spark, output) / "documents").write_lines(lines)
     return documents

@@ -9,20 +9,24 @@ from pyspark.sql import functions as F
 
 from citytraits.operators import messages, responses, roster
 from citytraits.operators.geofence import Geofence
-from citytraits.session import materialize
+from citytraits.session import materialize, spread_by
 from citytraits.sources.folders import Folder, stored_by
 
 
 def hits_after_quarantine(raw: DataFrame, fence: Geofence, quarantine: Folder) -> DataFrame:
-    """Parse the messages once, store the invalid ones, and return the hits of the others."""
+    """Parse the messages once, store the invalid ones, and return the hits of the others.
+
+    The hits are balanced for storing by box: a quiet box gets one file and a busy one many.
+    """
     screened = materialize(messages.screen_messages(raw, messages.POINT))
     quarantine.write_table(messages.invalid_messages(screened))
-    return fence.hits(messages.valid_messages(screened)).select("city_pos", "seq", "screen_name", "protected")
+    hits = fence.hits(messages.valid_messages(screened))
+    return hits.select("city_pos", "seq", "screen_name", "protected").hint("rebalance", "city_pos")
 
 
 def waves(work: DataFrame) -> Iterator[DataFrame]:
-    """Store the work once, and hand it out one ``wave`` after another."""
-    with stored_by(work, "wave") as stored:
+    """Store the work once, each ``wave`` in files by ``lane``, and hand it out one wave after another."""
+    with stored_by(spread_by(work, "wave", "lane"), "wave") as stored:
         for row in sorted(stored.select("wave").distinct().collect()):
             yield stored.where(F.col("wave") == row.wave).drop("wave")
 

@@ -138,9 +138,6 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def stored_by(rows: DataFrame, column: str) -> Iterator[DataFrame]:
-    """For the length of a block, the rows in a scratch table from which one value of ``column`` can be read alone.
-
-    Rebalancing gives a rare value one file and spreads a hot one over many.
-    """
+    """Within a block, the rows in a scratch table from which one value of ``column`` can be read alone."""
     with Folder.scratch(rows.sparkSession) as scratch:
-        yield scratch.write_table(rows.hint("rebalance", column), partition_by=[column])
+        yield scratch.write_table(rows, partition_by=[column])

@@ -11,7 +11,7 @@ from citytraits.operators import lexicon, profiles, responses, timelines
 from citytraits.operators.ordering import latest_per_key
 from citytraits.plans import steps
 from citytraits.plans.inputs import Inputs
-from citytraits.session import materialize
+from citytraits.session import lookup_side, materialize
 from citytraits.sources.folders import Folder, Output
 from citytraits.sources.stored import BatchTable, KeyedTable, batch_folder
 from citytraits.sources.tables import Data
@@ -66,7 +66,7 @@ def stream_city_means(spark: SparkSession, data: Data, output: Output = None, *,
     members = materialize(inputs.members())
 
     def refresh(batch: int, touched: DataFrame) -> None:
-        scores.write(batch, materialize(touched).join(members, "screen_name"))
+        scores.write(batch, members.join(lookup_side(touched), "screen_name"))
         means.write(batch, profiles.summarize(responses.facet_scores(scores.read(batch + 1), "city"), "city"))
 
     screened = responses.screen_responses(inputs.spread_stream("profile_responses", pace.files_per_batch))

@@ -34,16 +34,17 @@ def duck_rows(folder: str | Path, uses: str, query: str) -> list[tuple]:
 def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as sorted plain tuples, with times as naive UTC."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
-    return sorted(map(_plain, (table.select(columns) if columns else table).to_pylist()), key=_order)
+    values = [
+        list(map(_plain, column.to_pylist())) if _needs_conversion(column.type) else column.to_pylist()
+        for column in (table.select(columns) if columns else table).columns
+    ]
+    return sorted(zip(*values, strict=True), key=_order)
 
 
 def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
     """The same rows in any order, with floats equal up to summation order."""
     actual = rows_of(actual) if isinstance(actual, DataFrame) else sorted(map(_plain, actual), key=_order)
-    expected = sorted(map(_plain, expected), key=_order)
-    differences = [(ours, theirs) for ours, theirs in zip(actual, expected, strict=False) if not _close(ours, theirs)]
-    assert not differences[:3]
-    assert len(actual) == len(expected)
+    _assert_close(actual, sorted(map(_plain, expected), key=_order))
 
 
 def assert_matches_sql(result: DataFrame | pa.Table, job: str, folder: str | Path) -> None:
@@ -53,7 +54,17 @@ def assert_matches_sql(result: DataFrame | pa.Table, job: str, folder: str | Pat
     assert [(field.name, _kind(field.type)) for field in actual.schema] == [
         (field.name, _kind(field.type)) for field in expected.schema
     ]
-    assert_rows(rows_of(actual), rows_of(expected))
+    _assert_close(rows_of(actual), rows_of(expected))
+
+
+def _assert_close(actual: list[tuple], expected: list[tuple]) -> None:
+    differences = [(ours, theirs) for ours, theirs in zip(actual, expected, strict=False) if not _close(ours, theirs)]
+    assert not differences[:3]
+    assert len(actual) == len(expected)
+
+
+def _needs_conversion(arrow_type: pa.DataType) -> bool:
+    return pa.types.is_nested(arrow_type) or pa.types.is_timestamp(arrow_type)
 
 
 def _kind(arrow_type: pa.DataType) -> object:
@@ -81,8 +92,9 @@ def _order(value: object) -> tuple:
 
 
 def _close(ours: object, theirs: object) -> bool:
+    if ours == theirs:
+        return True
     if isinstance(ours, tuple) and isinstance(theirs, tuple):
         return len(ours) == len(theirs) and all(map(_close, ours, theirs))
-    if isinstance(ours, float) and isinstance(theirs, float):
-        return math.isclose(ours, theirs, rel_tol=1e-9, abs_tol=2e-9)
-    return ours == theirs
+    both_floats = isinstance(ours, float) and isinstance(theirs, float)
+    return both_floats and math.isclose(ours, theirs, rel_tol=1e-9, abs_tol=2e-9)

@@ -27,7 +27,7 @@ def test_each_unusable_message_gets_the_first_reason_that_applies(spark, tmp_pat
         "corrupt": [
             *(good[:-1], f"{good} trailing", good + good, f"{good},{good}", f"{good}]", f"{good},1]", f"[{good}]"),
             *(good.replace('"', "'"), good[:-1] + ",}", good[:-1] + ', "x": NaN}', f"/* note */{good}"),
-            *("<html>", "7", "null", '"text"', " "),
+            *("<html>", "7", "null", '"text"', "\xa0"),
         ],
         "no_user": ["{}", '{"user": null}', '{"user": [1]}', '{"User": {}}', f'{{"quoted_status": {good}}}'],
         "bad_name": ['{"user": {}}', message(None), message(7, protected=None), message(["ann"])],

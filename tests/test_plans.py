@@ -46,6 +46,12 @@ def test_timelines_are_cut_before_they_are_shuffled_by_user(spark, sample_tables
     assert re.search(r"Exchange hashpartitioning\(screen_name.*\n.*WindowGroupLimit .*400, Partial", plan)
 
 
+def test_a_large_roster_is_joined_only_after_the_timelines_are_cut(spark, sample_tables, plan_of):
+    inputs = Inputs(spark, sample_tables)
+    plan = plan_of(timelines.newest_of(inputs.members(), 10**9, inputs.table("statuses"), "text"))
+    assert plan.rindex("Join") < plan.index("WindowGroupLimit")
+
+
 def test_tokens_are_never_shuffled_one_by_one(spark, sample_tables, plan_of):
     assert "hashpartitioning(term" not in plan_of(scoring.lexicon_service_agreement(spark, sample_tables))
 
@@ -84,5 +90,5 @@ def test_a_prolific_timeline_is_split_into_bounded_chunks_with_every_status_once
 def test_a_file_that_cannot_be_split_is_dealt_to_all_cores(spark, tmp_path, plan_of):
     rng = random.Random(0)
     data = write_tables(tmp_path, statuses=[status(number, "ann", rng.randbytes(5000).hex()) for number in range(900)])
-    assert "REPARTITION_BY_NUM" in plan_of(Inputs(spark, data).statuses())
+    assert "REPARTITION_BY_NUM" in plan_of(Inputs(spark, data).spread_table("statuses"))
     assert "Exchange" not in plan_of(Inputs(spark, data).spread_table("stream_messages"))
