@@ -8,10 +8,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citytraits.session import materialize_counted
+from citytraits.session import local_frame, materialize, materialize_counted
 
 # A Gram matrix of this width takes 128 MiB.
 MAX_WIDTH = 4096
@@ -19,6 +21,7 @@ MAX_WIDTH = 4096
 _ROWS_PER_SHARD = 50_000
 _ROWS_PER_BLOCK = 2048
 _MERGE_BYTES = 512 << 20
+_FIT_SCHEMA = "key string, n bigint, intercept double, weights array<double>"
 
 
 def gram_matrices(rows: DataFrame, width: int, rows_per_shard: int = _ROWS_PER_SHARD) -> DataFrame:
@@ -54,11 +57,14 @@ def gram_matrices(rows: DataFrame, width: int, rows_per_shard: int = _ROWS_PER_S
     return sums.drop("shard")
 
 
-def fit_ridge(examples: DataFrame, n_features: int, penalty: float) -> DataFrame:
+def fit_ridge(examples: DataFrame, n_features: int, penalty: float, max_width: int = MAX_WIDTH) -> DataFrame:
     """Per ``key``, the ``weights`` and free ``intercept`` that predict ``label`` from ``entries``.
 
-    They minimise the summed squared errors plus ``penalty`` times the summed squared weights, exactly.
+    They minimise the summed squared errors plus ``penalty`` times the summed squared weights: exactly
+    and in one pass if the Gram matrix is no wider than ``max_width``, else by iteration.
     """
+    if n_features + 2 > max_width:
+        return _fit_by_iteration(examples, n_features, penalty)
     one, label = n_features, n_features + 1
     extra = F.array(
         F.struct(F.lit(one).alias("index"), F.lit(1.0).alias("value")),
@@ -81,7 +87,7 @@ def fit_ridge(examples: DataFrame, n_features: int, penalty: float) -> DataFrame
             )
 
     grams = gram_matrices(examples.withColumn("entries", F.concat("entries", extra)), n_features + 2)
-    return grams.mapInArrow(solve, "key string, n bigint, intercept double, weights array<double>")
+    return grams.mapInArrow(solve, _FIT_SCHEMA)
 
 
 def to_dense(entries: pa.Array, width: int) -> np.ndarray:
@@ -96,3 +102,19 @@ def to_matrix(gram: bytes) -> np.ndarray:
     """The square matrix that ``gram_matrices`` packed."""
     values = np.frombuffer(gram)
     return values.reshape(math.isqrt(len(values)), -1)
+
+
+def _fit_by_iteration(examples: DataFrame, n_features: int, penalty: float) -> DataFrame:
+    """``fit_ridge`` by MLlib's L-BFGS, which holds only vectors of weights."""
+    # Spark has no built-in function that makes a sparse vector.
+    as_vector = F.udf(lambda entries: SparseVector(n_features, dict(entries)), VectorUDT(), useArrow=False)
+    rows = materialize(examples.select("key", "label", as_vector("entries").alias("features")))
+    fits = []
+    for key, n, spread in rows.groupBy("key").agg(F.count("*"), F.stddev_samp("label")).collect():
+        # MLlib averages the errors, and divides the penalty by the spread of the labels.
+        regression = LinearRegression(
+            regParam=penalty * (spread or 0) / n, standardization=False, solver="l-bfgs", maxIter=1000, tol=1e-10
+        )
+        model = regression.fit(rows.where(F.col("key") == key))
+        fits.append((key, n, model.intercept, model.coefficients.toArray()))
+    return local_frame(examples.sparkSession, fits, _FIT_SCHEMA)

@@ -143,22 +143,20 @@ def newcomers(first_hits: DataFrame, users: DataFrame, last_number: int) -> Data
 def hourly_growth(first_hits: DataFrame) -> DataFrame:
     """Per box and hour, the public users seen for the first time, and the running totals.
 
-    The windows run over one row per box and hour, however many users there are.
+    Each window runs over one row per hour, however many users and boxes there are.
     """
     discoveries = (
         public(first_hits)
         .groupBy("screen_name")
         .agg(F.min_by("city_pos", "seq").alias("city_pos"), F.min_by("received_at", "seq").alias("seen_at"))
     )
-    hourly = discoveries.groupBy("city_pos", utc.hour_start("seen_at").alias("hour_start")).agg(
-        F.count("*").alias("n_new")
-    )
-    return hourly.withColumns(
-        {
-            "city_total": F.sum("n_new").over(Window.partitionBy("city_pos").orderBy("hour_start")),
-            "overall_total": F.sum("n_new").over(Window.orderBy("hour_start")),
-        }
+    hourly = materialize(
+        discoveries.groupBy("city_pos", utc.hour_start("seen_at").alias("hour_start")).agg(F.count("*").alias("n_new"))
     )
+    overall_total = F.sum(F.sum("n_new")).over(Window.orderBy("hour_start")).alias("overall_total")
+    city_total = F.sum("n_new").over(Window.partitionBy("city_pos").orderBy("hour_start")).alias("city_total")
+    overall = hourly.groupBy("hour_start").agg(overall_total)
+    return hourly.join(overall, "hour_start").select(*hourly.columns, city_total, "overall_total")
 
 
 def random_sample(hits: DataFrame, size: int, seed: int) -> DataFrame:

@@ -22,11 +22,11 @@ from citytraits.operators import (
     writing,
 )
 from citytraits.operators.ordering import first_per_key
-from citytraits.plans import collection, steps
+from citytraits.plans import collection, rosters, steps
 from citytraits.plans.inputs import Inputs
 from citytraits.session import materialize, materialize_counted
 from citytraits.sources.folders import Folder, Output
-from citytraits.sources.tables import Data
+from citytraits.sources.tables import Data, has_own_path
 
 log = logging.getLogger(__name__)
 
@@ -53,9 +53,10 @@ def city_profile_report(
         raise FileExistsError(f"{report.path} exists; a report is never overwritten.")
     log.info("City report started at %s", datetime.datetime.now(datetime.UTC).isoformat(timespec="seconds"))
 
-    lines = steps.lines_after_quarantine(inputs.screened_lines(), folder / "quarantine/roster_lines")
+    if not has_own_path(data, "members"):
+        rosters.roster_rejects(spark, data, folder.path)
     answers = steps.responses_after_quarantine(inputs.screened_responses(), folder / "quarantine/responses")
-    selected = roster.first_batches(roster.members(lines), batch_size, batches)
+    selected = roster.first_batches(inputs.members(), batch_size, batches)
     current = responses.current(answers, "facets")
     users = materialize(progress.contributions(selected, inputs.table("fetch_log"), current))
     causes = users.where(F.col("left_out").isNotNull()).groupBy("city", F.col("left_out").alias("cause")).count()

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from citytraits import limits
 from citytraits.operators import progress, responses, roster
-from citytraits.plans import steps
 from citytraits.plans.inputs import Inputs
 from citytraits.session import materialize
 from citytraits.sources.folders import Folder, Output
@@ -16,6 +15,10 @@ from citytraits.sources.stored import BatchTable, batch_folder, next_batch
 from citytraits.sources.tables import Data
 
 
+def _listed_members(inputs: Inputs) -> DataFrame:
+    return roster.members(roster.valid_lines(inputs.screened_lines()), F.count("*").alias("n_lines"))
+
+
 def roster_members(spark: SparkSession, data: Data, output: Output = None) -> DataFrame:
     """Load roster text into a table with one row per user, stored city by city.
 
@@ -24,9 +27,8 @@ def roster_members(spark: SparkSession, data: Data, output: Output = None) -> Da
     ``MemberTable`` for one city alone.
     """
     folder = Folder.for_output(spark, output)
-    lines = steps.lines_after_quarantine(Inputs(spark, data).screened_lines(), folder / "quarantine/roster_lines")
-    members = roster.members(lines, F.count("*").alias("n_lines"))
-    return MemberTable(folder / "members").write(0, members)
+    roster_rejects(spark, data, folder.path)
+    return MemberTable(folder / "members").write(0, _listed_members(Inputs(spark, data)))
 
 
 def roster_rejects(spark: SparkSession, data: Data, output: Output = None) -> DataFrame:
@@ -51,9 +53,8 @@ def roster_privacy_sweep(spark: SparkSession, data: Data, output: Output = None)
     Returns the verdict on every member of ``roster_lines``.
     """
     inputs, folder = Inputs(spark, data), Folder.for_output(spark, output)
-    listed = roster.members(roster.valid_lines(inputs.screened_lines()), F.count("*").alias("n_lines"))
     posts = inputs.posts("seq", "screen_name", "protected")
-    verdicts = materialize(progress.privacy_verdicts(listed, posts, inputs.table("fetch_log")))
+    verdicts = materialize(progress.privacy_verdicts(_listed_members(inputs), posts, inputs.table("fetch_log")))
     unwanted = verdicts.where(F.col("verdict") != "keep").select("screen_name", "verdict")
 
     table = MemberTable(folder / "members")

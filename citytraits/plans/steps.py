@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citytraits.operators import messages, responses, roster
+from citytraits.operators import messages, responses
 from citytraits.operators.geofence import Geofence
 from citytraits.session import materialize, spread_by
 from citytraits.sources.folders import Folder, stored_by
@@ -31,12 +31,6 @@ def waves(work: DataFrame) -> Iterator[DataFrame]:
             yield stored.where(F.col("wave") == row.wave).drop("wave")
 
 
-def lines_after_quarantine(screened: DataFrame, quarantine: Folder) -> DataFrame:
-    """Store the malformed roster lines and return the valid ones."""
-    quarantine.write_table(roster.invalid_lines(screened))
-    return roster.valid_lines(screened)
-
-
 def responses_after_quarantine(screened: DataFrame, quarantine: Folder) -> DataFrame:
     """Parse the scoring answers once, store those without any key facet, and return the others."""
     unusable = F.size("facets") == 0

@@ -90,12 +90,15 @@ def stream_city_activity(
     return activity.read()
 
 
-def stream_rate_windows(spark: SparkSession, data: Data, output: Output = None, *, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_rate_windows(
+    spark: SparkSession, data: Data, output: Output = None, *, lateness_hours: int = 0, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Watch the call budget: each app's calls in sliding 15-minute windows, with an alert above the limit.
 
-    Keeps the keyed table ``rate_windows``. A call counts once however late or often it comes, so
-    there is no watermark and the state holds every call's id. A stream would send all copies of a
-    call to one task, so each micro-batch is first reduced to its distinct ``calls``.
+    Keeps the keyed table ``rate_windows``. A call counts once however late or often it comes, so the
+    state holds every call's id. Give ``lateness_hours`` to free it and ignore calls later than that.
+    A stream would send all copies of a call to one task, so each micro-batch is first reduced to
+    its distinct ``calls``.
     """
     inputs, folder = Inputs(spark, data), Folder.for_output(spark, output)
     windows = KeyedTable(
@@ -109,7 +112,10 @@ def stream_rate_windows(spark: SparkSession, data: Data, output: Output = None,
         landed.write(batch, rows.select(*landed.columns).distinct())
 
     raw = inputs.stream("fetch_log", pace.files_per_batch)
-    counts = calls.rate_windows(landed.read_stream().dropDuplicates(["call_id"]), _RATE_SLIDE_SECONDS)
+    arriving = landed.read_stream()
+    if lateness_hours:
+        arriving = arriving.withWatermark("requested_at", f"{lateness_hours} hours")
+    counts = calls.rate_windows(arriving.dropDuplicates(["call_id", "requested_at"]), _RATE_SLIDE_SECONDS)
     run(folder, pace, Stage("calls", raw, fold_copies), Stage("rate_windows", counts, upsert_into(windows), "update"))
     return windows.read()
 

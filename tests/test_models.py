@@ -110,6 +110,20 @@ def test_gram_matrices_add_up_over_shards(spark):
     assert np.array_equal(linear.to_matrix(gram), dense.T @ dense)
 
 
+def test_too_wide_a_regression_is_iterated_to_the_same_solution(spark):
+    rng = np.random.default_rng(1)
+    dense = rng.random((40, 3)) * rng.integers(2, size=(40, 3))
+    rows = [
+        ("varied", str(n), [entry for entry in enumerate(row) if entry[1]], row @ [1, -2, 0] + rng.random())
+        for n, row in enumerate(dense)
+    ]
+    schema = "key string, screen_name string, entries array<struct<index: int, value: double>>, label double"
+    examples = local_frame(spark, [*rows, ("single", "0", [], 0.5)], schema)
+    exact, iterated = (rows_of(linear.fit_ridge(examples, 4, 2.0, max_width)) for max_width in (6, 5))
+    assert [row[:2] for row in iterated] == [("single", 1), ("varied", 40)]
+    assert np.allclose([(row[2], *row[3]) for row in iterated], [(row[2], *row[3]) for row in exact], atol=1e-5)
+
+
 @pytest.mark.parametrize(("job", "margin"), [("city_from_traits", 0.15), ("city_from_text", 0.1)])
 def test_cities_are_predicted_better_than_by_naming_the_commonest(runs, sample_tables, job, margin):
     known = [row for row in rows_of(runs.result(job, sample_tables)) if row[1] is not None]

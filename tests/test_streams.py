@@ -9,11 +9,11 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 
-from citytraits.streaming.monitoring import stream_message_health
+from citytraits.streaming.monitoring import stream_message_health, stream_rate_windows
 from citytraits.streaming.runner import Pace
 from tests import awkward
 from tests.compare import assert_matches_sql, duck_rows, rows_of
-from tests.rows import arrivals, land, message, write_file
+from tests.rows import arrivals, at, land, message, write_file
 from tests.runs import JOBS, selected_jobs
 
 STREAMS = sorted(name for name, job in JOBS.items() if job.__module__.startswith("citytraits.streaming"))
@@ -81,6 +81,14 @@ def test_unusable_answers_are_quarantined(spark, resumed, job):
     assert rows_of(quarantined) == duck_rows(folder, "usable_answers", query)
 
 
+def test_a_lateness_bound_ignores_only_the_calls_beyond_it(spark, tmp_path):
+    for hours in ([10], [10, 9, 1]):
+        land(tmp_path, "fetch_log", [(hour, "ann", "app", at(3600 * hour), 1, 200) for hour in hours])
+        windows = stream_rate_windows(spark, tmp_path, tmp_path / "out", lateness_hours=2)
+    starts = [at(3600 * hour - back) for hour in (9, 10) for back in (600, 300, 0)]
+    assert rows_of(windows, "window_start", "n_calls") == [(start, 1) for start in starts]
+
+
 def test_with_an_interval_a_stream_takes_new_files_until_it_is_stopped(spark, pool, tmp_path):
     session, output = spark.newSession(), tmp_path / "out"
     land(tmp_path, "stream_messages", arrivals([message("ann")]))
