@@ -107,7 +107,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("citytraits").setLevel(logging.INFO)
     try:
-        run(build_session(arguments.master), arguments)
+        run(build_session(arguments.master, dict(arguments.set)), arguments)
     except MissingTableError as missing:
         parser.error(f"this job reads {missing.table}: give {_TABLE_OPTIONS[missing.table]} or --data")
     except FileExistsError as refusal:
@@ -129,6 +129,9 @@ def _add_paths(command: argparse.ArgumentParser, job: Job) -> None:
         command.add_argument("--output", metavar="FOLDER", required=True, help="the run's folder; reuse it to resume")
     command.add_argument("--result", metavar="FOLDER", help="write the rows as Parquet instead of showing some")
     command.add_argument("--master", help="a Spark master such as local[8]; leave it out under spark-submit")
+    command.add_argument(
+        "--set", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="override a Spark setting"
+    )
 
 
 def _add_setting(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

@@ -12,9 +12,9 @@ from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citytraits.execution import materialize
 from citytraits.functions.text import tokens
 from citytraits.models.linear import gram_matrices, to_dense, to_matrix
-from citytraits.session import materialize
 
 # How far the covariance within cities is pulled toward its diagonal, which keeps it invertible.
 _SHRINKAGE = 0.05

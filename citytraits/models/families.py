@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from citytraits.execution import appended, materialize_counted, union_all
 from citytraits.functions.stats import euclidean
 from citytraits.functions.traits import N_TRAITS
 from citytraits.operators.comparison import city_pairs
 from citytraits.operators.ordering import with_place
 from citytraits.operators.profiles import DECIMALS, centres
-from citytraits.session import appended, materialize_counted, union_all
 from citytraits.sources.folders import scratch_table
 
 # The distance matrix of this many cities takes 128 MiB.

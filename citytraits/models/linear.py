@@ -13,7 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citytraits.session import local_frame, materialize, materialize_counted
+from citytraits.execution import local_frame, materialize, materialize_counted
 
 # A Gram matrix of this width takes 128 MiB.
 MAX_WIDTH = 4096

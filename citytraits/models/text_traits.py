@@ -10,11 +10,11 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from citytraits.execution import local_frame, materialize_measured
 from citytraits.functions.once import computed_once
 from citytraits.functions.text import WHOLE_TEXT, tokens
 from citytraits.models.linear import fit_ridge, to_dense
 from citytraits.operators.lexicon import term_shares
-from citytraits.session import local_frame, materialize_measured
 
 # Added to a user's token count, so that a short timeline pulls its prediction less far from the mean.
 _DAMPING_TOKENS = 30

@@ -10,10 +10,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from citytraits.execution import local_frame, materialize, materialize_counted
 from citytraits.functions.stats import euclidean, mean_vector
 from citytraits.functions.traits import N_TRAITS, TRAITS
 from citytraits.operators.profiles import centres
-from citytraits.session import local_frame, materialize, materialize_counted
 
 AXES_SCHEMA = "axis int, trait string, loading double, centre double, variance_share double"
 

@@ -13,12 +13,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from citytraits.execution import broadcast_if_small, local_frame, materialize, materialize_counted, materialize_measured
 from citytraits.functions import utc
 from citytraits.functions.text import city_name
 from citytraits.operators.messages import public
 from citytraits.operators.ordering import first_per_key, with_place
 from citytraits.operators.roster import roster_line
-from citytraits.session import broadcast_if_small, local_frame, materialize, materialize_counted, materialize_measured
 
 ADMISSION_SCHEMA = "screen_name string, number bigint, city_pos bigint, city string, seq bigint, line string"
 PROGRESS_SCHEMA = "admitted bigint, observed bigint, closed_at bigint"

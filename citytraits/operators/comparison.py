@@ -11,8 +11,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from citytraits.execution import materialize
 from citytraits.operators.profiles import DECIMALS
-from citytraits.session import materialize
 
 
 def city_pairs(cities: DataFrame, key: str, *shared: str) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citytraits.session import BROADCAST_ROWS, materialize
+from citytraits.execution import BROADCAST_ROWS, materialize
 
 _EDGES = ("west", "south", "east", "north")
 _CELL = ["_cell_x", "_cell_y"]

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citytraits.session import BROADCAST_ROWS, materialize, union_all
+from citytraits.execution import BROADCAST_ROWS, materialize, union_all
 from citytraits.sources.folders import scratch_table
 
 _HOPS_WHEN_BROADCAST = 7

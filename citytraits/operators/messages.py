@@ -7,10 +7,10 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citytraits.execution import materialize
 from citytraits.functions import utc
 from citytraits.functions.once import all_computed_once
 from citytraits.functions.strict_json import Json, document, with_document
-from citytraits.session import materialize
 
 # The schema of a message: each column with its place in the payload and its JSON type.
 MESSAGE_FIELDS = {

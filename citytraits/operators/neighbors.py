@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citytraits.execution import broadcast_if_small, materialize, materialize_counted, spread_by
 from citytraits.functions.stats import add_up
 from citytraits.operators.ordering import first_per_key
-from citytraits.session import broadcast_if_small, materialize, materialize_counted, spread_by
 
 _POINTS_PER_CELL = 2048
 _BRANCHES = 4

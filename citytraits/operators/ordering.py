@@ -15,7 +15,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from citytraits.session import materialize_measured, shuffle_partitions
+from citytraits.execution import materialize_measured, shuffle_partitions
 
 _SLICE = "_slice"
 

@@ -6,11 +6,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citytraits.execution import materialize
 from citytraits.functions import utc
 from citytraits.operators.graphs import connected_components, lowest_connected
 from citytraits.operators.ordering import as_of_join, with_previous
 from citytraits.operators.responses import facet_scores
-from citytraits.session import materialize
 
 CELLS_PER_DEGREE = 100
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from citytraits.execution import lookup_side, materialize
 from citytraits.functions import utc
 from citytraits.functions.stats import euclidean, mean_vector
 from citytraits.functions.traits import N_TRAITS, TRAITS
 from citytraits.operators.ordering import first_per_key, latest_per_key, with_running_sums
 from citytraits.operators.responses import RESPONSE_ORDER, facet_scores
-from citytraits.session import lookup_side, materialize
 
 # Computed values are rounded before they are ranked, so that summation order cannot break a tie.
 DECIMALS = 9

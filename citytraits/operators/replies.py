@@ -7,9 +7,9 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citytraits.execution import appended, broadcast_if_small, lookup_side, materialize, materialize_counted, union_all
 from citytraits.operators.graphs import find_roots
 from citytraits.operators.timelines import distinct_statuses
-from citytraits.session import appended, broadcast_if_small, lookup_side, materialize, materialize_counted, union_all
 
 
 def conversations(statuses: DataFrame, members: DataFrame) -> DataFrame:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citytraits.execution import materialize_measured, spread_by, union_all
 from citytraits.functions.http import succeeded
 from citytraits.functions.once import computed_once
 from citytraits.functions.strict_json import Json, with_document
 from citytraits.functions.traits import N_TRAITS, NODE_FIELDS, PROFILE, TRAITS, scores_by_trait, with_key_facets
 from citytraits.operators.ordering import latest_per_key
-from citytraits.session import materialize_measured, spread_by, union_all
 
 RESPONSE_ORDER = ("scored_at", "response_id")
 

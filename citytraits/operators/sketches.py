@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citytraits.execution import lookup_side
 from citytraits.functions import utc
 from citytraits.functions.text import tokens
 from citytraits.operators.comparison import city_pairs
 from citytraits.operators.timelines import distinct_statuses
-from citytraits.session import lookup_side
 
 # 2**14 slots give a distinct count a standard error of about 0.8%.
 _LOG_SLOTS = 14

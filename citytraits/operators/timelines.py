@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citytraits import limits
+from citytraits.execution import BROADCAST_ROWS, lookup_side
 from citytraits.functions.http import succeeded
 from citytraits.functions.strict_json import Json, document, with_document
 from citytraits.operators.ordering import first_per_key, latest_per_key, with_place
-from citytraits.session import BROADCAST_ROWS, lookup_side
 
 PAGE_SCHEMA = """array<struct<
     id: variant,

@@ -8,13 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from citytraits.execution import lookup_side, materialize
 from citytraits.functions import utc
 from citytraits.functions.once import computed_once
 from citytraits.functions.text import WHOLE_TEXT, tokens
 from citytraits.operators.ordering import first_per_key
 from citytraits.operators.profiles import DECIMALS
 from citytraits.operators.timelines import distinct_statuses
-from citytraits.session import lookup_side, materialize
 
 UNDETERMINED = "und"
 

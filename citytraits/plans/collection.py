@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytraits import limits
+from citytraits.execution import materialize, materialize_measured
 from citytraits.operators import collector, roster
 from citytraits.plans import steps
 from citytraits.plans.inputs import Inputs
-from citytraits.session import materialize, materialize_measured
 from citytraits.sources.folders import Folder, Output, stored_by
 from citytraits.sources.stored import batch_folder, next_batch
 from citytraits.sources.tables import Data, read_table

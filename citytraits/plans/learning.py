@@ -6,11 +6,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citytraits.execution import local_frame, lookup_side, materialize
 from citytraits.functions.traits import all_facets
 from citytraits.models import city_classifiers, families, text_traits, trait_space
 from citytraits.operators import responses, timelines
 from citytraits.plans.inputs import Inputs
-from citytraits.session import local_frame, lookup_side, materialize
 from citytraits.sources.folders import Folder, Output
 from citytraits.sources.tables import Data
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytraits import limits
+from citytraits.execution import materialize, materialize_counted
 from citytraits.functions.traits import trait_scores
 from citytraits.operators import (
     lexicon,
@@ -24,7 +25,6 @@ from citytraits.operators import (
 from citytraits.operators.ordering import first_per_key
 from citytraits.plans import collection, rosters, steps
 from citytraits.plans.inputs import Inputs
-from citytraits.session import materialize, materialize_counted
 from citytraits.sources.folders import Folder, Output
 from citytraits.sources.tables import Data, has_own_path
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytraits import limits
+from citytraits.execution import materialize
 from citytraits.operators import progress, responses, roster
 from citytraits.plans.inputs import Inputs
-from citytraits.session import materialize
 from citytraits.sources.folders import Folder, Output
 from citytraits.sources.members import MemberTable
 from citytraits.sources.stored import BatchTable, batch_folder, next_batch

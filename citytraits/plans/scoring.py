@@ -7,11 +7,11 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citytraits.execution import materialize_counted
 from citytraits.functions.http import outcome_of, succeeded
 from citytraits.operators import lexicon, remote, responses, scoring, timelines
 from citytraits.plans import steps
 from citytraits.plans.inputs import Inputs
-from citytraits.session import materialize_counted
 from citytraits.sources.folders import Folder, Output
 from citytraits.sources.services import Clock, ScoringService
 from citytraits.sources.stored import BatchTable, KeyedTable, batch_folder, next_batch

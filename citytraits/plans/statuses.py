@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citytraits.execution import materialize
 from citytraits.operators import timelines
 from citytraits.plans.inputs import Inputs
-from citytraits.session import materialize
 from citytraits.sources.folders import Folder, Output
 from citytraits.sources.stored import BatchTable, KeyedTable, next_batch
 from citytraits.sources.tables import SCHEMAS, Data

@@ -7,9 +7,9 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citytraits.execution import materialize, spread_by
 from citytraits.operators import messages, responses
 from citytraits.operators.geofence import Geofence
-from citytraits.session import materialize, spread_by
 from citytraits.sources.folders import Folder, stored_by
 
 

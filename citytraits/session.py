@@ -1,26 +1,13 @@
-"""Session set-up, and the few tools with which every job controls its execution."""
+"""Session set-up, and the shared folder for intermediate results."""
 
 from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
-from typing import Any
+from collections.abc import Mapping
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
-# What may be broadcast: this much, or this many narrow rows such as names and ids.
-BROADCAST_BYTES = 64 << 20
-BROADCAST_ROWS = 1_000_000
-
-# What a row costs in a hash table beyond its values.
-_ROW_BYTES = 48
-_PARTS_PER_UNION = 12
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -62,67 +49,3 @@ def checkpoint_folder(spark: SparkSession) -> str:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="citytraits-"))
     return context.getCheckpointDir()
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared checkpoint folder, where they outlive any executor."""
-    checkpoint_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def materialize_measured(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, *tuple[Any, ...]]:
-    """The materialized rows and the value of each aggregate over them, all from the same pass."""
-    observation, measures = Observation(), {f"measure_{place}": value for place, value in enumerate(aggregates)}
-    stored = materialize(rows.observe(observation, *[value.alias(name) for name, value in measures.items()]))
-    found = observation.get
-    return stored, *[found[name] for name in measures]
-
-
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """The materialized rows and their number."""
-    return materialize_measured(rows, F.count("*"))
-
-
-def lookup_side(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """``rows``, one per key, ready to be joined to a table with hot keys.
-
-    They are measured, and broadcast if small. Otherwise they are a plain table, against which
-    adaptive execution can split the hot partitions of the other side.
-    """
-    stored, size = materialize_measured(rows, F.sum(F.octet_length(F.struct("*").cast("string")) + _ROW_BYTES))
-    return F.broadcast(stored) if (size or 0) <= broadcast_bytes else stored.hint("merge")
-
-
-def broadcast_if_small(rows: DataFrame, row_bound: int) -> DataFrame:
-    """Broadcast ``rows`` if their known upper bound allows it; otherwise leave the join to a shuffle."""
-    return F.broadcast(rows) if row_bound <= BROADCAST_ROWS else rows
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """Into how many partitions the session of ``rows`` shuffles."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` for work that is heavy for its bytes, which adaptive execution would give to few tasks."""
-    return rows.repartition(shuffle_partitions(rows), *keys)
-
-
-def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few rows, or none, as a local relation: the optimizer knows its size and no worker is started."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    frame = spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-    return frame if records else frame.limit(0)
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more frames, matched by column name, repeats kept."""
-    return reduce(DataFrame.unionByName, frames)
-
-
-def appended(parts: Sequence[DataFrame], part: DataFrame) -> list[DataFrame]:
-    """A loop's results with one more. Now and then they are merged, so that their union stays a short plan."""
-    if len(parts) < _PARTS_PER_UNION:
-        return [*parts, part]
-    return [materialize(union_all([*parts, part]).hint("rebalance"))]

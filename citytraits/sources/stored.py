@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from citytraits.execution import local_frame, lookup_side
 from citytraits.operators.ordering import latest_per_key
-from citytraits.session import local_frame, lookup_side
 from citytraits.sources.folders import Folder
 
 _PREFIX = "batch="

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from citytraits.session import local_frame
+from citytraits.execution import local_frame
 from citytraits.sources.folders import Folder
 
 # Either a folder that holds ``<table>.parquet`` for each table, or a path for each table.
@@ -107,7 +107,8 @@ def spread(rows: DataFrame, data: Data, table: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, data: Data, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table's files as a stream, oldest first, as they land."""
-    reader = spark.readStream
+    # By default Spark skips a file whose time stamp is over a week behind the newest that it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _load(reader, table, table_path(data, table))

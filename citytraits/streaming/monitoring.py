@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytraits import limits
+from citytraits.execution import materialize
 from citytraits.functions import utc
 from citytraits.operators import calls, messages
 from citytraits.plans.inputs import Inputs
-from citytraits.session import materialize
 from citytraits.sources.folders import Folder, Output
 from citytraits.sources.stored import BatchTable, KeyedTable, batch_folder
 from citytraits.sources.tables import Data

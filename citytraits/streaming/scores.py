@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytraits import limits
+from citytraits.execution import lookup_side, materialize
 from citytraits.functions.traits import without_traits
 from citytraits.operators import lexicon, profiles, responses, timelines
 from citytraits.operators.ordering import latest_per_key
 from citytraits.plans import steps
 from citytraits.plans.inputs import Inputs
-from citytraits.session import lookup_side, materialize
 from citytraits.sources.folders import Folder, Output
 from citytraits.sources.stored import BatchTable, KeyedTable, batch_folder
 from citytraits.sources.tables import Data

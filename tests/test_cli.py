@@ -13,7 +13,7 @@ from tests.rows import KEY_FACETS, arrivals, at, flat_profile, message, text_lin
 
 @pytest.fixture
 def command(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
     return lambda *arguments: cli.main([str(argument) for argument in arguments])
 
 

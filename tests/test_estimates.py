@@ -9,8 +9,8 @@ import itertools
 import numpy as np
 from pyspark.sql import functions as F
 
+from citytraits.execution import local_frame
 from citytraits.operators import reliability, sketches
-from citytraits.session import local_frame
 from tests.compare import duck_rows, rows_of
 
 SCORE_SCHEMA = "screen_name string, facet string, city string, score double"

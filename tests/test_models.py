@@ -11,10 +11,10 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
+from citytraits.execution import local_frame
 from citytraits.models import city_classifiers, families, linear, text_traits, trait_space
 from citytraits.operators import timelines
 from citytraits.plans.inputs import Inputs
-from citytraits.session import local_frame
 from tests.compare import assert_rows, duck_rows, rows_of
 from tests.rows import at, flat_profile, status, write_tables
 

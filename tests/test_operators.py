@@ -11,9 +11,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from citytraits.execution import BROADCAST_ROWS, local_frame
 from citytraits.operators import graphs, neighbors, ordering, places
 from citytraits.operators.geofence import Geofence
-from citytraits.session import BROADCAST_ROWS, local_frame
 from tests.compare import assert_rows, rows_of
 
 

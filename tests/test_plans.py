@@ -8,10 +8,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from citytraits.execution import lookup_side
 from citytraits.operators import ordering, timelines
 from citytraits.plans import comparison, fetching, geography, rosters, scoring, statuses
 from citytraits.plans.inputs import Inputs
-from citytraits.session import lookup_side
 from citytraits.sources.folders import Folder
 from citytraits.sources.members import MemberTable
 from tests.compare import rows_of

@@ -7,8 +7,11 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
-from citytraits.session import appended, checkpoint_folder, local_frame, union_all
+from citytraits.execution import appended, local_frame, materialize_measured, union_all
+from citytraits.session import checkpoint_folder
 from citytraits.sources.folders import Folder, stored_by
 from citytraits.sources.stored import KeyedTable
 from tests.compare import rows_of
@@ -36,6 +39,20 @@ def test_on_a_cluster_only_the_shared_checkpoint_folder_is_used():
     assert checkpoint_folder(SimpleNamespace(sparkContext=ClusterContext(), conf=settings)) == "hdfs:///shared"
 
 
+def test_a_checkpoint_is_measured_once_although_tasks_are_lost(spark):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise MemoryError("the task is lost")
+
+    folder = Path(urlparse(checkpoint_folder(spark)).path)
+    before = set(folder.glob("rdd-*"))
+    rows = spark.range(0, 100, 1, 2).mapInArrow(fail_first_attempt, "id bigint")
+    stored, count, highest = materialize_measured(rows, F.count("*"), F.max("id"))
+    assert (stored.count(), count, highest) == (100, 100, 99)
+    assert set(folder.glob("rdd-*")) - before
+
+
 def test_an_output_appears_whole_or_not_at_all_and_is_never_replaced(spark, tmp_path):
     folder = Folder(spark, str(tmp_path)) / "table"
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import time
 from concurrent.futures import Future
 from pathlib import Path
@@ -89,6 +90,14 @@ def test_a_lateness_bound_ignores_only_the_calls_beyond_it(spark, tmp_path):
     assert rows_of(windows, "window_start", "n_calls") == [(start, 1) for start in starts]
 
 
+def test_a_file_with_an_old_time_stamp_is_still_read(spark, tmp_path):
+    land(tmp_path, "stream_messages", arrivals([None]))
+    stream_message_health(spark, tmp_path, tmp_path / "out")
+    land(tmp_path, "stream_messages", arrivals([None], first=2))
+    os.utime(tmp_path / "stream_messages.parquet/load-1.parquet", (1e9, 1e9))
+    assert rows_of(stream_message_health(spark, tmp_path, tmp_path / "out"), "n_messages") == [(2,)]
+
+
 def test_with_an_interval_a_stream_takes_new_files_until_it_is_stopped(spark, pool, tmp_path):
     session, output = spark.newSession(), tmp_path / "out"
     land(tmp_path, "stream_messages", arrivals([message("ann")]))
