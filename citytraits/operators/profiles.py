@@ -17,13 +17,16 @@ DECIMALS = 9
 
 
 def summarize(scores: DataFrame, *keys: str) -> DataFrame:
-    """Per key and facet: count, sum, mean, spread and range. The mean of equal scores is exact."""
+    """Per key and facet: count, sum, mean, spread and range.
+
+    Equal scores have exactly their value as mean and no spread, which merging partial sums would blur.
+    """
     low, high = F.min("score"), F.max("score")
     return scores.groupBy(*keys, "facet").agg(
         F.count("*").alias("n"),
         F.sum("score").alias("total"),
         F.when(low == high, low).otherwise(F.avg("score")).alias("mean"),
-        F.stddev_samp("score").alias("stddev"),
+        F.when((low == high) & (F.count("*") > 1), 0.0).otherwise(F.stddev_samp("score")).alias("stddev"),
         low.alias("min_score"),
         high.alias("max_score"),
     )

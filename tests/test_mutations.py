@@ -7,10 +7,14 @@ import json
 import random
 from collections.abc import Iterator
 
-from citytraits.functions.traits import KEY_FACET_PLACE, TRAITS
-from citytraits.plans import answers, intake
+import pytest
+from pyspark.sql import functions as F
+
+from citytraits.functions.traits import KEY_FACET_PLACE, TRAITS, all_facets
+from citytraits.plans import answers, intake, statuses
+from citytraits.plans.inputs import Inputs
 from tests.compare import assert_rows, rows_of
-from tests.rows import arrivals, at, message, profile, trait, write_tables
+from tests.rows import arrivals, at, message, page_item, profile, trait, write_tables
 
 STRAY_VALUES = [
     *(None, True, False, 0, -1, 2**63 - 1, -(2**63), 2**63, 10**40, 100.0, 0.1 + 0.2, 1e-9, -1e22),
@@ -58,6 +62,11 @@ def dig(value: object, path: list, *kinds: type) -> object:
     return value if type(value) in kinds else None
 
 
+def dig_id(value: object, *path: str) -> int | None:
+    found = dig(value, list(path), int)
+    return found if found is not None and -(2**63) <= found < 2**63 else None
+
+
 def test_damaged_messages(spark, tmp_path):
     rng = random.Random(1)
     rows = arrivals(damaged(message("ann", (-12.795, 53.0), id=2**53 + 1), rng, 2) for _ in range(6000))
@@ -66,25 +75,69 @@ def test_damaged_messages(spark, tmp_path):
         value = parse(payload)
         user = dig(value, ["user", "screen_name"], str), dig(value, ["user", "protected"], bool)
         point = [dig(value, ["coordinates", "coordinates", axis], int, float) for axis in (0, 1)]
-        post_id = dig(value, ["id"], int)
         if None not in user:
             point = (None, None) if None in point else map(float, point)
-            expected.append((seq, post_id if -(2**63) <= (post_id or 0) < 2**63 else None, *user, *point))
+            expected.append((seq, dig_id(value, "id"), *user, *point))
 
     parsed = intake.messages_parsed(spark, write_tables(tmp_path, stream_messages=rows))
     assert rows_of(parsed, "seq", "id", "screen_name", "protected", "lon", "lat") == expected
 
 
-def test_damaged_profiles(spark, tmp_path):
+def test_damaged_pages(spark, tmp_path):
+    rng, whole = random.Random(3), json.dumps([page_item(2**53 + number) for number in range(3)])
+    rows = [(page_id, "ann", at(0), 200, damaged(whole, rng, 5)) for page_id in range(1500)]
+    expected = [
+        (page_id, item_no, dig_id(item, "id"), dig_id(item, "user", "id"), dig(item, ["text"], str))
+        for page_id, *_, body in rows
+        for item_no, item in enumerate(dig(parse(body), [], list) or [])
+    ]
+    parsed = statuses.timeline_pages_parsed(spark, write_tables(tmp_path, timeline_pages=rows))
+    found = rows_of(parsed, "page_id", "item_no", "id", "user_id", "text")
+    assert found == [row for row in expected if None not in row[:4]]
+
+
+@pytest.fixture(scope="module")
+def bodies() -> list[str]:
     rng, whole = random.Random(2), profile([trait(name, [0.0, 0.1, 0.2, 0.3, 0.4, 1]) for name in TRAITS])
-    rows = [(response_id, "ann", at(0), 200, damaged(whole, rng, 12)) for response_id in range(1500)]
-    expected = {}
-    for response_id, *_, body in rows:
+    return [damaged(whole, rng, 12) for _ in range(1500)]
+
+
+@pytest.fixture
+def answer_tables(spark, bodies, tmp_path):
+    rows = [(response_id, "ann", at(0), 200, body) for response_id, body in enumerate(bodies)]
+    return write_tables(tmp_path, profile_responses=rows)
+
+
+def facets_in(bodies: list[str], key_only: bool) -> list[tuple]:
+    found = {}
+    for response_id, body in enumerate(bodies):
         for node in (dig(parse(body), ["tree", "children", 0, "children", 0, "children"], list) or [])[:5]:
-            if (name := dig(node, ["id"], str)) in KEY_FACET_PLACE:
-                child = dig(node, ["children", KEY_FACET_PLACE[name]], dict)
+            name = dig(node, ["id"], str)
+            for place, child in enumerate(dig(node, ["children"], list) or []):
                 facet, score = dig(child, ["id"], str), dig(child, ["percentage"], int, float)
-                if None not in (facet, score):
-                    expected[response_id, facet] = (response_id, facet, "ann", name, float(score))
+                if name in TRAITS and None not in (facet, score) and (place == KEY_FACET_PLACE[name] or not key_only):
+                    found[response_id, facet] = (response_id, name, facet, float(score))
+    return list(found.values())
+
+
+def test_facets_of_damaged_profiles(spark, bodies, answer_tables):
+    key_facets = answers.profile_facets(spark, answer_tables).select("response_id", "trait", "facet", "score")
+    assert_rows(key_facets, facets_in(bodies, key_only=True))
+    every_facet = Inputs(spark, answer_tables).screened_responses().select("response_id", F.inline(all_facets()))
+    assert_rows(every_facet, facets_in(bodies, key_only=False))
+
+
+def nodes_under(node: object, path: str, parent_id: str | None) -> Iterator[tuple]:
+    if isinstance(node, dict):
+        node_id, score = dig(node, ["id"], str), dig(node, ["percentage"], int, float)
+        children = dig(node, ["children"], list) or []
+        is_leaf = not any(isinstance(child, dict) for child in children)
+        yield path, path.count("."), node_id, parent_id, None if score is None else float(score), is_leaf
+        for place, child in enumerate(children):
+            yield from nodes_under(child, f"{path}.{place}", node_id)
+
 
-    assert_rows(answers.profile_facets(spark, write_tables(tmp_path, profile_responses=rows)), expected.values())
+def test_nodes_of_damaged_profiles(spark, bodies, answer_tables):
+    trees = [dig(parse(body), ["tree"], dict) for body in bodies]
+    expected = [(response_id, *node) for response_id, tree in enumerate(trees) for node in nodes_under(tree, "0", None)]
+    assert_rows(answers.profile_tree_nodes(spark, answer_tables), expected)
