@@ -52,6 +52,14 @@ def lookup_side(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> Data
     return F.broadcast(stored) if (size or 0) <= broadcast_bytes else stored.hint("merge")
 
 
+def fresh_key(*columns: Column | str) -> Column:
+    """The columns as one key by which to group after a join on a hot key.
+
+    Grouping by the join's own key would reuse its partitions, and so keep Spark from splitting the hot one.
+    """
+    return F.struct(*columns)
+
+
 def broadcast_if_small(rows: DataFrame, row_bound: int) -> DataFrame:
     """Broadcast ``rows`` if their known upper bound allows it; otherwise leave the join to a shuffle."""
     return F.broadcast(rows) if row_bound <= BROADCAST_ROWS else rows

@@ -21,7 +21,7 @@ _SLICE = "_slice"
 
 
 def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, place: str = "place"
+    rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], limit: int, place: str = "place"
 ) -> DataFrame:
     """Each key's first ``limit`` rows, numbered from 1 in the column ``place``.
 

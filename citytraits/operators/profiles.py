@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citytraits.execution import lookup_side, materialize
+from citytraits.execution import fresh_key, lookup_side, materialize
 from citytraits.functions import utc
 from citytraits.functions.stats import euclidean, mean_vector
 from citytraits.functions.traits import N_TRAITS, TRAITS
@@ -130,5 +130,5 @@ def closest_to_centre(vectors: DataFrame, count: int) -> DataFrame:
     measured = vectors.join(lookup_side(centres(vectors)), "city").select(
         "screen_name", "city", distance.alias("distance")
     )
-    nearest = first_per_key(measured, ["city"], ["distance", "screen_name"], count)
+    nearest = first_per_key(measured, [fresh_key("city")], ["distance", "screen_name"], count)
     return nearest.select("screen_name", "city", "place", "distance")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citytraits import limits
-from citytraits.execution import BROADCAST_ROWS, lookup_side
+from citytraits.execution import BROADCAST_ROWS, fresh_key, lookup_side
 from citytraits.functions.http import succeeded
 from citytraits.functions.strict_json import Json, document, with_document
 from citytraits.operators.ordering import first_per_key, latest_per_key, with_place
@@ -124,7 +124,7 @@ def text_chunks(statuses: DataFrame, chunk_size: int = _STATUSES_PER_CHUNK) -> D
     A prolific author's timeline is salted into numbered chunks of about ``chunk_size`` statuses.
     """
     sizes = statuses.groupBy("screen_name").agg(F.ceil(F.count("*") / chunk_size).alias("n_chunks"))
-    part = F.struct("screen_name", F.pmod(F.xxhash64("id"), "n_chunks").alias("chunk"))
+    part = fresh_key("screen_name", F.pmod(F.xxhash64("id"), "n_chunks").alias("chunk"))
     return (
         statuses.join(lookup_side(sizes.where(F.col("n_chunks") > 1)), "screen_name", "left")
         .groupBy(part.alias("part"))
@@ -190,11 +190,10 @@ def document_json(*extra_fields: str) -> Column:
 def posted_since_scoring(statuses: DataFrame, current: DataFrame) -> DataFrame:
     """The users with statuses newer than their current response, and how many there are."""
     scored = lookup_side(current.select("screen_name", "response_id", "scored_at"))
-    # Grouping by the join's own key would keep Spark from splitting a prolific author's partition.
     return (
         statuses.join(scored, "screen_name")
         .where(F.col("created_at") > F.col("scored_at"))
-        .withColumn("user", F.struct(*scored.columns))
+        .withColumn("user", fresh_key(*scored.columns))
         .groupBy("user")
         .agg(F.count_distinct("id").alias("n_new"), F.max("id").alias("newest_id"))
         .select("user.*", "n_new", "newest_id")

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citytraits.execution import lookup_side, materialize
+from citytraits.execution import fresh_key, lookup_side, materialize
 from citytraits.functions import utc
 from citytraits.functions.once import computed_once
 from citytraits.functions.text import WHOLE_TEXT, tokens
@@ -80,6 +80,6 @@ def distinctive_terms(statuses: DataFrame, members: DataFrame, count: int) -> Da
     a, b, c, d = (cell + 0.5 for cell in (here, F.col("city_writers") - here, there, F.col("other_writers") - there))
     z_score = F.round(F.log(a * d / (b * c)) / F.sqrt(1 / a + 1 / b + 1 / c + 1 / d), DECIMALS)
     scored = usage.where(F.col("term") != WHOLE_TEXT).join(lookup_side(writers), "city").withColumn("z_score", z_score)
-    return first_per_key(scored, ["city"], [F.desc("z_score"), "term"], count).select(
+    return first_per_key(scored, [fresh_key("city")], [F.desc("z_score"), "term"], count).select(
         "city", "term", "place", "n_city_users", "n_other_users", "z_score"
     )
