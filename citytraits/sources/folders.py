@@ -95,6 +95,14 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._location)]
 
+    def change_suffix(self, old: str, new: str) -> None:
+        """Rename the files in the folder that end in ``old``."""
+        for name in self.names():
+            if name.endswith(old):
+                target = self / (name.removesuffix(old) + new)
+                if not self._files.rename((self / name)._location, target._location):
+                    raise OSError(f"Could not rename {name} to {target.path}.")
+
     def publish(self, write: Callable[[str], None]) -> None:
         """Unless this folder exists, let ``write`` fill a staging path and rename that to it."""
         if self.exists():
@@ -112,7 +120,7 @@ class Folder:
     def write_table(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Publish ``rows`` as Parquet, unless that was done before, and return the stored rows."""
         self.publish(rows.write.partitionBy(*partition_by).parquet)
-        return self.spark.read.schema(rows.schema).parquet(self.path).select(*rows.columns)
+        return self.spark.read.schema(rows.schema).parquet(self.path).select(*map(_quoted, rows.columns))
 
     def write_lines(self, lines: DataFrame) -> None:
         """Publish a single string column as text files, unless that was done before."""
@@ -127,6 +135,10 @@ class Folder:
         return self.read_table() if self.exists() else self.write_table(build())
 
 
+def _quoted(column: str) -> str:
+    return "`{}`".format(column.replace("`", "``"))
+
+
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared checkpoint folder.
 
