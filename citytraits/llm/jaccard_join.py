@@ -1,10 +1,12 @@
 """An exact self-join of documents by the Jaccard similarity of their word shingles, and its components.
 
 1. Shingles get one global order, with the common ones last.
-2. Documents with equal sets are folded into one. Two similar sets share one of their first few
-   shingles, so the holders of such a shingle join the group of the lowest among them, its leader.
-   Near copies share most of those shingles but few leaders, so a text travels only a few times.
-3. Groups are cut into tiles of bounded size, and each tile is joined on a prefix tree. It returns a
+2. Documents with equal sets are folded into one. Two similar sets share some of their first
+   shingles, their prefixes, so the holders of such a shingle join the group of the lowest among them, its
+   leader. Near copies share most of their prefixes but few leaders, so a text travels only a few times.
+3. Prefixes are so long that similar sets share more of them than both together have to spare. A set may
+   therefore stay away from groups to which only that few shingles tie it, such as those of a quoted line.
+4. Groups are cut into tiles of bounded size, and each tile is joined on a prefix tree. It returns a
    count of links and one edge per set, never the pairs themselves.
 """
 
@@ -21,7 +23,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citytraits.execution import materialize, spread_by
@@ -35,6 +37,8 @@ from citytraits.operators.graphs import connected_components
 _HASH_BITS = 58
 _MAX_LEVEL = 30
 _SETS_PER_BLOCK = 512
+# A set has one shingle to spare for every so many that it must share with a partner.
+_SHARED_PER_SPARE = 80
 _TILE = ("leader", "low", "high")
 
 
@@ -56,7 +60,7 @@ def link_similar(
     last. Neither changes the result. Counting links among n different near copies takes time in n squared,
     spread over tiles; exact copies cost nothing extra.
     """
-    threshold = Fraction(similarity).limit_denominator(1_000_000)
+    threshold = Fraction(similarity).limit_denominator(10_000)
     if not 0 < threshold <= 1:
         raise ValueError(f"similarity must lie above 0 and at most at 1, not at {similarity}.")
     texts = identified(docs)
@@ -67,7 +71,7 @@ def link_similar(
         sets = store(texts.mapInArrow(partial(_describe_sets, **settings), described))
         members = store(sets.drop("prefix").distinct())
         distinct_sets = store(_distinct_sets(members))
-        tiles = _tiles(texts, distinct_sets, store(_groups(sets)), block_shingles)
+        tiles = _tiles(texts, store(_firm_members(_groups(sets), distinct_sets, threshold)), block_shingles)
         joined = "digest binary, a long, b long, n_links long"
         found = store(tiles.mapInArrow(partial(_join_tiles, **settings), joined))
         results = materialize(_per_document(members, distinct_sets, found))
@@ -121,11 +125,17 @@ def _describe_sets(
             described = {
                 "digest": [hashlib.sha256(own).digest() for own in sets],
                 "n_shingles": [len(own) for own in sets],
-                "prefix": [own[: len(own) - math.ceil(threshold * len(own)) + 1] for own in sets],
+                "prefix": [own[: _prefix_length(len(own), threshold)] for own in sets],
             }
             yield pa.record_batch({key: batch[key].slice(first, len(texts)) for key in KEY} | described)
 
 
+def _prefix_length(size: int, threshold: Fraction) -> int:
+    """Enough to share one shingle more than this set and its largest possible partner have to spare."""
+    least_shared = math.ceil(threshold * size)
+    return size - least_shared + 1 + math.floor(threshold * size / _SHARED_PER_SPARE) + size // _SHARED_PER_SPARE
+
+
 def _distinct_sets(members: DataFrame) -> DataFrame:
     """Each set that is not empty, under the key of its first document and with the number of its ``copies``."""
     return (
@@ -137,7 +147,7 @@ def _distinct_sets(members: DataFrame) -> DataFrame:
 
 
 def _groups(sets: DataFrame) -> DataFrame:
-    """Rows ``leader, doc_id`` such that any two sets with a prefix shingle in common have a leader in common."""
+    """Per ``leader`` and ``doc_id``, the ``ties`` between them: shingles that are in several prefixes."""
     prefixes = sets.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.any_value("prefix").alias("prefix"))
     postings = prefixes.select("doc_id", F.explode("prefix").alias("shingle"))
     is_common = F.col("shingle") >= 1 << _HASH_BITS
@@ -148,14 +158,26 @@ def _groups(sets: DataFrame) -> DataFrame:
     # Only a common shingle can be hot, and there are few enough of those to broadcast their leaders.
     leaders = postings.where(is_common).groupBy("shingle").agg(leader.alias("leader"), holders.alias("holders"))
     common = postings.where(is_common).join(F.broadcast(leaders), "shingle")
-    return rare.unionByName(common).where("holders > 1").select("leader", "doc_id").distinct()
+    return rare.unionByName(common).where("holders > 1").groupBy("leader", "doc_id").agg(holders.alias("ties"))
+
+
+def _firm_members(groups: DataFrame, distinct_sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set in its groups but for those that it can spare, and in none if it has too few ties for any link."""
+
+    def spare(share: Fraction) -> Column:
+        return F.expr(f"n_shingles * {share.numerator} div {share.denominator * _SHARED_PER_SPARE}")
+
+    own = Window.partitionBy(*KEY)
+    beyond_spare = F.sum("ties").over(own.orderBy("ties", F.desc("leader"))) > spare(threshold)
+    linkable = F.sum("ties").over(own) > spare(threshold) + spare(threshold**2)
+    return groups.join(distinct_sets, "doc_id").withColumn("firm", beyond_spare & linkable).where("firm")
 
 
-def _tiles(texts: DataFrame, distinct_sets: DataFrame, groups: DataFrame, block_shingles: int) -> DataFrame:
+def _tiles(texts: DataFrame, members: DataFrame, block_shingles: int) -> DataFrame:
     """Each text in every tile of its groups. A group is cut into blocks, and two blocks make a tile."""
-    members = groups.join(distinct_sets, "doc_id")
     weight = F.greatest("n_shingles", F.lit(block_shingles // _SETS_PER_BLOCK))
-    sizes = members.groupBy("leader").agg(F.ceil(F.sum(weight) / block_shingles).alias("blocks"))
+    blocks = F.ceil(F.sum(weight) / block_shingles).alias("blocks")
+    sizes = members.groupBy("leader").agg(blocks, F.count("*").alias("n_sets")).where("n_sets > 1")
     wanted = (
         members.join(sizes, "leader")
         .groupBy(*KEY, "digest", "copies")

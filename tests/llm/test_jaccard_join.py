@@ -51,6 +51,16 @@ def awkward_rows() -> list[tuple]:
     return [*enumerate(texts, -5), (5, texts[10]), (6, footer), (None, base)]
 
 
+def patchwork_rows() -> list[tuple]:
+    """Long texts made of lines that many others quote, each with a copy that is barely similar enough or barely not."""
+    random = Random(17)
+    lines = [prose(random, 12) for _ in range(400)]
+    texts = [" ".join(random.sample(lines, 40)) for _ in range(60)]
+    texts += [" ".join(text.split()[: random.randint(402, 414)]) for text in texts[:30]]
+    texts += [edited(random, text, random.randint(9, 12)) for text in texts[30:60]]
+    return list(enumerate([*lines, *texts]))
+
+
 @pytest.fixture(scope="module")
 def joins(spark, pool):
     def run(rows: list[tuple], *arguments, **options) -> list[tuple]:
@@ -60,6 +70,7 @@ def joins(spark, pool):
     return {
         "usual": pool.submit(run, awkward_rows(), 4, 0.85),
         "small_tiles": pool.submit(run, awkward_rows(), 5, 0.8, block_shingles=3000, common_shingles=50),
+        "patchwork": pool.submit(run, patchwork_rows(), 4, 0.85),
         "edge": pool.submit(run, on_the_edge, 1, 0.85),
         "empty": pool.submit(run, []),
     }
@@ -73,6 +84,10 @@ def test_small_tiles_and_a_short_list_of_common_shingles_change_nothing(joins):
     assert joins["small_tiles"].result() == by_all_pairs(awkward_rows(), 5, 80)
 
 
+def test_no_link_is_lost_with_the_groups_that_a_set_spares(joins):
+    assert joins["patchwork"].result() == by_all_pairs(patchwork_rows(), 4, 85)
+
+
 def test_a_similarity_equal_to_the_threshold_links(joins):
     assert joins["edge"].result() == [(14, 14, 14, 0), (17, 17, 17, 1), (20, 20, 17, 1)]
 
