@@ -5,7 +5,6 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Callable, Iterator, Mapping
-from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -23,8 +22,7 @@ from citytraits.llm.utf8 import StreamDecoder
 # Cuts a text into the pieces that are encoded separately: contractions, words, numbers, other marks and spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_PIECES = 150_000
-_LONGEST_REMEMBERED = 64
+_PIECES_AT_ONCE = 1 << 17
 _IDS_PER_CHUNK = 1 << 16
 
 
@@ -51,13 +49,9 @@ class Tokenizer:
         shared = self._shared
 
         def encode(texts: pa.Array) -> pa.Array:
-            encoder = _kept_by_worker(shared, "encoder", partial(_Encoder, pattern=shared.value["pattern"]))
-            packed, ends = bytearray(), [0]
-            for _, some in text_slices(texts):
-                for one in some:
-                    packed += encoder.encode(one.decode(errors="replace"))
-                    ends.append(len(packed) // 4)
-            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(packed, "<i4"))
+            transducer = _kept_by_worker(shared, "transducer", Transducer)
+            lists = [_encoded(transducer, shared.value["pattern"], some) for _, some in text_slices(texts)]
+            return pa.chunked_array(lists, pa.list_(pa.int32())).combine_chunks()
 
         return F.arrow_udf(encode, "array<int>")(F.coalesce(text.cast("string"), F.lit("")))
 
@@ -79,23 +73,15 @@ class Tokenizer:
         return F.arrow_udf(decode, spark_type)(ids)
 
 
-class _Encoder(dict):
-    """Maps a piece to its packed ids, asking the transducer for those that it does not remember."""
-
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str):
-        super().__init__()
-        self._transducer, self._pieces = Transducer(ranks), regex.compile(pattern).findall
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= _REMEMBERED_PIECES:
-            self.clear()
-        ids = self._transducer.encode(piece.encode())
-        if len(piece) <= _LONGEST_REMEMBERED:
-            self[piece] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, self._pieces(text, concurrent=False)))
+def _encoded(transducer: Transducer, pattern: str, texts: list[bytes]) -> pa.ListArray:
+    pieces, piece_ends, split = [], [0], regex.compile(pattern).findall
+    for text in texts:
+        pieces += split(text.decode(errors="replace"), concurrent=False)
+        piece_ends.append(len(pieces))
+    firsts = range(0, max(len(pieces), 1), _PIECES_AT_ONCE)
+    ids, counts = zip(*(transducer.encode(pieces[first : first + _PIECES_AT_ONCE]) for first in firsts), strict=True)
+    id_ends = np.cumsum(np.concatenate([[0], *counts]))
+    return pa.ListArray.from_arrays(id_ends[piece_ends], np.concatenate(ids))
 
 
 def _kept_by_worker(shared: Broadcast, name: str, build: Callable):

@@ -10,34 +10,35 @@ not on the text. States are made when the input first reaches them, and dropped
 from __future__ import annotations
 
 import math
-import struct
-from collections.abc import Mapping
+from array import array
+from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
-_LONGEST_TOKEN = 255
-
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-class _State(dict):
-    """Maps each byte that has been read here to the ids to emit and the next state.
-
-    ``pending`` has the bytes since the last emitted token. Each end of it that starts a token is a live
-    thread, which owes the encoding of the bytes before. ``lasts[n]`` is the length of the last token in the
-    encoding of ``pending[:n]``, and ``flush`` has the ids to emit if the input ends here.
-    """
+from citytraits.llm.words import ranges
 
-    __slots__ = ("pending", "lasts", "flush")
-
-    def __init__(self, pending: bytes, lasts: bytes, flush: bytes):
-        self.pending, self.lasts, self.flush = pending, lasts, flush
+_LONGEST_TOKEN = 255
+# The symbol that follows the bytes of a piece. It emits all that is owed.
+_END = 256
+# A state has a slot for each value of a symbol's high bits, which leads to a block with one for the low four.
+_STATE_SLOTS, _BLOCK_SLOTS = 17, 16
 
 
 class Transducer:
-    """Encodes bytes by ``ranks``, where a token's id is its place in the order of merges. Ids are packed as ``<I``."""
+    """Encodes bytes by ``ranks``, where a token's id is its place in the order of merges.
+
+    A state is described by ``pending``, the bytes since the last emitted token, and ``lasts``, where
+    ``lasts[n]`` is the length of the last token in the encoding of ``pending[:n]``. Each end of ``pending``
+    that starts some token is a live thread, which owes the encoding of the bytes before it.
+    """
 
-    def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = 400_000):
-        self._ranks, self._max_transitions = ranks, max_transitions
+    def __init__(self, ranks: Mapping[bytes, int], max_states: int = 300_000):
+        self._ranks, self._max_states = ranks, max_states
+        self._tokens = pa.array(ranks, pa.large_binary())
         self._prefixes = {token[:end] for token in ranks for end in range(1, len(token) + 1)}
-        self._states: dict[bytes, _State] = {}
         self._forget()
 
     @staticmethod
@@ -46,44 +47,85 @@ class Transducer:
         if any(bytes([byte]) not in ranks for byte in range(256)) or max(map(len, ranks)) > _LONGEST_TOKEN:
             raise ValueError(f"A vocabulary needs every single byte, and no token of over {_LONGEST_TOKEN} bytes.")
 
-    def encode(self, piece: bytes) -> bytes:
-        """The ids of one piece. A piece that is itself a token is that token, whether or not merges lead to it."""
-        if piece and piece in self._ranks:
-            return struct.pack("<I", self._ranks[piece])
-        state, ids = self._start, []
-        for byte in piece:
-            emitted, state = state.get(byte) or self._determinise(state, byte)
-            ids.append(emitted)
-        return b"".join(ids) + state.flush
+    def encode(self, pieces: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some pieces, one after another, and the number of ids in each. All pieces advance in step.
+
+        A piece that is itself a token is that token, whether or not merges lead to it.
+        """
+        if len(self._states) > self._max_states:
+            self._forget()
+        spelled = pa.array(pieces, pa.large_string()).cast(pa.large_binary())
+        _, offsets, data = spelled.buffers()
+        offsets = np.frombuffer(offsets, np.int64, len(spelled) + 1)
+        symbols = np.insert(np.frombuffer(data, np.uint8, offsets[-1]).astype(np.int16), offsets[1:], _END)
+        ends = offsets[1:] + np.arange(len(spelled))
+        moves = np.zeros(len(symbols), np.int32)
+        moves[ends] = pc.index_in(spelled, self._tokens).fill_null(-1).to_numpy() + 1
+        at = (ends - np.diff(offsets))[moves[ends] == 0]
+        states = np.full(len(at), self._states[b""])
+        while len(at):
+            read = symbols.take(at)
+            moves[at] = made = self._moves(states, read)
+            reading = np.flatnonzero(read != _END)
+            at, states = at.take(reading) + 1, _taken(self._targets, made.take(reading))
+        firsts = _taken(self._output_ends, moves)
+        counts = _taken(self._output_ends, moves + 1) - firsts
+        emitting = np.flatnonzero(counts)
+        ids = _taken(self._outputs, ranges(firsts.take(emitting), counts.take(emitting)))
+        return ids, np.diff(np.cumsum(counts).take(ends), prepend=0)
 
     def lookahead(self) -> int:
         """The most bytes that any present state has read beyond the last emitted token."""
         return max(map(len, self._states))
 
     def _forget(self) -> None:
-        for state in self._states.values():
-            state.clear()
-        self._start = _State(b"", b"\0", b"")
-        self._states, self._outputs, self._stable, self._transitions = {b"": self._start}, {}, {}, 0
-
-    def _determinise(self, state: _State, byte: int) -> tuple[bytes, _State]:
-        if self._transitions >= self._max_transitions:
-            self._forget()
-        read = state.pending + bytes([byte])
+        """Start afresh. Move 0 is none, and block 0 has only that; the next moves each emit one whole token."""
+        self._table = array("i", [0] * _BLOCK_SLOTS)
+        self._targets = array("i", [0] * (len(self._ranks) + 1))
+        self._outputs = array("i", self._ranks.values())
+        self._output_ends = array("i", [0, *range(len(self._ranks) + 1)])
+        self._states, self._descriptions, self._stable = {}, {}, {}
+        self._add_state(b"", b"\0")
+
+    def _add_state(self, pending: bytes, lasts: bytes) -> None:
+        self._states[pending] = state = len(self._table)
+        self._descriptions[state] = pending, lasts
+        self._table.extend([0] * _STATE_SLOTS)
+
+    def _moves(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        moves = _taken(self._table, _taken(self._table, states + (symbols >> 4)) + (symbols & 15))
+        for place in np.flatnonzero(moves == 0).tolist():
+            state, (high, low) = int(states[place]), divmod(symbol := int(symbols[place]), _BLOCK_SLOTS)
+            if not self._table[state + high]:
+                self._table[state + high] = len(self._table)
+                self._table.extend([0] * _BLOCK_SLOTS)
+            slot = self._table[state + high] + low
+            if not self._table[slot]:
+                emitted, target = self._determinise(*self._descriptions[state], symbol)
+                self._table[slot] = len(self._targets)
+                self._targets.append(target)
+                self._outputs.extend(emitted)
+                self._output_ends.append(len(self._outputs))
+            moves[place] = self._table[slot]
+        return moves
+
+    def _determinise(self, pending: bytes, lasts: bytes, symbol: int) -> tuple[list[int], int]:
+        """The ids that a state emits on a symbol, and the state that follows."""
+        if symbol == _END:
+            return self._ids(pending, lasts), self._states[b""]
+        read = pending + bytes([symbol])
         threads = [start for start in range(len(read)) if read[start:] in self._prefixes]
         # Going back token by token, the threads meet at the end of what they all owe.
         ends = set(threads)
         while len(ends) > 1:
             ends.remove(end := max(ends))
-            ends.add(end - state.lasts[end])
+            ends.add(end - lasts[end])
         agreed = ends.pop()
-        if (pending := read[agreed:]) not in self._states:
-            lasts = b"\0" + state.lasts[agreed + 1 :]
-            lasts += bytes([self._last_token_length(pending, lasts, [start - agreed for start in threads])])
-            self._states[pending] = _State(pending, lasts, self._ids(pending, lasts))
-        self._transitions += 1
-        state[byte] = self._ids(read[:agreed], state.lasts), self._states[pending]
-        return state[byte]
+        if (rest := read[agreed:]) not in self._states:
+            rest_lasts = b"\0" + lasts[agreed + 1 :]
+            last = self._last_token_length(rest, rest_lasts, [start - agreed for start in threads])
+            self._add_state(rest, rest_lasts + bytes([last]))
+        return self._ids(read[:agreed], lasts), self._states[rest]
 
     def _last_token_length(self, pending: bytes, lasts: bytes, threads: list[int]) -> int:
         """Exactly one thread can end its token here."""
@@ -93,12 +135,12 @@ class Transducer:
                 return len(pending) - start
         return len(pending) - last
 
-    def _ids(self, read: bytes, lasts: bytes) -> bytes:
-        ids, end = b"", len(read)
+    def _ids(self, read: bytes, lasts: bytes) -> list[int]:
+        ids, end = [], len(read)
         while end:
-            ids = struct.pack("<I", self._ranks[read[end - lasts[end] : end]]) + ids
+            ids.append(self._ranks[read[end - lasts[end] : end]])
             end -= lasts[end]
-        return self._outputs.setdefault(ids, ids)
+        return ids[::-1]
 
     def _may_follow(self, before: bytes, token: bytes) -> bool:
         """Whether the merges, lowest rank and then leftmost first, make just these tokens of their bytes."""
@@ -114,3 +156,7 @@ class Transducer:
                 parts[place] += parts.pop(place + 1)
             self._stable[key] = parts == ([before, token] if before else [token])
         return self._stable[key]
+
+
+def _taken(values: array, places: np.ndarray) -> np.ndarray:
+    return np.frombuffer(values, np.int32).take(places)

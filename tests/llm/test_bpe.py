@@ -6,7 +6,6 @@ import os
 from pathlib import Path
 from random import Random
 
-import numpy as np
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -33,7 +32,7 @@ def library(ranks: dict[bytes, int], pattern: str) -> tiktoken.Encoding:
 
 
 def ids_of(transducer: Transducer, text: str) -> list[int]:
-    return np.frombuffer(transducer.encode(text.encode()), "<u4").tolist()
+    return transducer.encode([text])[0].tolist()
 
 
 def test_texts_get_the_ids_of_the_library_and_decode_to_themselves(spark, ranks):
@@ -56,7 +55,9 @@ def test_texts_get_the_ids_of_the_library_and_decode_to_themselves(spark, ranks)
 @given(st.lists(st.text("abc", min_size=2, max_size=4), unique=True, max_size=20), st.text("abc", max_size=30))
 def test_any_ranks_are_followed_even_if_merges_cannot_reach_all_tokens(tokens, text):
     own_ranks = BYTES | {token.encode(): rank for rank, token in enumerate(tokens, 256)}
-    assert ids_of(Transducer(own_ranks, max_transitions=7), text) == library(own_ranks, ONE_PIECE).encode_ordinary(text)
+    transducer, expected = Transducer(own_ranks, max_states=7), library(own_ranks, ONE_PIECE)
+    for piece in (text, text[::-1], text):
+        assert ids_of(transducer, piece) == expected.encode_ordinary(piece)
 
 
 def test_lookahead_does_not_grow_with_the_piece(ranks):
