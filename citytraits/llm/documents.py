@@ -31,9 +31,9 @@ def identified(docs: DataFrame) -> DataFrame:
 
 
 def spare_name(rows: DataFrame) -> str:
-    """A column name that ``rows`` does not use."""
-    taken = {column.lower() for column in rows.columns}
-    return next(name for number in itertools.count() if (name := f"_result{number}") not in taken)
+    """A name with which no column of ``rows`` starts."""
+    names = (f"_result{number}" for number in itertools.count())
+    return next(name for name in names if not any(column.lower().startswith(name) for column in rows.columns))
 
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
@@ -43,18 +43,21 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
-def same_document(key: Column) -> Column:
+def same_document(key: Column, version: Column | None = None) -> Column:
     """Whether a row of a document table is the document that a struct with the fields of ``KEY`` names."""
-    return F.col("doc_id").cast("bigint").eqNullSafe(key["doc_id"]) & F.hash(text_of()).eqNullSafe(key["version"])
+    version = F.hash(text_of()) if version is None else version
+    return F.col("doc_id").cast("bigint").eqNullSafe(key["doc_id"]) & version.eqNullSafe(key["version"])
 
 
 def join_documents(docs: DataFrame, results: DataFrame, name: str, how: str) -> DataFrame:
     """Join ``docs`` to ``results``, which has at most one row per ``KEY``, as the struct column ``name``.
 
-    The narrow results are hashed, so texts are never sorted. Inner and outer joins shuffle ``docs``
-    alike, which lets one plan that holds both shuffle the texts only once.
+    The narrow results are hashed, so texts are never sorted, and they are shuffled only if the caller
+    uses them. Inner and outer joins shuffle ``docs`` alike, so one plan that holds both does it only once.
     """
-    return docs.join(results.select(F.struct("*").alias(name)).hint("shuffle_hash"), same_document(F.col(name)), how)
+    version, packed = f"{name}_version", results.select(F.struct("*").alias(name)).hint("shuffle_hash")
+    versioned = docs.withColumn(version, F.hash(text_of()))
+    return versioned.join(packed, same_document(F.col(name), F.col(version)), how).drop(version)
 
 
 def with_results(docs: DataFrame, results: DataFrame, columns: Callable[[Column], dict[str, Column]]) -> DataFrame:
