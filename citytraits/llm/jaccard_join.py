@@ -74,7 +74,7 @@ def link_similar(
         tiles = _tiles(texts, store(_firm_members(_groups(sets), distinct_sets, threshold)), block_shingles)
         joined = "digest binary, a long, b long, n_links long"
         found = store(tiles.mapInArrow(partial(_join_tiles, **settings), joined))
-        results = materialize(_per_document(members, distinct_sets, found))
+        results = materialize(_per_document(members, distinct_sets, found, store))
     return with_results(docs, results, lambda row: {name: row[name] for name in results.columns if name not in KEY})
 
 
@@ -239,12 +239,13 @@ def _lowest_reached(doc_ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
     return lowest
 
 
-def _per_document(members: DataFrame, distinct_sets: DataFrame, found: DataFrame) -> DataFrame:
+def _per_document(members: DataFrame, distinct_sets: DataFrame, found: DataFrame, store: Store) -> DataFrame:
     to_others = found.groupBy("digest").agg(F.sum("n_links").alias("to_others"))
     totals = distinct_sets.join(to_others, "digest", "left").select(
         "digest", F.col("doc_id").alias("b"), (F.col("copies") - 1 + F.coalesce("to_others", F.lit(0))).alias("n_links")
     )
-    members = members.join(totals, "digest", "left")
+    # Between two plain tables, adaptive execution can split the partition of a much-copied set.
+    members = store(members.join(store(totals), "digest", "left").drop("digest"))
     edges = found.select("a", "b").unionByName(members.select(F.col("doc_id").alias("a"), "b"))
     roots = connected_components(edges).withColumnRenamed("node", "doc_id")
     return members.join(roots, "doc_id", "left").select(
