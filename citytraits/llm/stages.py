@@ -10,7 +10,7 @@ import hashlib
 from collections.abc import Callable, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytraits.llm import decontamination, quality
@@ -51,12 +51,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data: Data) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data: Data) -> DataFrame:
-    """Keep one row of each group of near copies, one with the smallest id. Rows without an id all stay."""
-    firsts = link_similar(_boxed(docs)).where(F.col("component_id").eqNullSafe(F.col("doc_id")))
-    # Only rows with one id are left of a group. Those without an id are kept apart, so that they are no hot key.
-    row = F.xxhash64(text_of(), F.col("others").cast("string"))
-    same_id = Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull(), row)).orderBy(row)
-    return _unboxed(firsts.withColumn("place", F.row_number().over(same_id)).where("place = 1 OR doc_id IS NULL"), docs)
+    """Of each group of near copies, keep the document with the smallest id. Rows without an id all stay."""
+    return _unboxed(link_similar(_boxed(docs)).where(F.col("component_id").eqNullSafe(F.col("doc_id"))), docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data: Data) -> DataFrame:
