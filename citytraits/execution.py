@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from citytraits.session import checkpoint_folder
 
-# What may be broadcast: this much, or this many narrow rows such as names and ids.
+# What may be broadcast: this much, or this many rows of a few numbers.
 BROADCAST_BYTES = 64 << 20
 BROADCAST_ROWS = 1_000_000
 
@@ -42,14 +42,23 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize_measured(rows, F.count("*"))
 
 
+def size_in_bytes() -> Column:
+    """Aggregate: about what all rows would take in a hash table."""
+    return F.coalesce(F.sum(F.octet_length(F.struct("*").cast("string")) + _ROW_BYTES), F.lit(0))
+
+
+def broadcast_within(rows: DataFrame, size: int, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Broadcast ``rows`` if their measured ``size`` in bytes allows it."""
+    return F.broadcast(rows) if size <= broadcast_bytes else rows.hint("merge")
+
+
 def lookup_side(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """``rows``, one per key, ready to be joined to a table with hot keys.
+    """``rows``, ready to be joined to a table with hot keys.
 
     They are measured, and broadcast if small. Otherwise they are a plain table, against which
     adaptive execution can split the hot partitions of the other side.
     """
-    stored, size = materialize_measured(rows, F.sum(F.octet_length(F.struct("*").cast("string")) + _ROW_BYTES))
-    return F.broadcast(stored) if (size or 0) <= broadcast_bytes else stored.hint("merge")
+    return broadcast_within(*materialize_measured(rows, size_in_bytes()), broadcast_bytes)
 
 
 def fresh_key(*columns: Column | str) -> Column:
@@ -61,7 +70,7 @@ def fresh_key(*columns: Column | str) -> Column:
 
 
 def broadcast_if_small(rows: DataFrame, row_bound: int) -> DataFrame:
-    """Broadcast ``rows`` if their known upper bound allows it; otherwise leave the join to a shuffle."""
+    """Broadcast rows of numbers if the known bound on their count allows it; otherwise leave the join to a shuffle."""
     return F.broadcast(rows) if row_bound <= BROADCAST_ROWS else rows
 
 

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citytraits.operators import messages, responses, roster, timelines
 from citytraits.operators.geofence import Geofence
-from citytraits.sources.folders import Folder
+from citytraits.sources.folders import Folder, Output
 from citytraits.sources.members import MemberTable
-from citytraits.sources.tables import Data, has_own_path, read_stream, read_table, spread, table_path
+from citytraits.sources.tables import Data, fingerprints, has_own_path, read_stream, read_table, spread, table_path
 
 
 @dataclass(frozen=True)
@@ -24,6 +25,13 @@ class Inputs:
     spark: SparkSession
     data: Data
 
+    def output(self, output: Output, *tables: str, **settings: object) -> Folder:
+        """The folder for results that follow from these tables and settings, and that no rerun with others may keep."""
+        folder = Folder.for_output(self.spark, output)
+        if output is None:
+            return folder
+        return replace(folder, recipe=fingerprints(self.spark, self.data, tables) | settings)
+
     def table(self, name: str) -> DataFrame:
         """An input table as it is."""
         return read_table(self.spark, self.data, name)
@@ -76,6 +84,10 @@ class Inputs:
         """All roster lines, split or given a reason."""
         return roster.screen_lines(self.spread_table("roster_lines"))
 
+    def listed_members(self) -> DataFrame:
+        """The users of the roster text, each with ``n_lines``, the number of their valid lines."""
+        return roster.members(roster.valid_lines(self.screened_lines()), F.count("*").alias("n_lines"))
+
     def members(self) -> DataFrame:
         """The roster's users: ``screen_name``, ``number`` and ``city``."""
         if has_own_path(self.data, "members"):

@@ -2,21 +2,23 @@
 
 An output is written to a hidden staging folder and renamed into place, so it either exists whole
 or not at all, and nothing is ever overwritten. That is what makes jobs restartable: a rerun keeps
-the outputs that exist and computes the rest. Like Structured Streaming's checkpoints, this needs
-a file system that renames atomically.
+the outputs that exist and computes the rest, and refuses those that were made from other inputs or
+settings. Like Structured Streaming's checkpoints, this needs a file system that renames atomically.
 """
 
 from __future__ import annotations
 
+import json
 import math
 import os
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citytraits.session import checkpoint_folder
 
@@ -24,14 +26,19 @@ Output = str | os.PathLike | None
 
 _SMALLEST_PIECE = 4 << 20
 _WORTH_SHARING = 512 << 10
+_RECIPE_FILE = "_recipe.json"
 
 
 @dataclass(frozen=True)
 class Folder:
-    """A path on the cluster's file system; ``folder / "name"`` is a path inside it."""
+    """A path on the cluster's file system; ``folder / "name"`` is a path inside it.
+
+    ``recipe`` names the inputs and settings from which the outputs in it are made, and is stored with each.
+    """
 
     spark: SparkSession
     path: str
+    recipe: Mapping[str, object] = field(default_factory=dict)
 
     @classmethod
     def for_output(cls, spark: SparkSession, output: Output) -> Folder:
@@ -51,7 +58,7 @@ class Folder:
             folder._files.delete(folder._location, True)
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+        return replace(self, path=f"{self.path.rstrip('/')}/{name}")
 
     @cached_property
     def _location(self):
@@ -95,24 +102,55 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._location)]
 
+    def uri(self) -> str:
+        """The full path with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._location).toUri().toASCIIString()
+
+    def fingerprint(self) -> str:
+        """A summary of the names, sizes and times of all files at this path. None of them is opened."""
+        files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        digest = F.bit_xor(F.xxhash64(F.substring_index("path", "/", -1), "length", "modificationTime"))
+        return "{} files, {} bytes, digest {}".format(*files.agg(F.count("*"), F.sum("length"), digest).first())
+
+    def stored_recipe(self) -> dict[str, object]:
+        """The recipe with which this output was published; empty if there is none."""
+        if not (stored := self / _RECIPE_FILE).exists():
+            return {}
+        with closing(self._files.open(stored._location)) as file:
+            return json.loads(file.readAllBytes())
+
+    def is_published(self) -> bool:
+        """Whether this output exists. Raises ``FileExistsError`` if it was made from something else."""
+        if not self.exists():
+            return False
+        stored = self.stored_recipe() if self.recipe else {}
+        if changed := [name for name, value in self.recipe.items() if stored.get(name, value) != value]:
+            raise FileExistsError(f"{self.path} was made with other {' and '.join(changed)}; use a new output folder.")
+        return True
+
+    def move_to(self, target: Folder) -> None:
+        """Rename this file or folder to one that does not exist yet."""
+        if target.exists() or not self._files.rename(self._location, target._location):
+            raise OSError(f"Could not publish {target.path}; is another run writing to it?")
+
     def change_suffix(self, old: str, new: str) -> None:
         """Rename the files in the folder that end in ``old``."""
         for name in self.names():
             if name.endswith(old):
-                target = self / (name.removesuffix(old) + new)
-                if not self._files.rename((self / name)._location, target._location):
-                    raise OSError(f"Could not rename {name} to {target.path}.")
+                (self / name).move_to(self / (name.removesuffix(old) + new))
 
     def publish(self, write: Callable[[str], None]) -> None:
         """Unless this folder exists, let ``write`` fill a staging path and rename that to it."""
-        if self.exists():
+        if self.is_published():
             return
         staging = Folder(self.spark, self._files.makeQualified(self._location).getParent().toString())
         staging /= f"_staging-{uuid.uuid4().hex}"
         try:
             write(staging.path)
-            if self.exists() or not self._files.rename(staging._location, self._location):
-                raise OSError(f"Could not publish {self.path}; is another run writing to it?")
+            if self.recipe:
+                with closing(self._files.create((staging / _RECIPE_FILE)._location)) as file:
+                    file.write(json.dumps(dict(self.recipe)).encode())
+            staging.move_to(self)
         except Exception:
             self._files.delete(staging._location, True)
             raise
@@ -132,7 +170,7 @@ class Folder:
 
     def stage(self, build: Callable[[], DataFrame]) -> DataFrame:
         """Like ``write_table``, but a rerun that finds the table does not even call ``build``."""
-        return self.read_table() if self.exists() else self.write_table(build())
+        return self.read_table() if self.is_published() else self.write_table(build())
 
 
 def _quoted(column: str) -> str:

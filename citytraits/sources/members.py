@@ -29,13 +29,16 @@ class MemberTable:
         keyed = members.withColumn("city_key", _city_key(F.col("city"))).hint("rebalance", "city_key")
         return batch_folder(self.folder, version).write_table(keyed, partition_by=["city_key"]).drop("city_key")
 
-    def read(self, city: str | None = None) -> DataFrame:
-        """The present members. Given a ``city``, in any case, only its folder is scanned."""
-        present = batch_folder(self.folder, max(self.next_version() - 1, 0))
-        members = self.folder.spark.read.schema(_SCHEMA).parquet(present.path)
-        if city is not None:
-            name = city_name(F.lit(city))
-            members = members.where((F.col("city_key") == _city_key(name)) & (F.col("city") == name))
+    def present(self) -> Folder:
+        """Where the present version lies, or the first one will."""
+        return batch_folder(self.folder, max(self.next_version() - 1, 0))
+
+    def read(self, *cities: str) -> DataFrame:
+        """The present members. Given some ``cities``, in any case, only their folders are scanned."""
+        members = self.folder.spark.read.schema(_SCHEMA).parquet(self.present().path)
+        if cities:
+            names = [city_name(F.lit(city)) for city in cities]
+            members = members.where(F.col("city_key").isin(*map(_city_key, names)) & F.col("city").isin(*names))
         return members.drop("city_key")
 
 

@@ -8,11 +8,12 @@ replayed after a stop therefore computes the same rows, and they are stored exac
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from citytraits.execution import local_frame, lookup_side
+from citytraits.execution import local_frame
 from citytraits.operators.ordering import latest_per_key
 from citytraits.sources.folders import Folder
 
@@ -35,6 +36,11 @@ def next_batch(table: Folder) -> int:
     return max(stored_batches(table), default=-1) + 1
 
 
+def stored_keys(table: Folder) -> list[str] | None:
+    """The keys of the ``KeyedTable`` in a folder, if that is what it holds."""
+    return batch_folder(table, 0).stored_recipe().get("keys")
+
+
 class BatchTable:
     """An append-only table."""
 
@@ -51,9 +57,9 @@ class BatchTable:
         """The table now, or as it was before the given batch."""
         return self._scan(stored_batches(self.folder, before)).drop("batch")
 
-    def last_batch(self) -> DataFrame:
+    def last_batch(self, before: int | None = None) -> DataFrame:
         """The rows of the last batch, for a table whose batches are versions of the whole."""
-        return self._scan(stored_batches(self.folder)[-1:]).drop("batch")
+        return self._scan(stored_batches(self.folder, before)[-1:]).drop("batch")
 
     def read_stream(self) -> DataFrame:
         """The table's batches as a stream."""
@@ -61,15 +67,6 @@ class BatchTable:
         reader = self.folder.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
         return reader.parquet(self.folder.path)
 
-    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows that agree with some row of ``wanted`` in all of its columns.
-
-        Few wanted rows are broadcast, so that the table is scanned but not shuffled.
-        """
-        if not stored_batches(self.folder, before):
-            return self.read(before)
-        return self.read(before).join(lookup_side(wanted.distinct()), wanted.columns, "left_semi")
-
     def _scan(self, batches: Sequence[int]) -> DataFrame:
         spark, schema = self.folder.spark, f"{self.schema}, batch bigint"
         if not batches:
@@ -82,11 +79,12 @@ class KeyedTable(BatchTable):
     """A table with one row per key: a batch's row replaces the earlier row with its key.
 
     A batch holds changed rows only, one per key, so an upsert writes what it changes and no more.
-    Every ``snapshot_every`` batches the whole table is written out, and reads start from there.
+    After ``snapshot_every`` batches, and then whenever their number has doubled, the whole table is
+    written out and reads start from there. So a batch's share of that cost does not grow with the table.
     """
 
     def __init__(self, folder: Folder, schema: str, keys: Sequence[str], snapshot_every: int = 32):
-        super().__init__(folder, schema)
+        super().__init__(replace(folder, recipe={**folder.recipe, "keys": list(keys)}), schema)
         self.keys = list(keys)
         self._snapshots = BatchTable(folder / "snapshots", schema)
         self._snapshot_every = snapshot_every
@@ -94,7 +92,8 @@ class KeyedTable(BatchTable):
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Upsert a batch, unless it is there already, and return its stored rows."""
         stored = super().write(batch, rows)
-        if batch - max(stored_batches(self._snapshots.folder), default=0) >= self._snapshot_every:
+        last_snapshot = max(stored_batches(self._snapshots.folder), default=0)
+        if batch - last_snapshot >= max(self._snapshot_every, last_snapshot):
             self._snapshots.write(batch, self.read(before=batch + 1))
         return stored
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,9 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from citytraits.execution import local_frame
+from citytraits.sources import lines
 from citytraits.sources.folders import Folder
+from citytraits.sources.stored import KeyedTable, stored_keys
 
 # Either a folder that holds ``<table>.parquet`` for each table, or a path for each table.
 Data = str | os.PathLike | Mapping[str, str]
@@ -52,10 +54,8 @@ DEFAULT_CITIES = (
 )
 
 _FORMATS = {".parquet": "parquet", ".csv": "csv", ".json": "json", ".jsonl": "json"}
-_OPTIONS = {
-    "csv": {"header": "true", "multiLine": "true", "escape": '"', "mode": "FAILFAST"},
-    "json": {"mode": "FAILFAST"},
-}
+_CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "enforceSchema": "false"}
+_STAND_INS = {"stream_messages": "parsed_messages", "roster_lines": "members"}
 _ROWS_PER_RUN = 64
 
 
@@ -84,12 +84,35 @@ def table_path(data: Data, table: str) -> str:
 def read_table(spark: SparkSession, data: Data, table: str) -> DataFrame:
     """Read a file or folder with the table's declared schema.
 
-    The path's suffix picks Parquet, CSV with a header, or JSON lines. Any other path is plain
-    text for the roster and Parquet for the other tables. Without a path, ``city_boxes`` is ``DEFAULT_CITIES``.
+    The suffix of the path, or of the files in it, picks Parquet, CSV with a header, or JSON lines. Anything
+    else is plain text for the roster and Parquet for the other tables. Of a table that a job keeps by
+    upserts, only each key's last row is read. Without a path, ``city_boxes`` is ``DEFAULT_CITIES``.
     """
     if table == "city_boxes" and isinstance(data, Mapping) and table not in data:
         return local_frame(spark, DEFAULT_CITIES, SCHEMAS[table])
-    return _load(spark.read, table, table_path(data, table))
+    files = Folder(spark, table_path(data, table))
+    if keys := stored_keys(files):
+        return KeyedTable(files, SCHEMAS[table], keys).read()
+    if table == "stream_messages" and holds_lines(spark, data):
+        return lines.as_messages(lines.number_lines(lines.read_lines(spark.read, files.path)))
+    return _load(spark.read, table, files)
+
+
+def holds_lines(spark: SparkSession, data: Data) -> bool:
+    """Whether ``stream_messages`` is given as text files with one JSON message per line."""
+    return _format_of("stream_messages", Folder(spark, table_path(data, "stream_messages"))) == "json"
+
+
+def fingerprints(spark: SparkSession, data: Data, tables: Iterable[str]) -> dict[str, str | None]:
+    """A summary of the files of each table, or of the parsed table that stands in for it; None without a path."""
+
+    def fingerprint(table: str) -> str | None:
+        table = _STAND_INS[table] if has_own_path(data, _STAND_INS.get(table)) else table
+        if isinstance(data, Mapping) and table not in data:
+            return None
+        return Folder(spark, table_path(data, table)).fingerprint()
+
+    return {table: fingerprint(table) for table in tables}
 
 
 def spread(rows: DataFrame, data: Data, table: str) -> DataFrame:
@@ -99,31 +122,53 @@ def spread(rows: DataFrame, data: Data, table: str) -> DataFrame:
     """
     spark, path = rows.sparkSession, table_path(data, table)
     files, cores = Folder(spark, path), spark.sparkContext.defaultParallelism
-    if _format_of(table, path) == "parquet" and files.exists() and files.is_cramped(cores // 2 + 1):
+    if _format_of(table, files) == "parquet" and files.exists() and files.is_cramped(cores // 2 + 1):
         run = F.floor(F.col("_metadata.row_index") / _ROWS_PER_RUN).cast("int")
         return rows.withColumn("_run", run).repartitionById(cores, "_run").select(*rows.columns)
     return rows
 
 
-def read_stream(spark: SparkSession, data: Data, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a table's files as a stream, oldest first, as they land."""
+def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes files oldest first, as they land."""
     # By default Spark skips a file whose time stamp is over a week behind the newest that it has seen.
     reader = spark.readStream.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _load(reader, table, table_path(data, table))
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def read_stream(spark: SparkSession, data: Data, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """Read a table's files as a stream."""
+    return _load(stream_reader(spark, files_per_batch), table, Folder(spark, table_path(data, table)))
+
 
+def _format_of(table: str, files: Folder) -> str:
+    def by_suffix(name: str) -> str | None:
+        return _FORMATS.get(os.path.splitext(name.rstrip("/").removesuffix(".gz"))[1])
 
-def _format_of(table: str, path: str) -> str:
-    return _FORMATS.get(os.path.splitext(path.rstrip("/"))[1], "text" if table == "roster_lines" else "parquet")
+    if named := by_suffix(files.path):
+        return named
+    inside = (by_suffix(name) for name in files.names() if not name.startswith(("_", ".")))
+    return next(filter(None, inside), "text" if table == "roster_lines" else "parquet")
 
 
-def _load(reader: DataFrameReader | DataStreamReader, table: str, path: str) -> DataFrame:
-    file_format = _format_of(table, path)
+def _load(reader: DataFrameReader | DataStreamReader, table: str, files: Folder) -> DataFrame:
+    file_format = _format_of(table, files)
     reader = reader.option("recursiveFileLookup", "true")
     if file_format == "text":
-        return reader.text(path).select(
+        return reader.text(files.path).select(
             F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")
         )
     schema = StructType.fromDDL((SCHEMAS | _DERIVED_SCHEMAS)[table])
-    return reader.load(path, file_format, schema, **_OPTIONS.get(file_format, {}))
+    if file_format == "csv":
+        return _load_by_header(reader, files, schema)
+    return reader.load(files.path, file_format, schema, mode="FAILFAST")
+
+
+def _load_by_header(reader: DataFrameReader | DataStreamReader, files: Folder, schema: StructType) -> DataFrame:
+    """CSV columns by their names. An edge that is no number is null, so that its box holds nothing and is reported."""
+    header = files.spark.read.load(files.path, "csv", recursiveFileLookup=True, **_CSV_OPTIONS).schema
+    edges = StructType.fromDDL(_BOX).names
+    columns = [
+        F.col(field.name).try_cast(field.dataType) if field.name in edges else F.col(field.name).cast(field.dataType)
+        for field in schema
+    ]
+    return reader.load(files.path, "csv", header, **_CSV_OPTIONS).select(*columns).toDF(*schema.names)

@@ -77,7 +77,6 @@ def test_a_keyed_table_shows_each_keys_latest_row_as_of_any_batch(spark, tmp_pat
     assert sorted(path.name for path in (tmp_path / "snapshots").iterdir()) == ["batch=2", "batch=4"]
     for before in range(len(batches) + 1):
         assert rows_of(table.read(before)) == sorted(dict(row for rows in batches[:before] for row in rows).items())
-    assert rows_of(table.lookup(local_frame(spark, [(3,), (3,), (8,)], "key int"), before=4)) == [(3, "d")]
 
 
 def test_a_scratch_table_is_gone_after_its_block(spark):
