@@ -15,6 +15,11 @@ def tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit("[a-z]+"), 0)
 
 
+def word_bucket(word: Column | str) -> Column:
+    """One of about a million numbers for any word, which bounds a model and the row of the most prolific author."""
+    return F.pmod(F.hash(word), F.lit(1 << 20))
+
+
 def city_name(name: Column | str) -> Column:
     """A city's name as the roster holds it: without outer spaces, in lower case."""
     return F.lower(F.trim(name))

@@ -1,94 +1,87 @@
-"""Predicting a user's city, from facet scores or from words."""
+"""Predicting a user's city, from facet scores or from words.
+
+A model is a table of ``city, feature, weight, offset``. A feature with some value adds
+``value * weight + offset`` to a city's score, so users are scored by a join, however large the model is.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citytraits.execution import materialize
-from citytraits.functions.text import tokens
-from citytraits.models.linear import gram_matrices, to_dense, to_matrix
+from citytraits.execution import lookup_side, materialize, materialize_counted, spread_by, union_all
+from citytraits.functions.text import tokens, word_bucket
+from citytraits.models.linear import CONSTANT, gram_matrices, to_dense, to_matrix
+from citytraits.operators.ordering import with_place
+from citytraits.operators.profiles import DECIMALS
 
 # How far the covariance within cities is pulled toward its diagonal, which keeps it invertible.
 _SHRINKAGE = 0.05
-# Words are hashed, which bounds the row of even the most prolific author.
-_WORD_BUCKETS = 1 << 18
-_MAX_FACETS = 256
-# A model has a weight per city and feature and travels to every task. It takes only as many of the
-# commonest features as keep it to this many weights, 128 MiB.
-_MAX_WEIGHTS = 1 << 24
+_FACETS_PER_BLOCK = 512
+_CITIES_PER_SHARD = 5000
+# The feature whose value is the number of a user's words that the model knows.
+_KNOWN_WORDS = -2
 
 
-def fit_discriminant(users: DataFrame) -> DataFrame:
-    """Linear discriminant analysis of ``city`` by ``facets``; a missing score counts as the mean.
+def fit_discriminant(users: DataFrame, facets_per_block: int = _FACETS_PER_BLOCK) -> DataFrame:
+    """Linear discriminant analysis of ``city`` by all ``facets``; a missing score counts as the mean.
 
-    Facets of one trait move together, and what tells cities apart is how they differ from each
-    other, so the model needs the whole covariance. It is a table with one row per city.
+    Facets of one trait move together, and what tells cities apart is how they differ from each other,
+    so the model needs their covariance. It is kept within blocks of facets that are neighbours by name.
     """
-    n_users, n_cities = users.agg(F.count("*"), F.count_distinct("city")).first()
-    facets = users.select(F.inline("facets")).groupBy("facet").agg(F.avg("score"), F.count("*").alias("n"))
-    commonest = facets.orderBy(F.desc("n"), "facet").limit(_affordable_features(n_cities, _MAX_FACETS))
-    means = {facet: mean for facet, mean, _ in sorted(commonest.collect())}
-    width = len(means)
-    rows = users.select("screen_name", "city", _centred_entries(means))
-    cities = materialize(
-        rows.select("city", F.posexplode("entries"))
-        .groupBy("city", "col.index")
-        .agg(F.sum("col.value").alias("value"), F.count_if(F.col("pos") == 0).alias("n"))
-        .groupBy("city")
-        .agg(F.sum("n").alias("n"), F.collect_list(F.struct("index", "value")).alias("entries"))
+    sizes, n_cities = materialize_counted(users.groupBy("city").agg(F.count("*").alias("n")))
+    scores, n_users = users.select("screen_name", "city", F.inline("facets")), users.count()
+    facets, n_facets = materialize_counted(
+        with_place(scores.groupBy("facet").agg(F.avg("score").alias("mean")), [], ["facet"]).select(
+            "facet",
+            "mean",
+            F.floor((F.col("place") - 1) / facets_per_block).cast("string").alias("key"),
+            ((F.col("place") - 1) % facets_per_block).cast("int").alias("index"),
+        )
     )
+    width, n_shards = min(n_facets, facets_per_block), math.ceil(n_cities / _CITIES_PER_SHARD)
+    centred = scores.join(lookup_side(facets), "facet").withColumn("value", F.col("score") - F.col("mean"))
+    entries = F.collect_list(F.struct("index", "value")).alias("entries")
     # A city's sum over the root of its size has the city's share of the scatter as its outer product.
-    between = cities.select(
-        F.lit("between").alias("key"),
-        F.col("city").alias("screen_name"),
-        F.transform("entries", lambda one: one.withField("value", one["value"] / F.sqrt("n"))).alias("entries"),
+    cities = materialize(
+        centred.groupBy("city", "key", "index")
+        .agg(F.sum("value").alias("total"))
+        .join(sizes, "city")
+        .withColumn("value", F.col("total") / F.sqrt("n"))
+        .groupBy("city", "n", "key")
+        .agg(entries)
+    )
+    total = gram_matrices(centred.groupBy("key", "screen_name").agg(entries), width)
+    between = gram_matrices(cities.withColumnRenamed("city", "screen_name"), width).withColumnRenamed("gram", "between")
+
+    def discriminants(shard: pa.Table, scatter: pa.Table) -> pa.Table:
+        within = (to_matrix(scatter["gram"][0].as_py()) - to_matrix(scatter["between"][0].as_py())) / n_users
+        covariance = (1 - _SHRINKAGE) * within + np.diag(_SHRINKAGE * np.diag(within) + 1e-9)
+        centres = to_dense(shard["entries"].combine_chunks(), width) / np.sqrt(shard["n"].to_numpy())[:, None]
+        weights = np.linalg.solve(covariance, centres.T).T
+        found = {"weights": list(weights), "offset": -(weights * centres).sum(axis=1) / 2}
+        return pa.table({name: shard[name] for name in ("city", "n", "key")} | found)
+
+    shards = cities.withColumn("shard", F.pmod(F.hash("city"), F.lit(n_shards))).groupBy("key", "shard")
+    scatters = total.join(between, "key").withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
+    used = scatters.join(shards.count(), ["key", "shard"], "left_semi")
+    schema = "city string, n bigint, key string, weights array<double>, offset double"
+    fitted = materialize(shards.cogroup(used.groupBy("key", "shard")).applyInArrow(discriminants, schema))
+    weights = fitted.select("city", "key", F.posexplode("weights").alias("index", "weight"))
+    intercepts = fitted.groupBy("city", "n").agg((F.log("n") + F.sum("offset")).alias("weight"))
+    return _model_rows(weights.join(facets, ["key", "index"]), F.xxhash64("facet"), F.col("weight"), "mean").union(
+        _model_rows(intercepts, F.lit(CONSTANT), F.col("weight"))
     )
-    total = rows.select(F.lit("total").alias("key"), "screen_name", "entries")
-    scatter = {key: to_matrix(gram) for key, gram in gram_matrices(total.unionByName(between), width).collect()}
-    within = (scatter["total"] - scatter["between"]) / n_users
-    precision = np.linalg.inv((1 - _SHRINKAGE) * within + np.diag(_SHRINKAGE * np.diag(within) + 1e-9))
-
-    def discriminants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = batch["n"].to_numpy()
-            centres = to_dense(batch["entries"], width) / sizes[:, None]
-            weights = centres @ precision
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "city": batch["city"],
-                    "intercept": np.log(sizes) - (weights * centres).sum(axis=1) / 2,
-                    "weights": list(weights),
-                    "facets": [list(means)] * len(batch),
-                    "means": [list(means.values())] * len(batch),
-                }
-            )
-
-    schema = "city string, intercept double, weights array<double>, facets array<string>, means array<double>"
-    return cities.mapInArrow(discriminants, schema)
 
 
 def predict_by_discriminant(model: DataFrame, users: DataFrame) -> DataFrame:
-    """Each user's ``screen_name`` and ``city`` with the ``predicted_city``, from ``facets`` alone."""
-    fitted = sorted(model.collect())
-    cities = pa.array([row.city for row in fitted])
-    weights, intercepts = np.array([row.weights for row in fitted]), np.array([row.intercept for row in fitted])
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            best = (to_dense(batch["entries"], weights.shape[1]) @ weights.T + intercepts).argmax(axis=1)
-            yield batch.select(["screen_name", "city"]).append_column("predicted_city", cities.take(best))
-
-    means = dict(zip(fitted[0].facets, fitted[0].means, strict=True))
-    rows = users.select("screen_name", "city", _centred_entries(means))
-    return rows.mapInArrow(predict, "screen_name string, city string, predicted_city string")
+    """Each user's ``screen_name`` with the ``predicted_city``, from ``facets`` alone."""
+    features = F.transform("facets", lambda facet: _feature(F.xxhash64(facet["facet"]), facet["score"]))
+    return _most_likely(model, users.select("screen_name", features.alias("features")))
 
 
 def word_sets(statuses: DataFrame) -> DataFrame:
@@ -98,24 +91,36 @@ def word_sets(statuses: DataFrame) -> DataFrame:
     """
     language = F.concat(F.lit("#"), F.coalesce("lang", F.lit("")))
     words = statuses.select("screen_name", F.posexplode(F.array_prepend(tokens("text"), language)))
-    users = words.groupBy("screen_name").agg(
-        F.collect_set(F.pmod(F.hash("col"), F.lit(_WORD_BUCKETS))).alias("buckets"), F.max("pos").alias("longest")
+    buckets = F.collect_set(word_bucket("col")).alias("words")
+    users = words.groupBy("screen_name").agg(buckets, F.max("pos").alias("last"))
+    return users.where(F.col("last") > 0).drop("last")
+
+
+def fit_word_classifier(users: DataFrame, smoothing: float) -> DataFrame:
+    """Naive Bayes from ``words`` to ``city``.
+
+    Every known word first costs a city what an unseen one would, so only the words that it uses need a row.
+    """
+    counts = materialize(users.select("city", F.explode("words").alias("word")).groupBy("city", "word").count())
+    n_words = counts.select("word").distinct().count()
+    cities = users.groupBy("city").agg(F.count("*").alias("n"), F.sum(F.size("words")).alias("uses"))
+    return union_all(
+        [
+            _model_rows(counts, F.col("word"), F.log1p(F.col("count") / smoothing)),
+            _model_rows(cities, F.lit(_KNOWN_WORDS), F.log(smoothing / (F.col("uses") + smoothing * n_words))),
+            _model_rows(cities, F.lit(CONSTANT), F.log("n")),
+        ]
     )
-    writers = users.where(F.col("longest") > 0)
-    return writers.select("screen_name", F.col("buckets").cast("array<string>").alias("words"))
 
 
-def fit_word_classifier(users: DataFrame, smoothing: float) -> PipelineModel:
-    """Naive Bayes from ``words`` to ``city``. The model adds ``predicted_city`` and needs only ``words``."""
-    indexer = StringIndexer(inputCol="city", outputCol="label").fit(users)
-    (cities,) = indexer.labelsArray
-    n_words = _affordable_features(len(cities), _WORD_BUCKETS)
-    stages = [
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=n_words),
-        NaiveBayes(smoothing=smoothing),
-        IndexToString(inputCol="prediction", outputCol="predicted_city", labels=cities),
-    ]
-    return Pipeline(stages=stages).fit(indexer.transform(users))
+def predict_by_words(model: DataFrame, users: DataFrame) -> DataFrame:
+    """Each user's ``screen_name`` with the ``predicted_city``, from ``words`` alone."""
+    vocabulary = lookup_side(model.select("feature").distinct())
+    words = users.select("screen_name", F.explode("words").alias("word"))
+    known = words.join(vocabulary, F.col("word") == F.col("feature"), "left").groupBy("screen_name")
+    each = F.transform("known", lambda word: _feature(word, F.lit(1)))
+    features = F.array_append(each, _feature(F.lit(_KNOWN_WORDS), F.size("known"))).alias("features")
+    return _most_likely(model, known.agg(F.collect_list("feature").alias("known")).select("screen_name", features))
 
 
 def confusion(predictions: DataFrame) -> DataFrame:
@@ -138,16 +143,24 @@ def accuracy(confused: DataFrame, training: DataFrame) -> DataFrame:
     )
 
 
-def _affordable_features(n_cities: int, wanted: int) -> int:
-    return max(min(wanted, _MAX_WEIGHTS // n_cities), 1)
+def _model_rows(rows: DataFrame, feature: Column, weight: Column, mean: str | None = None) -> DataFrame:
+    offset = -weight * F.col(mean) if mean else F.lit(0.0)
+    return rows.select("city", feature.cast("bigint").alias("feature"), weight.alias("weight"), offset.alias("offset"))
 
 
-def _centred_entries(means: dict[str, float]) -> Column:
-    """A row's known ``facets`` as ``(index, value)``, each less its mean."""
-    names, centre = F.lit(list(means)), F.lit(list(means.values()))
+def _feature(feature: Column, value: Column) -> Column:
+    return F.struct(feature.cast("bigint").alias("feature"), value.cast("double").alias("value"))
 
-    def entry(facet: Column) -> Column:
-        index = (F.array_position(names, facet["facet"]) - 1).cast("int")
-        return F.struct(index.alias("index"), (facet["score"] - F.get(centre, index)).alias("value"))
 
-    return F.filter(F.transform("facets", entry), lambda one: one["index"] >= 0).alias("entries")
+def _most_likely(model: DataFrame, users: DataFrame) -> DataFrame:
+    """The city with the highest score for each user's ``features``; of equals, the lowest by name."""
+    features = F.inline(F.array_append("features", _feature(F.lit(CONSTANT), F.lit(1))))
+    return (
+        spread_by(users, "screen_name")
+        .select("screen_name", features)
+        .join(lookup_side(model), "feature")
+        .groupBy("screen_name", "city")
+        .agg(F.round(F.sum(F.col("value") * F.col("weight") + F.col("offset")), DECIMALS).alias("score"))
+        .groupBy("screen_name")
+        .agg(F.min(F.struct(-F.col("score"), "city"))["city"].alias("predicted_city"))
+    )

@@ -5,15 +5,10 @@ A group goes by the name of its lowest city. Of equally near groups, the lowest
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from citytraits.execution import appended, materialize_counted, union_all
+from citytraits.execution import appended, local_frame, union_all
 from citytraits.functions.stats import euclidean
 from citytraits.functions.traits import N_TRAITS
 from citytraits.operators.comparison import city_pairs
@@ -21,36 +16,15 @@ from citytraits.operators.ordering import with_place
 from citytraits.operators.profiles import DECIMALS, centres
 from citytraits.sources.folders import scratch_table
 
-# The distance matrix of this many cities takes 128 MiB.
-_CITIES_PER_MATRIX = 4096
-_MERGE = pa.schema(
-    {
-        "step": pa.int32(),
-        "group_a": pa.string(),
-        "group_b": pa.string(),
-        "distance": pa.float64(),
-        "n_cities": pa.int32(),
-    }
-)
+_MERGE_SCHEMA = "distance double, group_a string, group_b string, n_cities int"
 
 
-def family_tree(users: DataFrame, cities_per_matrix: int = _CITIES_PER_MATRIX) -> DataFrame:
+def family_tree(users: DataFrame) -> DataFrame:
     """The merges, in order, that join all cities of the ``users`` into one group.
 
-    The users are reduced to one vector per city first. If the cities' distance matrix fits a task,
-    the merges are made on it; more cities are merged by joins, with the same result.
-    """
-    cities, count = materialize_counted(centres(users))
-    if count > cities_per_matrix:
-        return _merge_mutual_neighbors(cities)
-    return cities.groupBy(F.lit("all")).applyInArrow(_merge_on_matrix, from_arrow_schema(_MERGE))
-
-
-def _merge_mutual_neighbors(cities: DataFrame) -> DataFrame:
-    """In each pass, merge all groups that are each other's nearest.
-
-    A merged group is never nearer to a third than both its parts were, so these are the merges
-    that going one at a time would make, and sorting them restores its order.
+    Each pass merges all groups that are each other's nearest. A merged group is never nearer to a third
+    than both its parts were, so these are the merges that going one at a time would make, and sorting
+    them restores its order.
     """
     alone = [F.struct(F.col(side)["city"].alias("name"), F.lit(1).alias("size")).alias(side) for side in "ab"]
     gap = euclidean(F.col("a.centre"), F.col("b.centre"), N_TRAITS)
@@ -61,7 +35,8 @@ def _merge_mutual_neighbors(cities: DataFrame) -> DataFrame:
         (F.col("a.size") + F.col("b.size")).alias("n_cities"),
     )
     merged = F.struct(F.col("group_a").alias("name"), F.col("n_cities").alias("size"))
-    links, merges = scratch_table(city_pairs(cities, "city").select(*alone, gap.alias("total"))), []
+    links = scratch_table(city_pairs(centres(users), "city").select(*alone, gap.alias("total")))
+    merges = [local_frame(users.sparkSession, [], _MERGE_SCHEMA)]
     while not links.isEmpty():
         offers = links.withColumn("merge", merge).withColumn("group", F.explode(F.array("a.name", "b.name")))
         wishes = offers.groupBy("group").agg(F.min("merge").alias("merge"))
@@ -74,31 +49,4 @@ def _merge_mutual_neighbors(cities: DataFrame) -> DataFrame:
         between = links.where("a != b").groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         links = scratch_table(between.agg(F.sum("total").alias("total")))
     ordered = with_place(union_all(merges), [], ["distance", "group_a", "group_b"], "step")
-    return ordered.withColumn("step", F.col("step").cast("int")).select(*_MERGE.names)
-
-
-def _merge_on_matrix(cities: pa.Table) -> pa.Table:
-    cities = cities.sort_by("city")
-    names, points = cities["city"].to_pylist(), np.array(cities["centre"].to_pylist())
-    merges = [
-        {"step": step, "group_a": names[a], "group_b": names[b], "distance": distance, "n_cities": size}
-        for step, (a, b, distance, size) in enumerate(_average_linkage(points), start=1)
-    ]
-    return pa.Table.from_pylist(merges, _MERGE)
-
-
-def _average_linkage(points: np.ndarray) -> Iterator[tuple[int, int, float, int]]:
-    """Merge the two nearest groups until one is left; a group goes by its lowest index."""
-    gaps = np.sqrt(sum(np.square(column[:, None] - column) for column in points.T))
-    np.fill_diagonal(gaps, np.inf)
-    sizes, nearest = np.ones(len(points), int), gaps.min(axis=1)
-    for _ in range(len(points) - 1):
-        a = int(nearest.round(DECIMALS).argmin())
-        b = int(gaps[a].round(DECIMALS).argmin())
-        yield a, b, round(float(gaps[a, b]), DECIMALS), int(sizes[a] + sizes[b])
-        outdated = np.isfinite(nearest) & ((nearest == gaps[a]) | (nearest == gaps[b]))
-        outdated[[a, b]] = True
-        gaps[a] = gaps[:, a] = (sizes[a] * gaps[a] + sizes[b] * gaps[b]) / (sizes[a] + sizes[b])
-        gaps[b] = gaps[:, b] = np.inf
-        sizes[a] += sizes[b]
-        nearest[outdated] = gaps[outdated].min(axis=1)
+    return ordered.select(F.col("step").cast("int").alias("step"), "group_a", "group_b", "distance", "n_cities")

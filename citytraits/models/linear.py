@@ -1,4 +1,4 @@
-"""Gram matrices of sparse rows, and ridge regression from them in one pass."""
+"""Linear algebra on sparse rows, whose ``entries`` are an array of ``(index, value)``."""
 
 from __future__ import annotations
 
@@ -8,30 +8,31 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citytraits.execution import local_frame, materialize, materialize_counted
+from citytraits.execution import local_frame, materialize, materialize_counted, union_all
 
-# A Gram matrix of this width takes 128 MiB.
-MAX_WIDTH = 4096
+# The index of the feature that is 1 in every row; its weight is the intercept.
+CONSTANT = -1
 
 _ROWS_PER_SHARD = 50_000
 _ROWS_PER_BLOCK = 2048
 _MERGE_BYTES = 512 << 20
-_FIT_SCHEMA = "key string, n bigint, intercept double, weights array<double>"
+_WEIGHTS_AT_ONCE = 1 << 21
+_FIT_SCHEMA = "key string, index int, weight double, n bigint"
+
+
+def with_constant(entries: str) -> Column:
+    """The entries followed by that of ``CONSTANT``."""
+    return F.array_append(entries, F.struct(F.lit(CONSTANT).alias("index"), F.lit(1.0).alias("value")))
 
 
 def gram_matrices(rows: DataFrame, width: int, rows_per_shard: int = _ROWS_PER_SHARD) -> DataFrame:
     """Per ``key``, the sum of the outer products of its rows, as the bytes of a square matrix ``gram``.
 
-    A row belongs to a ``screen_name`` and has ``entries``: an array of ``(index, value)``. Rows are
-    summed in shards of bounded size, and the shards are added up in a tree.
+    Rows are summed in shards of bounded size, by their ``screen_name``, and the shards are added up in a tree.
     """
-    if width > MAX_WIDTH:
-        raise ValueError(f"{width} features are more than the {MAX_WIDTH} that a dense solver can take.")
 
     def packed(group: pa.Table, gram: np.ndarray) -> pa.Table:
         return group.select(["key", "shard"]).slice(0, 1).append_column("gram", pa.array([gram.tobytes()]))
@@ -52,42 +53,44 @@ def gram_matrices(rows: DataFrame, width: int, rows_per_shard: int = _ROWS_PER_S
     sharded = rows.withColumn("shard", F.pmod(F.xxhash64("screen_name"), F.lit(n_shards)))
     sums = sharded.groupBy("key", "shard").applyInArrow(multiply, schema)
     while n_shards > 1:
-        n_shards = math.ceil(n_shards / (_MERGE_BYTES // (8 * width * width)))
+        n_shards = math.ceil(n_shards / max(_MERGE_BYTES // (8 * width * width), 2))
         sums = sums.withColumn("shard", F.col("shard") % n_shards).groupBy("key", "shard").applyInArrow(add, schema)
     return sums.drop("shard")
 
 
-def fit_ridge(examples: DataFrame, n_features: int, penalty: float, max_width: int = MAX_WIDTH) -> DataFrame:
-    """Per ``key``, the ``weights`` and free ``intercept`` that predict ``label`` from ``entries``.
+def fit_ridge(
+    examples: DataFrame, penalty: float, tolerance: float = 1e-8, weights_at_once: int = _WEIGHTS_AT_ONCE
+) -> DataFrame:
+    """Per ``key`` and ``index`` in use, the ``weight`` that predicts ``label``, and the key's ``n`` examples.
 
-    They minimise the summed squared errors plus ``penalty`` times the summed squared weights: exactly
-    and in one pass if the Gram matrix is no wider than ``max_width``, else by iteration.
+    The weights minimise the summed squared errors plus ``penalty`` times the summed squared weights, that
+    of ``CONSTANT`` excepted. Conjugate gradients need one pass over the examples per step and no matrix, so
+    any width will do. Keys are solved together, about ``weights_at_once`` weights at a time, until each
+    one's gradient has shrunk by ``tolerance``.
     """
-    if n_features + 2 > max_width:
-        return _fit_by_iteration(examples, n_features, penalty)
-    one, label = n_features, n_features + 1
-    extra = F.array(
-        F.struct(F.lit(one).alias("index"), F.lit(1.0).alias("value")),
-        F.struct(F.lit(label).alias("index"), F.col("label").alias("value")),
+    if penalty <= 0:
+        raise ValueError(f"The penalty must be positive, not {penalty}.")
+    rows = materialize(examples.select("key", "label", with_constant("entries").alias("entries")))
+    value = F.col("value")
+    features, count = materialize_counted(
+        rows.select("key", "label", F.inline("entries"))
+        .groupBy("key", "index")
+        .agg(
+            F.xxhash64("key", "index").alias("slot"),
+            F.sum(value).alias("total"),
+            F.sum(value * value).alias("squares"),
+            F.sum(value * F.col("label")).alias("moment"),
+        )
     )
-
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, gram in (row for batch in batches for row in zip(batch["key"], batch["gram"], strict=True)):
-            sums = to_matrix(gram.as_py())
-            n, means = sums[one, one], sums[one] / sums[one, one]
-            centred = sums - n * np.outer(means, means)
-            weights = np.linalg.solve(centred[:one, :one] + penalty * np.eye(one), centred[:one, label])
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "key": [key.as_py()],
-                    "n": [round(n)],
-                    "intercept": [means[label] - means[:one] @ weights],
-                    "weights": pa.array([weights], pa.list_(pa.float64())),
-                }
-            )
-
-    grams = gram_matrices(examples.withColumn("entries", F.concat("entries", extra)), n_features + 2)
-    return grams.mapInArrow(solve, _FIT_SCHEMA)
+    n_parts = math.ceil(count / weights_at_once)
+    slots = F.transform("entries.index", lambda index: F.xxhash64("key", index)).alias("slots")
+    fits = [local_frame(rows.sparkSession, [], _FIT_SCHEMA)]
+    for part in range(n_parts):
+        in_part = F.pmod(F.xxhash64("key"), F.lit(n_parts)) == part
+        if sums := features.where(in_part).toArrow().sort_by("slot"):
+            fitted = _solve(rows.where(in_part).select(slots, "entries.value"), sums, penalty, tolerance)
+            fits.append(materialize(rows.sparkSession.createDataFrame(fitted, _FIT_SCHEMA)))
+    return union_all(fits)
 
 
 def to_dense(entries: pa.Array, width: int) -> np.ndarray:
@@ -104,17 +107,46 @@ def to_matrix(gram: bytes) -> np.ndarray:
     return values.reshape(math.isqrt(len(values)), -1)
 
 
-def _fit_by_iteration(examples: DataFrame, n_features: int, penalty: float) -> DataFrame:
-    """``fit_ridge`` by MLlib's L-BFGS, which holds only vectors of weights."""
-    # Spark has no built-in function that makes a sparse vector.
-    as_vector = F.udf(lambda entries: SparseVector(n_features, dict(entries)), VectorUDT(), useArrow=False)
-    rows = materialize(examples.select("key", "label", as_vector("entries").alias("features")))
-    fits = []
-    for key, n, spread in rows.groupBy("key").agg(F.count("*"), F.stddev_samp("label")).collect():
-        # MLlib averages the errors, and divides the penalty by the spread of the labels.
-        regression = LinearRegression(
-            regParam=penalty * (spread or 0) / n, standardization=False, solver="l-bfgs", maxIter=1000, tol=1e-10
-        )
-        model = regression.fit(rows.where(F.col("key") == key))
-        fits.append((key, n, model.intercept, model.coefficients.toArray()))
-    return local_frame(examples.sparkSession, fits, _FIT_SCHEMA)
+def _solve(rows: DataFrame, sums: pa.Table, penalty: float, tolerance: float) -> pa.Table:
+    """Preconditioned conjugate gradients on the centred normal equations, with a step size for each key."""
+    slots, totals, squares, moments = (sums[name].to_numpy() for name in ("slot", "total", "squares", "moment"))
+    keys = sums["key"].combine_chunks().dictionary_encode().indices.to_numpy()
+    constant = sums["index"].to_numpy() == CONSTANT
+
+    def per_key(values: np.ndarray) -> np.ndarray:
+        return np.bincount(keys, values)[keys]
+
+    n = per_key(totals * constant)
+    means, mean_label = totals / n, per_key(moments * constant) / n
+    diagonal = np.maximum(squares - totals * means, 0) + penalty
+    weights, residual = np.zeros(len(sums)), (moments - totals * mean_label) * ~constant
+    direction, size = residual / diagonal, per_key(residual**2 / diagonal)
+    # What is smaller than the second term is only rounding.
+    goal = np.maximum(tolerance**2 * size, 1e-26 * per_key(moments**2 / diagonal))
+    for _ in range(10 * len(sums)):
+        if not (unsettled := size > goal).any():
+            weights[constant] = (mean_label - per_key(means * weights))[constant]
+            return pa.table({"key": sums["key"], "index": sums["index"], "weight": weights, "n": n.astype(np.int64)})
+        bent = _gram_times(rows, slots, direction) - totals * per_key(means * direction) + penalty * direction
+        step = np.divide(size, per_key(direction * bent), out=np.zeros_like(size), where=unsettled)
+        weights, residual = weights + step * direction, residual - step * bent * ~constant
+        size, before = per_key(residual**2 / diagonal), size
+        direction = residual / diagonal + np.divide(size, before, out=np.zeros_like(size), where=unsettled) * direction
+    raise ArithmeticError("The ridge regression did not converge; try a larger penalty.")
+
+
+def _gram_times(rows: DataFrame, slots: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    shared = rows.sparkSession.sparkContext.broadcast((slots, vector))
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, factors = shared.value
+        product = np.zeros(len(known))
+        for batch in batches:
+            places = np.searchsorted(known, batch["slots"].flatten().to_numpy())
+            values, owners = batch["value"].flatten().to_numpy(), batch["value"].value_parent_indices().to_numpy()
+            product += np.bincount(places, values * np.bincount(owners, values * factors[places])[owners], len(known))
+        yield pa.record_batch({"place": np.flatnonzero(product), "value": product[product != 0]})
+
+    sums = rows.mapInArrow(multiply, "place long, value double").groupBy("place").sum("value").toArrow()
+    shared.destroy()
+    return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), len(slots))

@@ -2,78 +2,75 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citytraits.execution import local_frame, materialize_measured
-from citytraits.functions.once import computed_once
-from citytraits.functions.text import WHOLE_TEXT, tokens
-from citytraits.models.linear import fit_ridge, to_dense
+from citytraits.execution import lookup_side, materialize
+from citytraits.functions.text import WHOLE_TEXT, tokens, word_bucket
+from citytraits.models.linear import CONSTANT, fit_ridge, with_constant
 from citytraits.operators.lexicon import term_shares
+from citytraits.operators.timelines import distinct_statuses
 
 # Added to a user's token count, so that a short timeline pulls its prediction less far from the mean.
 _DAMPING_TOKENS = 30
-_PREDICTION_SCHEMA = "screen_name string, facet string, predicted double"
+# Predictions stop changing long before the weights do.
+_TEXT_TOLERANCE = 1e-2
 
 
 def refit_lexicon(newest: DataFrame, scores: DataFrame, lexicon: DataFrame, penalty: float) -> DataFrame:
     """New weights, and an intercept per facet, with which the lexicon scorer best reproduces ``scores``."""
     slot = F.row_number().over(Window.partitionBy("facet").orderBy("term")) - 1
-    slots, width = materialize_measured(lexicon.withColumn("index", slot), F.coalesce(F.max("index") + 1, F.lit(0)))
+    slots = materialize(lexicon.withColumn("index", slot))
     everyone = slots.where(F.col("index") == 0).select("facet", F.lit(WHOLE_TEXT).alias("term"))
     features = slots.where(F.col("term") != WHOLE_TEXT).unionByName(everyone, allowMissingColumns=True)
     examples = (
         term_shares(newest, lexicon)
-        .join(features, "term")
+        .join(lookup_side(features), "term")
         .groupBy("screen_name", "facet")
         .agg(_entries(F.col("share")))
         .join(scores, ["screen_name", "facet"])
         .withColumnsRenamed({"facet": "key", "score": "label"})
     )
-    fitted = fit_ridge(examples, width, penalty).select(
-        F.col("key").alias("facet"), "intercept", "n", F.posexplode("weights").alias("index", "new_weight")
-    )
-    return slots.join(fitted, ["facet", "index"]).select(
-        "facet", "term", F.col("weight").alias("old_weight"), "new_weight", "intercept", F.col("n").alias("n_users")
+    fitted = fit_ridge(examples, penalty).withColumnsRenamed({"key": "facet", "weight": "new_weight", "n": "n_users"})
+    intercepts = fitted.where(F.col("index") == CONSTANT).selectExpr("facet", "new_weight AS intercept", "n_users")
+    return (
+        slots.join(intercepts, "facet")
+        .join(fitted.drop("n_users"), ["facet", "index"], "left")
+        .fillna(0.0, ["new_weight"])
+        .select("facet", "term", F.col("weight").alias("old_weight"), "new_weight", "intercept", "n_users")
     )
 
 
-def fit_text_model(texts: DataFrame, scores: DataFrame, vocabulary_size: int, penalty: float) -> DataFrame:
-    """A ridge regression per facet, on the terms that most of the scored users' ``texts`` hold.
+def word_bags(statuses: DataFrame) -> DataFrame:
+    """Per user with a token, ``entries`` for all their hashed tokens, with every status counted once.
 
-    ``texts`` come from ``timelines.text_chunks``. The model is a table with one row per facet:
-    ``terms``, their ``weights`` and the ``intercept``.
+    A value is the square root of the token's share, which evens out common and rare words.
     """
-    used = texts.select(F.explode(F.array_distinct(tokens("text"))).alias("term"))
-    commonest = used.groupBy("term").count().orderBy(F.desc("count"), "term").limit(vocabulary_size)
-    terms = [row.term for row in commonest.collect()] or [WHOLE_TEXT]
-    examples = _features(texts, terms).join(scores, "screen_name")
-    fitted = fit_ridge(examples.withColumnsRenamed({"facet": "key", "score": "label"}), len(terms), penalty)
-    vocabulary = F.split(F.lit(" ".join(terms)), " ").alias("terms")
-    return fitted.select(F.col("key").alias("facet"), F.col("n").alias("n_users"), "intercept", vocabulary, "weights")
+    counts = (
+        distinct_statuses(statuses, "text")
+        .select("screen_name", F.explode(tokens("text")).alias("term"))
+        .groupBy("screen_name", word_bucket("term").alias("index"))
+        .count()
+    )
+    bags = counts.groupBy("screen_name").agg(_entries(F.col("count")), (F.sum("count") + _DAMPING_TOKENS).alias("all"))
+    scaled = F.transform("entries", lambda entry: entry.withField("value", F.sqrt(entry["value"] / F.col("all"))))
+    return bags.select("screen_name", scaled.alias("entries"))
 
 
-def predict_scores(model: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``predicted`` score for every facet of the model, of every user whose ``texts`` hold a token."""
-    fitted = model.collect()
-    if not fitted:
-        return local_frame(texts.sparkSession, [], _PREDICTION_SCHEMA)
-    facets, terms = pa.array([row.facet for row in fitted]), fitted[0].terms
-    weights, intercepts = np.array([row.weights for row in fitted]), np.array([row.intercept for row in fitted])
+def fit_text_model(bags: DataFrame, scores: DataFrame, penalty: float) -> DataFrame:
+    """A ridge regression per facet on the ``word_bags`` of the scored users: rows of ``facet, index, weight``."""
+    examples = bags.join(scores, "screen_name").withColumnsRenamed({"facet": "key", "score": "label"})
+    return fit_ridge(examples, penalty, _TEXT_TOLERANCE).select(F.col("key").alias("facet"), "index", "weight")
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            predicted = to_dense(batch["entries"], len(terms)) @ weights.T + intercepts
-            user, facet = np.indices(predicted.shape).reshape(2, -1)
-            columns = [batch["screen_name"].take(user), facets.take(facet), predicted.ravel()]
-            yield pa.RecordBatch.from_arrays(columns, ["screen_name", "facet", "predicted"])
 
-    return _features(texts, terms).mapInArrow(predict, _PREDICTION_SCHEMA)
+def predict_scores(model: DataFrame, bags: DataFrame) -> DataFrame:
+    """The ``predicted`` score for every facet of the model, of every user in the ``word_bags``."""
+    return (
+        bags.select("screen_name", F.inline(with_constant("entries")))
+        .join(lookup_side(model), "index")
+        .groupBy("screen_name", "facet")
+        .agg(F.sum(F.col("value") * F.col("weight")).alias("predicted"))
+    )
 
 
 def held_out_errors(predictions: DataFrame, training_scores: DataFrame) -> DataFrame:
@@ -93,29 +90,3 @@ def _entries(value: Column) -> Column:
     """Aggregate: a user's sparse row, which has at most one entry per feature."""
     entry = F.when(F.col("index").isNotNull(), F.struct("index", value.alias("value")))
     return F.collect_list(entry).alias("entries")
-
-
-def _features(texts: DataFrame, terms: list[str]) -> DataFrame:
-    """Per user with a token, the square root of each known term's share, which evens out common and rare words."""
-    vectorizer = CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="counts")
-    counts = F.unwrap_udt("counts")
-    entries = F.arrays_zip(counts["indices"].alias("index"), counts["values"].alias("value"))
-
-    def counted(chunks: DataFrame) -> DataFrame:
-        bags = vectorizer.transform(chunks.select("screen_name", computed_once(tokens("text")).alias("tokens")))
-        return bags.select("screen_name", entries.alias("entries"), F.size("tokens").cast("bigint").alias("length"))
-
-    # A chunk's length is added up through its first entry alone.
-    length = F.sum(F.when(F.coalesce("pos", F.lit(0)) == 0, F.col("length")))
-    merged = (
-        counted(texts.where(F.col("chunk").isNotNull()))
-        .select("screen_name", "length", F.posexplode_outer("entries"))
-        .groupBy("screen_name", "col.index")
-        .agg(F.sum("col.value").alias("uses"), length.alias("length"))
-        .groupBy("screen_name")
-        .agg(_entries(F.col("uses")), F.sum("length").alias("length"))
-    )
-    users = counted(texts.where(F.col("chunk").isNull())).unionByName(merged).where(F.col("length") > 0)
-    damped = F.col("length") + _DAMPING_TOKENS
-    scaled = F.transform("entries", lambda entry: entry.withField("value", F.sqrt(entry["value"] / damped)))
-    return users.select("screen_name", scaled.alias("entries"))

@@ -44,9 +44,9 @@ def cluster_types(users: DataFrame, n_types: int, seed: int) -> DataFrame:
             continue
         unsettled = typed.agg(F.avg((_nearest(means) != F.col("type_id")).cast("double"))).first()[0]
         if (unsettled or 0) <= _UNSETTLED_SHARE:
-            break
+            return typed
         seeds = means
-    return typed
+    raise ArithmeticError(f"The types have not settled after {_MAX_REFINEMENTS} refinements; try another seed.")
 
 
 def type_centres(typed: DataFrame) -> DataFrame:

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citytraits.execution import local_frame, lookup_side, materialize
+from citytraits.execution import local_frame, materialize
 from citytraits.functions.traits import all_facets
 from citytraits.models import city_classifiers, families, text_traits, trait_space
 from citytraits.operators import responses, timelines
@@ -23,32 +22,30 @@ def _trains(number: str) -> Column:
     return F.coalesce(F.col(number) % _FOLDS != 0, F.lit(False))
 
 
-def _report_cities(predictions: DataFrame, training: DataFrame, folder: Folder) -> DataFrame:
-    """Store the predictions with their confusion table and accuracy."""
-    stored = (folder / "predictions").write_table(predictions.select("screen_name", "city", "predicted_city"))
+def _report_cities(predictions: DataFrame, others: DataFrame, training: DataFrame, folder: Folder) -> DataFrame:
+    """Store the predictions for the ``others`` with their confusion table and accuracy."""
+    stored = (folder / "predictions").write_table(others.select("screen_name", "city").join(predictions, "screen_name"))
     confused = (folder / "confusion").write_table(city_classifiers.confusion(stored))
     (folder / "accuracy").write_table(city_classifiers.accuracy(confused, training))
     return stored
 
 
-def text_trait_model(
-    spark: SparkSession, data: Data, output: Output = None, *, vocabulary_size: int = 1000, penalty: float = 1.0
-) -> DataFrame:
+def text_trait_model(spark: SparkSession, data: Data, output: Output = None, *, penalty: float = 1.0) -> DataFrame:
     """Learn the service's key facets from timeline text, so that users can be scored without calling it.
 
     Predicts the held-out users and those never scored. Writes ``predictions``, their ``errors`` per
     facet, and ``model``, with which ``text_traits.predict_scores`` scores new users.
     """
-    inputs, folder = Inputs(spark, data), Folder.for_output(spark, output)
+    inputs = Inputs(spark, data)
+    folder = inputs.output(output, "statuses", "profile_responses", model="text_traits", penalty=penalty)
     current = materialize(inputs.current_responses("facets"))
-    labels = responses.facet_scores(current.where(_trains("response_id")), "screen_name")
-    scored = lookup_side(current.select("screen_name", "response_id"))
-    texts = materialize(timelines.text_chunks(inputs.table("statuses")).join(scored, "screen_name", "left"))
-    training, others = texts.where(_trains("response_id")), texts.where(~_trains("response_id"))
-    model = (folder / "model").stage(lambda: text_traits.fit_text_model(training, labels, vocabulary_size, penalty))
+    training = current.where(_trains("response_id"))
+    labels = responses.facet_scores(training, "screen_name")
+    bags = materialize(text_traits.word_bags(inputs.table("statuses")))
+    model = (folder / "model").stage(lambda: text_traits.fit_text_model(bags, labels, penalty))
 
     actual = responses.facet_scores(current, "screen_name").drop("trait").withColumnRenamed("score", "actual")
-    predicted = text_traits.predict_scores(model, others)
+    predicted = text_traits.predict_scores(model, bags.join(training, "screen_name", "left_anti"))
     predictions = (folder / "predictions").write_table(predicted.join(actual, ["screen_name", "facet"], "left"))
     (folder / "errors").write_table(text_traits.held_out_errors(predictions, labels))
     return predictions
@@ -59,7 +56,8 @@ def lexicon_refit(spark: SparkSession, data: Data, output: Output = None, *, pen
 
     Writes ``refit``, ``lexicon``, which other jobs can read as ``trait_lexicon``, and ``intercepts``.
     """
-    inputs, folder = Inputs(spark, data), Folder.for_output(spark, output)
+    inputs = Inputs(spark, data)
+    folder = inputs.output(output, "statuses", "profile_responses", "trait_lexicon", penalty=penalty)
     newest = timelines.newest(inputs.table("statuses"), "text")
     scores = responses.facet_scores(inputs.current_responses("facets"), "screen_name")
     refit = (folder / "refit").stage(
@@ -75,34 +73,32 @@ def city_from_traits(spark: SparkSession, data: Data, output: Output = None) ->
 
     Writes ``model``, ``predictions``, ``confusion`` and ``accuracy``.
     """
-    folder = Folder.for_output(spark, output)
-    members = materialize(Inputs(spark, data).scored_members(all_facets().alias("facets")))
+    inputs = Inputs(spark, data)
+    folder = inputs.output(output, "roster_lines", "profile_responses", model="city_traits")
+    members = materialize(inputs.scored_members(all_facets().alias("facets")))
     training = members.where(_trains("response_id"))
     if training.isEmpty():
         return local_frame(spark, [], _PREDICTION_SCHEMA)
     model = (folder / "model").stage(lambda: city_classifiers.fit_discriminant(training))
-    predictions = city_classifiers.predict_by_discriminant(model, members.where(~_trains("response_id")))
-    return _report_cities(predictions, training, folder)
+    others = members.where(~_trains("response_id"))
+    return _report_cities(city_classifiers.predict_by_discriminant(model, others), others, training, folder)
 
 
 def city_from_text(spark: SparkSession, data: Data, output: Output = None, *, smoothing: float = 0.1) -> DataFrame:
     """Learn each city's way of writing, and predict the city of held-out members and of other authors.
 
-    Writes ``model``, a Spark ML pipeline, and ``predictions``, ``confusion`` and ``accuracy``.
+    Writes ``model``, ``predictions``, ``confusion`` and ``accuracy``.
     """
-    inputs, folder = Inputs(spark, data), Folder.for_output(spark, output)
+    inputs = Inputs(spark, data)
+    folder = inputs.output(output, "statuses", "roster_lines", model="city_words", smoothing=smoothing)
     words = city_classifiers.word_sets(inputs.spread_table("statuses"))
     users = materialize(words.join(inputs.members(), "screen_name", "left"))
     training = users.where(_trains("number"))
     if training.isEmpty():
         return local_frame(spark, [], _PREDICTION_SCHEMA)
-    saved = folder / "model"
-    if saved.exists():
-        model = PipelineModel.load(saved.path)
-    else:
-        model = city_classifiers.fit_word_classifier(training, smoothing)
-        saved.publish(model.save)
-    return _report_cities(model.transform(users.where(~_trains("number"))), training, folder)
+    model = (folder / "model").stage(lambda: city_classifiers.fit_word_classifier(training, smoothing))
+    others = users.where(~_trains("number"))
+    return _report_cities(city_classifiers.predict_by_words(model, others), others, training, folder)
 
 
 def personality_types(
@@ -112,12 +108,9 @@ def personality_types(
 
     Writes ``user_types``, ``type_centres`` and ``city_type_shares``.
     """
-    folder = Folder.for_output(spark, output)
-
-    def assign() -> DataFrame:
-        return trait_space.cluster_types(Inputs(spark, data).member_vectors(), n_types, seed)
-
-    typed = (folder / "user_types").stage(assign)
+    inputs = Inputs(spark, data)
+    folder = inputs.output(output, "roster_lines", "profile_responses", n_types=n_types, seed=seed)
+    typed = (folder / "user_types").stage(lambda: trait_space.cluster_types(inputs.member_vectors(), n_types, seed))
     (folder / "type_centres").write_table(trait_space.type_centres(typed))
     (folder / "city_type_shares").write_table(trait_space.type_shares(typed, n_types))
     return typed.drop("vector")
@@ -128,8 +121,10 @@ def city_principal_axes(spark: SparkSession, data: Data, output: Output = None,
 
     Writes ``axes``: each axis's loading of each trait, and the centre.
     """
-    vectors = materialize(Inputs(spark, data).member_vectors())
-    axes = (Folder.for_output(spark, output) / "axes").stage(lambda: trait_space.principal_axes(vectors, n_axes))
+    inputs = Inputs(spark, data)
+    folder = inputs.output(output, "roster_lines", "profile_responses", n_axes=n_axes)
+    vectors = materialize(inputs.member_vectors())
+    axes = (folder / "axes").stage(lambda: trait_space.principal_axes(vectors, n_axes))
     return trait_space.place_cities(vectors, axes)
 
 

@@ -9,11 +9,9 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 
 from citytraits.execution import local_frame
 from citytraits.models import city_classifiers, families, linear, text_traits, trait_space
-from citytraits.operators import timelines
 from citytraits.plans.inputs import Inputs
 from tests.compare import assert_rows, duck_rows, rows_of
 from tests.rows import at, flat_profile, status, write_tables
@@ -21,6 +19,12 @@ from tests.rows import at, flat_profile, status, write_tables
 VECTOR_SCHEMA = "screen_name string, city string, vector array<double>"
 
 
+@pytest.fixture(scope="module", autouse=True)
+def start_iterative_jobs(runs, sample_tables, awkward_tables) -> None:
+    for job, tables in itertools.product(["lexicon_refit", "city_families"], [sample_tables, awkward_tables]):
+        runs.start(job, tables)
+
+
 @pytest.fixture
 def members(tables) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The names, cities and trait vectors of the members who have one."""
@@ -74,9 +78,9 @@ def test_text_predicts_held_out_scores_better_than_the_mean(spark, runs, sample_
     held_out = {row[0] for row in predictions}
     assert not {name for (name,) in duck_rows(sample_tables, "current_answers", query)} & held_out
 
-    # The saved model gives the same scores again, however the timelines are cut into chunks.
-    texts = timelines.text_chunks(Inputs(spark, sample_tables).table("statuses"), chunk_size=7)
-    again = text_traits.predict_scores(runs.stored(*run, "model"), texts)
+    # The saved model gives the same scores again.
+    bags = text_traits.word_bags(Inputs(spark, sample_tables).table("statuses"))
+    again = text_traits.predict_scores(runs.stored(*run, "model"), bags)
     assert_rows([row for row in rows_of(again) if row[0] in held_out], [row[:3] for row in predictions])
 
 
@@ -110,18 +114,50 @@ def test_gram_matrices_add_up_over_shards(spark):
     assert np.array_equal(linear.to_matrix(gram), dense.T @ dense)
 
 
-def test_too_wide_a_regression_is_iterated_to_the_same_solution(spark):
+def test_ridge_regression_gives_the_exact_solution_for_each_key_at_any_width(spark):
     rng = np.random.default_rng(1)
     dense = rng.random((40, 3)) * rng.integers(2, size=(40, 3))
+    labels, indexes = dense @ [1, -2, 0] + rng.random(40), (0, 5000, 2**30)
     rows = [
-        ("varied", str(n), [entry for entry in enumerate(row) if entry[1]], row @ [1, -2, 0] + rng.random())
-        for n, row in enumerate(dense)
+        ("varied", [entry for entry in zip(indexes, row, strict=True) if entry[1]], label)
+        for row, label in zip(dense, labels, strict=True)
     ]
-    schema = "key string, screen_name string, entries array<struct<index: int, value: double>>, label double"
-    examples = local_frame(spark, [*rows, ("single", "0", [], 0.5)], schema)
-    exact, iterated = (rows_of(linear.fit_ridge(examples, 4, 2.0, max_width)) for max_width in (6, 5))
-    assert [row[:2] for row in iterated] == [("single", 1), ("varied", 40)]
-    assert np.allclose([(row[2], *row[3]) for row in iterated], [(row[2], *row[3]) for row in exact], atol=1e-5)
+    rows += [("single", [], 0.5), ("level", [(1, 0.3)], 0.1), ("level", [(1, 0.7)], 0.1)]
+    examples = local_frame(spark, rows, "key string, entries array<struct<index: int, value: double>>, label double")
+    centred = dense - dense.mean(axis=0)
+    best = np.linalg.solve(centred.T @ centred + 2 * np.eye(3), centred.T @ labels)
+    weights = zip((-1, *indexes), (labels.mean() - dense.mean(axis=0) @ best, *best), strict=True)
+    expected = [("varied", index, float(weight), 40) for index, weight in weights]
+    expected += [("single", -1, 0.5, 1), ("level", -1, 0.1, 2), ("level", 1, 0.0, 2)]
+    assert_rows(linear.fit_ridge(examples, 2.0, weights_at_once=4), expected)
+
+
+def test_a_signal_in_one_word_among_thousands_of_commoner_ones_is_learned(spark):
+    common = " ".join(map("".join, itertools.product("abcdefghijklm", repeat=3)))
+    rows = [(number, f"u{number}", common + " zebra" * 3000 * (number % 4 == 0)) for number in range(40)]
+    statuses = local_frame(spark, rows, "id bigint, screen_name string, text string").selectExpr("*", "'en' AS lang")
+    labels = statuses.where("id > 1").selectExpr("screen_name", "'f' AS facet", "double(id % 4 = 0) AS score")
+    bags = text_traits.word_bags(statuses)
+    scores = text_traits.predict_scores(text_traits.fit_text_model(bags, labels, penalty=0.1), bags)
+    (_, _, rare), (_, _, plain) = rows_of(scores.where("screen_name IN ('u0', 'u1')"))
+    assert rare > 0.9 and plain < 0.1
+
+    words = city_classifiers.word_sets(statuses)
+    training = words.join(labels.selectExpr("screen_name", "string(score) AS city"), "screen_name")
+    model = city_classifiers.fit_word_classifier(training, smoothing=0.1)
+    assert rows_of(city_classifiers.predict_by_words(model, words))[:2] == [("u0", "1.0"), ("u1", "0.0")]
+
+
+def test_a_signal_in_the_last_of_300_facets_is_learned(spark):
+    scores = np.random.default_rng(2).random((600, 300))
+    scores[:, -1] = scores[:, -1] / 10 + np.arange(600) % 2
+    names = [f"facet{number:03}" for number in range(300)]
+    rows = [(str(user), f"town{user % 2}", list(zip(names, own, strict=True))) for user, own in enumerate(scores)]
+    schema = "screen_name string, city string, facets array<struct<facet: string, score: double>>"
+    users = local_frame(spark, rows, schema)
+    model = city_classifiers.fit_discriminant(users.where("int(screen_name) >= 20"), facets_per_block=128)
+    predicted = city_classifiers.predict_by_discriminant(model, users.where("int(screen_name) < 20"))
+    assert_rows(predicted, [row[:2] for row in rows[:20]])
 
 
 @pytest.mark.parametrize(("job", "margin"), [("city_from_traits", 0.15), ("city_from_text", 0.1)])
@@ -136,7 +172,7 @@ def test_cities_are_predicted_better_than_by_naming_the_commonest(runs, sample_t
 def test_the_saved_word_model_places_new_users(spark, runs, sample_tables):
     predictions = rows_of(runs.result("city_from_text", sample_tables), "screen_name", "predicted_city")
     words = city_classifiers.word_sets(Inputs(spark, sample_tables).table("statuses"))
-    again = PipelineModel.load(str(runs.output("city_from_text", sample_tables) / "model")).transform(words)
+    again = city_classifiers.predict_by_words(runs.stored("city_from_text", sample_tables, "model"), words)
     assert set(predictions) <= set(rows_of(again.select("screen_name", "predicted_city")))
 
 
@@ -194,12 +230,11 @@ def test_city_families_equal_average_linkage(runs, tables, members):
     assert_rows(rows_of(runs.result("city_families", tables)), average_linkage(centres))
 
 
-@pytest.mark.parametrize("cities_per_matrix", [100, 1])
-def test_tied_families_merge_by_name(spark, cities_per_matrix):
+def test_tied_families_merge_by_name(spark):
     corners = zip("dbfacehg", itertools.product([0, 1], [0, 0, 1, 2]), strict=True)
     centres = {name: np.array([x, y, 0.0, 0.0, 0.0]) for name, (x, y) in corners}
     users = local_frame(spark, [(city, city, centre) for city, centre in centres.items()], VECTOR_SCHEMA)
-    assert_rows(families.family_tree(users, cities_per_matrix), average_linkage(centres))
+    assert_rows(families.family_tree(users), average_linkage(centres))
 
 
 def test_similar_users_are_the_true_nearest(runs, tables):
