@@ -13,7 +13,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citytraits.execution import broadcast_if_small, local_frame, materialize, materialize_counted, materialize_measured
+from citytraits.execution import (
+    appended,
+    broadcast_if_small,
+    broadcast_within,
+    local_frame,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    size_in_bytes,
+    union_all,
+)
 from citytraits.functions import utc
 from citytraits.functions.text import city_name
 from citytraits.operators.messages import public
@@ -23,8 +33,6 @@ from citytraits.operators.roster import roster_line
 ADMISSION_SCHEMA = "screen_name string, number bigint, city_pos bigint, city string, seq bigint, line string"
 PROGRESS_SCHEMA = "admitted bigint, observed bigint, closed_at bigint"
 
-_PICKS_PER_PARTITION = 1_000_000
-
 
 class Progress(NamedTuple):
     """How far the live collector has come. The open box is number ``admitted // quota``."""
@@ -57,16 +65,16 @@ def collect_live(
     _check_quota(quota)
     spark = hits.sparkSession
     admitted, observed, closed_at = progress or Progress()
-    picks, spans = local_frame(spark, [], "screen_name string, city_pos bigint, seq bigint"), []
-    earlier, n_earlier = (picks if known is None else known).select("screen_name"), admitted
+    picks, size, spans = [local_frame(spark, [], "screen_name string, city_pos bigint, seq bigint")], 0, []
+    earlier = (picks[0] if known is None else known).select("screen_name")
     for turn, city_pos in list(enumerate(box_order(boxes), start=1))[admitted // quota :]:
         in_box = hits.where(F.col("city_pos") == city_pos)
         while_open = in_box if closed_at is None else in_box.where(F.col("seq") > closed_at)
-        unknown = _first_hits_of_others(while_open, earlier.union(picks.select("screen_name")))
-        picks = picks.union(unknown.orderBy("seq").limit(turn * quota - admitted))
-        n_partitions = 1 + admitted // _PICKS_PER_PARTITION
-        picks, n_picks, last_seq = materialize_measured(picks.coalesce(n_partitions), F.count("*"), F.max("seq"))
-        admitted = n_earlier + n_picks
+        unknown = _first_hits_of_others(while_open, earlier.union(union_all(picks).select("screen_name")))
+        own, n_own, last_seq, own_size = materialize_measured(
+            unknown.orderBy("seq").limit(turn * quota - admitted), F.count("*"), F.max("seq"), size_in_bytes()
+        )
+        picks, admitted, size = appended(picks, own), admitted + n_own, size + own_size
         full = admitted == turn * quota
         spans.append((city_pos, closed_at, last_seq if full else None))
         if not full:
@@ -78,7 +86,7 @@ def collect_live(
     opened = hits.where(F.col("city_pos").between(spans[0][0], spans[-1][0]))
     span_table = local_frame(spark, spans, "city_pos bigint, after bigint, until bigint")
     seen, n_seen = materialize_counted(_within_spans(opened, broadcast_if_small(span_table, len(spans))))
-    admissions = _number_admissions(broadcast_if_small(picks, admitted), seen, boxes, observed)
+    admissions = _number_admissions(broadcast_within(union_all(picks), size), seen, boxes, observed)
     return admissions, Progress(admitted, observed + n_seen, closed_at)
 
 
@@ -102,14 +110,14 @@ def collect_from_archive(hits: DataFrame, boxes: DataFrame, quota: int) -> DataF
         claims = first_per_key(eligible, ["city_pos"], ["seq"], quota).groupBy("screen_name").agg(
             F.min("city_pos").alias("city_pos"), F.min_by("seq", "city_pos").alias("seq"), F.count("*").alias("bids")
         )
-        claims, contested = materialize_measured(claims, F.count_if(F.col("bids") > 1))
-        holders = broadcast_if_small(claims.select("screen_name", F.col("city_pos").alias("holder")), most)
+        claims, contested, size = materialize_measured(claims, F.count_if(F.col("bids") > 1), size_in_bytes())
+        holders = broadcast_within(claims.select("screen_name", F.col("city_pos").alias("holder")), size)
         eligible = lists.join(holders, "screen_name", "left").where("holder is null or city_pos <= holder")
 
     spans = claims.groupBy("city_pos").agg(F.when(F.count("*") == quota, F.max("seq")).alias("until"))
     spans = boxes.select("city_pos", F.lit(None).cast("bigint").alias("after")).join(spans, "city_pos", "left")
     seen = _within_spans(hits, broadcast_if_small(spans, n_boxes))
-    return _number_admissions(broadcast_if_small(claims, most), seen, boxes, 0)
+    return _number_admissions(broadcast_within(claims, size), seen, boxes, 0)
 
 
 def number_observations(hits: DataFrame, n_boxes: int) -> DataFrame:

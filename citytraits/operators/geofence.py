@@ -1,24 +1,25 @@
 """Points in boxes, as an equi-join on grid cells.
 
-A box is listed under every cell that it touches, and a point is tested against the boxes of its
-own cell alone. The cell size follows from the boxes, so the index has a known number of rows
-whether they are continents or street blocks.
+There are grids of several levels. A box is listed under every cell that it touches at the level of
+its own size, and a point is tested against the boxes of its own cell at each level in use. So the index
+has a known number of rows, and a continent costs the street blocks within it nothing.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citytraits.execution import BROADCAST_ROWS, materialize
+from citytraits.execution import BROADCAST_BYTES, materialize
 
 _EDGES = ("west", "south", "east", "north")
 _CELL = ["_cell_x", "_cell_y"]
-_CELLS_PER_BOX = 8
+# The cells of a level are this many times as wide as those below, and no box is wider than so many of its own.
+_LEVEL_RATIO, _CELLS_PER_SIDE = 8, 4
 _SMALLEST_CELL = 1e-6
+_INDEX_ROW_BYTES = 112
 
 
 def _on_globe(name: str, limit: int) -> Column:
@@ -26,14 +27,24 @@ def _on_globe(name: str, limit: int) -> Column:
     return F.least(F.greatest(F.col(name), F.lit(-limit)), F.lit(limit))
 
 
+def _cell(name: str, limit: int) -> Column:
+    return F.floor(_on_globe(name, limit) / F.pow(_LEVEL_RATIO, "_level"))
+
+
+def _in_cells(points: DataFrame, level: Column) -> DataFrame:
+    located = points.where("lon is not null and lat is not null").withColumn("_level", level)
+    return located.withColumns({"_cell_x": _cell("lon", 180), "_cell_y": _cell("lat", 90)})
+
+
 def _inside(west: Column, south: Column, east: Column, north: Column) -> Column:
     return F.col("lon").between(west, east) & F.col("lat").between(south, north)
 
 
 def well_formed() -> Column:
-    """Whether a box lies on the globe with its edges in order."""
+    """Whether a box lies on the globe with all its edges, in order."""
     west, south, east, north = map(F.col, _EDGES)
-    return west.between(-180, east) & (east <= 180) & south.between(-90, north) & (north <= 90)
+    in_order = west.between(-180, east) & (east <= 180) & south.between(-90, north) & (north <= 90)
+    return F.coalesce(in_order, F.lit(False))
 
 
 class Geofence:
@@ -41,48 +52,50 @@ class Geofence:
 
     Edges are inside, nothing wraps at 180 degrees, and a box with swapped edges holds nothing.
     ``labels`` are the columns of a box to hand on; the first identifies and orders the boxes.
-    An index of more than ``broadcast_rows`` rows is joined by a shuffle.
+    An index that may take more than ``broadcast_bytes`` is joined by a shuffle.
     """
 
-    def __init__(self, boxes: DataFrame, labels: Sequence[str], broadcast_rows: int = BROADCAST_ROWS):
+    def __init__(self, boxes: DataFrame, labels: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES):
         self._labels = list(labels)
-        boxes = boxes.where("west <= east and south <= north and not isnan(east) and not isnan(north)")
         width = _on_globe("east", 180) - _on_globe("west", 180)
         height = _on_globe("north", 90) - _on_globe("south", 90)
-        totals = boxes.agg(F.count("*"), F.sum(width * height), F.sum(width + height)).first()
-        count, area, sides = (value or 0 for value in totals)
-        budget = _CELLS_PER_BOX * max(count, 1)
-        self._cell_size = max(math.sqrt(area / budget), sides / budget, _SMALLEST_CELL)
-        # A box touches at most (width / size + 2) * (height / size + 2) cells.
-        self._small = area / self._cell_size**2 + 2 * sides / self._cell_size + 4 * count <= broadcast_rows
-        self._index = (
-            boxes.select(*labels, *_EDGES)
-            .withColumn("_cell_x", F.explode(F.sequence(self._cell("west", 180), self._cell("east", 180))))
-            .withColumn("_cell_y", F.explode(F.sequence(self._cell("south", 90), self._cell("north", 90))))
+        cell_size = F.greatest(width / _CELLS_PER_SIDE, height / _CELLS_PER_SIDE, F.lit(_SMALLEST_CELL))
+        boxes = boxes.where("west <= east and south <= north and not isnan(east) and not isnan(north)").select(
+            *labels, *_EDGES, F.ceil(F.log(float(_LEVEL_RATIO), cell_size)).cast("int").alias("_level")
         )
+        row_bytes = F.octet_length(F.struct(*labels).cast("string")) + _INDEX_ROW_BYTES
+        levels, size = boxes.agg(F.collect_set("_level"), F.sum(row_bytes)).first()
+        self._levels = sorted(levels) or [0]
+        self._small = (size or 0) * (_CELLS_PER_SIDE + 1) ** 2 <= broadcast_bytes
+        self._index = boxes.withColumn(
+            "_cell_x", F.explode(F.sequence(_cell("west", 180), _cell("east", 180)))
+        ).withColumn("_cell_y", F.explode(F.sequence(_cell("south", 90), _cell("north", 90))))
+
+    def candidates(self, points: DataFrame) -> DataFrame:
+        """One row for each point and box that share a cell."""
+        located = _in_cells(points, F.explode(F.lit(self._levels)))
+        return located.join(self._side(self._index), [*_CELL, "_level"])
 
     def hits(self, points: DataFrame) -> DataFrame:
         """One row for each point and box that holds it."""
-        candidates = self._join(points, self._index, "inner")
-        return candidates.where(_inside(*map(F.col, _EDGES))).select(*points.columns, *self._labels)
+        return self.candidates(points).where(_inside(*map(F.col, _EDGES))).select(*points.columns, *self._labels)
 
     def with_boxes(self, points: DataFrame) -> DataFrame:
         """The located points, each with ``boxes``: the labels of all boxes that hold it, in order."""
-        nearby = F.sort_array(F.collect_list(F.struct(F.struct(*self._labels).alias("label"), *_EDGES)))
-        candidates = self._join(points, self._index.groupBy(*_CELL).agg(nearby.alias("_nearby")), "left")
-        holding = F.filter("_nearby", lambda box: _inside(*(box[edge] for edge in _EDGES)))
-        return candidates.select(*points.columns, F.coalesce(holding["label"], F.array()).alias("boxes"))
+        box = F.struct(F.struct(*self._labels).alias("label"), *_EDGES)
+        located, holding = points, []
+        for number, level in enumerate(self._levels):
+            nearby = f"_nearby{number}"
+            cells = self._index.where(F.col("_level") == level).groupBy(*_CELL).agg(F.collect_list(box).alias(nearby))
+            located = _in_cells(located, F.lit(level)).join(self._side(cells), _CELL, "left")
+            holding.append(F.filter(nearby, lambda one: _inside(*(one[edge] for edge in _EDGES)))["label"])
+        found = F.concat(*[F.coalesce(labels, F.array()) for labels in holding])
+        return located.select(*points.columns, F.sort_array(found).alias("boxes"))
 
     def first_hits(self, points: DataFrame) -> DataFrame:
         """One row for each point inside any box, with the first box that holds it."""
         return self.with_boxes(points).select(*points.columns, F.inline(F.slice("boxes", 1, 1)))
 
-    def _cell(self, name: str, limit: int) -> Column:
-        return F.floor(_on_globe(name, limit) / self._cell_size)
-
-    def _join(self, points: DataFrame, index: DataFrame, how: str) -> DataFrame:
-        located = points.where("lon is not null and lat is not null").withColumns(
-            {"_cell_x": self._cell("lon", 180), "_cell_y": self._cell("lat", 90)}
-        )
+    def _side(self, index: DataFrame) -> DataFrame:
         # Between two plain shuffles, adaptive execution splits the partitions of crowded cells.
-        return located.join(F.broadcast(index) if self._small else materialize(index).hint("merge"), _CELL, how)
+        return F.broadcast(index) if self._small else materialize(index).hint("merge")

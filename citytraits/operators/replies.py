@@ -7,7 +7,15 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citytraits.execution import appended, broadcast_if_small, lookup_side, materialize, materialize_counted, union_all
+from citytraits.execution import (
+    appended,
+    broadcast_within,
+    lookup_side,
+    materialize,
+    materialize_measured,
+    size_in_bytes,
+    union_all,
+)
 from citytraits.operators.graphs import find_roots
 from citytraits.operators.timelines import distinct_statuses
 
@@ -54,27 +62,29 @@ def spread_cities(statuses: DataFrame, members: DataFrame) -> DataFrame:
     ``round_no`` is the number of ties to the nearest member. Authors never reached keep nulls.
     """
     replies = statuses.select(F.col("in_reply_to_status_id").alias("id"), F.col("screen_name").alias("replier"))
-    members, n_members = materialize_counted(members.select("screen_name", "city"))
+    members, size = materialize_measured(members.select("screen_name", "city"), size_in_bytes())
     both_ways = F.array(
         F.struct(F.col("replier").alias("voter"), F.col("author").alias("screen_name")),
         F.struct(F.col("author").alias("voter"), F.col("replier").alias("screen_name")),
     )
-    ties = materialize(
+    unplaced = F.approx_count_distinct("screen_name")
+    ties, n_unplaced = materialize_measured(
         replies.distinct()
         .join(distinct_statuses(statuses).withColumnRenamed("screen_name", "author"), "id")
         .where(F.col("replier") != F.col("author"))
         .select(F.inline(both_ways))
         .distinct()
-        .join(members, "screen_name", "left_anti")
+        .join(members, "screen_name", "left_anti"),
+        unplaced,
     )
 
     waves, frontier, behind = [], members, members.limit(0)
-    size, size_behind = n_members, 0
+    size_behind = placed_since_pruning = 0
     for distance in itertools.count(1):
-        voters = broadcast_if_small(frontier.select(F.col("screen_name").alias("voter"), "city"), size)
+        voters = broadcast_within(frontier.select(F.col("screen_name").alias("voter"), "city"), size)
         # Ties run both ways, so a partner of the last wave was placed in the last two waves or not yet.
         placed = frontier.select("screen_name").union(behind.select("screen_name"))
-        wave, n_placed = materialize_counted(
+        wave, n_placed, wave_size = materialize_measured(
             ties.join(voters, "voter")
             .groupBy("screen_name", "city")
             .agg(F.count("*").alias("n_votes"))
@@ -84,12 +94,18 @@ def spread_cities(statuses: DataFrame, members: DataFrame) -> DataFrame:
                 F.lit(distance).alias("round_no"),
                 F.max("n_votes").alias("n_votes"),
             )
-            .join(broadcast_if_small(placed, size + size_behind), "screen_name", "left_anti")
+            .join(broadcast_within(placed, size + size_behind), "screen_name", "left_anti"),
+            F.count("*"),
+            size_in_bytes(),
         )
         waves = appended(waves, wave)
         if not n_placed:
             break
-        frontier, behind, size, size_behind = wave, frontier, n_placed, size
+        frontier, behind, size, size_behind = wave, frontier, wave_size, size
+        # Whenever half the users are placed their ties go, so a long tail of rounds scans ever less.
+        if 2 * (placed_since_pruning := placed_since_pruning + n_placed) >= n_unplaced:
+            ties, n_unplaced = materialize_measured(ties.join(union_all(waves), "screen_name", "left_anti"), unplaced)
+            placed_since_pruning = 0
 
     outsiders = statuses.select("screen_name").distinct().join(members, "screen_name", "left_anti")
     return outsiders.join(union_all(waves), "screen_name", "left")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citytraits import limits
-from citytraits.execution import BROADCAST_ROWS, fresh_key, lookup_side
+from citytraits.execution import BROADCAST_BYTES, fresh_key, lookup_side
 from citytraits.functions.http import succeeded
 from citytraits.functions.strict_json import Json, document, with_document
 from citytraits.operators.ordering import first_per_key, latest_per_key, with_place
@@ -26,8 +26,6 @@ ITEM_COLUMNS = ("user_id", "lang", "text", "in_reply_to_status_id")
 SOURCE_ID = "python-twitter"
 CONTENT_TYPE = "text/plain"
 
-_STATUSES_PER_CHUNK = 2000
-
 
 def screen_pages(pages: DataFrame) -> DataFrame:
     """One row per element of a fetched page, and one per unreadable page.
@@ -102,37 +100,33 @@ def distinct_statuses(statuses: DataFrame, *columns: Column | str) -> DataFrame:
 def newest(statuses: DataFrame, *columns: str, limit: int = limits.NEWEST_STATUSES) -> DataFrame:
     """Each user's statuses with the highest ids; ``recency`` is 1 for the newest.
 
-    The result is partitioned by user, so that joins and aggregations by user need no further shuffle.
+    Where a long timeline is cut follows from names and ids alone. The other columns are then shuffled once,
+    with copies folded before that, and joins and aggregations by user need no further shuffle.
     """
-    return first_per_key(distinct_statuses(statuses, *columns), ["screen_name"], [F.desc("id")], limit, "recency")
+    ranked = first_per_key(distinct_statuses(statuses), ["screen_name"], [F.desc("id")], limit)
+    cuts = lookup_side(ranked.where(F.col("place") == limit).select("screen_name", F.col("id").alias("oldest_id")))
+    return (
+        statuses.join(cuts, "screen_name", "left")
+        .where("oldest_id IS NULL OR id >= oldest_id")
+        # Unlike the name itself, this does not tie the groups to the partitions of a join, which can then be split.
+        .groupBy(F.concat_ws("", "screen_name").alias("screen_name"))
+        .agg(F.sort_array(F.collect_set(F.struct("id", *columns)), asc=False).alias("timeline"))
+        .select("screen_name", F.posexplode("timeline").alias("place", "status"))
+        .select("screen_name", "status.*", (F.col("place") + 1).alias("recency"))
+    )
 
 
-def newest_of(users: DataFrame, n_users: int, statuses: DataFrame, *columns: str) -> DataFrame:
-    """The ``newest`` statuses of the given users, with the users' columns.
+def newest_of(users: DataFrame, size: int, statuses: DataFrame, *columns: str) -> DataFrame:
+    """The ``newest`` statuses of the given users, whose rows take ``size`` bytes, with the users' columns.
 
     Few users are broadcast, so that other authors' statuses are dropped in the scan. Many are joined
     only after the timelines are cut, when no author is a hot key any more.
     """
-    if n_users <= BROADCAST_ROWS:
+    if size <= BROADCAST_BYTES:
         statuses = statuses.join(F.broadcast(users), "screen_name", "left_semi")
     return newest(statuses, *columns).join(users, "screen_name")
 
 
-def text_chunks(statuses: DataFrame, chunk_size: int = _STATUSES_PER_CHUNK) -> DataFrame:
-    """Each user's whole timeline, every status once, as one ``text`` whose ``chunk`` is null.
-
-    A prolific author's timeline is salted into numbered chunks of about ``chunk_size`` statuses.
-    """
-    sizes = statuses.groupBy("screen_name").agg(F.ceil(F.count("*") / chunk_size).alias("n_chunks"))
-    part = fresh_key("screen_name", F.pmod(F.xxhash64("id"), "n_chunks").alias("chunk"))
-    return (
-        statuses.join(lookup_side(sizes.where(F.col("n_chunks") > 1)), "screen_name", "left")
-        .groupBy(part.alias("part"))
-        .agg(F.array_join(F.collect_set(F.struct("id", "text"))["text"], " ").alias("text"))
-        .select("part.*", "text")
-    )
-
-
 def page_number(page_size: int = limits.PAGE_SIZE) -> Column:
     """The page, from 1, that holds a row's ``recency``."""
     return F.ceil(F.col("recency") / page_size)

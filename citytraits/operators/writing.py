@@ -62,14 +62,14 @@ def posting_habits(statuses: DataFrame, members: DataFrame) -> DataFrame:
 def distinctive_terms(statuses: DataFrame, members: DataFrame, count: int) -> DataFrame:
     """Each city's terms with the highest z-score of the log odds that a user of it lives there."""
     used = (
-        statuses.select("screen_name", computed_once(tokens("text")).alias("tokens"))
+        statuses.join(lookup_side(members.select("screen_name", "city")), "screen_name")
+        .select("screen_name", "city", computed_once(F.array_distinct(tokens("text"))).alias("tokens"))
         .where(F.size("tokens") > 0)
-        .select("screen_name", F.explode(F.array_prepend("tokens", WHOLE_TEXT)).alias("term"))
+        .select("screen_name", "city", F.explode(F.array_prepend("tokens", WHOLE_TEXT)).alias("term"))
         .distinct()
     )
     usage = materialize(
-        used.join(lookup_side(members.select("screen_name", "city")), "screen_name")
-        .groupBy("city", "term")
+        used.groupBy("city", "term")
         .agg(F.count("*").alias("n_city_users"))
         .withColumn("n_other_users", F.sum("n_city_users").over(Window.partitionBy("term")) - F.col("n_city_users"))
     )

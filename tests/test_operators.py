@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from citytraits.execution import BROADCAST_ROWS, local_frame
+from citytraits.execution import BROADCAST_BYTES, BROADCAST_ROWS, local_frame
 from citytraits.operators import graphs, neighbors, ordering, places
 from citytraits.operators.geofence import Geofence
 from tests.compare import assert_rows, rows_of
@@ -92,8 +92,8 @@ def test_as_of_join_takes_the_last_version_at_or_before(spark):
     assert_rows(joined, [(*ask, last(*ask)) for ask in asks])
 
 
-@pytest.mark.parametrize("broadcast_rows", [BROADCAST_ROWS, 0])
-def test_geofence_equals_testing_every_box(spark, broadcast_rows):
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES, 0])
+def test_geofence_equals_testing_every_box(spark, broadcast_bytes):
     rng = random.Random(3)
     corners = [(rng.randrange(-20, 20) / 4, rng.randrange(-20, 20) / 4, rng.choice([0, 0.25, 1, 6])) for _ in range(60)]
     edges = [(x, y, x + side, y + side) for x, y, side in corners]
@@ -112,7 +112,7 @@ def test_geofence_equals_testing_every_box(spark, broadcast_rows):
     )
     located = [(point, *position) for point, position in enumerate([*points, (None, None)])]
     frame = local_frame(spark, located, "point int, lon double, lat double")
-    fence = Geofence(boxes, ["box"], broadcast_rows)
+    fence = Geofence(boxes, ["box"], broadcast_bytes)
 
     assert rows_of(fence.hits(frame), "point", "box") == [(n, box) for n, found in enumerate(holding) for box in found]
     firsts = [(n, found[0]) for n, found in enumerate(holding) if found]

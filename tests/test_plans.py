@@ -8,12 +8,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from citytraits.execution import lookup_side
+from citytraits.execution import local_frame, lookup_side
 from citytraits.operators import ordering, timelines
+from citytraits.operators.geofence import Geofence
 from citytraits.plans import comparison, fetching, geography, rosters, scoring, statuses
 from citytraits.plans.inputs import Inputs
 from citytraits.sources.folders import Folder
 from citytraits.sources.members import MemberTable
+from citytraits.sources.tables import SCHEMAS
 from tests.compare import rows_of
 from tests.rows import status, write_tables
 
@@ -41,15 +43,24 @@ def test_points_meet_boxes_in_an_equi_join(spark, sample_tables, plan_of):
     assert not re.search("NestedLoop|Cartesian", plan)
 
 
-def test_timelines_are_cut_before_they_are_shuffled_by_user(spark, sample_tables, plan_of):
-    plan = plan_of(statuses.newest_statuses(spark, sample_tables))
-    assert re.search(r"Exchange hashpartitioning\(screen_name.*\n.*WindowGroupLimit .*400, Partial", plan)
+def test_status_texts_are_shuffled_once(spark, sample_tables, capsys):
+    statuses.newest_statuses(spark, sample_tables).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*(text|buf)#", capsys.readouterr().out)) == 1
 
 
 def test_a_large_roster_is_joined_only_after_the_timelines_are_cut(spark, sample_tables, plan_of):
     inputs = Inputs(spark, sample_tables)
-    plan = plan_of(timelines.newest_of(inputs.members(), 10**9, inputs.table("statuses"), "text"))
-    assert plan.rindex("Join") < plan.index("WindowGroupLimit")
+    assert "LeftSemi" not in plan_of(timelines.newest_of(inputs.members(), 10**9, inputs.table("statuses"), "text"))
+
+
+def test_a_box_around_the_world_adds_one_candidate_per_point(spark, sample_tables):
+    inputs = Inputs(spark, sample_tables)
+    districts, points = inputs.table("districts"), inputs.messages("lon", "lat").dropna()
+    world = local_frame(spark, [(-1, "World", 0, -180.0, -90.0, 180.0, 90.0)], SCHEMAS["districts"])
+    alone, with_world = (
+        Geofence(boxes, ["district_id"]).candidates(points).count() for boxes in (districts, districts.union(world))
+    )
+    assert with_world - alone == points.count() < alone
 
 
 def test_tokens_are_never_shuffled_one_by_one(spark, sample_tables, plan_of):
@@ -78,13 +89,12 @@ def test_one_hot_key_is_numbered_by_several_tasks(spark):
     assert sum(loads) == 9000 and max(loads) < 4500
 
 
-def test_a_prolific_timeline_is_split_into_bounded_chunks_with_every_status_once(spark, tmp_path):
-    timeline = [status(number, "feed", f"w{number}") for number in range(500)]
-    data = write_tables(tmp_path, statuses=[*timeline, *timeline[:1] * 300, status(900, "ann", None)])
-    ann, *feed = rows_of(timelines.text_chunks(Inputs(spark, data).table("statuses"), chunk_size=50))
-    assert ann == ("ann", None, "")
-    assert max(len(text.split()) for _, _, text in feed) <= 2 * 50
-    assert sorted(word for _, _, text in feed for word in text.split()) == sorted(row[5] for row in timeline)
+def test_a_prolific_author_and_a_much_copied_status_are_reduced_before_the_shuffle(spark, tmp_path, plan_of):
+    timeline = [status(number, "feed", f"w{number}") for number in range(5000)]
+    data = write_tables(tmp_path, statuses=[*timeline, *timeline[-1:] * 3000, status(9000, "ann", None)])
+    newest = timelines.newest(Inputs(spark, data).table("statuses"), "text", limit=2)
+    assert re.search(r"(?s)Exchange hashpartitioning.*partial_collect_set.*Filter .*>= oldest_id", plan_of(newest))
+    assert rows_of(newest) == [("ann", 9000, None, 1), ("feed", 4998, "w4998", 2), ("feed", 4999, "w4999", 1)]
 
 
 def test_a_file_that_cannot_be_split_is_dealt_to_all_cores(spark, tmp_path, plan_of):
