@@ -5,21 +5,21 @@ These operators have side effects, so write their result to a table before using
 
 from __future__ import annotations
 
-import itertools
 import json
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from citytraits import limits
-from citytraits.functions.http import NOT_FOUND, OK
+from citytraits.functions.http import NOT_FOUND, OK, TOO_MANY_REQUESTS
 from citytraits.functions.utc import MICROS_PER_SECOND
 from citytraits.operators.calls import last_calls
 from citytraits.operators.ordering import with_place
+from citytraits.sources.journal import refuse_speculation
 from citytraits.sources.services import Answer, Clock, ScoringService, TimelineService
 
 # A landed call can be read both as ``fetch_log`` and as ``timeline_pages``.
@@ -31,6 +31,7 @@ CALL_SCHEMA = (
 ANSWER_SCHEMA = (
     "response_id bigint, screen_name string, scored_at timestamp, http_code int, body string, interrupted boolean"
 )
+SEND_SCHEMA = "screen_name string, micros bigint, http_code int, body string, interrupted boolean"
 
 _RAW_CALL = pa.schema(
     {
@@ -43,15 +44,6 @@ _RAW_CALL = pa.schema(
         "finished": pa.bool_(),
     }
 )
-_RAW_ANSWER = pa.schema(
-    {
-        "screen_name": pa.string(),
-        "micros": pa.int64(),
-        "http_code": pa.int32(),
-        "body": pa.string(),
-        "interrupted": pa.bool_(),
-    }
-)
 
 
 def unfetched(members: DataFrame, log: DataFrame, landed: DataFrame) -> DataFrame:
@@ -61,85 +53,59 @@ def unfetched(members: DataFrame, log: DataFrame, landed: DataFrame) -> DataFram
     return members.join(logged, "screen_name", "left_anti").join(landed.where("finished"), "screen_name", "left_anti")
 
 
-def assign_to_apps(users: DataFrame, n_apps: int, windows_per_wave: int) -> DataFrame:
-    """Deal users, in roster order, into batches that use up one rate window of one app (``lane``)."""
+def assign_to_apps(users: DataFrame, n_apps: int, tasks_per_app: int) -> DataFrame:
+    """Deal users, in roster order, into waves that use up one rate window of each app, and there into lanes."""
     batch = F.floor((F.col("place") - 1) / (limits.RATE_LIMIT // limits.PAGES_PER_USER))
     return with_place(users.select("screen_name", "number"), [], ["number", "screen_name"]).select(
         "screen_name",
-        batch.alias("batch"),
-        (batch % n_apps).cast("int").alias("lane"),
-        F.floor(batch / (n_apps * windows_per_wave)).alias("wave"),
+        "place",
+        (batch % n_apps + n_apps * (F.col("place") % tasks_per_app)).cast("int").alias("lane"),
+        F.floor(batch / n_apps).alias("wave"),
     )
 
 
-def fetch_timelines(assigned: DataFrame, service: TimelineService, apps: Sequence[str], clock: Clock) -> DataFrame:
-    """Fetch the assigned users' pages, each app in a task of its own.
+def fetch_timelines(
+    wave: DataFrame, service: TimelineService, apps: Sequence[str], tasks_per_app: int, clock: Clock
+) -> DataFrame:
+    """Fetch the pages of one wave's users, each lane in a task of its own.
 
-    A task waits out a full rate window before each batch, the first included. So the limit holds
-    whatever the app did before, even in an attempt that was lost with its executor.
+    A lane ends at its first 429. A task that runs again makes no call, since its lost attempt may have
+    used up its share of the window. Either way the users not reached get no row.
     """
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        users = (user for batch in batches for user in batch.to_pylist())
-        for _, window in itertools.groupby(users, lambda user: user["batch"]):
-            clock.sleep(limits.BATCH_PAUSE_SECONDS)
-            calls = (_fetch_user(service, apps[user["lane"]], user["screen_name"], clock) for user in window)
-            yield pa.RecordBatch.from_pylist(list(itertools.chain.from_iterable(calls)), _RAW_CALL)
-
-    _refuse_speculation(assigned.sparkSession)
+        users = [user for batch in batches for user in batch.to_pylist()]
+        for user in users if TaskContext.get().attemptNumber() == 0 else ():
+            calls = list(_fetch_user(service, apps[user["lane"] % len(apps)], user["screen_name"], clock))
+            yield pa.RecordBatch.from_pylist(calls, _RAW_CALL)
+            if calls[-1]["http_code"] == TOO_MANY_REQUESTS:
+                return
+
+    refuse_speculation(wave.sparkSession)
     # Calls of equal time are ordered by id, so the page number makes up its low bits.
     call_id = F.shiftleft(F.shiftright(_row_id(), 8), 8) + F.col("page_no")
     time = F.timestamp_micros("micros")
     return (
-        assigned.repartitionById(len(apps), "lane")
-        .sortWithinPartitions("batch")
+        wave.repartitionById(len(apps) * tasks_per_app, "lane")
+        .sortWithinPartitions("place")
         .mapInArrow(fetch, from_arrow_schema(_RAW_CALL))
         .withColumns({"call_id": call_id, "page_id": call_id, "requested_at": time, "fetched_at": time})
     )
 
 
-def send_documents(documents: DataFrame, service: ScoringService, clock: Clock) -> DataFrame:
-    """Send each ``document`` at most once.
+def send(service: ScoringService, clock: Clock, request: dict) -> dict:
+    """Send a request's ``document``; the answer has ``SEND_SCHEMA``."""
+    return request | service.profile(request["document"])._asdict() | {"micros": _micros(clock), "interrupted": False}
 
-    A task that runs again cannot know what its lost attempt sent. It sends nothing and marks its
-    users ``interrupted``. Read ``documents`` straight from a table, so that no lost shuffle can
-    restart the stage with fresh attempt numbers.
-    """
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        interrupted = TaskContext.get().attemptNumber() > 0
-        for batch in batches:
-            answers = [
-                {
-                    "screen_name": name.as_py(),
-                    **(Answer(None, None) if interrupted else service.profile(document.as_py()))._asdict(),
-                    "micros": _micros(clock),
-                    "interrupted": interrupted,
-                }
-                for name, document in zip(batch["screen_name"], batch["document"], strict=True)
-            ]
-            yield pa.RecordBatch.from_pylist(answers, _RAW_ANSWER)
-
-    _refuse_speculation(documents.sparkSession)
-    return _as_responses(documents.mapInArrow(send, from_arrow_schema(_RAW_ANSWER)))
-
-
-def mark_interrupted(users: DataFrame, clock: Clock) -> DataFrame:
-    """Answers for users whose documents may have been sent by a run that stopped before landing them."""
-    return _as_responses(
-        users.select(
-            "screen_name",
-            F.lit(_micros(clock)).cast("bigint").alias("micros"),
-            F.lit(None).cast("int").alias("http_code"),
-            F.lit(None).cast("string").alias("body"),
-            F.lit(True).alias("interrupted"),
-        )
-    )
+def interrupted(clock: Clock, request: dict) -> dict:
+    """What stands for the answer to a document that may have gone out."""
+    return request | {"micros": _micros(clock), "interrupted": True}
 
 
-def _refuse_speculation(spark: SparkSession) -> None:
-    if spark.conf.get("spark.speculation", "false") == "true":
-        raise RuntimeError("Turn spark.speculation off: two copies of a task must not call a service side by side.")
+def as_responses(sends: DataFrame) -> DataFrame:
+    """Rows of ``SEND_SCHEMA`` with the id and time of a scoring answer."""
+    return sends.withColumns({"response_id": _row_id(), "scored_at": F.timestamp_micros("micros")})
 
 
 def _fetch_user(service: TimelineService, app: str, screen_name: str, clock: Clock) -> Iterator[dict]:
@@ -175,7 +141,3 @@ def _micros(clock: Clock) -> int:
 def _row_id() -> Column:
     """An id that needs no counter shared between tasks or runs."""
     return F.shiftrightunsigned(F.xxhash64("screen_name", "micros"), 1)
-
-
-def _as_responses(answers: DataFrame) -> DataFrame:
-    return answers.withColumns({"response_id": _row_id(), "scored_at": F.timestamp_micros("micros")})

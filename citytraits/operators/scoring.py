@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citytraits.functions.http import OK
 from citytraits.functions.traits import TRAITS, without_traits
 from citytraits.operators.responses import screen_responses
-from citytraits.operators.timelines import document_json
 
 # Takes a document as JSON and returns a profile tree as JSON. It runs on the executors.
 Scorer = Callable[[str], str]
@@ -21,35 +19,26 @@ RESULT_SCHEMA = (
     "screen_name string, city string, n_items int, outcome string,"
     " traits array<struct<facet: string, score: double>>, body string, error string"
 )
+ATTEMPT_SCHEMA = "screen_name string, city string, n_items int, body string, error string"
+USERS_PER_CHUNK = 200
 
 
-def score_documents(documents: DataFrame, scorer: Scorer) -> DataFrame:
-    """Call ``scorer`` once per document and read the key facets from its answer.
+def attempt(scorer: Scorer, request: dict) -> dict:
+    """Call ``scorer`` on a request's ``document``. If it raises, only this request gets an ``error``."""
+    try:
+        # The round trip rejects an answer that is not text, or not valid text.
+        return request | {"body": scorer(request["document"]).encode().decode()}
+    except Exception as failure:
+        return request | {"error": ascii(failure)}
 
-    A scorer that raises, or gives no key facet, makes the ``outcome`` of that user alone ``error``.
-    """
-    kept = documents.drop("content_items")
-    columns = kept.columns
-
-    def attempt(document: str) -> tuple[str | None, str | None]:
-        try:
-            # The round trip rejects an answer that is not text, or not valid text.
-            return scorer(document).encode().decode(), None
-        except Exception as failure:
-            return None, ascii(failure)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            answers = [attempt(document.as_py()) for document in batch["document"]]
-            bodies, errors = (pa.array([answer[part] for answer in answers], pa.string()) for part in (0, 1))
-            yield batch.select(columns).append_column("body", bodies).append_column("error", errors)
-
-    answered = documents.select(*columns, document_json().alias("document")).mapInArrow(
-        score, f"{kept.schema.toNullable().toDDL()}, body string, error string"
-    )
+def results_of(attempts: DataFrame) -> DataFrame:
+    """Read the key facets from each answer. An attempt that failed, or gives none, has the ``outcome`` ``error``."""
     scored = F.size("facets") > 0
-    return screen_responses(answered.withColumn("http_code", F.lit(OK))).select(
-        *columns,
+    return screen_responses(attempts.withColumn("http_code", F.lit(OK))).select(
+        "screen_name",
+        "city",
+        "n_items",
         F.when(scored, "ok").otherwise("error").alias("outcome"),
         F.when(scored, without_traits("facets")).alias("traits"),
         "body",

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citytraits.execution import materialize_counted
+from citytraits.execution import materialize_measured, size_in_bytes
 from citytraits.functions.http import outcome_of, succeeded
 from citytraits.operators import lexicon, remote, responses, scoring, timelines
-from citytraits.plans import steps
+from citytraits.plans import scoring_steps
 from citytraits.plans.inputs import Inputs
 from citytraits.sources.folders import Folder, Output
+from citytraits.sources.journal import Journal
 from citytraits.sources.services import Clock, ScoringService
-from citytraits.sources.stored import BatchTable, KeyedTable, batch_folder, next_batch
+from citytraits.sources.stored import BatchTable, next_batch
 from citytraits.sources.tables import Data
 
 _SCORE_SCHEMA = (
@@ -22,13 +23,6 @@ _SCORE_SCHEMA = (
 )
 
 
-def _pending_documents(inputs: Inputs, settled: DataFrame) -> DataFrame:
-    """The documents and cities of the members who are not among the ``settled`` users."""
-    pending, n_pending = materialize_counted(inputs.members().join(settled, "screen_name", "left_anti"))
-    newest = timelines.newest_of(pending, n_pending, inputs.table("statuses"), *timelines.ITEM_COLUMNS)
-    return timelines.documents(newest, "city")
-
-
 def user_scoring(spark: SparkSession, data: Data, output: Output = None) -> DataFrame:
     """Score each member once with the lexicon, on their newest 400 statuses.
 
@@ -37,8 +31,9 @@ def user_scoring(spark: SparkSession, data: Data, output: Output = None) -> Data
     """
     inputs = Inputs(spark, data)
     results = BatchTable(Folder.for_output(spark, output) / "scores", _SCORE_SCHEMA)
-    pending, n_pending = materialize_counted(inputs.members().join(results.read(), "screen_name", "left_anti"))
-    newest = timelines.newest_of(pending, n_pending, inputs.table("statuses"), "text")
+    unscored = inputs.members().join(results.read(), "screen_name", "left_anti")
+    pending, size = materialize_measured(unscored, size_in_bytes())
+    newest = timelines.newest_of(pending, size, inputs.table("statuses"), "text")
     scored = pending.join(lexicon.scores(newest, inputs.table("trait_lexicon")), "screen_name", "left")
     outcome = F.when(F.col("facet").isNull(), "empty").otherwise("ok")
     results.write(next_batch(results.folder), scored.withColumn("outcome", outcome))
@@ -46,18 +41,21 @@ def user_scoring(spark: SparkSession, data: Data, output: Output = None) -> Data
 
 
 def custom_scorer_run(
-    spark: SparkSession, data: Data, output: Output = None, *, scorer: scoring.Scorer = scoring.dry_run_scorer
+    spark: SparkSession,
+    data: Data,
+    output: Output = None,
+    *,
+    scorer: scoring.Scorer = scoring.dry_run_scorer,
+    users_per_chunk: int = scoring.USERS_PER_CHUNK,
 ) -> DataFrame:
     """Score each member's document with a function of your own, from JSON document to JSON profile.
 
-    The keyed table ``results`` keeps every user's answer, outcome and error. A rerun calls the
-    scorer only for users who are new or whose last attempt failed.
+    The keyed table ``results`` keeps every user's answer, outcome and error. Each task saves its answers
+    in ``journal`` chunk by chunk, so after a stop, too, the scorer is called only for users who have no
+    saved answer or whose last attempt failed.
     """
-    inputs = Inputs(spark, data)
-    results = KeyedTable(Folder.for_output(spark, output) / "results", scoring.RESULT_SCHEMA, ["screen_name"])
-    documents = _pending_documents(inputs, settled=results.read().where(F.col("outcome") == "ok"))
-    results.write(next_batch(results.folder), scoring.score_documents(documents, scorer))
-    return results.read().drop("body", "error")
+    inputs, folder = Inputs(spark, data), Folder.for_output(spark, output)
+    return scoring_steps.score_members(inputs, inputs.members(), folder, scorer, users_per_chunk).drop("body", "error")
 
 
 def personality_scoring_remote(
@@ -66,33 +64,32 @@ def personality_scoring_remote(
     output: Output = None,
     *,
     service: ScoringService,
-    users_per_wave: int = 100_000,
+    users_per_chunk: int = 10,
     senders: int = 32,
     resend_failed: bool = False,
     clock: Clock | None = None,
 ) -> DataFrame:
     """Send each member's document to an outside scoring service, never twice.
 
-    A wave's users are written to ``sent`` before they go out, and what comes back is landed in
-    ``answers``, which other jobs can read as ``profile_responses``. Users whose answers were lost
-    with a stopped run or an executor are landed as ``interrupted``. They and other failures go out
-    again only with ``resend_failed``. A wave is shared among up to ``senders`` tasks. Returns all
-    landed answers without their bodies.
+    What comes back is landed in ``answers``, which other jobs can read as ``profile_responses``. Each of
+    the ``senders`` checks its set-up, then notes a few users at a time in ``journal`` before they go out.
+    After a stop or a lost executor only those can be ``interrupted``, and all who were not reached are
+    still sent. Interrupted users and other failures go out again only with ``resend_failed``. Returns
+    all landed answers without their bodies.
     """
     inputs, folder, clock = Inputs(spark, data), Folder.for_output(spark, output), clock or Clock()
-    sent = BatchTable(folder / "sent", "screen_name string")
     answers = BatchTable(folder / "answers", remote.ANSWER_SCHEMA)
-    for batch in range(next_batch(answers.folder), next_batch(sent.folder)):
-        answers.write(batch, remote.mark_interrupted(batch_folder(sent.folder, batch).read_table(), clock))
-
-    documents = _pending_documents(inputs, answers.read().where(succeeded()) if resend_failed else answers.read())
-    requests, count = materialize_counted(documents.select("screen_name", timelines.document_json().alias("document")))
-    wave = F.pmod(F.xxhash64("screen_name"), F.lit(max(math.ceil(count / users_per_wave), 1)))
-    requests = requests.withColumns({"wave": wave, "lane": F.pmod(F.hash("screen_name"), F.lit(senders))})
-    for batch, outgoing in enumerate(steps.waves(requests), start=next_batch(sent.folder)):
-        replies = remote.send_documents(outgoing, service, clock)
-        sent.write(batch, outgoing)
-        answers.write(batch, replies)
+    journal = Journal(folder / "journal/answers", remote.SEND_SCHEMA, answers, remote.as_responses)
+    journal.land()
+
+    settled = answers.read().where(succeeded()) if resend_failed else answers.read()
+    journal.call_each(
+        scoring_steps.pending_requests(inputs, inputs.members(), settled).repartition(senders, "screen_name"),
+        partial(remote.send, service, clock),
+        users_per_chunk,
+        in_doubt=partial(remote.interrupted, clock),
+        check=getattr(service, "check", None),
+    )
 
     outcome = F.when(F.col("interrupted"), "interrupted").otherwise(outcome_of("http_code"))
     return answers.read().select("response_id", "screen_name", "scored_at", "http_code", outcome.alias("outcome"))
@@ -115,3 +112,11 @@ def lexicon_service_agreement(spark: SparkSession, data: Data) -> DataFrame:
     inputs = Inputs(spark, data)
     ours = lexicon.scores(timelines.newest(inputs.table("statuses"), "text"), inputs.table("trait_lexicon"))
     return lexicon.agreement(ours, responses.facet_scores(inputs.current_responses("facets"), "screen_name"))
+
+
+def trait_marker_terms(spark: SparkSession, data: Data) -> DataFrame:
+    """Find which of all words go with high or low scores on each key facet, and which of them the lexicon lacks."""
+    inputs = Inputs(spark, data)
+    current, size = materialize_measured(inputs.current_responses("facets"), size_in_bytes())
+    newest = timelines.newest_of(current.select("screen_name"), size, inputs.table("statuses"), "text")
+    return lexicon.marker_terms(newest, responses.facet_scores(current, "screen_name"), inputs.table("trait_lexicon"))

@@ -29,6 +29,9 @@ class TimelineService(Protocol):
 class ScoringService(Protocol):
     """Turns a document into a profile tree."""
 
+    def check(self) -> None:
+        """Raise if this executor is not set up to send anything. A service may leave this out."""
+
     def profile(self, document: str) -> Answer:
         """The profile JSON for a document's JSON."""
 
@@ -67,6 +70,13 @@ class HttpScoring:
     token_variable: str | None = None
     timeout: float = 60.0
 
+    def check(self) -> None:
+        """Raise if the address is not one for HTTP or the token is missing."""
+        if urllib.parse.urlsplit(self.url).scheme not in ("http", "https"):
+            raise ValueError(f"{self.url} is not an HTTP address.")
+        if self.token_variable and not os.environ.get(self.token_variable):
+            raise LookupError(f"The executors have no token in {self.token_variable}.")
+
     def profile(self, document: str) -> Answer:
         """Post one document."""
         headers = {"Content-Type": "application/json", "Accept": "application/json"}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import io
 import json
+import os
 import sys
 import urllib.error
 import urllib.request
@@ -15,7 +16,7 @@ from pathlib import Path
 import pytest
 from pyspark import TaskContext, cloudpickle
 
-from citytraits.plans import answers, fetching, scoring, statuses
+from citytraits.plans import answers, fetching, profiles, scoring, statuses
 from citytraits.sources.services import Answer, Clock, HttpScoring, HttpTimelines
 from tests.compare import rows_of
 from tests.rows import at, flat_profile, status, write_tables
@@ -23,6 +24,7 @@ from tests.rows import at, flat_profile, status, write_tables
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PROFILE = flat_profile(0.5)
+MANY = [f"u{number}" for number in range(200)]
 
 
 @dataclass
@@ -59,13 +61,16 @@ class Scorer:
     journal: Path
     refuses: str = ""
     dies_on: str = ""
+    stops_after: int | None = None
 
     def profile(self, document: str) -> Answer:
         name = json.loads(document)["contentItems"][0]["content"]
+        if self.stops_after and self.journal.exists() and self.received().total() >= self.stops_after:
+            raise SystemExit("the run is stopped")
         with self.journal.open("a") as journal:
             journal.write(f"{name}\n")
         if name == self.dies_on and TaskContext.get().attemptNumber() == 0:
-            raise MemoryError("the task is lost")
+            os._exit(1)
         return Answer(503, None) if name == self.refuses else Answer(200, PROFILE)
 
     def received(self) -> collections.Counter:
@@ -115,7 +120,7 @@ def test_no_document_is_sent_twice_unless_failures_are_resent(spark, tmp_path):
     output, service = tmp_path / "out", Scorer(tmp_path / "journal", refuses="bob")
     scoring.personality_scoring_remote(spark, authors(tmp_path / "a", ["ann", "bob"]), output, service=service)
     data = authors(tmp_path / "b", ["ann", "bob", "cy", "di"])
-    landed = scoring.personality_scoring_remote(spark, data, output, service=service, users_per_wave=1)
+    landed = scoring.personality_scoring_remote(spark, data, output, service=service, users_per_chunk=1)
     assert rows_of(landed, "screen_name", "outcome") == [("ann", "ok"), ("bob", "error"), ("cy", "ok"), ("di", "ok")]
     assert service.received() == {"ann": 1, "bob": 1, "cy": 1, "di": 1}
 
@@ -124,13 +129,56 @@ def test_no_document_is_sent_twice_unless_failures_are_resent(spark, tmp_path):
     assert answers.profile_facets(spark, {"profile_responses": output / "answers"}).count() == 4 * 5
 
 
-def test_a_lost_task_and_a_stopped_run_send_nothing_again(spark, tmp_path):
-    output, service = tmp_path / "out", Scorer(tmp_path / "journal", dies_on="bob")
-    # An earlier run stopped after noting that ann's document goes out.
-    spark.sql("SELECT 'ann' AS screen_name").write.parquet(str(output / "sent/batch=0"))
-    landed = scoring.personality_scoring_remote(spark, authors(tmp_path / "a", ["ann", "bob"]), output, service=service)
-    assert rows_of(landed, "screen_name", "outcome") == [("ann", "interrupted"), ("bob", "interrupted")]
-    assert service.received() == {"bob": 1}
+def test_a_killed_task_leaves_only_its_chunk_in_doubt(spark, tmp_path):
+    service, data = Scorer(tmp_path / "journal", dies_on="u77"), authors(tmp_path / "a", MANY)
+    landed = scoring.personality_scoring_remote(spark, data, tmp_path / "out", service=service, senders=2)
+    outcomes = dict(rows_of(landed, "screen_name", "outcome"))
+    answered = {name for name, outcome in outcomes.items() if outcome == "ok"}
+    assert landed.count() == 200 and outcomes["u77"] == "interrupted" and len(answered) >= 190
+    assert set(service.received().values()) == {1} and answered <= set(service.received())
+
+
+def test_after_a_stop_everyone_not_reached_is_sent_and_nobody_again(spark, tmp_path):
+    data, output = authors(tmp_path / "a", MANY), tmp_path / "out"
+    stopping, service = Scorer(tmp_path / "journal", stops_after=155), Scorer(tmp_path / "journal")
+    with pytest.raises(Exception, match="the run is stopped"):
+        scoring.personality_scoring_remote(spark, data, output, service=stopping, senders=1)
+    landed = scoring.personality_scoring_remote(spark, data, output, service=service, senders=2)
+    # Each of the task's two attempts was stopped in the middle of one call.
+    assert rows_of(landed.groupBy("outcome").count()) == [("interrupted", 2), ("ok", 198)]
+    assert sorted(service.received().values()) == [1] * 198
+
+
+def test_a_missing_token_fails_the_job_and_marks_nobody(spark, tmp_path):
+    data, output = authors(tmp_path / "a", ["ann", "bob"]), tmp_path / "out"
+    unprepared = HttpScoring("https://scores.example", "UNSET_TOKEN")
+    with pytest.raises(Exception, match="no token in UNSET_TOKEN"):
+        scoring.personality_scoring_remote(spark, data, output, service=unprepared, senders=1)
+    landed = scoring.personality_scoring_remote(spark, data, output, service=Scorer(tmp_path / "journal"), senders=1)
+    assert rows_of(landed, "screen_name", "outcome") == [("ann", "ok"), ("bob", "ok")]
+
+
+def test_a_stopped_run_of_a_plugged_in_scorer_keeps_its_scores_and_goes_on_to_the_report(spark, tmp_path):
+    data, output = authors(tmp_path / "a", MANY), tmp_path / "out"
+
+    def run(service: Scorer) -> list[tuple]:
+        options = {"cities": [" RIO"], "scorer": lambda document: service.profile(document).body, "users_per_chunk": 1}
+        return rows_of(profiles.scorer_to_city_profiles(spark, data, output, **options), "n", "mean", "fixed_mean")
+
+    with pytest.raises(Exception, match="the run is stopped"):
+        run(Scorer(tmp_path / "journal", stops_after=150))
+    assert run(service := Scorer(tmp_path / "journal")) == [(200, 0.5, 0.1)] * 5
+    assert service.received() == dict.fromkeys(MANY, 1)
+    with pytest.raises(FileExistsError):
+        run(service)
+
+
+def test_a_refusal_ends_the_window_and_the_rest_get_the_next(spark, tmp_path):
+    data = write_tables(tmp_path, roster_lines=roster(["ann", "limited", "cy"]))
+    options = {"service": Timelines({"ann": 0, "cy": 0}, {"limited": 429}), "apps": ["a"], "tasks_per_app": 1}
+    calls = fetching.timeline_fetch_remote(spark, data, tmp_path / "out", clock=JumpingClock(0), **options)
+    times = calls.selectExpr("screen_name", "unix_seconds(requested_at)")
+    assert rows_of(times) == [("ann", 915), ("cy", 1830), ("limited", 915)]
 
 
 def test_the_clients_send_their_token_and_parameters(monkeypatch):
