@@ -3,7 +3,7 @@
 A user's score for a facet is the facet's weights summed over their tokens, divided by the number
 of tokens. These are not the outside service's numbers and are not on its scale.
 
-Spark broadcasts the lexicon while its files are under the broadcast threshold and shuffles beyond.
+The lexicon is measured, and broadcast while it is small, so that common words are no hot keys.
 """
 
 from __future__ import annotations
@@ -13,15 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citytraits.functions.once import computed_once
+from citytraits.execution import lookup_side, materialize
 from citytraits.functions.stats import correlation
 from citytraits.functions.text import WHOLE_TEXT, tokens
 
-ROLLING_SCHEMA = (
-    "screen_name string, facet string, n_statuses bigint, oldest_id bigint, score double,"
-    " counted array<struct<id: bigint, n_tokens: bigint, weight: double>>"
-)
-
 
 def _terms(statuses: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per token, and one per status under ``WHOLE_TEXT``; ``length`` counts the status's tokens."""
@@ -39,7 +34,7 @@ def _token_count() -> Column:
 
 def _vocabulary(lexicon: DataFrame) -> DataFrame:
     """The lexicon's terms and ``WHOLE_TEXT``."""
-    return lexicon.select("term").union(lexicon.sparkSession.range(1).select(F.lit(WHOLE_TEXT)))
+    return lookup_side(lexicon.select("term").union(lexicon.sparkSession.range(0, 1, 1, 1).select(F.lit(WHOLE_TEXT))))
 
 
 def weight_sums(statuses: DataFrame, lexicon: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -51,7 +46,7 @@ def weight_sums(statuses: DataFrame, lexicon: DataFrame, keys: Sequence[str]) ->
     weights = lexicon.where(~_is_status()).select(*facets.columns).union(facets)
     return (
         _terms(statuses, keys)
-        .join(weights, "term")
+        .join(lookup_side(weights), "term")
         .groupBy(*keys, "facet")
         .agg(
             F.count_if(_is_status()).alias("n_statuses"),
@@ -68,38 +63,6 @@ def scores(statuses: DataFrame, lexicon: DataFrame, *columns: str) -> DataFrame:
     return sums.select("screen_name", "facet", *columns, "n_statuses", "n_tokens", score)
 
 
-def roll_scores(stored: DataFrame, newest: DataFrame, lexicon: DataFrame, limit: int) -> DataFrame:
-    """Merge users' ``newest`` statuses into their ``stored`` scores, and return the rows that change.
-
-    Rows have ``ROLLING_SCHEMA``. The score is null while the counted statuses hold no token.
-    """
-    key = ["screen_name", "facet"]
-    arrived = (
-        weight_sums(newest, lexicon, ["screen_name", "id"])
-        .groupBy(*key)
-        .agg(F.collect_list(F.struct("id", "n_tokens", "weight")).alias("arrived"))
-    )
-    before = stored.select(*key, "counted", F.col("counted.id").alias("known"))
-    unknown = F.filter("arrived", lambda status: ~F.array_contains("known", status["id"]))
-    candidates = F.when(F.col("known").isNull(), F.col("arrived")).otherwise(F.concat("counted", unknown))
-
-    def total(field: str) -> Column:
-        return F.aggregate(F.col("counted")[field], F.lit(0.0), lambda so_far, value: so_far + value)
-
-    return (
-        arrived.join(before, key, "left")
-        .withColumn("counted", computed_once(F.slice(F.sort_array(candidates, asc=False), 1, limit)))
-        .where(~F.col("counted.id").eqNullSafe(F.col("known")))
-        .select(
-            *key,
-            F.size("counted").cast("bigint").alias("n_statuses"),
-            F.array_min("counted.id").alias("oldest_id"),
-            F.try_divide(total("weight"), total("n_tokens")).alias("score"),
-            "counted",
-        )
-    )
-
-
 def term_shares(newest: DataFrame, lexicon: DataFrame, *columns: str) -> DataFrame:
     """Each lexicon term's ``share`` of the tokens in a user's newest statuses.
 
@@ -161,3 +124,32 @@ def agreement(lexicon_scores: DataFrame, service_scores: DataFrame) -> DataFrame
             correlation("ours", "theirs").alias("correlation"),
         )
     )
+
+
+def marker_terms(newest: DataFrame, service_scores: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Per facet and term, the correlation of the term's share with the score, over all scored users with a token.
+
+    Users who never use a term have a share of 0. They enter through their facet's totals, not as rows.
+    """
+    counts = _terms(newest, ["screen_name"]).groupBy("screen_name", "term").agg(F.count("*").alias("uses"))
+    n_tokens = F.sum(F.when(~_is_status(), F.col("uses"))).over(Window.partitionBy("screen_name"))
+    shares = materialize(counts.select("screen_name", "term", (F.col("uses") / n_tokens).alias("share")).dropna())
+    scored = shares.join(service_scores, "screen_name")
+    facets = scored.where(_is_status()).groupBy("facet").agg(
+        F.count("*").alias("n"),
+        F.avg("score").alias("mean"),
+        F.when(F.min("score") < F.max("score"), F.count("*") * F.var_pop("score")).alias("score_squares"),
+    )
+    n_using = F.count("*")
+    share_squares = n_using * (F.var_pop("share") + F.avg("share") ** 2 * (1 - n_using / F.col("n")))
+    varies = (n_using < F.col("n")) | (F.min("share") < F.max("share"))
+    products = F.sum(F.col("share") * (F.col("score") - F.col("mean")))
+    pearson = F.when(varies, F.try_divide(products, F.sqrt(share_squares * F.col("score_squares"))))
+    return (
+        scored.where(~_is_status())
+        .join(lookup_side(facets), "facet")
+        .groupBy("facet", "term", "n", "score_squares")
+        .agg(n_using.alias("n_using"), pearson.alias("correlation"))
+        .join(lexicon, ["facet", "term"], "left")
+        .select("facet", "term", "n", "n_using", "correlation", F.col("weight").isNotNull().alias("in_lexicon"))
+    )

@@ -7,10 +7,11 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citytraits.execution import materialize
+from citytraits.execution import lookup_side, materialize
 from citytraits.functions import utc
 from citytraits.functions.once import all_computed_once
 from citytraits.functions.strict_json import Json, document, with_document
+from citytraits.operators.ordering import with_previous, with_running_sums
 
 # The schema of a message: each column with its place in the payload and its JSON type.
 MESSAGE_FIELDS = {
@@ -23,6 +24,8 @@ MESSAGE_FIELDS = {
     "lat": (".coordinates.coordinates[1]", Json.number),
 }
 POINT = ("lon", "lat")
+# Fields that are read only on request: a post's text, and the post that a delete notice names.
+_FURTHER_FIELDS = {"text": (".text", Json.string), "deleted_id": (".delete.status.id", Json.integer)}
 
 
 def screen_messages(raw: DataFrame, fields: Collection[str] = MESSAGE_FIELDS) -> DataFrame:
@@ -32,7 +35,8 @@ def screen_messages(raw: DataFrame, fields: Collection[str] = MESSAGE_FIELDS) ->
     """
     message, with_point = document("_json"), any(axis in fields for axis in POINT)
     wanted = {"screen_name", "protected", *fields, *(POINT if with_point else ())}
-    values = {name: read(message.at(path)) for name, (path, read) in MESSAGE_FIELDS.items() if name in wanted}
+    known = MESSAGE_FIELDS | _FURTHER_FIELDS
+    values = {name: read(message.at(path)) for name, (path, read) in known.items() if name in wanted}
 
     named = F.col("screen_name").isNotNull()
     invalid = ~named | F.col("protected").isNull()
@@ -48,8 +52,7 @@ def screen_messages(raw: DataFrame, fields: Collection[str] = MESSAGE_FIELDS) ->
         with_document(raw, "_json", F.col("payload"))
         .select("*", all_computed_once(**values))
         .select(
-            "seq",
-            "received_at",
+            *[name for name in raw.columns if name != "payload"],
             *[F.when(located, F.col(name)).alias(name) if name in POINT else name for name in values],
             F.when(invalid, F.col("payload")).alias("payload"),
             F.when(invalid, reason).alias("reason"),
@@ -82,13 +85,12 @@ def is_timely(tolerance_seconds: int) -> Column:
 def mark_redeliveries(messages: DataFrame) -> DataFrame:
     """Add ``redelivery``: whether an earlier message has the same id.
 
-    First deliveries are joined back by ``seq``, which is unique, so no id can become a hot key.
+    Only the few ids that came more than once are joined back.
     """
     messages = materialize(messages)
-    has_id = F.col("id").isNotNull()
-    firsts = messages.where(has_id).groupBy("id").agg(F.min("seq").alias("seq"))
-    marked = messages.join(firsts.select("seq", F.lit(True).alias("_first")), "seq", "left")
-    return marked.select(*messages.columns, (has_id & F.col("_first").isNull()).alias("redelivery"))
+    deliveries = messages.groupBy("id").agg(F.min("seq").alias("first_seq"), F.count("id").alias("n"))
+    marked = messages.join(lookup_side(deliveries.where("n > 1").drop("n")), "id", "left")
+    return marked.select(*messages.columns, F.expr("coalesce(seq > first_seq, false)").alias("redelivery"))
 
 
 def posts(messages: DataFrame, *columns: str) -> DataFrame:
@@ -133,3 +135,40 @@ def hourly_health(screened: DataFrame) -> DataFrame:
         F.count_if(~reason.isin("blank", "corrupt")).alias("n_other"),
         F.count_if(reason.isNull() & F.col("protected")).alias("n_protected"),
     )
+
+
+def account_spells(account_posts: DataFrame) -> DataFrame:
+    """Per ``user_id``, each run of consecutive posts under one screen name and privacy flag."""
+    guise = F.struct("screen_name", "protected")
+    in_order = with_previous(materialize(account_posts), ["user_id"], ["seq"], before=guise)
+    starts = (~guise.eqNullSafe(F.col("before"))).cast("int")
+    spells = materialize(
+        with_running_sums(in_order, ["user_id"], ["seq"], spell_no=starts)
+        .groupBy("user_id", "spell_no", "screen_name", "protected")
+        .agg(F.count("*").alias("n_posts"), F.min("seq").alias("from_seq"))
+    )
+    ends = spells.select("user_id", (F.col("spell_no") - 1).alias("spell_no"), F.col("from_seq").alias("to_seq"))
+    latest = spells.groupBy("user_id").agg(F.max_by("screen_name", "spell_no").alias("latest_name"))
+    return spells.join(ends, ["user_id", "spell_no"], "left").join(lookup_side(latest), "user_id")
+
+
+def posts_after_deletions(raw: DataFrame) -> DataFrame:
+    """Each post with an id, with the first delete notice for it, and with its text only if there is none.
+
+    A notice sorts before every text, so in a stream a deleted text also leaves the aggregation's state.
+    """
+    screened = screen_messages(raw, ("id", "text", "deleted_id"))
+    notice_and_post = F.array("deleted_id", F.when(F.col("reason").isNull(), F.col("id")))
+    events = screened.select("seq", "screen_name", "text", F.posexplode(notice_and_post).alias("kind", "id"))
+    is_post = F.col("kind") == 1
+    return (
+        events.where(F.col("id").isNotNull())
+        .groupBy("id")
+        .agg(
+            F.min(F.when(is_post, F.struct("seq", "screen_name"))).alias("post"),
+            F.min(F.when(~is_post, F.col("seq"))).alias("deleted_seq"),
+            F.min(F.struct("kind", "seq", F.when(is_post, F.col("text")).alias("text")))["text"].alias("text"),
+        )
+        .where(F.col("post").isNotNull())
+        .select("id", "post.*", "deleted_seq", "text")
+    )

@@ -1,4 +1,4 @@
-"""Streams that build a roster as messages arrive. Files must land in ``seq`` order."""
+"""Streams that build a roster or an archive as messages arrive. Files must land in ``seq`` order."""
 
 from __future__ import annotations
 
@@ -11,8 +11,9 @@ from citytraits.operators import collector, messages, roster
 from citytraits.plans import steps
 from citytraits.plans.inputs import Inputs
 from citytraits.sources.folders import Folder, Output, stored_by
-from citytraits.sources.stored import BatchTable, batch_folder, stored_batches
+from citytraits.sources.stored import BatchTable, KeyedTable, batch_folder, stored_batches
 from citytraits.sources.tables import Data
+from citytraits.streaming.landing import message_stream
 from citytraits.streaming.runner import CATCH_UP, Pace, Stage, run, upsert_into
 
 
@@ -28,6 +29,8 @@ def roster_collect_stream(
     admissions = BatchTable(folder / "admissions", collector.ADMISSION_SCHEMA)
     counters = BatchTable(folder / "progress", collector.PROGRESS_SCHEMA)
     fence, boxes = inputs.city_fence(), inputs.table("city_boxes")
+    if output is not None:
+        roster.check_city_names(boxes)
     capacity = quota * boxes.count()
 
     def progress_before(batch: int) -> collector.Progress:
@@ -44,10 +47,11 @@ def roster_collect_stream(
         with stored_by(hits, "city_pos") as hits_by_box:
             known = admissions.read(before=batch)
             admitted, progress = collector.collect_live(hits_by_box, boxes, quota, progress, known)
-        batch_folder(folder / "roster", batch).write_lines(roster.writable_lines(admissions.write(batch, admitted)))
+        steps.append_to_roster(admissions.write(batch, admitted), folder, batch)
         counters.write(batch, local_frame(spark, [progress], counters.schema))
 
-    run(folder, pace, Stage("collector", inputs.spread_stream("stream_messages", pace.files_per_batch), admit))
+    intake, arriving = message_stream(inputs, folder, pace)
+    run(folder, pace, *intake, Stage("collector", arriving, admit))
     return admissions.read()
 
 
@@ -62,7 +66,7 @@ def stream_first_seen_users(
     users = BatchTable(
         folder / "users", "screen_name string, city_pos bigint, city string, seq bigint, received_at timestamp"
     )
-    raw = inputs.spread_stream("stream_messages", pace.files_per_batch)
+    intake, raw = message_stream(inputs, folder, pace)
     public = messages.public(messages.valid_messages(messages.screen_messages(raw, messages.POINT)))
     # In a stream the current time is that of the micro-batch, also in a replay. The aggregation
     # emits every user whom a batch touches; the new ones are those with a single batch time.
@@ -76,5 +80,21 @@ def stream_first_seen_users(
         .where("is_new")
         .select("screen_name", "first.*")
     )
-    run(folder, pace, Stage("first_seen", newcomers, upsert_into(users), "update"))
+    run(folder, pace, *intake, Stage("first_seen", newcomers, upsert_into(users), "update"))
     return users.read()
+
+
+def stream_post_deletions(
+    spark: SparkSession, data: Data, output: Output = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep an archive of posts that honours delete notices, whether a notice comes before or after its post.
+
+    In the keyed table ``posts`` a deleted post has no text, and no redelivery brings it back. The files of
+    an earlier micro-batch still hold a text that was deleted later, until you expire them.
+    """
+    folder = Folder.for_output(spark, output)
+    schema = "id bigint, seq bigint, screen_name string, deleted_seq bigint, text string"
+    posts = KeyedTable(folder / "posts", schema, ["id"])
+    intake, raw = message_stream(Inputs(spark, data), folder, pace)
+    run(folder, pace, *intake, Stage("posts", messages.posts_after_deletions(raw), upsert_into(posts), "update"))
+    return posts.read()

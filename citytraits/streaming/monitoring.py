@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytraits import limits
-from citytraits.execution import materialize
+from citytraits.execution import lookup_side, materialize, materialize_measured
 from citytraits.functions import utc
 from citytraits.operators import calls, messages
 from citytraits.plans.inputs import Inputs
 from citytraits.sources.folders import Folder, Output
 from citytraits.sources.stored import BatchTable, KeyedTable, batch_folder
 from citytraits.sources.tables import Data
+from citytraits.streaming.landing import message_stream
 from citytraits.streaming.runner import CATCH_UP, Pace, Stage, run, upsert_into
 
 log = logging.getLogger(__name__)
@@ -44,7 +45,8 @@ def stream_message_health(
         if log.isEnabledFor(logging.INFO):
             log.info("Messages of batch %d: %s", batch, hourly.agg(*totals).first().asDict())
 
-    run(folder, pace, Stage("health", inputs.spread_stream("stream_messages", pace.files_per_batch), count))
+    intake, arriving = message_stream(inputs, folder, pace)
+    run(folder, pace, *intake, Stage("health", arriving, count))
     return counts.read().groupBy("hour_start").agg(*totals)
 
 
@@ -85,20 +87,18 @@ def stream_city_activity(
         .groupBy("city_pos", "window_start")
         .agg(F.count("post").alias("n_posts"), F.count("user").alias("n_public_users"))
     )
-    raw = inputs.spread_stream("stream_messages", pace.files_per_batch)
-    run(folder, pace, Stage("timely", raw, sort_out), Stage("activity", counts, upsert_into(activity), "update"))
+    intake, arriving = message_stream(inputs, folder, pace)
+    stages = Stage("timely", arriving, sort_out), Stage("activity", counts, upsert_into(activity), "update")
+    run(folder, pace, *intake, *stages)
     return activity.read()
 
 
-def stream_rate_windows(
-    spark: SparkSession, data: Data, output: Output = None, *, lateness_hours: int = 0, pace: Pace = CATCH_UP
-) -> DataFrame:
+def stream_rate_windows(spark: SparkSession, data: Data, output: Output = None, *, pace: Pace = CATCH_UP) -> DataFrame:
     """Watch the call budget: each app's calls in sliding 15-minute windows, with an alert above the limit.
 
     Keeps the keyed table ``rate_windows``. A call counts once however late or often it comes, so the
-    state holds every call's id. Give ``lateness_hours`` to free it and ignore calls later than that.
-    A stream would send all copies of a call to one task, so each micro-batch is first reduced to
-    its distinct ``calls``.
+    state holds every call's id. A stream would send all copies of a call to one task, so each
+    micro-batch is first reduced to its distinct ``calls``.
     """
     inputs, folder = Inputs(spark, data), Folder.for_output(spark, output)
     windows = KeyedTable(
@@ -113,8 +113,6 @@ def stream_rate_windows(
 
     raw = inputs.stream("fetch_log", pace.files_per_batch)
     arriving = landed.read_stream()
-    if lateness_hours:
-        arriving = arriving.withWatermark("requested_at", f"{lateness_hours} hours")
     counts = calls.rate_windows(arriving.dropDuplicates(["call_id", "requested_at"]), _RATE_SLIDE_SECONDS)
     run(folder, pace, Stage("calls", raw, fold_copies), Stage("rate_windows", counts, upsert_into(windows), "update"))
     return windows.read()
@@ -132,31 +130,36 @@ def stream_fetch_to_score(
 
     Keeps the keyed table ``matches``, in which a fetch appears at once and is updated if an earlier
     answer turns up, however late. A stream-stream join could do neither, and would pair all fetches
-    and answers of a busy user. Instead each micro-batch rematches the fetches that it can affect.
+    and answers of a busy user. Instead each micro-batch rematches the fetches that it can affect. Rows carry
+    their time as a number, ``second``, by which Parquet skips the stored ones that are too far from the batch.
     """
     inputs, folder = Inputs(spark, data), Folder.for_output(spark, output)
     answers = BatchTable(
-        folder / "answers", "response_id bigint, screen_name string, scored_at timestamp, http_code int"
+        folder / "answers", "response_id bigint, screen_name string, scored_at timestamp, http_code int, second bigint"
     )
     matches = KeyedTable(
         folder / "matches",
         "call_id bigint, screen_name string, requested_at timestamp, response_id bigint, scored_at timestamp,"
-        " score_code int",
-        ["screen_name", "call_id"],
+        " score_code int, second bigint",
+        ["screen_name", "second", "call_id"],
     )
     fetch_stream = calls.finished_fetches(inputs.stream("fetch_log", pace.files_per_batch))
-    answer_stream = inputs.stream("profile_responses", pace.files_per_batch).select(*answers.columns)
+    answer_stream = inputs.stream("profile_responses", pace.files_per_batch).drop("body")
 
     def rematch(batch: int, events: DataFrame) -> None:
-        events = materialize(events.distinct())
+        timed = events.distinct().withColumn("second", F.unix_seconds(F.coalesce("requested_at", "scored_at")))
+        events, first, last = materialize_measured(timed, F.min("second"), F.max("second"))
+
+        def nearby(stored: DataFrame, users: DataFrame, reach: int) -> DataFrame:
+            close = stored.where(F.col("second").between((first or 0) - reach, (last or 0) + reach))
+            return close.join(lookup_side(users.select("screen_name").distinct()), "screen_name", "left_semi")
+
         new_answers = answers.write(batch, events.where(F.col("response_id").isNotNull()))
         new_fetches = events.where(F.col("call_id").isNotNull()).select(*fetch_stream.columns)
-        old_fetches = matches.lookup(new_answers.select("screen_name"), batch).select(*fetch_stream.columns)
-        old_answers = answers.lookup(events.select("screen_name"), batch)
-        matched = calls.match_answers(
-            new_fetches.unionByName(old_fetches), new_answers.unionByName(old_answers), patience_seconds
-        )
-        matches.write(batch, matched)
+        old_fetches = nearby(matches.read(batch), new_answers, patience_seconds).select(*fetch_stream.columns)
+        all_answers = new_answers.unionByName(nearby(answers.read(batch), events, 2 * patience_seconds)).drop("second")
+        matched = calls.match_answers(new_fetches.unionByName(old_fetches), all_answers, patience_seconds)
+        matches.write(batch, matched.withColumn("second", F.unix_seconds("requested_at")))
 
     run(folder, pace, Stage("matches", fetch_stream.unionByName(answer_stream, allowMissingColumns=True), rematch))
-    return matches.read()
+    return matches.read().drop("second")

@@ -1,21 +1,28 @@
-"""Streams that keep users' scores and cities' profiles current. Files may land in any order."""
+"""Streams that keep users' scores and cities' profiles current. Files may land in any order.
+
+Each micro-batch is first reduced to a few rows per user, so that no user is a hot key. What is known of
+a user lies in Spark's state store, so a micro-batch never reads the results of those before it.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytraits import limits
 from citytraits.execution import lookup_side, materialize
 from citytraits.functions.traits import without_traits
-from citytraits.operators import lexicon, profiles, responses, timelines
+from citytraits.operators import lexicon, responses, timelines
 from citytraits.operators.ordering import latest_per_key
 from citytraits.plans import steps
 from citytraits.plans.inputs import Inputs
 from citytraits.sources.folders import Folder, Output
 from citytraits.sources.stored import BatchTable, KeyedTable, batch_folder
 from citytraits.sources.tables import Data
-from citytraits.streaming.runner import CATCH_UP, Pace, Stage, run
+from citytraits.streaming.runner import CATCH_UP, Pace, Stage, run, upsert_into
+from citytraits.streaming.state import EVENT_SCHEMA, as_events, fold_by_user
 
 _SCORES = "array<struct<facet: string, score: double>>"
 
@@ -23,55 +30,51 @@ _SCORES = "array<struct<facet: string, score: double>>"
 def user_traits_upsert(spark: SparkSession, data: Data, output: Output = None, *, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep one table of every user's present scores, merging the answers load by load as they land.
 
-    A newer answer replaces the older one whole in the keyed table ``user_traits``. The ledger
-    ``merged`` makes an answer count once in ``n_versions``, however many loads repeat it. Unusable
+    A newer answer replaces the older one whole in the keyed table ``user_traits``. An
+    answer counts once in ``n_versions``, however many loads repeat it. Unusable
     answers go to ``quarantine/responses``.
     """
     inputs, folder = Inputs(spark, data), Folder.for_output(spark, output)
-    ledger = BatchTable(folder / "merged", "response_id bigint")
-    table = KeyedTable(
-        folder / "user_traits",
-        f"screen_name string, response_id bigint, scored_at timestamp, traits {_SCORES}, n_versions bigint",
-        ["screen_name"],
-    )
-
-    def merge(batch: int, load: DataFrame) -> None:
+    answer = f"screen_name string, response_id bigint, scored_at timestamp, traits {_SCORES}"
+    loads = BatchTable(folder / "usable_answers", answer)
+    table = KeyedTable(folder / "user_traits", f"{answer}, n_versions bigint", ["screen_name"])
+
+    def sort_out(batch: int, load: DataFrame) -> None:
         quarantine = batch_folder(folder / "quarantine/responses", batch)
         usable = steps.responses_after_quarantine(responses.screen_responses(load), quarantine).distinct()
-        new = materialize(usable.join(ledger.lookup(usable.select("response_id"), batch), "response_id", "left_anti"))
-        versions = new.withColumns({"traits": F.sort_array(without_traits("facets")), "n_versions": F.lit(1)})
-        merged = latest_per_key(
-            versions.select(*table.columns).unionByName(table.lookup(new.select("screen_name"), batch)),
-            ["screen_name"],
-            responses.RESPONSE_ORDER,
-            F.sum("n_versions").alias("n_all"),
-        )
-        table.write(batch, merged.withColumn("n_versions", F.col("n_all")))
-        ledger.write(batch, new)
-
-    run(folder, pace, Stage("user_traits", inputs.spread_stream("profile_responses", pace.files_per_batch), merge))
+        loads.write(batch, usable.withColumn("traits", F.sort_array(without_traits("facets"))))
+
+    versions = loads.read_stream().dropDuplicates(["response_id"])
+    merged = latest_per_key(versions, ["screen_name"], responses.RESPONSE_ORDER, F.count("*").alias("n_versions"))
+    raw = inputs.spread_stream("profile_responses", pace.files_per_batch)
+    run(folder, pace, Stage("loads", raw, sort_out), Stage("user_traits", merged, upsert_into(table), "update"))
     return table.read()
 
 
 def stream_city_means(spark: SparkSession, data: Data, output: Output = None, *, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep city profiles current while answers stream in and rescored members replace their old values.
 
-    The stream's state holds each member's latest answer. A micro-batch upserts the members that it
-    touches into ``member_scores`` and writes the next version of ``city_means`` from that table:
-    summing afresh leaves no trace of withdrawn scores, as subtracting them would.
+    The state holds each member's latest answer. A newer one withdraws its scores and adds its own, and the
+    next version of ``city_means`` is the last one with these changes.
     """
     inputs, folder = Inputs(spark, data), Folder.for_output(spark, output)
-    scores = KeyedTable(folder / "member_scores", f"screen_name string, city string, facets {_SCORES}", ["screen_name"])
+    arrived = BatchTable(folder / "member_answers", EVENT_SCHEMA)
     means = BatchTable(folder / "city_means", "city string, facet string, n bigint, total double, mean double")
     members = materialize(inputs.members())
 
-    def refresh(batch: int, touched: DataFrame) -> None:
-        scores.write(batch, members.join(lookup_side(touched), "screen_name"))
-        means.write(batch, profiles.summarize(responses.facet_scores(scores.read(batch + 1), "city"), "city"))
+    def reduce(batch: int, load: DataFrame) -> None:
+        latest = responses.current(responses.screen_responses(load), without_traits("facets").alias("facets"))
+        order = F.array(F.unix_micros("scored_at"), "response_id").alias("order")
+        arrived.write(batch, as_events(members.join(lookup_side(latest), "screen_name"), order, "city", "facets"))
 
-    screened = responses.screen_responses(inputs.spread_stream("profile_responses", pace.files_per_batch))
-    current = responses.current(screened, without_traits("facets").alias("facets"))
-    run(folder, pace, Stage("city_means", current, refresh, "update"))
+    def refresh(batch: int, changes: DataFrame) -> None:
+        terms = materialize(changes).unionByName(means.last_batch(before=batch), allowMissingColumns=True)
+        totals = terms.groupBy("city", "facet").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+        means.write(batch, totals.where("n > 0").withColumn("mean", F.col("total") / F.col("n")))
+
+    raw = inputs.spread_stream("profile_responses", pace.files_per_batch)
+    changes = fold_by_user(arrived.read_stream(), _replace_answer, "city string, facet string, n bigint, total double")
+    run(folder, pace, Stage("member_answers", raw, reduce), Stage("city_means", changes, refresh))
     return means.last_batch()
 
 
@@ -85,17 +88,48 @@ def stream_lexicon_scores(
 ) -> DataFrame:
     """Keep every author's lexicon scores current over their newest statuses while timelines stream in.
 
-    The keyed table ``lexicon_scores`` holds, beside each score, what every counted status adds to
-    it. So a new status can push out the oldest without any text being kept or read again.
+    The state holds what each counted status adds to each facet, so a new status can push out the oldest
+    without any text being kept or read again. Changed users are upserted into ``lexicon_scores``.
     """
     inputs, folder = Inputs(spark, data), Folder.for_output(spark, output)
-    weights = inputs.table("trait_lexicon")
-    table = KeyedTable(folder / "lexicon_scores", lexicon.ROLLING_SCHEMA, ["screen_name", "facet"])
-
-    def rescore(batch: int, statuses: DataFrame) -> None:
-        stored = table.lookup(statuses.select("screen_name"), batch)
-        arrived = timelines.newest(statuses, "text", limit=newest)
-        table.write(batch, lexicon.roll_scores(stored, arrived, weights, newest))
-
-    run(folder, pace, Stage("lexicon_scores", inputs.stream("statuses", pace.files_per_batch), rescore))
-    return table.read().where(F.col("score").isNotNull()).drop("counted")
+    weights, scores = inputs.table("trait_lexicon"), "facet string, n_statuses bigint, oldest_id bigint, score double"
+    arrived = BatchTable(folder / "status_weights", EVENT_SCHEMA)
+    table = KeyedTable(folder / "lexicon_scores", f"screen_name string, {scores}", ["screen_name", "facet"])
+
+    def reduce(batch: int, statuses: DataFrame) -> None:
+        sums = lexicon.weight_sums(timelines.newest(statuses, "text", limit=newest), weights, ["screen_name", "id"])
+        by_facet = F.map_from_entries(F.collect_list(F.struct("facet", "weight"))).alias("weights")
+        counted = sums.groupBy("screen_name", "id", "n_tokens").agg(by_facet)
+        users = counted.groupBy("screen_name").agg(F.collect_list(F.struct("id", "n_tokens", "weights")).alias("new"))
+        arrived.write(batch, as_events(users, "new"))
+
+    raw = inputs.stream("statuses", pace.files_per_batch)
+    changed = fold_by_user(arrived.read_stream(), partial(_roll_statuses, limit=newest), scores)
+    run(folder, pace, Stage("status_weights", raw, reduce), Stage("lexicon_scores", changed, upsert_into(table)))
+    return table.read().where(F.col("score").isNotNull())
+
+
+def _replace_answer(old: dict | None, answers: list[dict]) -> tuple[dict, list[dict]]:
+    new = max(filter(None, [old, *answers]), key=lambda answer: answer["order"])
+    signed = [] if new is old else [(1, new), *([(-1, old)] if old else [])]
+    return new, [
+        {"city": answer["city"], "facet": facet["facet"], "n": sign, "total": sign * float(facet["score"])}
+        for sign, answer in signed
+        for facet in answer["facets"]
+    ]
+
+
+def _roll_statuses(counted: list[dict] | None, loads: list[dict], limit: int) -> tuple[list[dict], list[dict]]:
+    """The score is null while the counted statuses hold no token."""
+    by_id = {status["id"]: status for some in [*(load["new"] for load in loads), counted or []] for status in some}
+    newest = [by_id[status_id] for status_id in sorted(by_id)[-limit:]]
+    n_tokens = sum(status["n_tokens"] for status in newest)
+    return newest, [
+        {
+            "facet": facet,
+            "n_statuses": len(newest),
+            "oldest_id": newest[0]["id"],
+            "score": sum(float(one["weights"].get(facet, 0)) for one in newest) / n_tokens if n_tokens else None,
+        }
+        for facet in (newest[-1]["weights"] if newest != counted else ())
+    ]

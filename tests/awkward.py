@@ -78,7 +78,13 @@ def _messages(rng: random.Random) -> list[tuple]:
             created_at=rng.choice([posted] * 9 + ["2024-02-30T00:00:00Z", 5]),
         )
         rows.append((seq, at(seconds), rng.choice(broken) if rng.random() < 0.1 else payload))
-    return rng.sample(rows, len(rows))
+    # Delete notices before and after their posts, twice for some, and for no post at all.
+    deleted = [_BIG, _BIG + 1497, _BIG + 1494, _BIG + 6, str(_BIG + 12), _BIG + 9, _BIG, 5]
+    notices = [
+        (seq, at(700 * seq // 3), json.dumps({"delete": {"status": {"id": post_id}}}))
+        for seq, post_id in zip(range(1, 1500, 210), deleted, strict=True)
+    ]
+    return rng.sample(rows, len(rows)) + notices
 
 
 def _roster(rng: random.Random) -> list[tuple]:

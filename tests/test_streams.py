@@ -14,7 +14,7 @@ from citytraits.streaming.monitoring import stream_message_health, stream_rate_w
 from citytraits.streaming.runner import Pace
 from tests import awkward
 from tests.compare import assert_matches_sql, duck_rows, rows_of
-from tests.rows import arrivals, at, land, message, write_file
+from tests.rows import arrivals, at, land, message, status, write_file
 from tests.runs import JOBS, selected_jobs
 
 STREAMS = sorted(name for name, job in JOBS.items() if job.__module__.startswith("citytraits.streaming"))
@@ -82,14 +82,26 @@ def test_unusable_answers_are_quarantined(spark, resumed, job):
     assert rows_of(quarantined) == duck_rows(folder, "usable_answers", query)
 
 
-def test_a_lateness_bound_ignores_only_the_calls_beyond_it(spark, tmp_path):
-    for hours in ([10], [10, 9, 1]):
+def test_a_call_counts_once_however_late_it_comes(spark, tmp_path):
+    for hours in ([900], [900, 899, 1]):
         land(tmp_path, "fetch_log", [(hour, "ann", "app", at(3600 * hour), 1, 200) for hour in hours])
-        windows = stream_rate_windows(spark, tmp_path, tmp_path / "out", lateness_hours=2)
-    starts = [at(3600 * hour - back) for hour in (9, 10) for back in (600, 300, 0)]
+        windows = stream_rate_windows(spark, tmp_path, tmp_path / "out")
+    starts = [at(3600 * hour - back) for hour in (1, 899, 900) for back in (600, 300, 0)]
     assert rows_of(windows, "window_start", "n_calls") == [(start, 1) for start in starts]
 
 
+def test_a_micro_batch_needs_none_of_the_rows_that_earlier_ones_stored(spark, tmp_path):
+    write_file(tmp_path / "trait_lexicon.parquet", "trait_lexicon", [("calm", "Poise", 3.0)])
+    land(tmp_path, "statuses", [status(1, "ann", "calm calm"), status(2, "ann", "calm"), status(3, "bob", "calm")])
+    JOBS["stream_lexicon_scores"](spark, tmp_path, tmp_path / "out", newest=2)
+    # Deliberately corrupted, so that reading any of them would fail.
+    for stored in (tmp_path / "out").glob("*/batch=0/*.parquet"):
+        stored.write_bytes(b"unreadable")
+    land(tmp_path, "statuses", [status(4, "ann", "rough sea"), status(3, "bob", "calm")])
+    JOBS["stream_lexicon_scores"](spark, tmp_path, tmp_path / "out", newest=2)
+    assert rows_of(spark.read.parquet(str(tmp_path / "out/lexicon_scores/batch=1"))) == [("ann", "Poise", 2, 2, 1.0)]
+
+
 def test_a_file_with_an_old_time_stamp_is_still_read(spark, tmp_path):
     land(tmp_path, "stream_messages", arrivals([None]))
     stream_message_health(spark, tmp_path, tmp_path / "out")
