@@ -145,6 +145,8 @@ def _add_setting(command: argparse.ArgumentParser, parameter: inspect.Parameter)
             command.add_argument("--token-variable", metavar="NAME", help="the executors' variable with the token")
         case "apps":
             command.add_argument(option, nargs="+", required=True, help="the callers, each with its own rate limit")
+        case "cities":
+            command.add_argument("--city", dest="cities", nargs="+", action="extend", default=[], metavar="NAME")
         case "scorer":
             command.add_argument(option, type=pkgutil.resolve_name, default=default, metavar="MODULE:FUNCTION")
         case _ if isinstance(default, bool):

@@ -42,6 +42,21 @@ def run_means(selected: DataFrame, scores: DataFrame, divisor: int, *keys: str)
     )
 
 
+def scorer_means(users: DataFrame, selected: DataFrame, divisor: int) -> DataFrame:
+    """Profiles from every member's ``outcome`` and ``traits``; only the ``selected`` count toward ``fixed_mean``."""
+    sizes = users.groupBy("city").agg(
+        F.count("*").alias("n_members"), F.count_if(F.col("outcome") == "error").alias("n_failed")
+    )
+    fixed_mean = F.sum(F.when(F.col("selected"), F.col("score")).otherwise(0.0)) / divisor
+    means = (
+        users.join(selected.select("screen_name", F.lit(True).alias("selected")), "screen_name", "left")
+        .select("city", "selected", F.inline("traits"))
+        .groupBy("city", "facet")
+        .agg(F.count("*").alias("n"), F.avg("score").alias("mean"), fixed_mean.alias("fixed_mean"))
+    )
+    return means.join(sizes, "city").select("city", "facet", "n_members", "n_failed", "n", "mean", "fixed_mean")
+
+
 def as_maps(means: DataFrame, *keys: str) -> DataFrame:
     """One row per key, with ``traits``: a map from facet to mean in facet order."""
     entries = F.sort_array(F.collect_list(F.struct("facet", "mean")))

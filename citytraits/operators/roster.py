@@ -19,15 +19,23 @@ def roster_line() -> Column:
     return F.concat_ws(",", "number", "city", "screen_name")
 
 
-def writable_lines(users: DataFrame) -> DataFrame:
-    """The users' roster lines, for a text file.
+def unwritable_reason() -> Column:
+    """Why a user cannot have a roster line, ``bad_name`` or ``bad_city``; null if they can.
 
     The format has no quoting. A name that is empty or padded, or that holds a comma or a line
-    break, would be read back as somebody else. A user with such a name or city stays in the tables
-    but gets no line.
+    break, would be read back as somebody else.
     """
-    readable = F.col("screen_name").rlike(_FIELD) & F.trim("city").rlike(_FIELD)
-    return users.where(readable).select(roster_line().alias("line"))
+    return F.when(~F.col("screen_name").rlike(_FIELD), "bad_name").when(~_writable_city(), "bad_city")
+
+
+def check_city_names(boxes: DataFrame) -> None:
+    """Raise ``ValueError`` if no roster line could name one of the cities."""
+    if unwritable := boxes.where(~_writable_city()).first():
+        raise ValueError(f"A roster line cannot name the city {unwritable.city!r}; rename it in the gazetteer.")
+
+
+def _writable_city() -> Column:
+    return F.coalesce(F.trim("city").rlike(_FIELD), F.lit(False))
 
 
 def screen_lines(lines: DataFrame) -> DataFrame:

@@ -11,10 +11,17 @@ from citytraits.operators import collector, roster
 from citytraits.plans import steps
 from citytraits.plans.inputs import Inputs
 from citytraits.sources.folders import Folder, Output, stored_by
-from citytraits.sources.stored import batch_folder, next_batch
+from citytraits.sources.stored import next_batch
 from citytraits.sources.tables import Data, read_table
 
 
+def _roster_folder(inputs: Inputs, output: Output, **settings: object) -> Folder:
+    """The folder of a collection. If its roster is to be kept, the gazetteer's names must fit a roster line."""
+    if output is not None:
+        roster.check_city_names(inputs.table("city_boxes"))
+    return inputs.output(output, "stream_messages", "city_boxes", **settings)
+
+
 def roster_collect(
     spark: SparkSession, data: Data, output: Output = None, *, quota: int = limits.CITY_QUOTA
 ) -> DataFrame:
@@ -22,9 +29,11 @@ def roster_collect(
 
     One box is open at a time and sees only the messages after the previous one closed; a box that
     never fills keeps the later ones shut. ``number`` counts all messages seen in open boxes.
-    Writes ``quarantine/messages``, ``admissions`` and the text folder ``roster``.
+    Writes ``quarantine/messages``, ``admissions`` and the text folder ``roster``. A user whose
+    name cannot stand in a line goes to ``quarantine/roster_users`` instead.
     """
-    inputs, folder = Inputs(spark, data), Folder.for_output(spark, output)
+    inputs = Inputs(spark, data)
+    folder = _roster_folder(inputs, output, mode="live", quota=quota)
 
     def admit() -> DataFrame:
         raw, quarantine = inputs.spread_table("stream_messages"), folder / "quarantine/messages"
@@ -32,7 +41,7 @@ def roster_collect(
             return collector.collect_live(hits, inputs.table("city_boxes"), quota)[0]
 
     admissions = (folder / "admissions").stage(admit)
-    batch_folder(folder / "roster", 0).write_lines(roster.writable_lines(admissions))
+    steps.append_to_roster(admissions, folder, 0)
     return admissions
 
 
@@ -43,14 +52,15 @@ def roster_replay(
 
     Writes ``admissions`` and the text folder ``roster``.
     """
-    inputs, folder = Inputs(spark, data), Folder.for_output(spark, output)
+    inputs = Inputs(spark, data)
+    folder = _roster_folder(inputs, output, mode="replay", quota=quota)
 
     def admit() -> DataFrame:
         hits = inputs.city_fence().hits(inputs.messages("seq", "screen_name", "protected", "lon", "lat"))
         return collector.collect_from_archive(materialize(hits.drop("lon", "lat")), inputs.table("city_boxes"), quota)
 
     admissions = (folder / "admissions").stage(admit)
-    batch_folder(folder / "roster", 0).write_lines(roster.writable_lines(admissions))
+    steps.append_to_roster(admissions, folder, 0)
     return admissions
 
 
@@ -60,8 +70,9 @@ def roster_append(spark: SparkSession, data: Data, output: Output = None) -> Dat
     The existing roster is ``roster_lines`` together with the text folder ``roster`` in the output.
     Only the new users' lines are appended there, so a rerun finds nobody new. Returns all users.
     """
-    inputs, appended = Inputs(spark, data), Folder.for_output(spark, output) / "roster"
-    text = inputs.spread_table("roster_lines")
+    inputs = Inputs(spark, data)
+    folder = _roster_folder(inputs, output)
+    text, appended = inputs.spread_table("roster_lines"), folder / "roster"
     if appended.exists():
         text = text.union(read_table(spark, {"roster_lines": appended.path}, "roster_lines"))
     lines = roster.valid_lines(roster.screen_lines(text))
@@ -71,9 +82,11 @@ def roster_append(spark: SparkSession, data: Data, output: Output = None) -> Dat
     located = inputs.city_fence("city").first_hits(inputs.messages("seq", "screen_name", "protected", "lon", "lat"))
     observed = materialize(located.select("seq", "screen_name", "protected", "city"))
     added = materialize(collector.newcomers(observed, members, last_number))
-    new_lines = roster.writable_lines(added)
-    if not new_lines.isEmpty():
-        batch_folder(appended, next_batch(appended)).write_lines(new_lines)
+    unrecorded, set_aside = added, folder / "quarantine/roster_users"
+    if set_aside.exists():
+        unrecorded = added.join(set_aside.read_table(), "screen_name", "left_anti")
+    if not unrecorded.isEmpty():
+        steps.append_to_roster(unrecorded, folder, next_batch(appended))
     known = members.drop("highest").withColumn("is_new", F.lit(False))
     return known.unionByName(added.withColumn("is_new", F.lit(True)))
 
@@ -86,12 +99,13 @@ def roster_random_sample(
     A user is a candidate of the first box that they ever post in. Writes ``sample`` and the text
     folder ``roster``.
     """
-    inputs, folder = Inputs(spark, data), Folder.for_output(spark, output)
+    inputs = Inputs(spark, data)
+    folder = _roster_folder(inputs, output, mode="sample", quota=quota, seed=seed)
     sample = (folder / "sample").stage(
         lambda: collector.random_sample(inputs.city_fence().hits(inputs.public_points()), quota, seed)
     )
     named = sample.join(inputs.table("city_boxes"), "city_pos")
-    batch_folder(folder / "roster", 0).write_lines(roster.writable_lines(named))
+    steps.append_to_roster(named, folder, 0)
     return sample.select("screen_name", "city_pos", "n_candidates")
 
 

@@ -11,17 +11,34 @@ from citytraits.operators import messages
 from citytraits.plans.inputs import Inputs
 from citytraits.sources.folders import Folder, Output
 from citytraits.sources.tables import Data
+from citytraits.streaming.landing import LineLanding
+from citytraits.streaming.runner import CATCH_UP, Pace, run
 
 log = logging.getLogger(__name__)
 
 
+def raw_lines_ingest(spark: SparkSession, data: Data, output: Output = None, *, pace: Pace = CATCH_UP) -> DataFrame:
+    """Number the lines of raw capture files, one JSON message each, and land them for the collector.
+
+    The files are given as ``stream_messages`` and are numbered in the order of their names. Valid lines go
+    to ``messages``, which other jobs can read as ``stream_messages``, in batch or as a stream; the others
+    go unchanged to ``quarantine/lines``. A rerun lands only new files, and numbers them on from the last.
+    Returns every line so far with its verdict.
+    """
+    folder = Folder.for_output(spark, output)
+    landing = LineLanding(folder)
+    run(folder, pace, landing.stage(data, pace))
+    return landing.verdicts()
+
+
 def messages_parsed(spark: SparkSession, data: Data, output: Output = None) -> DataFrame:
     """Parse the usable stream messages into a typed table and mark redeliveries.
 
     Writes ``messages``, which other jobs can read as ``parsed_messages`` instead of parsing again.
     """
-    valid = Inputs(spark, data).messages("seq", "received_at", *messages.MESSAGE_FIELDS)
-    return (Folder.for_output(spark, output) / "messages").stage(lambda: messages.mark_redeliveries(valid))
+    inputs = Inputs(spark, data)
+    valid = inputs.messages("seq", "received_at", *messages.MESSAGE_FIELDS)
+    return (inputs.output(output, "stream_messages") / "messages").stage(lambda: messages.mark_redeliveries(valid))
 
 
 def messages_quarantined(spark: SparkSession, data: Data, output: Output = None) -> DataFrame:
@@ -29,8 +46,9 @@ def messages_quarantined(spark: SparkSession, data: Data, output: Output = None)
 
     Writes ``quarantine/messages`` and the count per reason to ``quarantine/message_counts``.
     """
-    quarantine = Folder.for_output(spark, output) / "quarantine"
-    invalid = (quarantine / "messages").write_table(messages.invalid_messages(Inputs(spark, data).screened_messages()))
+    inputs = Inputs(spark, data)
+    quarantine = inputs.output(output, "stream_messages") / "quarantine"
+    invalid = (quarantine / "messages").write_table(messages.invalid_messages(inputs.screened_messages()))
     counts = (quarantine / "message_counts").write_table(invalid.groupBy("reason").count())
     if log.isEnabledFor(logging.INFO):
         log.info("Quarantined messages: %s", dict(counts.collect()))
@@ -49,3 +67,9 @@ def geofence_hits(spark: SparkSession, data: Data) -> DataFrame:
 def public_users(spark: SparkSession, data: Data) -> DataFrame:
     """List the users who have posted in public, with their activity and their present privacy flag."""
     return messages.public_user_activity(Inputs(spark, data).posts("seq", "screen_name", "protected"))
+
+
+def account_history(spark: SparkSession, data: Data) -> DataFrame:
+    """Trace each account's screen names and privacy flag, to find users counted twice or under an old name."""
+    posts = Inputs(spark, data).posts("user_id", "seq", "screen_name", "protected")
+    return messages.account_spells(posts.where(F.col("user_id").isNotNull()))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytraits import limits
-from citytraits.execution import materialize, materialize_counted
+from citytraits.execution import materialize, materialize_measured, size_in_bytes
 from citytraits.functions.traits import trait_scores
 from citytraits.operators import (
     lexicon,
@@ -18,19 +19,28 @@ from citytraits.operators import (
     reliability,
     responses,
     roster,
+    scoring,
     sketches,
     timelines,
     writing,
 )
 from citytraits.operators.ordering import first_per_key
-from citytraits.plans import collection, rosters, steps
+from citytraits.plans import collection, scoring_steps, steps
 from citytraits.plans.inputs import Inputs
 from citytraits.sources.folders import Folder, Output
-from citytraits.sources.tables import Data, has_own_path
+from citytraits.sources.members import MemberTable
+from citytraits.sources.tables import Data, has_own_path, table_path
 
 log = logging.getLogger(__name__)
 
 
+def _unwritten_report(folder: Folder) -> Folder:
+    report = folder / "profiles"
+    if report.exists():
+        raise FileExistsError(f"{report.path} exists; a report is never overwritten.")
+    return report
+
+
 def city_profile_report(
     spark: SparkSession,
     data: Data,
@@ -47,14 +57,13 @@ def city_profile_report(
     one text file with a line per city, which must not exist yet; ``left_out``, the counts by cause;
     and the quarantine tables.
     """
-    inputs, folder = Inputs(spark, data), Folder.for_output(spark, output)
-    report = folder / "profiles"
-    if report.exists():
-        raise FileExistsError(f"{report.path} exists; a report is never overwritten.")
+    inputs, settings = Inputs(spark, data), {"batch_size": batch_size, "batches": batches}
+    folder = inputs.output(output, "roster_lines", "fetch_log", "profile_responses", **settings)
+    report = _unwritten_report(folder)
     log.info("City report started at %s", datetime.datetime.now(datetime.UTC).isoformat(timespec="seconds"))
 
     if not has_own_path(data, "members"):
-        rosters.roster_rejects(spark, data, folder.path)
+        steps.quarantine_roster_lines(inputs, folder)
     answers = steps.responses_after_quarantine(inputs.screened_responses(), folder / "quarantine/responses")
     selected = roster.first_batches(inputs.members(), batch_size, batches)
     current = responses.current(answers, "facets")
@@ -81,13 +90,13 @@ def messages_to_city_profiles(
     Writes what ``roster_collect`` does, then ``user_scores``, ``city_means`` and the one-file report
     ``profiles``. A restart keeps the stages that are finished.
     """
-    inputs, folder = Inputs(spark, data), Folder.for_output(spark, output)
-    admissions = collection.roster_collect(spark, data, folder.path, quota=quota)
+    inputs, admissions = Inputs(spark, data), collection.roster_collect(spark, data, output, quota=quota)
+    folder = inputs.output(output, "statuses", "trait_lexicon", report="lexicon", users_per_city=users_per_city)
     earliest = first_per_key(admissions, ["city_pos"], ["seq"], users_per_city)
-    selected, n_selected = materialize_counted(earliest.select("screen_name", "city_pos", "city"))
+    selected, size = materialize_measured(earliest.select("screen_name", "city_pos", "city"), size_in_bytes())
 
     def score() -> DataFrame:
-        newest = timelines.newest_of(selected, n_selected, inputs.table("statuses"), "text")
+        newest = timelines.newest_of(selected, size, inputs.table("statuses"), "text")
         return lexicon.scores(newest, inputs.table("trait_lexicon"), "city_pos", "city")
 
     scores = (folder / "user_scores").stage(score)
@@ -96,13 +105,46 @@ def messages_to_city_profiles(
     return means.select("city_pos", "facet", "city", "n_selected", "n", "mean", "fixed_mean")
 
 
+def scorer_to_city_profiles(
+    spark: SparkSession,
+    data: Data,
+    output: Output = None,
+    *,
+    cities: Sequence[str] = (),
+    scorer: scoring.Scorer = scoring.dry_run_scorer,
+    users_per_chunk: int = scoring.USERS_PER_CHUNK,
+) -> DataFrame:
+    """The main job for chosen cities: from the roster, through a scorer of your own, to one profile file.
+
+    Only the ``cities``, by default those of the gazetteer, are read from the stored roster: the input
+    ``members``, or else one that is first stored in the output. ``mean`` is over all scored members, and
+    ``fixed_mean`` divides the scores of a city's first six batches by the quota. Answers are kept in
+    ``results`` as by ``custom_scorer_run``, so a restart scores only the rest. ``profiles`` must not exist yet.
+    """
+    inputs = Inputs(spark, data)
+    folder = inputs.output(output, "roster_lines")
+    report = _unwritten_report(folder)
+    if has_own_path(data, "members"):
+        stored = MemberTable(Folder(spark, table_path(data, "members")))
+    else:
+        stored = steps.store_members(inputs, folder)
+    chosen = set(cities or (row.city for row in inputs.table("city_boxes").select("city").collect()))
+    members = stored.read(*chosen).where(F.lit(bool(chosen)))
+    results = scoring_steps.score_members(inputs, members, folder, scorer, users_per_chunk)
+    users = members.join(results.select("screen_name", "outcome", "traits"), "screen_name", "left")
+    means = materialize(profiles.scorer_means(users, roster.first_batches(members), limits.CITY_QUOTA))
+    report.write_lines(profiles.report_lines(means, "city"))
+    return means
+
+
 def city_trait_means(spark: SparkSession, data: Data, output: Output = None) -> DataFrame:
     """Average the key facets per city over the whole roster, with their spread and range.
 
     Writes ``city_means`` and ``city_profiles``, which has one facet-to-mean map per city.
     """
-    folder = Folder.for_output(spark, output)
-    means = (folder / "city_means").write_table(profiles.summarize(Inputs(spark, data).member_scores(), "city"))
+    inputs = Inputs(spark, data)
+    folder = inputs.output(output, "roster_lines", "profile_responses", report="service")
+    means = (folder / "city_means").write_table(profiles.summarize(inputs.member_scores(), "city"))
     (folder / "city_profiles").write_table(profiles.as_maps(means, "city"))
     return means
 

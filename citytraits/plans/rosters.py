@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytraits import limits
 from citytraits.execution import materialize
 from citytraits.operators import progress, responses, roster
+from citytraits.plans import steps
 from citytraits.plans.inputs import Inputs
 from citytraits.sources.folders import Folder, Output
 from citytraits.sources.members import MemberTable
 from citytraits.sources.stored import BatchTable, batch_folder, next_batch
 from citytraits.sources.tables import Data
 
-
-def _listed_members(inputs: Inputs) -> DataFrame:
-    return roster.members(roster.valid_lines(inputs.screened_lines()), F.count("*").alias("n_lines"))
+log = logging.getLogger(__name__)
 
 
 def roster_members(spark: SparkSession, data: Data, output: Output = None) -> DataFrame:
@@ -24,11 +25,10 @@ def roster_members(spark: SparkSession, data: Data, output: Output = None) -> Da
 
     A user on several lines keeps the lowest by number and city. Writes ``quarantine/roster_lines``
     and the first version of ``members``, which other jobs can read in place of the roster text, and
-    ``MemberTable`` for one city alone.
+    ``MemberTable`` for one city alone. Returns the present version, so without users who were swept since.
     """
-    folder = Folder.for_output(spark, output)
-    roster_rejects(spark, data, folder.path)
-    return MemberTable(folder / "members").write(0, _listed_members(Inputs(spark, data)))
+    inputs = Inputs(spark, data)
+    return steps.store_members(inputs, inputs.output(output, "roster_lines")).read()
 
 
 def roster_rejects(spark: SparkSession, data: Data, output: Output = None) -> DataFrame:
@@ -36,8 +36,8 @@ def roster_rejects(spark: SparkSession, data: Data, output: Output = None) -> Da
 
     Writes ``quarantine/roster_lines``.
     """
-    rejects = roster.invalid_lines(Inputs(spark, data).screened_lines())
-    return (Folder.for_output(spark, output) / "quarantine/roster_lines").write_table(rejects)
+    inputs = Inputs(spark, data)
+    return steps.quarantine_roster_lines(inputs, inputs.output(output, "roster_lines"))
 
 
 def roster_conflicts(spark: SparkSession, data: Data) -> DataFrame:
@@ -50,11 +50,13 @@ def roster_privacy_sweep(spark: SparkSession, data: Data, output: Output = None)
 
     The stored roster is the last version of ``members`` in the output, or else ``roster_lines``.
     A sweep that finds somebody to remove writes ``removals`` and the next version of ``members``.
+    No job reads the older versions again, but their files stay until you expire them.
     Returns the verdict on every member of ``roster_lines``.
     """
-    inputs, folder = Inputs(spark, data), Folder.for_output(spark, output)
+    inputs = Inputs(spark, data)
+    folder = inputs.output(output, "roster_lines")
     posts = inputs.posts("seq", "screen_name", "protected")
-    verdicts = materialize(progress.privacy_verdicts(_listed_members(inputs), posts, inputs.table("fetch_log")))
+    verdicts = materialize(progress.privacy_verdicts(inputs.listed_members(), posts, inputs.table("fetch_log")))
     unwanted = verdicts.where(F.col("verdict") != "keep").select("screen_name", "verdict")
 
     table = MemberTable(folder / "members")
@@ -64,6 +66,8 @@ def roster_privacy_sweep(spark: SparkSession, data: Data, output: Output = None)
     if version == 0 or not removals.isEmpty():
         removals = batch_folder(folder / "removals", version).write_table(removals)
         table.write(version, stored.join(removals, "screen_name", "left_anti"))
+        if version:
+            log.warning("The versions before %s still hold removed users; expire them.", table.present().path)
     return verdicts.select("screen_name", "city", "verdict")
 
 
@@ -91,7 +95,8 @@ def request_schedule(
         raise ValueError(f"A batch of {batch_size} users needs more than the {limits.RATE_LIMIT} calls of a window.")
     inputs = Inputs(spark, data)
     plan = roster.schedule(inputs.members(), inputs.table("city_boxes"), batch_size, batches)
-    return (Folder.for_output(spark, output) / "schedule").write_table(plan)
+    folder = inputs.output(output, "roster_lines", "city_boxes", batch_size=batch_size, batches=batches)
+    return (folder / "schedule").write_table(plan)
 
 
 def scoring_resume(

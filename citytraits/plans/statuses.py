@@ -38,8 +38,9 @@ def statuses_upsert(spark: SparkSession, data: Data, output: Output = None) -> D
     """Merge fetched pages into the stored statuses by id; the last fetched version wins.
 
     The keyed table ``statuses`` in the output is started from the input of that name. A merge adds
-    only the rows that it changes, all at once. Returns the whole table with each row's
-    ``merge_action`` in this run. Rejects go to ``quarantine/pages``.
+    only the rows that it changes, all at once, and jobs that are given the table as ``statuses`` see each id's
+    last version alone. Returns the whole table with each row's ``merge_action`` in this run.
+    Rejects go to ``quarantine/pages``.
     """
     inputs, folder = Inputs(spark, data), Folder.for_output(spark, output)
     table = KeyedTable(folder / "statuses", SCHEMAS["statuses"], ["id"])
@@ -75,10 +76,11 @@ def user_documents(spark: SparkSession, data: Data, output: Output = None) -> Da
 
     Writes the text folder ``documents``, one line of JSON per user.
     """
-    newest = timelines.newest(Inputs(spark, data).table("statuses"), *timelines.ITEM_COLUMNS)
+    inputs = Inputs(spark, data)
+    newest = timelines.newest(inputs.table("statuses"), *timelines.ITEM_COLUMNS)
     documents = materialize(timelines.documents(newest))
     lines = documents.select(timelines.document_json("screen_name"))
-    (Folder.for_output(spark, output) / "documents").write_lines(lines)
+    (inputs.output(output, "statuses") / "documents").write_lines(lines)
     return documents
 
 

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citytraits.execution import materialize, spread_by
-from citytraits.operators import messages, responses
+from citytraits.execution import materialize
+from citytraits.operators import messages, responses, roster
 from citytraits.operators.geofence import Geofence
+from citytraits.plans.inputs import Inputs
 from citytraits.sources.folders import Folder, stored_by
+from citytraits.sources.members import MemberTable
+from citytraits.sources.stored import batch_folder
+
+log = logging.getLogger(__name__)
 
 
 def hits_after_quarantine(raw: DataFrame, fence: Geofence, quarantine: Folder) -> DataFrame:
@@ -24,9 +30,32 @@ def hits_after_quarantine(raw: DataFrame, fence: Geofence, quarantine: Folder) -
     return hits.select("city_pos", "seq", "screen_name", "protected").hint("rebalance", "city_pos")
 
 
+def append_to_roster(users: DataFrame, folder: Folder, batch: int) -> None:
+    """Give each of the stored ``users`` a line in ``roster``, or else a row in ``quarantine/roster_users``."""
+    judged = users.select("number", "city", "screen_name", roster.unwritable_reason().alias("reason"))
+    if not (unwritable := judged.where("reason IS NOT NULL")).isEmpty():
+        set_aside = batch_folder(folder / "quarantine/roster_users", batch).write_table(unwritable)
+        log.warning("%d admitted users cannot have a roster line and were quarantined.", set_aside.count())
+    batch_folder(folder / "roster", batch).write_lines(judged.where("reason IS NULL").select(roster.roster_line()))
+
+
+def quarantine_roster_lines(inputs: Inputs, folder: Folder) -> DataFrame:
+    """Store and return the malformed roster lines."""
+    return (folder / "quarantine/roster_lines").write_table(roster.invalid_lines(inputs.screened_lines()))
+
+
+def store_members(inputs: Inputs, folder: Folder) -> MemberTable:
+    """The folder's table ``members``, started from the roster text if there is none yet."""
+    table = MemberTable(folder / "members")
+    quarantine_roster_lines(inputs, folder)
+    if not table.present().is_published():
+        table.write(0, inputs.listed_members())
+    return table
+
+
 def waves(work: DataFrame) -> Iterator[DataFrame]:
-    """Store the work once, each ``wave`` in files by ``lane``, and hand it out one wave after another."""
-    with stored_by(spread_by(work, "wave", "lane"), "wave") as stored:
+    """Store the work once, by ``wave``, and hand it out one wave after another."""
+    with stored_by(work.hint("rebalance", "wave"), "wave") as stored:
         for row in sorted(stored.select("wave").distinct().collect()):
             yield stored.where(F.col("wave") == row.wave).drop("wave")
 

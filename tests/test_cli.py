@@ -8,7 +8,7 @@ import pytest
 
 from citytraits import cli
 from tests.compare import rows_of
-from tests.rows import KEY_FACETS, arrivals, at, flat_profile, message, text_lines, write_tables, written
+from tests.rows import KEY_FACETS, arrivals, at, flat_profile, message, status, text_lines, write_tables, written
 
 
 @pytest.fixture
@@ -49,6 +49,19 @@ def test_a_collected_roster_feeds_the_report(command, tmp_path, capsys):
     assert "never overwritten" in capsys.readouterr().err
 
 
+def test_chosen_cities_go_from_the_roster_through_a_scorer_to_one_file(spark, command, tmp_path):
+    lines = [("run.txt", line) for line in ("1,Rio,ann", "2,Rio,brief", "3,Rio,silent", "4,Zug,bob")]
+    authors = ["ann"] * 3 + ["bob"] * 3 + ["brief"]
+    data = write_tables(tmp_path, roster_lines=lines, statuses=[status(*own, "ab") for own in enumerate(authors)])
+    options = ["--city", "RIO", "--scorer", "citytraits.operators.scoring:dry_run_scorer", "--output", tmp_path / "out"]
+    command("scorer_to_city_profiles", "--data", data, *options, "--result", tmp_path / "means")
+    (line,) = text_lines(tmp_path / "out/profiles")
+    traits = dict(zip(KEY_FACETS, [0.09, 0.14, 0.23, 0.25, 0.34], strict=True))
+    assert json.loads(line) == {"city": "rio", "traits": traits}
+    assert rows_of(spark.read.parquet(str(tmp_path / "means")), "n_members", "n_failed", "n") == [(3, 1, 1)] * 5
+    assert rows_of(spark.read.parquet(str(tmp_path / "out/results")), "screen_name") == [("ann",), ("brief",)]
+
+
 def test_without_a_gazetteer_the_default_cities_are_used(spark, command, tmp_path):
     data = write_tables(tmp_path, stream_messages=arrivals([message("ann", (-74.0, 40.7)), message("bob")]))
     command("geofence_hits", "--messages", data / "stream_messages.parquet", "--result", tmp_path / "hits")

@@ -76,6 +76,27 @@ def test_a_name_cannot_smuggle_lines_into_the_roster(spark, tmp_path):
     data = write_tables(tmp_path, stream_messages=as_messages(posts), city_boxes=BOXES)
     assert collection.roster_collect(spark, data, tmp_path / "out").count() == 3
     assert text_lines(tmp_path / "out/roster") == ["1,West,ann"]
+    set_aside = spark.read.parquet(str(tmp_path / "out/quarantine/roster_users"))
+    assert rows_of(set_aside, "number", "reason") == [(2, "bad_name"), (3, "bad_name")]
+
+
+def test_a_city_that_no_line_could_name_is_refused_before_anything_is_written(spark, tmp_path):
+    boxes = [(0, "Washington, DC", 0.0, 0.0, 4.0, 1.0)]
+    data = write_tables(tmp_path, stream_messages=as_messages([Post("ann", 0)]), city_boxes=boxes)
+    with pytest.raises(ValueError, match="Washington, DC"):
+        collection.roster_collect(spark, data, tmp_path / "out")
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_rerun_with_other_settings_or_messages_is_refused(spark, tmp_path):
+    rows, output = as_messages([Post("ann", 0), Post("bob", 0), Post("cy", 0)]), tmp_path / "out"
+    data = write_tables(tmp_path, stream_messages=rows[:2], city_boxes=BOXES)
+    collection.roster_collect(spark, data, output)
+    with pytest.raises(FileExistsError, match="other quota"):
+        collection.roster_collect(spark, data, output, quota=1)
+    write_file(data / "stream_messages.parquet", "stream_messages", rows)
+    with pytest.raises(FileExistsError, match="other stream_messages"):
+        collection.roster_collect(spark, data, output)
 
 
 def test_the_stream_equals_the_listener_across_batches_stops_and_replays(spark, tmp_path):

@@ -10,7 +10,7 @@ from citytraits import duckdb_sql
 from tests.compare import assert_matches_sql
 from tests.runs import JOBS, selected_jobs
 
-NEED_A_SERVICE = {"timeline_fetch_remote", "personality_scoring_remote"}
+NEED_OTHER_INPUT = {"timeline_fetch_remote", "personality_scoring_remote", "raw_lines_ingest"}
 
 
 @pytest.fixture(scope="module", params=["sample_tables", "awkward_tables", "empty_tables"])
@@ -26,7 +26,7 @@ def test_job_gives_the_rows_of_its_sql(runs, tables, job):
     assert_matches_sql(runs.result(job, tables), job, tables)
 
 
-@pytest.mark.parametrize("job", sorted(JOBS.keys() - duckdb_sql.names() - NEED_A_SERVICE))
+@pytest.mark.parametrize("job", sorted(JOBS.keys() - duckdb_sql.names() - NEED_OTHER_INPUT))
 def test_job_without_sql_gives_complete_rows(runs, tables, job):
     rows = runs.result(job, tables)
     may_be_null = {"actual", "city"}

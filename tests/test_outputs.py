@@ -14,7 +14,18 @@ from citytraits.sources.folders import Folder
 from citytraits.sources.members import MemberTable
 from citytraits.sources.tables import SCHEMAS, table_path
 from tests.compare import assert_matches_sql, assert_rows, rows_of
-from tests.rows import KEY_FACETS, arrivals, at, flat_profile, message, page_item, status, text_lines, write_tables
+from tests.rows import (
+    KEY_FACETS,
+    arrivals,
+    at,
+    flat_profile,
+    message,
+    page_item,
+    status,
+    text_lines,
+    write_file,
+    write_tables,
+)
 from tests.runs import JOBS
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -67,8 +78,10 @@ def test_a_restart_of_the_whole_run_keeps_its_finished_stages(spark, tmp_path):
     with pytest.raises(Exception, match="statuses.parquet"):
         profiles.messages_to_city_profiles(spark, first, output)
 
-    without_messages = write_tables(tmp_path / "b", statuses=[status(1, "ann", "Calm sea")], **tables)
-    means = profiles.messages_to_city_profiles(spark, without_messages, output)
+    admitted = sorted((output / "admissions").iterdir())
+    write_file(first / "statuses.parquet", "statuses", [status(1, "ann", "Calm sea")])
+    means = profiles.messages_to_city_profiles(spark, first, output)
+    assert sorted((output / "admissions").iterdir()) == admitted
     assert_rows(means, [(0, "Drive", "Rio", 2, 1, 0.0, 0.0), (0, "Poise", "Rio", 2, 1, 1.0, 0.001)])
     assert text_lines(output / "roster") == ["1,Rio,ann", "2,Rio,silent"]
     assert text_lines(output / "profiles") == ['{"city_pos":0,"city":"Rio","traits":{"Drive":0.0,"Poise":1.0}}']
@@ -117,6 +130,8 @@ def test_merging_the_same_pages_again_changes_nothing(spark, tmp_path):
     assert second == [(*row[:-1], "unchanged") for row in first]
     assert sorted(path.name for path in (output / "statuses").iterdir()) == ["batch=0", "batch=1"]
     assert rows_of(spark.read.parquet(str(output / "quarantine/pages")), "page_id", "reason") == [(2, "http_error")]
+    items = rows_of(statuses.content_items(spark, {"statuses": output / "statuses"}), "id", "content")
+    assert items == [("0", "made up"), ("1", "made up"), ("2", "edited"), ("3", "made up")]
 
 
 def test_one_city_is_read_alone_and_a_sweep_removes_members_once(spark, tmp_path):
@@ -135,6 +150,7 @@ def test_one_city_is_read_alone_and_a_sweep_removes_members_once(spark, tmp_path
         rosters.roster_privacy_sweep(spark, data, output.path)
     assert sorted((output / "members").names()) == ["batch=0", "batch=1"]
     assert rows_of(table.read(), "screen_name") == [("ann",), ("bob",), ("cy",)]
+    assert rows_of(rosters.roster_members(spark, data, output.path)) == rows_of(table.read())
     removals = rows_of((output / "removals").read_table(), "screen_name", "verdict")
     assert removals == [("gone", "remove_gone"), ("hidden", "remove_protected")]
 
