@@ -7,6 +7,7 @@ the distinct stretches enter the suffix array, so a much-copied document or line
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -91,8 +92,9 @@ def _suffixes(sequences: DataFrame, min_lines: int, min_chars: int) -> DataFrame
         return F.when(so_far["chars"] >= min_chars, F.greatest(so_far["lines"], F.lit(min_lines)))
 
     def suffix(symbol: Column, offset: Column) -> Column:
-        need = F.aggregate(F.slice("chars", offset + 1, min_chars), taken(F.lit(0), F.lit(0)), take, needed)
         length = F.size("line_ids") - offset
+        ahead = _part(F.col("chars"), offset + 1, F.least(length, F.lit(min_chars)))
+        need = F.aggregate(ahead, taken(F.lit(0), F.lit(0)), take, needed)
         return F.struct(offset.alias("offset"), symbol.alias("symbol"), length.alias("length"), need.alias("need"))
 
     return sequences.select("sequence", F.inline(F.transform("line_ids", suffix)))
@@ -138,9 +140,14 @@ def _maximal_copies(found: DataFrame) -> DataFrame:
     return copies.withColumn("reached", reached).where("end_line > reached").drop("reached")
 
 
+def _part(values: Column, position: Column, size: Column) -> Column:
+    """Like ``slice``, which within a lambda would copy the whole array for every part."""
+    return F.transform(F.array_repeat(position, size), lambda first, step: F.get(values, first + step - 1))
+
+
 def _without(starts: Column, ends: Column) -> dict[str, Column]:
     def rest(lines: Column) -> Column:
-        return spans.between(starts, ends, F.size(lines), lambda position, size: F.slice(lines, position, size))
+        return spans.between(starts, ends, F.size(lines), partial(_part, lines))
 
     text = F.col("text").cast("string")
     kept = F.array_join(F.flatten(using_once(F.split(text, "\n"), rest)), "\n")

@@ -70,6 +70,7 @@ def results(spark, pool):
     return {
         (1, 6): pool.submit(remove, random_rows(), 1, 6),
         (3, 0): pool.submit(remove, random_rows(), 3, 0),
+        "long": pool.submit(remove, [(1, "\n".join(["again"] * 60_000))]),
         "by_hand": pool.submit(remove, BY_HAND),
         "runs": pool.submit(runs),
         "arrays": pool.submit(arrays),
@@ -110,5 +111,9 @@ def test_short_lines_go_only_within_a_run_and_odd_rows_have_their_stated_results
     ]
 
 
+def test_a_very_long_run_of_one_line_keeps_its_first(results):
+    assert picked(results["long"].result(), "text", "n_removed", "n_runs") == [("again", 59_999, 1)]
+
+
 def test_an_empty_table(results):
     assert results["empty"].result() == []
