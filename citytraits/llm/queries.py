@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 import os
 from pathlib import Path
 
@@ -23,6 +24,8 @@ from citytraits.llm.substring_dedup import remove_repeated_passages
 from citytraits.sources.folders import Folder
 from citytraits.sources.tables import Data, spread, table_path
 
+log = logging.getLogger(__name__)
+
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 KEY_SETTING = "spark.citytraits.pseudonyms.secret"
 # Lets the report be tried out without set-up. It is public, so pseudonyms made with it protect nobody.
@@ -72,7 +75,9 @@ def page_texts(spark: SparkSession, data: Data) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, data: Data) -> DataFrame:
     """Replace the personal values in every document, under the key in ``spark.citytraits.pseudonyms.secret``."""
     docs = read_corpus_table(spark, data, "documents").select("doc_id", "text")
-    return pseudonymise(docs, spark.conf.get(KEY_SETTING, _TRIAL_KEY))
+    if (key := spark.conf.get(KEY_SETTING, _TRIAL_KEY)) == _TRIAL_KEY:
+        log.warning("%s is not set, so anyone can undo these pseudonyms.", KEY_SETTING)
+    return pseudonymise(docs, key)
 
 
 def near_duplicate_components(spark: SparkSession, data: Data) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,8 @@ from citytraits.llm.documents import spare_name, text_of, with_fields
 from citytraits.llm.jaccard_join import link_similar
 from citytraits.llm.line_dedup import remove_repeated_lines
 from citytraits.llm.queries import default_tokenizer, read_corpus_table
-from citytraits.sources.folders import Folder, Output
+from citytraits.plans.inputs import Inputs
+from citytraits.sources.folders import Output
 from citytraits.sources.tables import Data
 
 Stage = Callable[[SparkSession, DataFrame, Data], DataFrame]
@@ -29,11 +31,12 @@ def run_stages(
 ) -> DataFrame:
     """Apply the stages to ``documents``, each to the Parquet table that the one before wrote under its name.
 
-    A stopped run, given the same ``output``, goes on after the last stage that it finished.
+    A stopped run, given the same ``output`` and the same tables, goes on after the last stage that it finished.
     """
-    folder, docs = Folder.for_output(spark, output), read_corpus_table(spark, data, "documents")
+    folder = Inputs(spark, data).output(output, "documents", "benchmark")
+    docs = read_corpus_table(spark, data, "documents")
     for name, stage in stages:
-        docs = (folder / name).stage(lambda stage=stage, docs=docs: stage(spark, docs, data))
+        docs = (folder / name).stage(partial(stage, spark, docs, data))
     return docs
 
 

@@ -16,6 +16,7 @@ import pyarrow.parquet as pq
 import pytest
 import tiktoken
 
+from citytraits.llm import __main__ as command_line
 from citytraits.llm import definitions, queries, stages
 from citytraits.llm.bpe import SPLIT_PATTERN, load_ranks
 from tests.compare import assert_rows, rows_of
@@ -121,6 +122,12 @@ def test_personal_values_are_gone_and_nothing_else_changes(spark, sample_tables)
     assert all(re.sub(personal, "", found[doc_id]) == re.sub(personal, "", text) for doc_id, text in texts.items())
 
 
+def test_the_command_line_writes_a_jobs_rows(spark, sample_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda master: spark)
+    command_line.main(["quality_report", "--data", str(sample_tables), "--result", str(tmp_path / "report.parquet")])
+    assert sample(tmp_path, "report", "doc_id") == sample(sample_tables, "documents", "doc_id")
+
+
 def test_every_stage_takes_effect_and_keeps_the_columns(staged):
     folder, tokens = staged[0].result()
     tables = [pq.read_table(folder / name) for name, _ in STAGES[:-1]]
