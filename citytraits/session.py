@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import tempfile
 from collections.abc import Mapping
 
@@ -39,13 +41,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under the shared ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out: on a cluster, a temporary folder would be
-    invisible to the other machines and lost with its own.
+    Only a local session may leave the setting out, and then gets a temporary folder until the program
+    ends. On a cluster that would be invisible to the other machines and lost with its own.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         shared = spark.conf.get("spark.checkpoint.dir", None)
         if not shared and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="citytraits-"))
+        if not shared:
+            atexit.register(shutil.rmtree, shared := tempfile.mkdtemp(prefix="citytraits-"), ignore_errors=True)
+        context.setCheckpointDir(shared)
     return context.getCheckpointDir()
