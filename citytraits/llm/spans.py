@@ -5,12 +5,19 @@ Spans are two arrays, of starts and of exclusive ends, counted from 0. Both asce
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def outermost(rows: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
+    """Of rows with one span each, those that lie within no other span of their key."""
+    earlier = Window.partitionBy(*keys).orderBy(start, F.desc(end)).rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.coalesce(F.max(end).over(earlier), F.lit(0))
+    return rows.withColumn("reached", reached).where(F.col(end) > F.col("reached")).drop("reached")
+
+
 def between(starts: Column, ends: Column, length: Column, part: Callable[[Column, Column], Column]) -> Column:
     """The array of ``part(position, size)`` for what lies before, between and after the spans, with 1 as the start."""
     return F.zip_with(

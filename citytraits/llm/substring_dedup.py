@@ -48,7 +48,8 @@ def remove_repeated_passages(
     runs = scratch_table(identified(docs).mapInArrow(cut, f"{_PLACE}, minimiser long"))
     buckets = _packed(docs, _shared(runs, window, bucket_windows)).repartition(*_BUCKET).sortWithinPartitions(*_BUCKET)
     found = buckets.mapInArrow(partial(_later_windows, window=window), f"{_PLACE}, digest binary")
-    passages = _settled(found).groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct(*_SPAN))).alias("spans"))
+    outermost = spans.outermost(_settled(found), KEY, "first_word", "end_word")
+    passages = outermost.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct(*_SPAN))).alias("spans"))
     return with_results(docs, passages, lambda passage: _without(passage["spans"]))
 
 
@@ -115,12 +116,14 @@ def _later_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
         spelled = words.data.split()
         firsts, owners = words.windows(window)
         doc_ids = rows["doc_id"].to_numpy()[owners]
-        later = doc_ids > _first_holders(spelled, firsts, window, doc_ids)
+        kinds, first_holders = _equal_windows(spelled, firsts, window, doc_ids)
+        later = doc_ids > first_holders[kinds]
         unsettled = ~later & rows["split"].to_numpy(zero_copy_only=False)[owners]
-        opens = changes(later) | changes(owners) | unsettled
-        starts, lasts = np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))
-        wanted = (later | unsettled)[starts]
-        starts, lasts = starts[wanted], lasts[wanted]
+        # Overlapping windows make one span if they share their fate: all later ones, and equal unsettled ones.
+        fates, wanted = np.where(later, -1, kinds), np.flatnonzero(later | unsettled)
+        wanted = wanted[np.argsort(fates[wanted], kind="stable")]
+        opens = changes(fates[wanted]) | changes(owners[wanted]) | (np.diff(firsts[wanted], prepend=0) >= window)
+        starts, lasts = wanted[opens], wanted[np.roll(opens, -1)]
         sources = rows.select([*KEY, "first_word", "first_byte"]).take(owners[starts])
         places = _places(words, owners[starts], firsts[starts], firsts[lasts] + window)
         places[:2] += sources["first_word"].to_numpy()
@@ -133,16 +136,16 @@ def _later_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
         yield pa.record_batch(columns, [*KEY, *_SPAN, "digest"])
 
 
-def _first_holders(spelled: list[bytes], firsts: np.ndarray, window: int, doc_ids: np.ndarray) -> np.ndarray:
-    """For each window the smallest id among the equal ones, found by sorting the windows themselves."""
+def _equal_windows(
+    spelled: list[bytes], firsts: np.ndarray, window: int, doc_ids: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Sort the windows themselves: each one's kind, which equal ones share, and the smallest id of each kind."""
     word_ids = pa.array(spelled, pa.large_binary()).dictionary_encode().indices.to_numpy()
     windows = sliding_window_view(word_ids, window)[firsts].view(f"S{window * word_ids.itemsize}").ravel()
     order = np.argsort(windows, kind="stable")
-    groups = np.flatnonzero(changes(windows[order]))
-    counts = np.diff(groups, append=len(order))
-    holders = np.empty_like(doc_ids)
-    holders[order] = np.repeat(np.minimum.reduceat(doc_ids[order], groups), counts)
-    return holders
+    is_new, kinds = changes(windows[order]), np.empty_like(order)
+    kinds[order] = np.cumsum(is_new) - 1
+    return kinds, np.minimum.reduceat(doc_ids[order], np.flatnonzero(is_new))
 
 
 def _settled(found: DataFrame) -> DataFrame:
