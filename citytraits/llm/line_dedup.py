@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citytraits.execution import materialize
+from citytraits.execution import fresh_key, materialize
 from citytraits.functions.once import using_once
 from citytraits.llm import spans
 from citytraits.llm.documents import KEY, Store, identified, scratch_tables, with_results
@@ -113,14 +113,13 @@ def _earliest_matches(entries: DataFrame, block: int, store: Store) -> DataFrame
     apart = F.col("rank") - F.col("source.rank")
     toward_source = F.when(apart > 0, F.col("lcp_before")).when(apart < 0, F.col("lcp_after"))
     sides = entries.join(sources, "interval").select(
-        "interval",
+        fresh_key("interval", (apart > 0).alias("after")).alias("side"),
         "rank",
         "source",
-        (apart > 0).alias("after"),
         F.abs(apart).alias("distance"),
         toward_source.otherwise(F.col("length")).alias("lcp"),
     )
-    shared = running(sides, ["interval", "after"], "distance", F.min, "lcp", block)
+    shared = running(sides, ["side"], "distance", F.min, "lcp", block)
     return shared.select("rank", "source", F.col("running").alias("shared"))
 
 
@@ -135,9 +134,7 @@ def _maximal_copies(found: DataFrame) -> DataFrame:
         F.col("source.sequence.doc_id").alias("source_doc_id"),
         (F.col("source.sequence.first_line") + F.col("source.offset")).alias("source_line"),
     )
-    earlier = Window.partitionBy(*KEY).orderBy("first_line").rowsBetween(Window.unboundedPreceding, -1)
-    reached = F.coalesce(F.max("end_line").over(earlier), F.lit(0))
-    return copies.withColumn("reached", reached).where("end_line > reached").drop("reached")
+    return spans.outermost(copies, KEY, "first_line", "end_line")
 
 
 def _part(values: Column, position: Column, size: Column) -> Column:
