@@ -109,7 +109,8 @@ def _earliest_matches(entries: DataFrame, block: int, store: Store) -> DataFrame
     opening = F.when(F.col("lcp_before") < F.col("need"), F.col("rank"))
     entries = running(entries.withColumn("opening", opening), ["bucket"], "rank", F.max, "opening", block)
     entries = store(entries.withColumnRenamed("running", "interval").drop("bucket", "opening", "need"))
-    sources = entries.groupBy("interval").agg(F.min(F.struct("sequence", "offset", "rank")).alias("source"))
+    # Between two plain tables, adaptive execution can split the partition of a large interval.
+    sources = store(entries.groupBy("interval").agg(F.min(F.struct("sequence", "offset", "rank")).alias("source")))
     apart = F.col("rank") - F.col("source.rank")
     toward_source = F.when(apart > 0, F.col("lcp_before")).when(apart < 0, F.col("lcp_after"))
     sides = entries.join(sources, "interval").select(
