@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import Any
@@ -21,6 +22,8 @@ BROADCAST_ROWS = 1_000_000
 # What a row costs in a hash table beyond its values.
 _ROW_BYTES = 48
 _PARTS_PER_UNION = 12
+# So many of a join's commonest keys can be salted. Any other holds less than this part of the rows.
+_SALTED_KEYS = 256
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -61,6 +64,36 @@ def lookup_side(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> Data
     return broadcast_within(*materialize_measured(rows, size_in_bytes()), broadcast_bytes)
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti join that deals a hot key of ``rows`` to as many tasks as its share calls for.
+
+    A sketch finds the keys with more rows than one task should get, and only their ``lookup`` rows are copied.
+    That takes an extra scan of the keys, so ``rows`` are best stored. A row's salt is a hash of its values,
+    which a task that runs again repeats; equal rows therefore stay together.
+    """
+    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        raise TypeError(f"Both sides must have the same types in {', '.join(keys)}.")
+    hashed = F.xxhash64(*keys)
+    commonest = F.call_function("approx_top_k", hashed, F.lit(_SALTED_KEYS), F.lit(16 * _SALTED_KEYS))
+    counts, total = rows.agg(commonest, F.count("*")).first()
+    share = math.ceil(total / shuffle_partitions(rows))
+    hot = {key: math.ceil(count / share) for key, count in counts if count > share}
+    if not hot:
+        return rows.join(lookup, list(keys), how)
+    n_salts = F.try_element_at(F.map_from_arrays(F.lit([*hot]).cast("array<bigint>"), F.lit([*hot.values()])), hashed)
+    own_salt = F.coalesce(F.pmod(F.xxhash64(*rows.columns), n_salts).cast("int"), F.lit(0))
+    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(n_salts - 1, F.lit(0))))
+    salted, copied = rows.withColumn("_salt", own_salt), lookup.withColumn("_salt", every_salt)
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_measured(rows: DataFrame, lookup: DataFrame, size: int, key: str, how: str = "inner") -> DataFrame:
+    """Broadcast ``lookup`` to ``rows`` if its measured ``size`` in bytes allows it, and else make a ``salted_join``."""
+    if size <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), key, how)
+    return salted_join(rows, lookup, [key], how)
+
+
 def fresh_key(*columns: Column | str) -> Column:
     """The columns as one key by which to group after a join on a hot key.
 

@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from citytraits.execution import local_frame, lookup_side
+from citytraits.execution import local_frame, lookup_side, materialize, salted_join
 from citytraits.operators import ordering, timelines
 from citytraits.operators.geofence import Geofence
 from citytraits.plans import comparison, fetching, geography, rosters, scoring, statuses
@@ -83,6 +83,24 @@ def test_a_join_side_is_broadcast_only_within_its_size_bound(spark, plan_of):
     assert "Broadcast" not in plan_of(spark.range(9).join(lookup_side(names, 50_000), "id"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, how):
+    keys = ["hot"] * 50 + [None] * 45 + ["a", "b", "b", "unknown"]
+    rows = local_frame(spark, enumerate(keys), "id long, key string")
+    lookup = local_frame(spark, [("hot", 1), ("hot", 2), (None, 3), ("a", 4), ("b", 5), ("c", 6)], "key string, n int")
+    assert rows_of(salted_join(rows, lookup, ["key"], how)) == rows_of(rows.join(lookup, "key", how))
+    assert salted_join(rows.limit(0), lookup, ["key"], how).isEmpty()
+
+
+def test_a_salted_join_deals_one_hot_key_to_several_tasks_and_refuses_unlike_keys(spark):
+    rows, lookup = spark.range(9000).withColumn("key", F.lit(7)), local_frame(spark, [(7,)], "key int")
+    joined = salted_join(materialize(rows), materialize(lookup).hint("merge"), ["key"])
+    loads = [count for _, count in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(loads) == 9000 and max(loads) < 6500
+    with pytest.raises(TypeError, match="same types"):
+        salted_join(rows, local_frame(spark, [(7,)], "key long"), ["key"])
+
+
 def test_one_hot_key_is_numbered_by_several_tasks(spark):
     numbered = ordering.with_place(spark.range(9000).withColumn("key", F.lit("hot")), ["key"], ["id"])
     loads = [count for _, count in rows_of(numbered.groupBy(F.spark_partition_id()).agg(F.count_distinct("place")))]
