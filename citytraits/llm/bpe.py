@@ -10,18 +10,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from citytraits.llm.batches import column_types, text_slices
+from citytraits.llm.pieces import SPLIT_PATTERN, splitter
 from citytraits.llm.transducer import Transducer
 from citytraits.llm.utf8 import StreamDecoder
 
-# Cuts a text into the pieces that are encoded separately: contractions, words, numbers, other marks and spaces.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 _PIECES_AT_ONCE = 1 << 17
 _IDS_PER_CHUNK = 1 << 16
 
@@ -37,7 +34,7 @@ class Tokenizer:
 
     Both directions work row by row and need no shuffle, so ids, repeats and other columns do not matter.
     Special tokens are not known: their spellings are ordinary text. What the pattern takes for a letter or
-    a number follows the Unicode version of the ``regex`` module.
+    a number follows Unicode 16.
     """
 
     def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
@@ -74,9 +71,9 @@ class Tokenizer:
 
 
 def _encoded(transducer: Transducer, pattern: str, texts: list[bytes]) -> pa.ListArray:
-    pieces, piece_ends, split = [], [0], regex.compile(pattern).findall
+    pieces, piece_ends, split = [], [0], splitter(pattern)
     for text in texts:
-        pieces += split(text.decode(errors="replace"), concurrent=False)
+        pieces += split(text.decode(errors="replace"))
         piece_ends.append(len(pieces))
     firsts = range(0, max(len(pieces), 1), _PIECES_AT_ONCE)
     ids, counts = zip(*(transducer.encode(pieces[first : first + _PIECES_AT_ONCE]) for first in firsts), strict=True)

@@ -12,7 +12,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from citytraits.llm.bpe import SPLIT_PATTERN, Tokenizer, load_ranks
+from citytraits.llm.bpe import Tokenizer, load_ranks
+from citytraits.llm.pieces import SPLIT_PATTERN, splitter
 from citytraits.llm.queries import VOCABULARY_FILE
 from citytraits.llm.transducer import Transducer
 from citytraits.llm.utf8 import StreamDecoder, Utf8Machine
@@ -38,7 +39,7 @@ def ids_of(transducer: Transducer, text: str) -> list[int]:
 def test_texts_get_the_ids_of_the_library_and_decode_to_themselves(spark, ranks):
     random = Random(10)
     parts = [*"ab Z09'\n\t\r.,!é€😀中ก²\x00\x1c\x85\xa0\u2028\u0301"]
-    parts += ["'s", "'ll", "  ", " the", "tion", "<|endoftext|>"]
+    parts += ["'s", "'ll", "  ", " the", "tion", "<|endoftext|>", "\u0558", "\U00011de0", "\U000323b0"]
     texts = ["".join(random.choices(parts, k=random.randrange(200))) for _ in range(200)]
     texts += [None, "", "", " " * 3000, "a" * 20_000, "long text " * 100_000, "".join(map(chr, range(1, 0x500)))]
     tokenizer, expected = Tokenizer(spark, ranks), library(ranks, SPLIT_PATTERN)
@@ -51,6 +52,13 @@ def test_texts_get_the_ids_of_the_library_and_decode_to_themselves(spark, ranks)
     assert records(encoded.limit(0)) == []
 
 
+@pytest.mark.parametrize("character_class", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_character_is_in_the_class_in_which_the_library_has_it(character_class):
+    characters = "".join(chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000)
+    expected = bytes(library(BYTES, character_class).encode_ordinary(characters)).decode()
+    assert not set(splitter(character_class)(characters)) ^ set(expected)
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.text("abc", min_size=2, max_size=4), unique=True, max_size=20), st.text("abc", max_size=30))
 def test_any_ranks_are_followed_even_if_merges_cannot_reach_all_tokens(tokens, text):
