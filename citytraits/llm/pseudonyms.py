@@ -27,6 +27,25 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _FIRST_DAY, _DAY_BASES = "1900-01-01", (17, 4297)
 # Areas 000, 666 and from 900 on, group 00 and serial 0000 are never issued.
 _SSN_BASES, _UNISSUED_AREA = (898, 99, 9999), 666
+_MONTHS = "January February March April May June July August September October November December".split()
+# The lengths of international bank account numbers, each with the countries that use it.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    19: "SI",
+    20: "AT EE LT LU",
+    21: "CH HR LI LV",
+    22: "BG DE GB IE",
+    24: "CZ ES RO SE SK",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC",
+    28: "CY HU PL",
+    29: "BR UA",
+    31: "MT",
+}
+_SYMBOL = "[0-9A-Za-z]"
 
 
 @dataclass(frozen=True)
@@ -40,8 +59,9 @@ class _Format:
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """Replace the personal values in ``text``; add ``n_replaced`` and their ``kinds`` in order of appearance.
 
-    These are card numbers that pass the Luhn check, North American and international phone numbers, US social
-    security numbers, IPv4 addresses, calendar dates from 1900 to 2099 and the names in e-mail addresses.
+    These are card numbers that pass the Luhn check, bank account numbers (IBAN) that pass theirs, North American
+    and international phone numbers, US social security numbers, IPv4 addresses, the names in e-mail addresses,
+    and calendar dates from 1900 to 2099, in digits or with the month's English name.
     What fails its check is left alone, as is all other text. A null text stays null, with nothing replaced.
     Each row is handled on its own, whatever its id. A hash of ``key`` stands in the query plan and is as good
     as the key itself, so guard plans and event logs accordingly.
@@ -146,36 +166,75 @@ def _ipv4(value: Column, permute: Permutation) -> Column:
 
 
 def _date(value: Column, permute: Permutation, fields: str) -> Column:
-    """``fields`` gives the order of year, month and day, so that one day has one pseudonym in every layout."""
+    """``fields`` gives the order of year, month and day, so that one day has one pseudonym in every layout.
 
-    def written(new: Column) -> Column:
-        day = F.date_add(first_day, (new[0] * low_base + new[1]).cast("int"))
-        parts = F.split(day.cast("string"), "-")
-        return _refilled(value, r"\d+", F.array(*[parts["ymd".index(field)] for field in fields]))
+    ``M`` is a month by its name, and ``D`` a day without a leading zero.
+    """
+
+    def written(day: Column) -> Column:
+        padded = F.split(day.cast("string"), "-")
+        parts = {field: padded[place] for place, field in enumerate("ymd")}
+        parts |= {"M": F.element_at(months, F.month(day)), "D": F.day(day).cast("string")}
+        return _refilled(value, r"\w+", F.array(*[parts[field] for field in fields]))
 
-    first_day, low_base = F.lit(_FIRST_DAY).cast("date"), _DAY_BASES[1]
-    day = F.concat_ws("-", *[_numbers(value, r"\d+")[fields.index(field)] for field in "ymd"]).try_cast("date")
+    def as_day(new: Column) -> Column:
+        return F.date_add(first_day, (new[0] * low_base + new[1]).cast("int"))
+
+    first_day, low_base, months = F.lit(_FIRST_DAY).cast("date"), _DAY_BASES[1], F.lit(_MONTHS)
+    year, month, of_month = (F.split(value, r"\W+")[fields.lower().index(field)] for field in "ymd")
+    day = F.concat_ws("-", year, F.array_position(months, month) if "M" in fields else month, of_month).try_cast("date")
     number = F.datediff(day, first_day)
     new = permute(F.array(F.floor(number / low_base), number % low_base), F.lit(list(_DAY_BASES)))
-    return F.when(day.isNotNull(), using_once(new, written))
+    return F.when(day.isNotNull(), using_once(using_once(new, as_day), written))
 
 
-def _email(value: Column, permute: Permutation) -> Column:
-    """In the name, letters become letters of the same case and digits become digits. The domain stays."""
+def _scrambled(value: Column, permute: Permutation) -> Column:
+    """Letters become letters of the same case and digits become digits. All else stays."""
 
     def lowest(code: Column) -> Column:
         return F.when(code >= ord("a"), ord("a")).when(code >= ord("A"), ord("A")).otherwise(ord("0"))
 
-    name, symbol = F.substring_index(value, "@", 1), "[0-9A-Za-z]"
-    codes = F.transform(F.regexp_extract_all(name, F.lit(symbol), 0), lambda character: F.ascii(character))
+    codes = F.transform(F.regexp_extract_all(value, F.lit(_SYMBOL), 0), lambda character: F.ascii(character))
     bases = F.transform(codes, lambda code: F.when(code < ord("A"), 10).otherwise(26))
     new = permute(F.transform(codes, lambda code: code - lowest(code)), bases)
-    characters = F.zip_with(codes, new, lambda code, step: F.char(lowest(code) + step))
-    return F.concat(_refilled(name, symbol, characters), F.lit("@"), F.substring_index(value, "@", -1))
+    return _refilled(value, _SYMBOL, F.zip_with(codes, new, lambda code, step: F.char(lowest(code) + step)))
+
+
+def _email(value: Column, permute: Permutation) -> Column:
+    """The domain stays."""
+    name = _scrambled(F.substring_index(value, "@", 1), permute)
+    return F.concat(name, F.lit("@"), F.substring_index(value, "@", -1))
+
+
+def _iban(value: Column, permute: Permutation) -> Column:
+    """The country stays, and the two digits after it are the new check digits."""
+
+    def carried(remainder: Column, symbol: Column) -> Column:
+        number = F.conv(symbol, 36, 10).cast("int")
+        return (remainder * F.when(number < 10, 10).otherwise(100) + number) % 97
+
+    def checked(account: Column) -> Column:
+        symbols = F.regexp_extract_all(F.concat(account, country, F.lit("00")), F.lit(_SYMBOL), 0)
+        return F.format_string("%s%02d%s", country, 98 - F.aggregate(symbols, F.lit(0), carried), account)
+
+    country, account = F.substring(value, 1, 2), F.substr(value, F.lit(5))
+    return F.when(checked(account) == value, using_once(_scrambled(account, permute), checked))
+
+
+def _iban_pattern() -> str:
+    """An account number of its country's length, in one piece or in groups of four."""
+
+    def of_length(length: int, countries: str) -> str:
+        groups, rest = divmod(length - 4, 4)
+        last_group = f" ?[0-9A-Z]{{{rest}}}" if rest else ""
+        return rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[0-9A-Z]{{4}}){{{groups}}}{last_group}"
+
+    return r"(?=[A-Z][A-Z]\d)(?:{})".format("|".join(of_length(*entry) for entry in _IBAN_COUNTRIES.items()))
 
 
 _FORMATS = (
     _Format("email", r"[0-9A-Za-z][\w.%+-]{0,63}+@(?:[0-9A-Za-z-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
+    _Format("iban", _iban_pattern(), _iban),
     _Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}", _card),
     _Format("phone", r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1 ?\d{10}", _american_phone),
     _Format("phone", r"\+[2-9](?:[ .-]?\d){7,14}", _international_phone),
@@ -184,4 +243,6 @@ _FORMATS = (
     _Format("date", r"(?:19|20)\d\d[-/]\d\d[-/]\d\d", partial(_date, fields="ymd")),
     _Format("date", r"\d\d\.\d\d\.(?:19|20)\d\d", partial(_date, fields="dmy")),
     _Format("date", r"\d\d/\d\d/(?:19|20)\d\d", partial(_date, fields="mdy")),
+    _Format("date", rf"[1-9]\d? (?:{'|'.join(_MONTHS)}) (?:19|20)\d\d", partial(_date, fields="DMy")),
+    _Format("date", rf"(?=[A-Z])(?:{'|'.join(_MONTHS)}) [1-9]\d?, (?:19|20)\d\d", partial(_date, fields="MDy")),
 )

@@ -24,7 +24,9 @@ VALUES = {
     "ipv4": ["192.0.2.1", "0.0.0.0", "255.255.255.255"],
     "date": ["2020-02-29", "29.02.2020", "02/29/2020", "2020/02/29", "1900-01-01", "2099-12-31"],
     "email": ["jo.doe42@mail.example.com", "JO.DOE42@MAIL.EXAMPLE.COM"],
+    "iban": ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "GB82WEST12345698765432", "BE68 5390 0754 7034"],
 }
+SPELLED_DATES = ["29 February 2020", "February 29, 2020", "1 January 1900"]
 LEFT_ALONE = [
     "4111111111111112",
     "x4111111111111111",
@@ -35,6 +37,9 @@ LEFT_ALONE = [
     "1.2.3.4.5",
     "2021-02-29",
     "13/13/2020",
+    "31 April 2020",
+    "DE88370400440532013000",
+    "DE8937040044053201300",
     "Licence 4.0, page 1234, at 12:30 @home",
     "",
     None,
@@ -43,7 +48,7 @@ LEFT_ALONE = [
 
 @pytest.fixture(scope="module")
 def pseudonyms(spark) -> dict[str | None, dict]:
-    rows = [(None, value, value) for value in [*itertools.chain(*VALUES.values()), *LEFT_ALONE]]
+    rows = [(None, value, value) for value in [*itertools.chain(*VALUES.values()), *SPELLED_DATES, *LEFT_ALONE]]
     docs = documents(spark, rows, "doc_id long, text string, original string")
     return {row["original"]: row for row in records(pseudonymise(docs, KEY))}
 
@@ -69,6 +74,19 @@ def test_equal_values_stay_linked_across_layouts(pseudonyms):
     assert new["email"][0].upper() == new["email"][1] and new["email"][0].endswith("@mail.example.com")
 
 
+def test_an_account_number_keeps_its_country_and_gets_new_check_digits(pseudonyms):
+    new = [pseudonyms[value]["text"].replace(" ", "") for value in VALUES["iban"]]
+    assert new[0] == new[1] and [number[:2] for number in new] == ["DE", "DE", "GB", "BE"]
+    for number in new:
+        assert int("".join(str(int(symbol, 36)) for symbol in number[4:] + number[:4])) % 97 == 1
+
+
+def test_a_date_in_words_is_linked_with_the_same_date_in_digits(pseudonyms):
+    day = datetime.date.fromisoformat(pseudonyms["2020-02-29"]["text"])
+    spelled = [pseudonyms[value]["text"] for value in SPELLED_DATES[:2]]
+    assert spelled == [f"{day.day} {day:%B %Y}", f"{day:%B} {day.day}, {day.year}"]
+
+
 def test_what_fails_its_check_is_left_alone(pseudonyms):
     assert [(pseudonyms[text]["text"], pseudonyms[text]["kinds"]) for text in LEFT_ALONE] == [
         (text, []) for text in LEFT_ALONE
@@ -76,7 +94,7 @@ def test_what_fails_its_check_is_left_alone(pseudonyms):
 
 
 def test_only_the_same_key_restores_the_text(spark):
-    random, values = Random(14), [*itertools.chain(*VALUES.values()), *LEFT_ALONE[:-1]]
+    random, values = Random(14), [*itertools.chain(*VALUES.values()), *SPELLED_DATES, *LEFT_ALONE[:-1]]
     values += ["{:03}-{:02}-{:04}".format(*map(random.randrange, (1000, 100, 10_000))) for _ in range(99)]
     values += [str(datetime.date(1900, 1, 1) + datetime.timedelta(random.randrange(73049))) for _ in range(99)]
     gaps = [", ", ".\n", " é ", "### "]
