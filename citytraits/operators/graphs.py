@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citytraits.execution import BROADCAST_ROWS, materialize, union_all
+from citytraits.execution import BROADCAST_ROWS, materialize, salted_join, union_all
 from citytraits.sources.folders import scratch_table
 
 _HOPS_WHEN_BROADCAST = 7
@@ -20,8 +20,8 @@ def find_roots(links: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFr
 
     This is pointer jumping: a node takes over its ancestor's ancestor, which doubles its reach.
     Nodes that have arrived leave the loop unless a climbing node still points at them. Once the
-    rest fit a broadcast, a pass makes several hops without a shuffle. Before that, both sides of a
-    hop are plain shuffles, so adaptive execution splits the partition of a much-shared ancestor.
+    rest fit a broadcast, a pass makes several hops without a shuffle. Before that, a hop is a salted
+    join, which deals the nodes under a much-shared ancestor to many tasks.
     """
     climbing = materialize(
         links.select("node", F.col("parent").alias("root"), F.lit(1).cast("bigint").alias("depth"))
@@ -38,7 +38,11 @@ def find_roots(links: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFr
             F.struct("root", "depth", "arrived").alias("next"), F.col("node").alias("root")
         )
         for _ in range(_HOPS_WHEN_BROADCAST if small else 1):
-            climbing = climbing.join(F.broadcast(ahead) if small else ahead, "root", "left").select(
+            if small:
+                hopped = climbing.join(F.broadcast(ahead), "root", "left")
+            else:
+                hopped = salted_join(climbing, ahead, ["root"], "left")
+            climbing = hopped.select(
                 "node",
                 F.coalesce("next.root", "root").alias("root"),
                 (F.col("depth") + F.coalesce("next.depth", F.lit(0))).alias("depth"),
@@ -69,10 +73,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK
     while edges.count() > edges_per_task:
         hooks = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
         merges.append(find_roots(hooks).select("node", "root"))
-        for end in ("a", "b"):
-            edges = edges.join(merges[-1].withColumnRenamed("node", end), end, "left")
-            edges = edges.withColumn(end, F.coalesce("root", end)).drop("root")
-        edges = between_different(edges)
+        for end, stored in (("a", scratch_table), ("b", between_different)):
+            edges = salted_join(edges, merges[-1].withColumnRenamed("node", end), [end], "left")
+            edges = stored(edges.withColumn(end, F.coalesce("root", end)).drop("root"))
     rest = edges.groupBy(F.lit("last")).applyInArrow(join_up, "node bigint, root bigint")
     if not merges:
         return rest

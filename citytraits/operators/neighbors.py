@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citytraits.execution import broadcast_if_small, materialize, materialize_counted, spread_by
+from citytraits.execution import broadcast_if_small, materialize, materialize_counted, salted_join, spread_by
 from citytraits.functions.stats import add_up
 from citytraits.operators.ordering import first_per_key
 
@@ -31,10 +31,11 @@ def nearest_neighbors(users: DataFrame, width: int, k: int, cell_size: int = _PO
     users = materialize(users.select("screen_name", "vector"))
     # Of users with equal vectors, k + 1 are enough to search with; the others are at distance 0 from them.
     points, count = materialize_counted(first_per_key(users, ["vector"], ["screen_name"], k + 1, "copy"))
-    twins = points.where(F.col("copy") <= k).select("vector", F.col("screen_name").alias("neighbor"))
+    crowded = points.join(points.where(F.col("copy") > k).select("vector"), "vector", "left_semi")
+    twins = crowded.where(F.col("copy") <= k).select("vector", F.col("screen_name").alias("neighbor"))
     surplus = (
-        users.join(points, "screen_name", "left_anti")
-        .join(twins, "vector")
+        salted_join(users, twins, ["vector"])
+        .join(points, "screen_name", "left_anti")
         .select("screen_name", "neighbor", F.lit(0.0).alias("distance"))
     )
     n_cells = count / max(cell_size, 4 * _BRANCHES * k)

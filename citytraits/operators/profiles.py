@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citytraits.execution import fresh_key, lookup_side, materialize
+from citytraits.execution import fresh_key, lookup_side, materialize, salted_join
 from citytraits.functions import utc
 from citytraits.functions.stats import euclidean, mean_vector
 from citytraits.functions.traits import N_TRAITS, TRAITS
@@ -123,7 +123,7 @@ def percentiles(scores: DataFrame) -> DataFrame:
     sizes = scoped.groupBy(*group).agg(F.count("*").alias("size"))
     share, overall = F.col("rank") / F.col("size"), F.col("scope") == ""
     return (
-        scoped.join(ranks, [*group, "score"])
+        salted_join(scoped, ranks, [*group, "score"])
         .join(lookup_side(sizes), group)
         .groupBy(*scores.columns)
         .agg(

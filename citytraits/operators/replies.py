@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from citytraits.execution import (
     appended,
     broadcast_within,
+    join_measured,
     lookup_side,
     materialize,
     materialize_measured,
+    salted_join,
     size_in_bytes,
     union_all,
 )
@@ -26,10 +28,8 @@ def conversations(statuses: DataFrame, members: DataFrame) -> DataFrame:
     A reply to a status that is absent, or not older than itself, starts a conversation of its own.
     """
     stored = materialize(distinct_statuses(statuses, F.col("in_reply_to_status_id").alias("parent")))
-    links = stored.where(F.col("parent") < F.col("id")).join(
-        stored.select(F.col("id").alias("parent")), "parent", "left_semi"
-    )
-    replies = find_roots(links.select(F.col("id").alias("node"), "parent"))
+    links = stored.where(F.col("parent") < F.col("id")).select(F.col("id").alias("node"), "parent")
+    replies = find_roots(salted_join(links, stored.select(F.col("id").alias("parent")), ["parent"], "left_semi"))
     roots = replies.where(F.col("depth") == 1).select("root").distinct()
     threads = replies.unionByName(roots.withColumns({"node": F.col("root"), "depth": F.lit(0)}))
     authors = (
@@ -68,24 +68,19 @@ def spread_cities(statuses: DataFrame, members: DataFrame) -> DataFrame:
         F.struct(F.col("author").alias("voter"), F.col("replier").alias("screen_name")),
     )
     unplaced = F.approx_count_distinct("screen_name")
-    ties, n_unplaced = materialize_measured(
-        replies.distinct()
-        .join(distinct_statuses(statuses).withColumnRenamed("screen_name", "author"), "id")
-        .where(F.col("replier") != F.col("author"))
-        .select(F.inline(both_ways))
-        .distinct()
-        .join(members, "screen_name", "left_anti"),
-        unplaced,
-    )
+    authors = distinct_statuses(statuses).withColumnRenamed("screen_name", "author")
+    pairs = salted_join(materialize(replies.dropna().distinct()), authors, ["id"]).where("replier != author")
+    ties = materialize(pairs.select(F.inline(both_ways)).distinct())
+    ties, n_unplaced = materialize_measured(join_measured(ties, members, size, "screen_name", "left_anti"), unplaced)
 
     waves, frontier, behind = [], members, members.limit(0)
     size_behind = placed_since_pruning = 0
     for distance in itertools.count(1):
-        voters = broadcast_within(frontier.select(F.col("screen_name").alias("voter"), "city"), size)
+        voters = frontier.select(F.col("screen_name").alias("voter"), "city")
         # Ties run both ways, so a partner of the last wave was placed in the last two waves or not yet.
         placed = frontier.select("screen_name").union(behind.select("screen_name"))
         wave, n_placed, wave_size = materialize_measured(
-            ties.join(voters, "voter")
+            join_measured(ties, voters, size, "voter")
             .groupBy("screen_name", "city")
             .agg(F.count("*").alias("n_votes"))
             .groupBy("screen_name")
@@ -104,7 +99,8 @@ def spread_cities(statuses: DataFrame, members: DataFrame) -> DataFrame:
         frontier, behind, size, size_behind = wave, frontier, wave_size, size
         # Whenever half the users are placed their ties go, so a long tail of rounds scans ever less.
         if 2 * (placed_since_pruning := placed_since_pruning + n_placed) >= n_unplaced:
-            ties, n_unplaced = materialize_measured(ties.join(union_all(waves), "screen_name", "left_anti"), unplaced)
+            open_ties = salted_join(ties, union_all(waves), ["screen_name"], "left_anti")
+            ties, n_unplaced = materialize_measured(open_ties, unplaced)
             placed_since_pruning = 0
 
     outsiders = statuses.select("screen_name").distinct().join(members, "screen_name", "left_anti")
