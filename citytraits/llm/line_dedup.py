@@ -2,6 +2,7 @@
 
 A line that occurs only once cannot be part of a repeat. It ends a stretch of repeated lines, and only
 the distinct stretches enter the suffix array, so a much-copied document or line costs what one copy does.
+Every join on a line, a stretch, a rank or an LCP interval is salted, since any of them can be very common.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citytraits.execution import fresh_key, materialize
+from citytraits.execution import materialize, salted_join
 from citytraits.functions.once import using_once
 from citytraits.llm import spans
 from citytraits.llm.documents import KEY, Store, identified, scratch_tables, with_results
@@ -39,9 +40,9 @@ def repeated_runs(docs: DataFrame, min_lines: int = 1, min_chars: int = 50) -> D
         block = math.isqrt(sequences.agg(F.sum(F.size("line_ids"))).first()[0] or 0) + 2
         ranked = sort_suffixes(_suffixes(sequences, min_lines, min_chars), block, store)
         matches = _earliest_matches(store(lcp_array(ranked, store).where("need <= length")), block, store)
-        occurrences = stretches.drop("chars").join(sequences.drop("chars"), "line_ids").drop("line_ids")
-        found = ranked.select("sequence", "offset", "rank").join(matches, "rank").join(occurrences, "sequence")
-        return materialize(_maximal_copies(found))
+        matched = salted_join(ranked.select("sequence", "offset", "rank"), matches, ["rank"])
+        occurrences = salted_join(stretches.drop("chars"), sequences.drop("chars"), ["line_ids"]).drop("line_ids")
+        return materialize(_maximal_copies(salted_join(store(occurrences), matched, ["sequence"])))
 
 
 def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
@@ -70,7 +71,7 @@ def _stretches(texts: DataFrame, store: Store) -> DataFrame:
     stretch = F.col("line_no") - F.row_number().over(Window.partitionBy(*KEY).orderBy("line_no"))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_id", "chars")))
     return (
-        lines.join(dictionary, list(_LINE))
+        salted_join(lines, dictionary, _LINE)
         .withColumn("stretch", stretch)
         .groupBy(*KEY, "stretch")
         .agg(F.min("line_no").alias("first_line"), in_order.alias("lines"))
@@ -109,12 +110,11 @@ def _earliest_matches(entries: DataFrame, block: int, store: Store) -> DataFrame
     opening = F.when(F.col("lcp_before") < F.col("need"), F.col("rank"))
     entries = running(entries.withColumn("opening", opening), ["bucket"], "rank", F.max, "opening", block)
     entries = store(entries.withColumnRenamed("running", "interval").drop("bucket", "opening", "need"))
-    # Between two plain tables, adaptive execution can split the partition of a large interval.
-    sources = store(entries.groupBy("interval").agg(F.min(F.struct("sequence", "offset", "rank")).alias("source")))
+    sources = entries.groupBy("interval").agg(F.min(F.struct("sequence", "offset", "rank")).alias("source"))
     apart = F.col("rank") - F.col("source.rank")
     toward_source = F.when(apart > 0, F.col("lcp_before")).when(apart < 0, F.col("lcp_after"))
-    sides = entries.join(sources, "interval").select(
-        fresh_key("interval", (apart > 0).alias("after")).alias("side"),
+    sides = salted_join(entries, sources, ["interval"]).select(
+        F.struct("interval", (apart > 0).alias("after")).alias("side"),
         "rank",
         "source",
         F.abs(apart).alias("distance"),

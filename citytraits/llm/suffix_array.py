@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citytraits.execution import union_all
+from citytraits.execution import salted_join, union_all
 from citytraits.llm.documents import Store
 
 _PAST_THE_END = -1
@@ -61,7 +61,7 @@ def _refined(suffixes: DataFrame, depth: int, block: int) -> DataFrame:
         "next": F.lead("rank", depth, _PAST_THE_END).over(sequence.orderBy("offset")),
         "tied": F.max((F.col("size") > 1) & (F.col("length") >= depth)).over(sequence),
     }
-    ranked = suffixes.join(running(groups, ["rank"], "next", F.sum, "size", block), ["rank", "next"])
+    ranked = salted_join(suffixes, running(groups, ["rank"], "next", F.sum, "size", block), ["rank", "next"])
     return ranked.withColumn("rank", rank).withColumns(doubled).drop("size", "running")
 
 
