@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,6 +25,8 @@ _ROW_BYTES = 48
 _PARTS_PER_UNION = 12
 # So many of a join's commonest keys can be salted. Any other holds less than this part of the rows.
 _SALTED_KEYS = 256
+# Salts reach tasks by a hash, which can put several together. Small ones even that out.
+_SALTS_PER_SHARE = 4
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -64,34 +67,57 @@ def lookup_side(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> Data
     return broadcast_within(*materialize_measured(rows, size_in_bytes()), broadcast_bytes)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", counts: Column | None = None
+) -> DataFrame:
     """An inner, left, semi or anti join that deals a hot key of ``rows`` to as many tasks as its share calls for.
 
     A sketch finds the keys with more rows than one task should get, and only their ``lookup`` rows are copied.
-    That takes an extra scan of the keys, so ``rows`` are best stored. A row's salt is a hash of its values,
-    which a task that runs again repeats; equal rows therefore stay together.
+    That takes an extra scan of the keys, unless a column of ``lookup`` already ``counts`` each key's rows.
+    A row's salt is a hash of its values, which a task that runs again repeats; equal rows therefore stay together.
     """
     if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
         raise TypeError(f"Both sides must have the same types in {', '.join(keys)}.")
-    hashed = F.xxhash64(*keys)
-    commonest = F.call_function("approx_top_k", hashed, F.lit(_SALTED_KEYS), F.lit(16 * _SALTED_KEYS))
-    counts, total = rows.agg(commonest, F.count("*")).first()
-    share = math.ceil(total / shuffle_partitions(rows))
-    hot = {key: math.ceil(count / share) for key, count in counts if count > share}
-    if not hot:
+    hashed, n_tasks, salt = F.xxhash64(*keys), shuffle_partitions(rows), f"{keys[0]}_salt"
+    commonest, total = _sketched_keys(rows, hashed) if counts is None else _counted_keys(lookup, hashed, counts)
+    share = math.ceil(total / n_tasks)
+    hot = {key: math.ceil(_SALTS_PER_SHARE * count / share) for key, count in commonest if count > share}
+    if not hot and counts is None:
         return rows.join(lookup, list(keys), how)
-    n_salts = F.try_element_at(F.map_from_arrays(F.lit([*hot]).cast("array<bigint>"), F.lit([*hot.values()])), hashed)
-    own_salt = F.coalesce(F.pmod(F.xxhash64(*rows.columns), n_salts).cast("int"), F.lit(0))
+    salts_by_key = F.map_from_arrays(F.lit([*hot]).cast("array<bigint>"), F.lit([*hot.values()]).cast("array<int>"))
+    n_salts = F.try_element_at(salts_by_key, hashed)
+    lot, keyless = F.hash(F.struct("*").cast("string")), reduce(operator.or_, map(F.isnull, keys))
+    # Rows with a null key meet nothing, so they may go anywhere.
+    own_salt = F.when(keyless, lot).when(n_salts.isNotNull(), F.pmod(lot, n_salts)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(n_salts - 1, F.lit(0))))
-    salted, copied = rows.withColumn("_salt", own_salt), lookup.withColumn("_salt", every_salt)
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    salted, copied = rows.withColumn(salt, own_salt), lookup.withColumn(salt, every_salt)
+    return salted.join(copied, [*keys, salt], how).drop(salt)
+
+
+def _sketched_keys(rows: DataFrame, hashed: Column) -> tuple[list[Row], int]:
+    commonest = F.call_function("approx_top_k", hashed, F.lit(_SALTED_KEYS), F.lit(16 * _SALTED_KEYS))
+    return tuple(rows.agg(commonest, F.count("*")).first())
 
 
-def join_measured(rows: DataFrame, lookup: DataFrame, size: int, key: str, how: str = "inner") -> DataFrame:
+def _counted_keys(lookup: DataFrame, hashed: Column, counts: Column) -> tuple[list[Row], int]:
+    counted = lookup.select(hashed, counts.alias("n"))
+    return counted.orderBy(F.desc("n")).take(_SALTED_KEYS), counted.agg(F.sum("n")).first()[0] or 0
+
+
+def join_measured(
+    rows: DataFrame, lookup: DataFrame, size: int, key: str, how: str = "inner", counts: Column | None = None
+) -> DataFrame:
     """Broadcast ``lookup`` to ``rows`` if its measured ``size`` in bytes allows it, and else make a ``salted_join``."""
     if size <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), key, how)
-    return salted_join(rows, lookup, [key], how)
+    return salted_join(rows, lookup.hint("merge"), [key], how, counts)
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", counts: Column | None = None
+) -> DataFrame:
+    """Like ``join_measured``, for a ``lookup`` that has yet to be computed and measured."""
+    return join_measured(rows, *materialize_measured(lookup, size_in_bytes()), key, how, counts)
 
 
 def fresh_key(*columns: Column | str) -> Column:

@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from citytraits.execution import local_frame, lookup_side, materialize, salted_join
+from citytraits.execution import join_lookup, local_frame, lookup_side, materialize, salted_join
 from citytraits.operators import ordering, timelines
 from citytraits.operators.geofence import Geofence
 from citytraits.plans import comparison, fetching, geography, rosters, scoring, statuses
@@ -101,6 +101,19 @@ def test_a_salted_join_deals_one_hot_key_to_several_tasks_and_refuses_unlike_key
         salted_join(rows, local_frame(spark, [(7,)], "key long"), ["key"])
 
 
+@pytest.mark.parametrize("hot_key", ["hot", None])
+@pytest.mark.parametrize("counted", [False, True])
+def test_a_lookup_too_large_to_broadcast_spreads_a_hot_key(spark, monkeypatch, hot_key, counted):
+    monkeypatch.setattr("citytraits.execution.BROADCAST_BYTES", 0)
+    awkward = {"key": F.lit(hot_key).cast("string"), "a.b": F.create_map(F.lit("id"), "id")}
+    rows = materialize(spark.range(9000, numPartitions=1).withColumns(awkward))
+    lookup = local_frame(spark, [("hot", 9000 if hot_key else 0)], "key string, n long")
+    joined = join_lookup(rows, lookup, "key", "left", F.col("n") if counted else None)
+    loads = rows_of(joined.groupBy("n", F.spark_partition_id()).count(), "n", "count")
+    assert {n for n, _ in loads} == {9000 if hot_key else None}
+    assert sum(count for _, count in loads) == 9000 and max(count for _, count in loads) < 6500
+
+
 def test_one_hot_key_is_numbered_by_several_tasks(spark):
     numbered = ordering.with_place(spark.range(9000).withColumn("key", F.lit("hot")), ["key"], ["id"])
     loads = [count for _, count in rows_of(numbered.groupBy(F.spark_partition_id()).agg(F.count_distinct("place")))]
