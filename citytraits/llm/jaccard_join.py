@@ -26,7 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citytraits.execution import materialize, spread_by
+from citytraits.execution import materialize, salted_join, spread_by
 from citytraits.llm.batches import group_starts, text_slices, whole_groups
 from citytraits.llm.documents import KEY, Store, identified, join_documents, scratch_tables, text_of, with_results
 from citytraits.llm.prefix_tree import similar_sets
@@ -179,7 +179,7 @@ def _tiles(texts: DataFrame, members: DataFrame, block_shingles: int) -> DataFra
     blocks = F.ceil(F.sum(weight) / block_shingles).alias("blocks")
     sizes = members.groupBy("leader").agg(blocks, F.count("*").alias("n_sets")).where("n_sets > 1")
     wanted = (
-        members.join(sizes, "leader")
+        salted_join(members, sizes, ["leader"])
         .groupBy(*KEY, "digest", "copies")
         .agg(F.collect_list(F.struct("leader", "blocks")).alias("groups"))
     )
@@ -244,8 +244,7 @@ def _per_document(members: DataFrame, distinct_sets: DataFrame, found: DataFrame
     totals = distinct_sets.join(to_others, "digest", "left").select(
         "digest", F.col("doc_id").alias("b"), (F.col("copies") - 1 + F.coalesce("to_others", F.lit(0))).alias("n_links")
     )
-    # Between two plain tables, adaptive execution can split the partition of a much-copied set.
-    members = store(members.join(store(totals), "digest", "left").drop("digest"))
+    members = store(salted_join(members, totals, ["digest"], "left").drop("digest"))
     edges = found.select("a", "b").unionByName(members.select(F.col("doc_id").alias("a"), "b"))
     roots = connected_components(edges).withColumnRenamed("node", "doc_id")
     return members.join(roots, "doc_id", "left").select(

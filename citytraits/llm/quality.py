@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citytraits.execution import lookup_side, materialize_measured
+from citytraits.execution import join_lookup, materialize_measured
 from citytraits.llm.batches import text_function
 from citytraits.llm.documents import spare_name, text_of, with_fields
 from citytraits.llm.words import Words, changes, window_hashes
@@ -77,20 +77,24 @@ def host_verdicts(judged: DataFrame, source: str = "source", max_failure_rate: f
 def with_host_verdicts(judged: DataFrame, source: str = "source", max_failure_rate: float = 0.5) -> DataFrame:
     """Add ``host``, ``host_rate``, ``host_rejected`` and ``kept``: no rule failed and the host was not rejected.
 
-    A row without a host stands on the rules alone. ``judged`` is read twice, and is not shuffled while
-    the verdicts fit a broadcast; store it first if that is cheaper than measuring its texts again.
+    A row without a host stands on the rules alone. ``judged`` is read twice; store it first if that is cheaper
+    than measuring its texts again. It is not shuffled while the verdicts fit a broadcast, and beyond
+    that the rows of a large host are dealt to many tasks.
     """
-    name, host = spare_name(judged), host_of(F.col(source))
-    verdicts = host_verdicts(judged, source, max_failure_rate)
-    verdicts = lookup_side(verdicts.select(F.struct("host", "host_rate", "host_rejected").alias(name)))
-    rejected = F.coalesce(F.col(name)["host_rejected"], F.lit(False))
+    name = spare_name(judged)
+    key, verdict = f"{name}_host", F.col(name)
+    verdicts = host_verdicts(judged, source, max_failure_rate).select(
+        F.col("host").alias(key), F.struct("n_docs", "host_rate", "host_rejected").alias(name)
+    )
+    joined = join_lookup(judged.withColumn(key, host_of(F.col(source))), verdicts, key, "left", verdict["n_docs"])
+    rejected = F.coalesce(verdict["host_rejected"], F.lit(False))
     added = {
-        "host": host,
-        "host_rate": F.col(name)["host_rate"],
+        "host": F.col(key),
+        "host_rate": verdict["host_rate"],
         "host_rejected": rejected,
         "kept": ~F.col("failed") & ~rejected,
     }
-    return judged.join(verdicts, host == F.col(name)["host"], "left").withColumns(added).drop(name)
+    return joined.withColumns(added).drop(name, key)
 
 
 def host_of(source: Column) -> Column:

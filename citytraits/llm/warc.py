@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citytraits.execution import lookup_side
+from citytraits.execution import join_lookup, salted_join
 from citytraits.llm.batches import column_types, text_slices
 from citytraits.llm.documents import text_of
 from citytraits.llm.warc_records import read_record, write_record
@@ -63,13 +63,14 @@ def read_archives(
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Give each revisit the ``payload_bytes`` of the response that it refers to, and its ``original_page_id``.
 
-    Both are null if the response is not among ``records``, which are read twice and best stored first.
+    Both are null if the response is not among ``records``, which are read several times and best stored first.
+    The revisits of a much-copied page are dealt to many tasks.
     """
     originals = records.where("record_type = 'response'").groupBy(F.col("record_id").alias("refers_to"))
     originals = originals.agg(F.max("page_id").alias("original_page_id"), F.max("payload_bytes").alias("payload_bytes"))
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     records = records.drop("original_page_id")
-    revisits = records.where(is_revisit).drop("payload_bytes").join(originals, "refers_to", "left")
+    revisits = salted_join(records.where(is_revisit).drop("payload_bytes"), originals, ["refers_to"], "left")
     return records.where(~is_revisit).unionByName(revisits, allowMissingColumns=True)
 
 
@@ -110,13 +111,14 @@ def _planned_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         F.col("url").cast("string").alias("url"),
         text_of("html").cast("binary").alias("payload"),
     ).withColumn("content_key", F.sha2("payload", 256))
+    pages = pages.withColumn("revisit_key", F.when(F.length("payload") >= min_revisit_bytes, F.col("content_key")))
     copied = (
         pages.where(F.length("payload") >= min_revisit_bytes)
-        .groupBy("content_key")
-        .agg(F.max("page_id").alias("stored_id"), F.min("page_id").alias("first_id"))
-        .where("first_id < stored_id")
+        .groupBy("revisit_key")
+        .agg(F.max("page_id").alias("stored_id"), F.count("*").alias("copies"))
+        .where("copies > 1")
     )
-    return pages.join(lookup_side(copied.drop("first_id")), "content_key", "left").select(
+    return join_lookup(pages, copied, "revisit_key", "left", F.col("copies")).select(
         "page_id",
         "url",
         "payload",

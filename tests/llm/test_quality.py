@@ -36,7 +36,11 @@ def test_measures_equal_a_plain_count(spark):
     assert picked(found, "doc_id", *MEASURES) == in_order((doc_id, *measured(text)) for doc_id, text in rows)
 
 
-def test_a_bad_host_loses_its_good_documents_and_a_small_one_gets_the_benefit_of_the_doubt(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_a_bad_host_loses_its_good_documents_and_a_small_one_gets_the_benefit_of_the_doubt(
+    spark, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr("citytraits.execution.BROADCAST_BYTES", broadcast_bytes)
     random = Random(2)
     failures = {f"https://site{number}.example/page": (1 + number % 3, 20) for number in range(30)}
     failures |= {"http://user@WWW.Spam.example:80/x": (45, 50), "small.example": (2, 3), None: (9, 10), " ": (0, 1)}

@@ -58,6 +58,14 @@ def test_no_page_or_one(spark, tmp_path, rows):
     assert rows_of(read_archives(spark, path), "page_id", "error") == [(row[0], None) for row in rows]
 
 
+def test_a_much_copied_page_is_stored_once_when_nothing_may_be_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("citytraits.execution.BROADCAST_BYTES", 0)
+    rows = [(number, "u", "x" * 1000 if number < 200 else "small") for number in range(300)]
+    write_archives(documents(spark, rows, PAGES), path := str(tmp_path / "archives"))
+    found = rows_of(resolve_revisits(read_archives(spark, path)), "page_id", "payload_bytes", "original_page_id")
+    assert found == [(number, len(html), 199 if number < 199 else None) for number, _, html in rows]
+
+
 def test_reading_goes_on_after_damage(spark, tmp_path):
     dictionary = zstandard.train_dictionary(2000, [record(number, b"text %d" % number) for number in range(300)])
     compress = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True, write_content_size=False).compress
