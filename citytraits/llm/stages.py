@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citytraits.execution import join_measured, materialize_measured, size_in_bytes
 from citytraits.llm import decontamination, quality
 from citytraits.llm.documents import spare_name, text_of, with_fields
 from citytraits.llm.jaccard_join import link_similar
@@ -54,8 +55,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data: Data) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data: Data) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id. Rows without an id all stay."""
-    return _unboxed(link_similar(_boxed(docs)).where(F.col("component_id").eqNullSafe(F.col("doc_id"))), docs)
+    """Of each group of near copies, keep the document with the smallest id.
+
+    Of the rows that repeat an id together with its text, one stays. Rows without an id all stay.
+    """
+    firsts = link_similar(_boxed(docs)).where(F.col("component_id").eqNullSafe(F.col("doc_id")))
+    return _unboxed(_without_repeats(firsts.select("doc_id", "text", "others"), docs), docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data: Data) -> DataFrame:
@@ -76,6 +81,17 @@ def tokenise(spark: SparkSession, docs: DataFrame, data: Data) -> DataFrame:
     return encoded.withColumn("lossless", F.col(digest) == F.sha2(text_of(), 256)).drop("text", digest)
 
 
+def _without_repeats(boxed: DataFrame, docs: DataFrame) -> DataFrame:
+    """One row per id and text. Only the texts under an id that ``docs`` holds more than once are compared."""
+    repeated = docs.groupBy("doc_id").agg(F.count("doc_id").alias("n_rows")).where("n_rows > 1")
+    repeated, size = materialize_measured(repeated, size_in_bytes())
+    if not size:
+        return boxed
+    single, several = (join_measured(boxed, repeated, size, "doc_id", how, F.col("n_rows")) for how in ("anti", "semi"))
+    first = F.min_by("others", F.col("others").cast("string")).alias("others")
+    return single.unionByName(several.groupBy("doc_id", "text").agg(first))
+
+
 def _boxed(docs: DataFrame, *needed: str) -> DataFrame:
     """``doc_id``, ``text`` and the ``needed`` columns, with all but the text safe from an operator's in ``others``."""
     places = {name: f"column{place}" for place, name in enumerate(docs.columns)}

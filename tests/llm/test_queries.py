@@ -135,12 +135,12 @@ def test_every_stage_takes_effect_and_keeps_the_columns(staged):
     assert [[doc_id for (doc_id,) in rows_of(table, "doc_id")] for table in tables] == [
         [None, 0, 1, 1, 2, 3, 6],
         [None, 0, 1, 1, 3, 6],
-        [None, 0, 1, 1, 6],
-        [None, 0, 1, 1],
+        [None, 0, 1, 6],
+        [None, 0, 1],
     ]
     last = rows_of(tables[-1], "doc_id", "text", "n_chars")
-    assert [(text.count("\n"), len(text) - n_chars) for _, text, n_chars in last] == [(0, 0), (1, 0), (0, 0), (0, 0)]
-    assert picked(tokens, "kept", "n_links", "n_removed", "lossless") == [("a", "b", "c", True)] * 4
+    assert [(text.count("\n"), len(text) - n_chars) for _, text, n_chars in last] == [(0, 0), (1, 0), (0, 0)]
+    assert picked(tokens, "kept", "n_links", "n_removed", "lossless") == [("a", "b", "c", True)] * 3
     assert all(row["n_tokens"] == len(row["token_ids"]) > 0 for row in tokens)
 
 
