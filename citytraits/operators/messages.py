@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citytraits.execution import lookup_side, materialize
+from citytraits.execution import join_lookup, materialize
 from citytraits.functions import utc
 from citytraits.functions.once import all_computed_once
 from citytraits.functions.strict_json import Json, document, with_document
@@ -89,7 +89,7 @@ def mark_redeliveries(messages: DataFrame) -> DataFrame:
     """
     messages = materialize(messages)
     deliveries = messages.groupBy("id").agg(F.min("seq").alias("first_seq"), F.count("id").alias("n"))
-    marked = messages.join(lookup_side(deliveries.where("n > 1").drop("n")), "id", "left")
+    marked = join_lookup(messages, deliveries.where("n > 1"), "id", "left", F.col("n"))
     return marked.select(*messages.columns, F.expr("coalesce(seq > first_seq, false)").alias("redelivery"))
 
 
@@ -149,7 +149,8 @@ def account_spells(account_posts: DataFrame) -> DataFrame:
     )
     ends = spells.select("user_id", (F.col("spell_no") - 1).alias("spell_no"), F.col("from_seq").alias("to_seq"))
     latest = spells.groupBy("user_id").agg(F.max_by("screen_name", "spell_no").alias("latest_name"))
-    return spells.join(ends, ["user_id", "spell_no"], "left").join(lookup_side(latest), "user_id")
+    closed = join_lookup(spells, latest, "user_id").join(ends, ["user_id", "spell_no"], "left")
+    return closed.select(*spells.columns, "to_seq", "latest_name")
 
 
 def posts_after_deletions(raw: DataFrame) -> DataFrame:

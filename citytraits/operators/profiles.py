@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citytraits.execution import fresh_key, lookup_side, materialize, salted_join
+from citytraits.execution import fresh_key, join_lookup, lookup_side, materialize, salted_join
 from citytraits.functions import utc
 from citytraits.functions.stats import euclidean, mean_vector
 from citytraits.functions.traits import N_TRAITS, TRAITS
@@ -142,8 +142,6 @@ def closest_to_centre(vectors: DataFrame, count: int) -> DataFrame:
     """The users whose trait vectors lie nearest to their city's mean."""
     vectors = materialize(vectors)
     distance = F.round(euclidean(F.col("vector"), F.col("centre"), N_TRAITS), DECIMALS)
-    measured = vectors.join(lookup_side(centres(vectors)), "city").select(
-        "screen_name", "city", distance.alias("distance")
-    )
+    measured = join_lookup(vectors, centres(vectors), "city").select("screen_name", "city", distance.alias("distance"))
     nearest = first_per_key(measured, [fresh_key("city")], ["distance", "screen_name"], count)
     return nearest.select("screen_name", "city", "place", "distance")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from citytraits.execution import (
     appended,
     broadcast_within,
+    join_lookup,
     join_measured,
-    lookup_side,
     materialize,
     materialize_measured,
     salted_join,
@@ -38,7 +38,7 @@ def conversations(statuses: DataFrame, members: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"), F.max("depth").alias("depth"), (F.min("depth") == 0).alias("began"))
     )
     cities = (
-        authors.join(lookup_side(members.select("screen_name", "city")), "screen_name", "left")
+        join_lookup(authors, members.select("screen_name", "city"), "screen_name", "left")
         .groupBy("root", "city")
         .agg(
             F.sum("n").alias("n"),

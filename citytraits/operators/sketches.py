@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citytraits.execution import lookup_side
+from citytraits.execution import join_lookup
 from citytraits.functions import utc
 from citytraits.functions.text import tokens
 from citytraits.operators.comparison import city_pairs
@@ -78,8 +78,7 @@ def frequent_terms(statuses: DataFrame, members: DataFrame, lexicon: DataFrame,
     top = F.call_function("approx_top_k", F.col("term"), F.lit(wanted), F.lit(max(8 * wanted, _TERMS_TRACKED)))
     known = lexicon.select("term").distinct().withColumn("in_lexicon", F.lit(True))
     return (
-        distinct_statuses(statuses, "text")
-        .join(lookup_side(members.select("screen_name", "city")), "screen_name")
+        join_lookup(distinct_statuses(statuses, "text"), members.select("screen_name", "city"), "screen_name")
         .select("city", F.explode(tokens("text")).alias("term"))
         .groupBy("city")
         .agg(F.count("*").alias("n_tokens"), top.alias("top"))

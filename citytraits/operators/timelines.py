@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citytraits import limits
-from citytraits.execution import BROADCAST_BYTES, fresh_key, lookup_side
+from citytraits.execution import BROADCAST_BYTES, fresh_key, join_lookup
 from citytraits.functions.http import succeeded
 from citytraits.functions.strict_json import Json, document, with_document
 from citytraits.operators.ordering import first_per_key, latest_per_key, with_place
@@ -104,9 +104,9 @@ def newest(statuses: DataFrame, *columns: str, limit: int = limits.NEWEST_STATUS
     with copies folded before that, and joins and aggregations by user need no further shuffle.
     """
     ranked = first_per_key(distinct_statuses(statuses), ["screen_name"], [F.desc("id")], limit)
-    cuts = lookup_side(ranked.where(F.col("place") == limit).select("screen_name", F.col("id").alias("oldest_id")))
+    cuts = ranked.where(F.col("place") == limit).select("screen_name", F.col("id").alias("oldest_id"))
     return (
-        statuses.join(cuts, "screen_name", "left")
+        join_lookup(statuses.select("screen_name", "id", *columns), cuts, "screen_name", "left")
         .where("oldest_id IS NULL OR id >= oldest_id")
         # Unlike the name itself, this does not tie the groups to the partitions of a join, which can then be split.
         .groupBy(F.concat_ws("", "screen_name").alias("screen_name"))
@@ -183,9 +183,9 @@ def document_json(*extra_fields: str) -> Column:
 
 def posted_since_scoring(statuses: DataFrame, current: DataFrame) -> DataFrame:
     """The users with statuses newer than their current response, and how many there are."""
-    scored = lookup_side(current.select("screen_name", "response_id", "scored_at"))
+    scored = current.select("screen_name", "response_id", "scored_at")
     return (
-        statuses.join(scored, "screen_name")
+        join_lookup(statuses.select("screen_name", "id", "created_at"), scored, "screen_name")
         .where(F.col("created_at") > F.col("scored_at"))
         .withColumn("user", fresh_key(*scored.columns))
         .groupBy("user")

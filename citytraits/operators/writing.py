@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citytraits.execution import fresh_key, lookup_side, materialize
+from citytraits.execution import fresh_key, join_lookup, materialize
 from citytraits.functions import utc
 from citytraits.functions.once import computed_once
 from citytraits.functions.text import WHOLE_TEXT, tokens
@@ -62,7 +62,7 @@ def posting_habits(statuses: DataFrame, members: DataFrame) -> DataFrame:
 def distinctive_terms(statuses: DataFrame, members: DataFrame, count: int) -> DataFrame:
     """Each city's terms with the highest z-score of the log odds that a user of it lives there."""
     used = (
-        statuses.join(lookup_side(members.select("screen_name", "city")), "screen_name")
+        join_lookup(statuses.select("screen_name", "text"), members.select("screen_name", "city"), "screen_name")
         .select("screen_name", "city", computed_once(F.array_distinct(tokens("text"))).alias("tokens"))
         .where(F.size("tokens") > 0)
         .select("screen_name", "city", F.explode(F.array_prepend("tokens", WHOLE_TEXT)).alias("term"))
@@ -79,7 +79,7 @@ def distinctive_terms(statuses: DataFrame, members: DataFrame, count: int) -> Da
     here, there = F.col("n_city_users"), F.col("n_other_users")
     a, b, c, d = (cell + 0.5 for cell in (here, F.col("city_writers") - here, there, F.col("other_writers") - there))
     z_score = F.round(F.log(a * d / (b * c)) / F.sqrt(1 / a + 1 / b + 1 / c + 1 / d), DECIMALS)
-    scored = usage.where(F.col("term") != WHOLE_TEXT).join(lookup_side(writers), "city").withColumn("z_score", z_score)
+    scored = join_lookup(usage.where(F.col("term") != WHOLE_TEXT), writers, "city").withColumn("z_score", z_score)
     return first_per_key(scored, [fresh_key("city")], [F.desc("z_score"), "term"], count).select(
         "city", "term", "place", "n_city_users", "n_other_users", "z_score"
     )
