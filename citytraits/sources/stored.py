@@ -7,10 +7,13 @@ replayed after a stop therefore computes the same rows, and they are stored exac
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from citytraits.execution import local_frame
@@ -18,6 +21,7 @@ from citytraits.operators.ordering import latest_per_key
 from citytraits.sources.folders import Folder
 
 _PREFIX = "batch="
+_RANGES_PER_FILTER = 32
 
 
 def batch_folder(table: Folder, batch: int) -> Folder:
@@ -41,6 +45,22 @@ def stored_keys(table: Folder) -> list[str] | None:
     return batch_folder(table, 0).stored_recipe().get("keys")
 
 
+def covering_ranges(batch: DataFrame, column: str) -> list[tuple[int, int]]:
+    """A few tight ranges that hold all values of an integer column. One far-off value gets a range of its own."""
+    value, values = F.col(column), batch.select(column).dropna()
+    first, last = values.agg(F.min(value), F.max(value)).first()
+    if first is None:
+        return []
+    part = F.floor((value - first) / ((last - first) // _RANGES_PER_FILTER + 1))
+    return sorted((low, high) for _, low, high in values.groupBy(part).agg(F.min(value), F.max(value)).collect())
+
+
+def within_reach(column: str, ranges: Sequence[tuple[int, int]], reach: int) -> Column:
+    """Whether a value is at most ``reach`` from one of the ranges. Parquet skips files and pages by this filter."""
+    near = [F.col(column).between(low - reach, high + reach) for low, high in ranges]
+    return reduce(operator.or_, near, F.lit(False))
+
+
 class BatchTable:
     """An append-only table."""
 

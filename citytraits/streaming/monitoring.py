@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytraits import limits
-from citytraits.execution import lookup_side, materialize, materialize_measured
+from citytraits.execution import join_lookup, materialize
 from citytraits.functions import utc
 from citytraits.operators import calls, messages
 from citytraits.plans.inputs import Inputs
 from citytraits.sources.folders import Folder, Output
-from citytraits.sources.stored import BatchTable, KeyedTable, batch_folder
+from citytraits.sources.stored import BatchTable, KeyedTable, batch_folder, covering_ranges, within_reach
 from citytraits.sources.tables import Data
 from citytraits.streaming.landing import message_stream
 from citytraits.streaming.runner import CATCH_UP, Pace, Stage, run, upsert_into
@@ -131,7 +131,7 @@ def stream_fetch_to_score(
     Keeps the keyed table ``matches``, in which a fetch appears at once and is updated if an earlier
     answer turns up, however late. A stream-stream join could do neither, and would pair all fetches
     and answers of a busy user. Instead each micro-batch rematches the fetches that it can affect. Rows carry
-    their time as a number, ``second``, by which Parquet skips the stored ones that are too far from the batch.
+    their time as a number, ``second``, by which Parquet skips the stored ones that are near no row of the batch.
     """
     inputs, folder = Inputs(spark, data), Folder.for_output(spark, output)
     answers = BatchTable(
@@ -147,19 +147,21 @@ def stream_fetch_to_score(
     answer_stream = inputs.stream("profile_responses", pace.files_per_batch).drop("body")
 
     def rematch(batch: int, events: DataFrame) -> None:
-        timed = events.distinct().withColumn("second", F.unix_seconds(F.coalesce("requested_at", "scored_at")))
-        events, first, last = materialize_measured(timed, F.min("second"), F.max("second"))
+        second = F.unix_seconds(F.coalesce("requested_at", "scored_at"))
+        events = materialize(events.distinct().withColumn("second", second).sortWithinPartitions("second"))
+        times = covering_ranges(events, "second")
 
         def nearby(stored: DataFrame, users: DataFrame, reach: int) -> DataFrame:
-            close = stored.where(F.col("second").between((first or 0) - reach, (last or 0) + reach))
-            return close.join(lookup_side(users.select("screen_name").distinct()), "screen_name", "left_semi")
+            close = stored.where(within_reach("second", times, reach))
+            return join_lookup(close, users.select("screen_name").distinct(), "screen_name", "left_semi")
 
         new_answers = answers.write(batch, events.where(F.col("response_id").isNotNull()))
         new_fetches = events.where(F.col("call_id").isNotNull()).select(*fetch_stream.columns)
         old_fetches = nearby(matches.read(batch), new_answers, patience_seconds).select(*fetch_stream.columns)
         all_answers = new_answers.unionByName(nearby(answers.read(batch), events, 2 * patience_seconds)).drop("second")
         matched = calls.match_answers(new_fetches.unionByName(old_fetches), all_answers, patience_seconds)
-        matches.write(batch, matched.withColumn("second", F.unix_seconds("requested_at")))
+        timed = matched.withColumn("second", F.unix_seconds("requested_at"))
+        matches.write(batch, timed.sortWithinPartitions("second"))
 
     run(folder, pace, Stage("matches", fetch_stream.unionByName(answer_stream, allowMissingColumns=True), rematch))
     return matches.read().drop("second")

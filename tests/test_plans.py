@@ -15,9 +15,11 @@ from citytraits.plans import comparison, fetching, geography, rosters, scoring,
 from citytraits.plans.inputs import Inputs
 from citytraits.sources.folders import Folder
 from citytraits.sources.members import MemberTable
+from citytraits.sources.stored import covering_ranges, within_reach
 from citytraits.sources.tables import SCHEMAS
-from tests.compare import rows_of
+from tests.compare import assert_matches_sql, rows_of
 from tests.rows import status, write_tables
+from tests.runs import JOBS
 
 
 @pytest.fixture
@@ -133,3 +135,23 @@ def test_a_file_that_cannot_be_split_is_dealt_to_all_cores(spark, tmp_path, plan
     data = write_tables(tmp_path, statuses=[status(number, "ann", rng.randbytes(5000).hex()) for number in range(900)])
     assert "REPARTITION_BY_NUM" in plan_of(Inputs(spark, data).spread_table("statuses"))
     assert "Exchange" not in plan_of(Inputs(spark, data).spread_table("stream_messages"))
+
+
+@pytest.mark.parametrize("n_files", [3, 30])
+def test_a_batch_with_one_late_row_reads_two_files_however_long_the_history(spark, tmp_path, n_files):
+    stored = spark.range(100 * n_files, numPartitions=n_files).toDF("second")
+    history = Folder(spark, str(tmp_path / "history")).write_table(stored)
+    batch = local_frame(spark, [(50,), (None,), (now := 100 * n_files,)], "second long")
+    near = history.where(within_reach("second", covering_ranges(batch, "second"), 1))
+    assert sorted(second for (second,) in near.collect()) == [49, 50, 51, now - 1]
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 200
+    assert history.where(within_reach("second", covering_ranges(batch.limit(0), "second"), 1)).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "name", ["messages_parsed", "account_history", "newest_statuses", "stale_scores", "city_distinctive_terms"]
+)
+def test_a_job_gives_the_same_rows_when_no_lookup_fits_a_broadcast(spark, awkward_tables, monkeypatch, name):
+    monkeypatch.setattr("citytraits.execution.BROADCAST_BYTES", 0)
+    assert_matches_sql(JOBS[name](spark, awkward_tables).toArrow(), name, awkward_tables)
