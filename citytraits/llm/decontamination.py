@@ -1,8 +1,9 @@
-"""Finding benchmark items that have leaked into documents, unchanged or lightly edited.
+"""Finding benchmark items that have leaked into documents, whole or in part, unchanged or lightly edited.
 
 Items are sorted into classes of nearly one length. For each class, every window of that length that
 could hold an item is hashed by ``cgk.Walks``, and an item that shares a bucket with it is compared with
-the text around it by exact edit distance. Documents are only scanned; they are never shuffled.
+the text around it by exact edit distance. One more class holds the overlapping parts of all items, which
+are found in the same way. Documents are only scanned; they are never shuffled.
 """
 
 from __future__ import annotations
@@ -31,7 +32,9 @@ _PUNCTUATION_AS_SPACE = bytes(code if code >= 0x80 or chr(code).isalnum() else 0
 _CLASS_RATIO = 1.25
 # Walks drift apart over a long window, so a longer item is looked for by several windows of this many words.
 _LONGEST_WINDOW = 64
-_FILTER_SLOTS_PER_PAIR = 64
+# Long enough that unrelated texts seldom share such a run of words by chance.
+_PART_WORDS = 13
+_FILTER_SLOTS_PER_GRAM = 64
 _WINDOWS_AT_ONCE = 256
 
 
@@ -46,8 +49,10 @@ def find_leaks(
     """Rows ``doc_id, version, item_id, distance`` for each item of ``benchmark`` that a document holds.
 
     Texts are compared word by word, in lower case and with ASCII punctuation as space. An item of n words
-    is held if some passage is at most ``max_edit_rate * n`` word edits from it. Nothing else is reported,
-    and an unchanged copy always is; a copy with the most edits allowed is found with probability ``recall``.
+    is held if some passage is at most ``max_edit_rate * n`` word edits from it, or if any part of it, that is
+    any 13 consecutive words, is held by the same rule. Nothing else is reported, and an unchanged copy of an
+    item or part always is; a copy with the most edits allowed is found with probability ``recall``.
+    ``distance`` counts the edits from the whole item to the text around the find, so it is large for an excerpt.
     Texts without words match nothing. Items that share an id, null included, count as one.
 
     The benchmark is broadcast in blocks of about ``block_bytes`` of text, with one scan of ``docs`` for each.
@@ -112,7 +117,10 @@ def _length_classes(block: pa.Table, rate: Fraction, recall: float, random: np.r
     for item_id, first, count in zip(block["item_id"].to_pylist(), words.bounds, words.counts, strict=False):
         if count:
             by_length[int(math.log(count, _CLASS_RATIO))].append((item_id, hashes[first : first + count]))
-    return [_length_class(*zip(*by_length[key], strict=True), rate, recall, random) for key in sorted(by_length)]
+    classes = [_length_class(*zip(*by_length[key], strict=True), rate, recall, random) for key in sorted(by_length)]
+    if longer := [(item_id, item) for own in by_length.values() for item_id, item in own if len(item) > _PART_WORDS]:
+        classes.append(_part_class(*zip(*longer, strict=True), rate, recall, random))
+    return classes
 
 
 def _length_class(
@@ -125,53 +133,82 @@ def _length_class(
     walks = Walks.for_recall(size, math.ceil((allowed * size / lengths).max()), recall, random)
     starts = [np.linspace(0, length - size, math.ceil(length / size)).astype(int) for length in lengths]
     windows = np.vstack([sliding_window_view(item, size)[own] for item, own in zip(items, starts, strict=True)])
-    keys = walks.keys(windows)
-    owners = np.repeat(np.arange(len(items), dtype=np.int32), [len(own) * keys.shape[1] for own in starts])
-    order = np.argsort(keys, axis=None)
-    pairs = np.concatenate([window_hashes(item, 2) for item in items])
-    known_pairs = np.zeros(1 << (len(pairs) * _FILTER_SLOTS_PER_PAIR).bit_length(), bool)
-    known_pairs[pairs.view(np.int64) & len(known_pairs) - 1] = True
+    owners = np.repeat(np.arange(len(items), dtype=np.int32), [len(own) for own in starts])
     return SimpleNamespace(
+        whole=True,
         item_ids=item_ids,
         items=items,
         allowed=allowed,
-        walks=vars(walks),
-        keys=keys.ravel()[order],
-        owners=owners[order],
         # How far a copy can reach beyond either end of a window in it.
         slack=int((lengths + allowed).max()) - size,
-        known_pairs=known_pairs,
         # An edit breaks at most two of an item's word pairs, so a copy has at least this many left.
-        least_pairs=int((lengths - 1 - 2 * allowed).min()),
+        least_grams=int((lengths - 1 - 2 * allowed).min()),
+        **_tables(items, walks, windows, owners, gram=2),
+    )
+
+
+def _part_class(
+    item_ids: tuple, items: tuple[np.ndarray, ...], rate: Fraction, recall: float, random: np.random.Generator
+) -> SimpleNamespace:
+    """Like ``_length_class`` for every part of the items. Part p starts at word ``offsets[p]`` of ``sources[p]``."""
+    allowed = math.floor(_PART_WORDS * rate)
+    walks = Walks.for_recall(_PART_WORDS, allowed, recall, random)
+    parts = np.vstack([sliding_window_view(item, _PART_WORDS) for item in items])
+    counts = np.array([len(item) - _PART_WORDS + 1 for item in items])
+    return SimpleNamespace(
+        whole=False,
+        item_ids=item_ids,
+        items=items,
+        sources=np.repeat(np.arange(len(items)), counts),
+        offsets=ranges(np.zeros_like(counts), counts),
+        allowed=allowed,
+        slack=allowed,
+        # So few word pairs are often known by chance. Triples are not, and an edit breaks at most three.
+        least_grams=_PART_WORDS - 2 - 3 * allowed,
+        **_tables(items, walks, parts, np.arange(len(parts), dtype=np.int32), gram=3),
     )
 
 
+def _tables(items: tuple[np.ndarray, ...], walks: Walks, windows: np.ndarray, owners: np.ndarray, gram: int) -> dict:
+    """The sorted buckets of the windows, each with its window's owner, and the items' runs of ``gram`` words."""
+    firsts = range(0, len(windows), _WINDOWS_AT_ONCE)
+    keys = np.vstack([walks.keys(windows[first : first + _WINDOWS_AT_ONCE]) for first in firsts])
+    order = np.argsort(keys, axis=None)
+    grams = np.concatenate([window_hashes(item, gram) for item in items])
+    known = np.zeros(1 << (len(grams) * _FILTER_SLOTS_PER_GRAM).bit_length(), bool)
+    known[grams.view(np.int64) & len(known) - 1] = True
+    owners = np.repeat(owners, keys.shape[1])[order]
+    return {"walks": vars(walks), "keys": keys.ravel()[order], "owners": owners, "gram": gram, "known_grams": known}
+
+
 def _search(batches: Iterator[pa.RecordBatch], index: Broadcast) -> Iterator[pa.RecordBatch]:
+    widths = {group.gram for group in index.value}
     for batch in batches:
         found = []
         for first, texts in text_slices(batch["text"]):
             words = _plain_words(texts)
             hashes = np.pad(words.hashes(), (0, _LONGEST_WINDOW))
-            pairs = window_hashes(hashes, 2)[: len(words.starts)].view(np.int64)
+            grams = {gram: window_hashes(hashes, gram)[: len(words.starts)].view(np.int64) for gram in widths}
             for group in index.value:
-                candidates = _candidates(group, hashes, _possible_starts(group, pairs))
-                found += [(first + text, *leak) for text, *leak in _verified(group, hashes, words.bounds, *candidates)]
+                candidates = _candidates(group, hashes, _possible_starts(group, grams[group.gram]))
+                verified = _verified if group.whole else _verified_parts
+                found += [(first + text, *leak) for text, *leak in verified(group, hashes, words.bounds, *candidates)]
         if found:
             rows, item_ids, distances = zip(*found, strict=True)
             leaks = batch.select(KEY).take(list(rows)).append_column("item_id", pa.array(item_ids, pa.int64()))
             yield leaks.append_column("distance", pa.array(distances, pa.int32()))
 
 
-def _possible_starts(group: SimpleNamespace, pairs: np.ndarray) -> np.ndarray:
-    """The windows around which enough word pairs occur in some item. This rules out no copy."""
+def _possible_starts(group: SimpleNamespace, grams: np.ndarray) -> np.ndarray:
+    """The windows around which enough word pairs, or triples, occur in some item. This rules out no copy."""
     reach = group.walks["size"] + 2 * group.slack
-    known = group.known_pairs.take(pairs & len(group.known_pairs) - 1)
+    known = group.known_grams.take(grams & len(group.known_grams) - 1)
     before = np.cumsum(np.pad(known, (group.slack + 1, reach - group.slack - 1)), dtype=np.int32)
-    return np.flatnonzero(before[reach:] - before[:-reach] >= group.least_pairs)
+    return np.flatnonzero(before[reach:] - before[:-reach] >= group.least_grams)
 
 
 def _candidates(group: SimpleNamespace, hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The items and the starts of the windows that share a bucket, sorted by item and then start."""
+    """The items, or parts, and the starts of the windows that share a bucket, sorted by item and then start."""
     walks, windows = Walks(**group.walks), sliding_window_view(hashes, group.walks["size"])
     met = [np.empty(0, np.int64)]
     for first in range(0, len(starts), _WINDOWS_AT_ONCE):
@@ -196,3 +233,29 @@ def _verified(
         passage = hashes[max(first - margin, bounds[text]) : min(last + 2 * margin, bounds[text + 1])]
         if (distance := passage_distance(group.items[item], passage)) <= group.allowed[item]:
             yield int(text), group.item_ids[item], distance
+
+
+def _verified_parts(
+    group: SimpleNamespace, hashes: np.ndarray, bounds: np.ndarray, parts: np.ndarray, starts: np.ndarray
+) -> Iterator[tuple[int, int | None, int]]:
+    """Like ``_verified``, where one true part among an item's neighbouring candidates is enough."""
+
+    def around(first: int, last: int, margin: int) -> np.ndarray:
+        text = texts[first]
+        return hashes[max(starts[first] - margin, bounds[text]) : min(starts[last] + margin, bounds[text + 1])]
+
+    def is_true(candidate: int) -> bool:
+        part = group.items[items[candidate]][group.offsets[parts[candidate]] :][:_PART_WORDS]
+        passage = around(candidate, candidate, 2 * _PART_WORDS)
+        # Every absent word costs an edit, which settles most candidates far sooner than the distance does.
+        absent = set(part.tolist()).difference(passage.tolist())
+        return len(absent) <= group.allowed and passage_distance(part, passage) <= group.allowed
+
+    items, texts = group.sources[parts], np.searchsorted(bounds, starts, "right") - 1
+    order = np.lexsort((starts, items))
+    opens = changes(items[order]) | changes(texts[order]) | (np.diff(starts[order], prepend=0) > 2 * _PART_WORDS)
+    for near in np.split(order, np.flatnonzero(opens))[1:]:
+        if any(map(is_true, near)):
+            item = items[near[0]]
+            passage = around(near[0], near[-1], 2 * len(group.items[item]))
+            yield int(texts[near[0]]), group.item_ids[item], passage_distance(group.items[item], passage)

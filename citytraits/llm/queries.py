@@ -101,7 +101,7 @@ def repeated_passage_report(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def contamination_report(spark: SparkSession, data: Data) -> DataFrame:
-    """Tell for every document whether it holds a benchmark item, with up to a fifth of its words edited."""
+    """Tell for every document whether it holds a benchmark item or 13 words in a row of one, up to a fifth edited."""
     docs = read_corpus_table(spark, data, "documents").select("doc_id", "text")
     leaks = decontamination.find_leaks(docs, read_corpus_table(spark, data, "benchmark"))
     return decontamination.flag_leaks(docs, leaks).drop("text")

@@ -64,7 +64,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data: Data) -> Da
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data: Data) -> DataFrame:
-    """Drop the documents that hold an item of the folder's ``benchmark``."""
+    """Drop the documents that hold an item of the folder's ``benchmark``, or a part of one."""
     leaks = decontamination.find_leaks(docs, read_corpus_table(spark, data, "benchmark"))
     return decontamination.drop_leaks(docs, leaks)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -24,6 +25,10 @@ def nearest_passage(item: list, text: list) -> int:
     return min(costs)
 
 
+def holds_a_part(item: list, text: list) -> bool:
+    return any(nearest_passage(item[first : first + 13], text) <= 2 for first in range(len(item) - 12))
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(0, 2), max_size=8), st.lists(st.integers(0, 2), max_size=14))
 def test_passage_distance_is_the_textbook_one(item, text):
@@ -33,18 +38,34 @@ def test_passage_distance_is_the_textbook_one(item, text):
 def test_copies_with_the_most_edits_allowed_reach_the_recall_and_nothing_else_is_reported(spark):
     random = Random(8)
     items = [prose(random, length) for length in (5, 9, 14, 15, 20, 26, 33, 40, 47, 59, 80, 150)]
-    rows, expected, hardest = [], set(), set()
+    rows, expected, hardest, in_part = [], set(), set(), set()
     for doc_id in range(1200):
         item_id, allowed = doc_id % len(items), len(items[doc_id % len(items)].split()) // 5
         copy = edited(random, items[item_id], random.choice([0, allowed, allowed, allowed, allowed + 2]))
         rows.append((doc_id, f"{prose(random, random.randrange(20))} {copy} {prose(random, random.randrange(20))}"))
         if (distance := nearest_passage(items[item_id].split(), rows[-1][1].split())) <= allowed:
             (hardest if distance == allowed else expected).add((doc_id, item_id, distance))
+        elif holds_a_part(items[item_id].split(), rows[-1][1].split()):
+            in_part.add((doc_id, item_id, distance))
     leaks = find_leaks(documents(spark, rows), documents(spark, enumerate(items), BENCHMARK), block_bytes=2000)
     found = set(rows_of(leaks, "doc_id", "item_id", "distance"))
-    assert {leak for leak in expected if leak[2] == 0} <= found <= expected | hardest
+    assert {leak for leak in expected if leak[2] == 0} <= found <= expected | hardest | in_part
     assert len(found & hardest) >= 0.98 * len(hardest) > 400
-    assert len(found) >= 0.99 * len(expected | hardest)
+    assert len(found - in_part) >= 0.99 * len(expected | hardest)
+    assert len(found & in_part) >= 0.98 * len(in_part) > 50
+
+
+def test_every_unchanged_excerpt_of_thirteen_words_or_more_is_found(spark):
+    random = Random(10)
+    items, rows, expected = [prose(random, length).split() for length in (20, 54, 300)], [], []
+    for (item_id, item), size in product(enumerate(items), (10, 13, 33)):
+        for first in range(len(item) - size + 1):
+            around = ["other"] * random.choice([0, 1, 40])
+            rows.append((len(rows), " ".join(around + item[first : first + size] + around)))
+            if size >= 13:
+                expected.append((rows[-1][0], item_id, len(item) - size))
+    leaks = find_leaks(documents(spark, rows), documents(spark, enumerate(map(" ".join, items)), BENCHMARK))
+    assert rows_of(leaks, "doc_id", "item_id", "distance") == expected
 
 
 def test_odd_documents_and_items(spark):

@@ -144,5 +144,16 @@ def test_every_stage_takes_effect_and_keeps_the_columns(staged):
     assert all(row["n_tokens"] == len(row["token_ids"]) > 0 for row in tokens)
 
 
+def test_a_quote_is_dropped_although_its_inner_line_was_deleted_as_a_repeat(spark, tmp_path):
+    random = Random(17)
+    item = "\n".join(prose(random, length) for length in (15, 25, 6))
+    rows = [(doc_id, f"{prose(random, 40)} {item} {prose(random, 40)}") for doc_id in (0, 1)] + [(2, prose(random, 80))]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    documents(spark, [(0, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    kept = stages.run_stages(spark, tmp_path, [STAGES[1], STAGES[3]], tmp_path)
+    assert [text.count("\n") for _, text in rows_of(pq.read_table(tmp_path / "lines"), "doc_id", "text")] == [2, 1, 0]
+    assert rows_of(kept, "doc_id") == [(2,)]
+
+
 def test_the_stages_pass_an_empty_table_on(staged):
     assert staged[1].result()[1] == []
