@@ -20,32 +20,38 @@ from citytraits.llm.documents import KEY, Store, identified, scratch_tables, wit
 from citytraits.llm.suffix_array import lcp_array, running, sort_suffixes
 
 _LINE = ("hash_a", "hash_b")
+_SIZES = ("chars", "to_word")
+_LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
 
 
-def repeated_runs(docs: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_lines: int = 1, min_chars: int | None = None) -> DataFrame:
     """The later copies of runs of lines: ``doc_id, version, first_line, end_line, source_doc_id, source_line``.
 
     Lines end at LF, are compared exactly and are counted from 0; places are ordered by id, then line.
-    A copy starts wherever the next ``min_lines`` lines, or as many as make ``min_chars`` characters with
-    their line breaks, also stand at an earlier place, in the same document or another. Its source is the
-    earliest such place, and it goes on for as long as the two agree. A short or blank line is therefore
-    only a copy within a longer run. A copy that lies within another is left out.
+    A copy starts wherever the lines up to the next one with a letter or digit also stand at an earlier
+    place, in the same document or another. Its source is the earliest such place, and it goes on for as
+    long as the two agree. A repeated line with a word is therefore a copy however short it is, and a line
+    of only blanks and signs is one only within a run with a word. A copy that lies within another is left out.
+
+    A copy has at least ``min_lines`` lines. If ``min_chars`` is given, it needs that many characters, line
+    breaks included, instead of a word.
     """
     if min_lines < 1:
         raise ValueError(f"min_lines must be at least 1, not {min_lines}.")
     with scratch_tables(docs.sparkSession) as store:
         stretches = store(_stretches(identified(docs), store))
         firsts = F.min(F.struct(*KEY, "first_line")).alias("sequence")
-        sequences = store(stretches.groupBy("line_ids").agg(firsts, F.any_value("chars").alias("chars")))
+        sizes = [F.any_value(name).alias(name) for name in _SIZES]
+        sequences = store(stretches.groupBy("line_ids").agg(firsts, *sizes))
         block = math.isqrt(sequences.agg(F.sum(F.size("line_ids"))).first()[0] or 0) + 2
         ranked = sort_suffixes(_suffixes(sequences, min_lines, min_chars), block, store)
         matches = _earliest_matches(store(lcp_array(ranked, store).where("need <= length")), block, store)
         matched = salted_join(ranked.select("sequence", "offset", "rank"), matches, ["rank"])
-        occurrences = salted_join(stretches.drop("chars"), sequences.drop("chars"), ["line_ids"]).drop("line_ids")
+        occurrences = salted_join(stretches.drop(*_SIZES), sequences.drop(*_SIZES), ["line_ids"]).drop("line_ids")
         return materialize(_maximal_copies(salted_join(store(occurrences), matched, ["sequence"])))
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int | None = None) -> DataFrame:
     """Delete the lines of ``repeated_runs`` from ``text``, and add ``n_lines``, ``n_removed`` and ``n_runs``.
 
     The first copy of everything stays. A document that loses all its lines comes back with an empty text.
@@ -57,30 +63,37 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
 
 
 def _stretches(texts: DataFrame, store: Store) -> DataFrame:
-    """Each maximal stretch of repeated lines, with the ``line_ids`` and the ``chars`` of its lines."""
+    """Each maximal stretch of repeated lines, with the ``line_ids`` and the ``chars`` of its lines.
+
+    ``to_word`` counts for each line how many it takes from there to hold a word. If the rest of the stretch
+    holds none, it is null or reaches beyond the stretch.
+    """
 
     def described(line: Column) -> Column:
         hashes = [F.xxhash64(F.lit(seed), line).alias(name) for seed, name in enumerate(_LINE)]
-        return F.struct(*hashes, (F.length(line) + 1).alias("chars"))
+        has_word = line.rlike(_LETTER_OR_DIGIT).alias("has_word")
+        return F.struct(*hashes, (F.length(line) + 1).alias("chars"), has_word)
 
     hashed = texts.select(*KEY, F.transform(F.split("text", "\n"), described).alias("lines")).dropDuplicates(KEY)
     lines = store(hashed.select(*KEY, F.posexplode("lines").alias("line_no", "line")).select(*KEY, "line_no", "line.*"))
     repeated = lines.groupBy(*_LINE).count().where("count > 1")
     # Stored before use, since a task that ran again could number its lines differently.
     dictionary = store(repeated.select(*_LINE, F.monotonically_increasing_id().alias("line_id")))
-    stretch = F.col("line_no") - F.row_number().over(Window.partitionBy(*KEY).orderBy("line_no"))
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_id", "chars")))
+    backwards = Window.partitionBy(*KEY).orderBy(F.desc("line_no")).rowsBetween(Window.unboundedPreceding, 0)
+    stretch = F.col("line_no") + F.row_number().over(backwards)
+    to_word = F.min(F.when(F.col("has_word"), F.col("line_no"))).over(backwards) - F.col("line_no") + 1
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_id", *_SIZES)))
     return (
         salted_join(lines, dictionary, _LINE)
-        .withColumn("stretch", stretch)
+        .withColumns({"stretch": stretch, "to_word": to_word})
         .groupBy(*KEY, "stretch")
         .agg(F.min("line_no").alias("first_line"), in_order.alias("lines"))
-        .select(*KEY, "first_line", F.col("lines.line_id").alias("line_ids"), "lines.chars")
+        .select(*KEY, "first_line", F.col("lines.line_id").alias("line_ids"), "lines.chars", "lines.to_word")
     )
 
 
-def _suffixes(sequences: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """Every suffix, with the lines that it would ``need`` to count as a copy; null if it has too few characters."""
+def _suffixes(sequences: DataFrame, min_lines: int, min_chars: int | None) -> DataFrame:
+    """Every suffix, with the lines that it would ``need`` to count as a copy; null or too many if it cannot."""
 
     def taken(lines: Column, chars: Column) -> Column:
         return F.struct(lines.alias("lines"), chars.alias("chars"))
@@ -94,8 +107,12 @@ def _suffixes(sequences: DataFrame, min_lines: int, min_chars: int) -> DataFrame
 
     def suffix(symbol: Column, offset: Column) -> Column:
         length = F.size("line_ids") - offset
-        ahead = _part(F.col("chars"), offset + 1, F.least(length, F.lit(min_chars)))
-        need = F.aggregate(ahead, taken(F.lit(0), F.lit(0)), take, needed)
+        if min_chars is None:
+            to_word = F.get("to_word", offset)
+            need = F.when(to_word.isNotNull(), F.greatest(to_word, F.lit(min_lines)))
+        else:
+            ahead = _part(F.col("chars"), offset + 1, F.least(length, F.lit(min_chars)))
+            need = F.aggregate(ahead, taken(F.lit(0), F.lit(0)), take, needed)
         return F.struct(offset.alias("offset"), symbol.alias("symbol"), length.alias("length"), need.alias("need"))
 
     return sequences.select("sequence", F.inline(F.transform("line_ids", suffix)))

@@ -61,7 +61,7 @@ def archived_pages(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, data: Data) -> DataFrame:
-    """Delete from every document the runs of lines, of 50 characters or more, that stand at an earlier place too."""
+    """Delete from every document the runs of lines that hold a word and stand at an earlier place too."""
     return remove_repeated_lines(read_corpus_table(spark, data, "documents").select("doc_id", "text"))
 
 

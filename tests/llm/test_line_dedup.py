@@ -27,6 +27,9 @@ BY_HAND = [
     (6, "\n".join([*map(str, range(100_000)), NOTICE])),
     (None, NOTICE),
 ]
+SHORT_FOOTERS = [(doc_id, f"a{doc_id}\n\nb{doc_id}\n* * *\nc{doc_id}\nAll rights reserved.") for doc_id in range(40)]
+SIGNS = "\n".join(["", "—", " ", "=="] * 30)
+WORDS_AND_SIGNS = [(40, f"{SIGNS}\n是\nd\n7"), (41, f"{SIGNS}\ne\n7"), (42, f"f\n{SIGNS}\n是"), (43, "是\ng")]
 
 
 def random_rows() -> list[tuple]:
@@ -72,6 +75,8 @@ def results(spark, pool):
         (3, 0): pool.submit(remove, random_rows(), 3, 0),
         "long": pool.submit(remove, [(1, "\n".join(["again"] * 60_000))]),
         "by_hand": pool.submit(remove, BY_HAND),
+        "short": pool.submit(remove, SHORT_FOOTERS + WORDS_AND_SIGNS),
+        "default": pool.submit(remove, random_rows()),
         "runs": pool.submit(runs),
         "arrays": pool.submit(arrays),
         "empty": pool.submit(remove, []),
@@ -93,6 +98,18 @@ def test_later_copies_are_deleted(results, limits):
     assert picked(results[limits].result(), "doc_id", "text", "n_removed") == by_search(random_rows(), *limits)
 
 
+def test_a_short_footer_stays_only_once_and_lines_without_a_word_go_only_with_one(results):
+    later = [(doc_id, text.removesuffix("\nAll rights reserved.")) for doc_id, text in SHORT_FOOTERS[1:]]
+    expected = [SHORT_FOOTERS[0], *later, WORDS_AND_SIGNS[0], (41, f"{SIGNS}\ne"), (42, "f"), (43, "g")]
+    assert picked(results["short"].result(), "doc_id", "text") == in_order(expected)
+
+
+def test_every_line_with_a_word_stays_at_its_first_place_only(results):
+    firsts = {line: doc_id for doc_id, text in reversed(random_rows()) for line in text.split()}
+    left = [(line, row["doc_id"]) for row in results["default"].result() for line in row["text"].split()]
+    assert in_order(left) == in_order(firsts.items())
+
+
 def test_runs_are_maximal_and_name_their_source(results):
     assert results["runs"].result() == [(2, 1, 3, 1, 1), (2, 5, 6, 1, 1), (3, 0, 4, 1, 0)]
 
