@@ -5,8 +5,9 @@ These operators have side effects, so write their result to a table before using
 
 from __future__ import annotations
 
+import itertools
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -33,6 +34,8 @@ ANSWER_SCHEMA = (
 )
 SEND_SCHEMA = "screen_name string, micros bigint, http_code int, body string, interrupted boolean"
 
+USERS_PER_WINDOW = limits.RATE_LIMIT // limits.PAGES_PER_USER
+
 _RAW_CALL = pa.schema(
     {
         "screen_name": pa.string(),
@@ -54,13 +57,13 @@ def unfetched(members: DataFrame, log: DataFrame, landed: DataFrame) -> DataFram
 
 
 def assign_to_apps(users: DataFrame, n_apps: int, tasks_per_app: int) -> DataFrame:
-    """Deal users, in roster order, into waves that use up one rate window of each app, and there into lanes."""
-    batch = F.floor((F.col("place") - 1) / (limits.RATE_LIMIT // limits.PAGES_PER_USER))
+    """Deal users, in roster order, into the rate windows of all apps, and there into lanes."""
+    batch = F.floor((F.col("place") - 1) / USERS_PER_WINDOW)
     return with_place(users.select("screen_name", "number"), [], ["number", "screen_name"]).select(
         "screen_name",
         "place",
         (batch % n_apps + n_apps * (F.col("place") % tasks_per_app)).cast("int").alias("lane"),
-        F.floor(batch / n_apps).alias("wave"),
+        F.floor(batch / n_apps).alias("window"),
     )
 
 
@@ -69,17 +72,26 @@ def fetch_timelines(
 ) -> DataFrame:
     """Fetch the pages of one wave's users, each lane in a task of its own.
 
-    A lane ends at its first 429. A task that runs again makes no call, since its lost attempt may have
-    used up its share of the window. Either way the users not reached get no row.
+    The wave's ``window`` counts from 0, and a lane lets a pause pass on the clock for each further one. Its share
+    of a window ends at its first 429. A task that runs again makes no call, since its lost attempt may have
+    used up that share. Either way the users not reached get no row.
     """
 
+    def fetch_share(users: Iterable[dict]) -> Iterator[dict]:
+        for user in users:
+            for call in _fetch_user(service, apps[user["lane"] % len(apps)], user["screen_name"], clock):
+                yield call
+                if call["http_code"] == TOO_MANY_REQUESTS:
+                    return
+
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        users = [user for batch in batches for user in batch.to_pylist()]
-        for user in users if TaskContext.get().attemptNumber() == 0 else ():
-            calls = list(_fetch_user(service, apps[user["lane"] % len(apps)], user["screen_name"], clock))
-            yield pa.RecordBatch.from_pylist(calls, _RAW_CALL)
-            if calls[-1]["http_code"] == TOO_MANY_REQUESTS:
-                return
+        first_attempt, current = TaskContext.get().attemptNumber() == 0, 0
+        users = (user for batch in batches if first_attempt for user in batch.to_pylist())
+        for window, share in itertools.groupby(users, lambda user: user["window"]):
+            if window > current:
+                clock.sleep((window - current) * limits.BATCH_PAUSE_SECONDS)
+                current = window
+            yield pa.RecordBatch.from_pylist(list(fetch_share(share)), _RAW_CALL)
 
     refuse_speculation(wave.sparkSession)
     # Calls of equal time are ordered by id, so the page number makes up its low bits.

@@ -31,25 +31,29 @@ def timeline_fetch_remote(
 ) -> DataFrame:
     """Fetch two pages of statuses for each member who still lacks them, within every app's rate limit.
 
-    The work is done in waves of one rate window per app, shared among ``tasks_per_app`` tasks. The job waits
-    out a full window before each wave, holding no executor, so the limit is kept whatever the app did before.
-    Users whom a 429 or a lost task left unreached get a later window. Each wave is landed in ``calls``,
-    which other jobs can read as ``fetch_log`` or as ``timeline_pages``, so a stop loses one wave at most.
+    An app's rate window is shared among ``tasks_per_app`` tasks. The job waits out a full window before each
+    wave of work, holding no executor, so the limit is kept whatever the app did before. In real time a wave is
+    one window; on a ``clock`` that does not wait, it is as many as take about a minute. Users whom a 429 or a
+    lost task left unreached get a later window. Each wave is landed in ``calls``, which other jobs can read as
+    ``fetch_log`` or as ``timeline_pages``, so a stop loses one wave at most.
     A rerun fetches whoever is neither complete nor gone. Returns all landed calls.
     """
     if not apps or len(set(apps)) != len(apps):
         raise ValueError("Name at least one app, and each only once: an app has a single rate limit.")
     inputs, clock = Inputs(spark, data), clock or Clock()
     landed = BatchTable(Folder.for_output(spark, output) / "calls", remote.CALL_SCHEMA)
-    earlier, n_before = landed.read(), math.inf
-    pending, n_pending = materialize_counted(remote.unfetched(inputs.members(), inputs.table("fetch_log"), earlier))
+    waves, n_before = steps.Waves(clock), math.inf
+    unfetched = remote.unfetched(inputs.members(), inputs.table("fetch_log"), landed.read())
+    pending, n_pending = materialize_counted(unfetched)
     while n_pending:
         if n_pending >= n_before:
             raise RuntimeError("Every task failed before it could land a call; see the executors' logs.")
-        for wave in steps.waves(remote.assign_to_apps(pending, len(apps), tasks_per_app)):
-            clock.sleep(limits.BATCH_PAUSE_SECONDS)
-            landed.write(next_batch(landed.folder), remote.fetch_timelines(wave, service, apps, tasks_per_app, clock))
-        called, n_before = landed.read().join(earlier, "call_id", "left_anti"), n_pending
+        n_batches = math.ceil(n_pending / remote.USERS_PER_WINDOW)
+        busy, first = apps[:n_batches], next_batch(landed.folder)
+        assigned = remote.assign_to_apps(pending, len(busy), tasks_per_app)
+        for batch, wave in enumerate(waves.of(assigned, math.ceil(n_batches / len(busy))), first):
+            landed.write(batch, remote.fetch_timelines(wave, service, busy, tasks_per_app, clock))
+        called, n_before = landed.since(first), n_pending
         pending, n_pending = materialize_counted(pending.join(called, "screen_name", "left_anti"))
     outcome = outcome_of("http_code").alias("outcome")
     return landed.read().select("call_id", "screen_name", "app", "requested_at", "page_no", "http_code", outcome)

@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citytraits import limits
 from citytraits.execution import materialize
 from citytraits.operators import messages, responses, roster
 from citytraits.operators.geofence import Geofence
 from citytraits.plans.inputs import Inputs
-from citytraits.sources.folders import Folder, stored_by
+from citytraits.sources.folders import Folder
 from citytraits.sources.members import MemberTable
+from citytraits.sources.services import Clock
 from citytraits.sources.stored import batch_folder
 
 log = logging.getLogger(__name__)
 
+_WAVE_SECONDS = 60
+
 
 def hits_after_quarantine(raw: DataFrame, fence: Geofence, quarantine: Folder) -> DataFrame:
     """Parse the messages once, store the invalid ones, and return the hits of the others.
@@ -53,11 +58,27 @@ def store_members(inputs: Inputs, folder: Folder) -> MemberTable:
     return table
 
 
-def waves(work: DataFrame) -> Iterator[DataFrame]:
-    """Store the work once, by ``wave``, and hand it out one wave after another."""
-    with stored_by(work.hint("rebalance", "wave"), "wave") as stored:
-        for row in sorted(stored.select("wave").distinct().collect()):
-            yield stored.where(F.col("wave") == row.wave).drop("wave")
+class Waves:
+    """Hands out work by rate windows, as many at a time as really take about a minute, and at least one."""
+
+    def __init__(self, clock: Clock):
+        self._clock, self._length = clock, 1
+
+    def of(self, work: DataFrame, n_windows: int) -> Iterator[DataFrame]:
+        """Store the work once and hand out each wave after a pause, with its ``window`` counted from 0."""
+        with Folder.scratch(work.sparkSession) as scratch:
+            stored, first = scratch.write_table(work), 0
+            while length := min(self._length, n_windows - first):
+                started, window = time.monotonic(), F.col("window")
+                self._clock.sleep(limits.BATCH_PAUSE_SECONDS)
+                last_opening = self._clock.now() + (length - 1) * limits.BATCH_PAUSE_SECONDS
+                yield stored.where(window.between(first, first + length - 1)).withColumn("window", window - first)
+                # The pauses within the wave passed on the tasks' own copies of the clock.
+                if (behind := last_opening - self._clock.now()) > 0:
+                    self._clock.sleep(behind)
+                if length == self._length:
+                    self._length = max(int(length * _WAVE_SECONDS / (time.monotonic() - started)), 1)
+                first += length
 
 
 def responses_after_quarantine(screened: DataFrame, quarantine: Folder) -> DataFrame:

@@ -181,6 +181,25 @@ def test_a_refusal_ends_the_window_and_the_rest_get_the_next(spark, tmp_path):
     assert rows_of(times) == [("ann", 915), ("cy", 1830), ("limited", 915)]
 
 
+def test_windows_that_take_no_time_share_a_wave_and_keep_their_calls_and_times(spark, tmp_path):
+    names = [f"u{number}" for number in range(3000)]
+    data, output = write_tables(tmp_path, roster_lines=roster(names)), tmp_path / "out"
+    options = {"service": Timelines({}, {"u1000": 429}), "apps": ["a"], "tasks_per_app": 1}
+    calls = fetching.timeline_fetch_remote(spark, data, output, clock=JumpingClock(0), **options)
+    windows = {name: 21 if 1000 < number < 1050 else number // 150 + 1 for number, name in enumerate(names)}
+    expected = [(name, page, 915 * windows[name]) for name in names for page in (1, 2) if (name, page) != ("u1000", 2)]
+    assert rows_of(calls.selectExpr("screen_name", "page_no", "unix_seconds(requested_at)")) == sorted(expected)
+    assert len(list(output.glob("calls/batch=*"))) <= 10
+
+
+def test_windows_that_take_longer_than_a_wave_may_are_landed_one_by_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("citytraits.plans.steps._WAVE_SECONDS", 0.001)
+    data, output = write_tables(tmp_path, roster_lines=roster([f"u{n}" for n in range(450)])), tmp_path / "out"
+    fetching.timeline_fetch_remote(spark, data, output, service=Timelines({}, {}), apps=["a"], clock=JumpingClock(0))
+    landed = spark.read.parquet(str(output / "calls"))
+    assert rows_of(landed.groupBy("batch").count()) == [(0, 300), (1, 300), (2, 300)]
+
+
 def test_the_clients_send_their_token_and_parameters(monkeypatch):
     requests = []
 
