@@ -13,9 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citytraits.execution import lookup_side, materialize
+from citytraits.execution import lookup_side, materialize_measured, size_in_bytes, spread_in_portions
 from citytraits.functions.stats import correlation
-from citytraits.functions.text import WHOLE_TEXT, tokens
+from citytraits.functions.text import WHOLE_TEXT, tally, tokens
+
+_TEXT_BYTES_PER_TASK = 16 << 20
 
 
 def _terms(statuses: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -32,6 +34,18 @@ def _token_count() -> Column:
     return F.sum(F.when(_is_status(), F.col("length")))
 
 
+def _user_texts(newest: DataFrame, *columns: str) -> DataFrame:
+    """Per user with a token, their newest statuses as one ``text``."""
+    users = newest.groupBy("screen_name", *columns).agg(F.concat_ws(" ", F.collect_list("text")).alias("text"))
+    # The first test is quick, and settles nearly every user.
+    return users.where(F.col("text").rlike("[a-z]") | (F.size(tokens("text")) > 0))
+
+
+def _shares() -> Column:
+    """Each ``term`` of a row's text with its ``share`` of the tokens."""
+    return tally(tokens("text"), lambda term, uses, n: F.struct(term.alias("term"), (uses / n).alias("share")))
+
+
 def _vocabulary(lexicon: DataFrame) -> DataFrame:
     """The lexicon's terms and ``WHOLE_TEXT``."""
     return lookup_side(lexicon.select("term").union(lexicon.sparkSession.range(0, 1, 1, 1).select(F.lit(WHOLE_TEXT))))
@@ -68,15 +82,9 @@ def term_shares(newest: DataFrame, lexicon: DataFrame, *columns: str) -> DataFra
 
     Every user with a token also has a row under ``WHOLE_TEXT``.
     """
-    counts = (
-        _terms(newest, ["screen_name", *columns])
-        .join(_vocabulary(lexicon), "term", "left_semi")
-        .groupBy("screen_name", *columns, "term")
-        .agg(F.count("*").alias("uses"), _token_count().alias("n_tokens"))
-        .withColumn("n_tokens", F.max("n_tokens").over(Window.partitionBy("screen_name")))
-    )
-    share = F.try_divide("uses", "n_tokens").alias("share")
-    return counts.where(F.col("n_tokens") > 0).select("screen_name", *columns, "term", share)
+    whole = F.struct(F.lit(WHOLE_TEXT).alias("term"), F.lit(1.0).alias("share"))
+    shares = _user_texts(newest, *columns).select("screen_name", *columns, F.inline(F.array_append(_shares(), whole)))
+    return shares.join(_vocabulary(lexicon), "term", "left_semi").select(*shares.columns)
 
 
 def coverage(statuses: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -130,12 +138,17 @@ def marker_terms(newest: DataFrame, service_scores: DataFrame, lexicon: DataFram
     """Per facet and term, the correlation of the term's share with the score, over all scored users with a token.
 
     Users who never use a term have a share of 0. They enter through their facet's totals, not as rows.
+    A user is one row until their scores are joined, so nothing is kept or sorted per user and term.
     """
-    counts = _terms(newest, ["screen_name"]).groupBy("screen_name", "term").agg(F.count("*").alias("uses"))
-    n_tokens = F.sum(F.when(~_is_status(), F.col("uses"))).over(Window.partitionBy("screen_name"))
-    shares = materialize(counts.select("screen_name", "term", (F.col("uses") / n_tokens).alias("share")).dropna())
-    scored = shares.join(service_scores, "screen_name")
-    facets = scored.where(_is_status()).groupBy("facet").agg(
+    texts, size = materialize_measured(_user_texts(newest), size_in_bytes())
+    users = spread_in_portions(texts, size, _TEXT_BYTES_PER_TASK, "screen_name")
+    scores = (
+        spread_in_portions(service_scores, size, _TEXT_BYTES_PER_TASK, "screen_name")
+        .groupBy("screen_name")
+        .agg(F.collect_list(F.struct("facet", "score")).alias("scores"))
+    )
+    shares = users.join(scores, "screen_name").select("scores", F.inline(_shares()))
+    facets = service_scores.join(texts, "screen_name", "left_semi").groupBy("facet").agg(
         F.count("*").alias("n"),
         F.avg("score").alias("mean"),
         F.when(F.min("score") < F.max("score"), F.count("*") * F.var_pop("score")).alias("score_squares"),
@@ -146,7 +159,7 @@ def marker_terms(newest: DataFrame, service_scores: DataFrame, lexicon: DataFram
     products = F.sum(F.col("share") * (F.col("score") - F.col("mean")))
     pearson = F.when(varies, F.try_divide(products, F.sqrt(share_squares * F.col("score_squares"))))
     return (
-        scored.where(~_is_status())
+        shares.select("term", "share", F.inline("scores"))
         .join(lookup_side(facets), "facet")
         .groupBy("facet", "term", "n", "score_squares")
         .agg(n_using.alias("n_using"), pearson.alias("correlation"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -49,6 +50,22 @@ def runs(spark, pool, tmp_path_factory) -> Runs:
     return Runs(spark, pool, tmp_path_factory.mktemp("runs"))
 
 
+@pytest.fixture
+def checkpoint_sizes(spark, monkeypatch) -> list[int]:
+    """The number of rows in each checkpoint that the test's own thread makes."""
+    frame, thread, sizes = type(spark.range(0)), threading.current_thread(), []
+    checkpoint = frame.checkpoint
+
+    def counted(rows):
+        stored = checkpoint(rows)
+        if threading.current_thread() is thread:
+            sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(frame, "checkpoint", counted)
+    return sizes
+
+
 @pytest.fixture(params=["sample_tables", "awkward_tables"])
 def tables(request) -> Path:
     return request.getfixturevalue(request.param)

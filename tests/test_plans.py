@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
 from citytraits.execution import join_lookup, local_frame, lookup_side, materialize, salted_join
-from citytraits.operators import ordering, timelines
+from citytraits.operators import lexicon, ordering, timelines
 from citytraits.operators.geofence import Geofence
 from citytraits.plans import comparison, fetching, geography, rosters, scoring, statuses
 from citytraits.plans.inputs import Inputs
@@ -17,7 +19,7 @@ from citytraits.sources.folders import Folder
 from citytraits.sources.members import MemberTable
 from citytraits.sources.stored import covering_ranges, within_reach
 from citytraits.sources.tables import SCHEMAS
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.rows import status, write_tables
 from tests.runs import JOBS
 
@@ -69,6 +71,23 @@ def test_tokens_are_never_shuffled_one_by_one(spark, sample_tables, plan_of):
     assert "hashpartitioning(term" not in plan_of(scoring.lexicon_service_agreement(spark, sample_tables))
 
 
+def test_marker_terms_keep_a_row_per_user_and_none_per_user_and_term(spark, checkpoint_sizes):
+    rng, terms = random.Random(0), list(map("".join, itertools.product("abcde", repeat=2)))
+    words = {f"u{number}": rng.choices(terms, k=40 + number) for number in range(20)}
+    scores = {name: rng.random() for name in words}
+    texts = [(name, " ".join(half)) for name, used in words.items() for half in (used[:9], used[9:])]
+    newest = local_frame(spark, [*texts, ("u0", None), ("mute", "123")], "screen_name string, text string")
+    scored = local_frame(spark, [*scores.items(), ("mute", 0.5)], "screen_name string, score double")
+    known = local_frame(spark, [("ab", "f", 1.0)], SCHEMAS["trait_lexicon"])
+
+    def expected(term: str) -> tuple:
+        shares = [used.count(term) / len(used) for used in words.values()]
+        return "f", term, 20, sum(map(bool, shares)), statistics.correlation(shares, [*scores.values()]), term == "ab"
+
+    assert_rows(lexicon.marker_terms(newest, scored.withColumn("facet", F.lit("f")), known), [*map(expected, terms)])
+    assert max(checkpoint_sizes) == 20
+
+
 def test_only_the_needed_columns_are_read(spark, sample_tables, plan_of):
     assert "ReadSchema: struct<screen_name:string>\n" in plan_of(fetching.fetch_outcomes(spark, sample_tables))
 
