@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytraits import limits
-from citytraits.execution import lookup_side, materialize
+from citytraits.execution import lookup_side, materialize, spread_in_portions
 from citytraits.functions.traits import without_traits
 from citytraits.operators import lexicon, responses, timelines
 from citytraits.operators.ordering import latest_per_key
@@ -25,6 +25,8 @@ from citytraits.streaming.runner import CATCH_UP, Pace, Stage, run, upsert_into
 from citytraits.streaming.state import EVENT_SCHEMA, as_events, fold_by_user
 
 _SCORES = "array<struct<facet: string, score: double>>"
+# A task keeps a sum for every facet of each of its statuses, which takes far more memory than their texts.
+_STATUSES_PER_TASK = 50_000
 
 
 def user_traits_upsert(spark: SparkSession, data: Data, output: Output = None, *, pace: Pace = CATCH_UP) -> DataFrame:
@@ -97,7 +99,9 @@ def stream_lexicon_scores(
     table = KeyedTable(folder / "lexicon_scores", f"screen_name string, {scores}", ["screen_name", "facet"])
 
     def reduce(batch: int, statuses: DataFrame) -> None:
-        sums = lexicon.weight_sums(timelines.newest(statuses, "text", limit=newest), weights, ["screen_name", "id"])
+        latest = timelines.newest(statuses, "text", limit=newest)
+        portions = spread_in_portions(latest, statuses.count(), _STATUSES_PER_TASK, "screen_name")
+        sums = lexicon.weight_sums(portions, weights, ["screen_name", "id"])
         by_facet = F.map_from_entries(F.collect_list(F.struct("facet", "weight"))).alias("weights")
         counted = sums.groupBy("screen_name", "id", "n_tokens").agg(by_facet)
         users = counted.groupBy("screen_name").agg(F.collect_list(F.struct("id", "n_tokens", "weights")).alias("new"))

@@ -14,7 +14,7 @@ from citytraits.streaming.monitoring import stream_message_health, stream_rate_w
 from citytraits.streaming.runner import Pace
 from tests import awkward
 from tests.compare import assert_matches_sql, duck_rows, rows_of
-from tests.rows import arrivals, at, land, message, status, write_file
+from tests.rows import arrivals, at, land, message, status, write_file, write_tables
 from tests.runs import JOBS, selected_jobs
 
 STREAMS = sorted(name for name, job in JOBS.items() if job.__module__.startswith("citytraits.streaming"))
@@ -129,3 +129,15 @@ def test_with_an_interval_a_stream_takes_new_files_until_it_is_stopped(spark, po
         for query in session.streams.active:
             query.stop()
     assert rows_of(running.result(), "n_messages", "n_valid", "n_blank") == [(2, 1, 1)]
+
+
+def test_a_large_micro_batch_of_statuses_is_weighed_in_portions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("citytraits.streaming.scores._STATUSES_PER_TASK", 100, raising=False)
+    timelines = [status(number, f"u{number % 400}", "calm " * (number % 7) + "sea") for number in range(2000)]
+    data = write_tables(tmp_path, statuses=timelines, trait_lexicon=[("calm", "f", 0.5), ("sea", "g", -1.0)])
+    scores = JOBS["stream_lexicon_scores"](spark, data, tmp_path / "out")
+    assert_matches_sql(scores.toArrow(), "stream_lexicon_scores", data)
+    weighed = spark.read.parquet(str(tmp_path / "out/status_weights"))
+    per_user = weighed.selectExpr("_metadata.file_name", "json_array_length(get_json_object(event, '$.new')) AS n")
+    loads = [load for _, load in rows_of(per_user.groupBy("file_name").sum("n"))]
+    assert sum(loads) == 2000 and max(loads) <= 200
