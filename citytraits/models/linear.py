@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,25 @@ _ROWS_PER_BLOCK = 2048
 _MERGE_BYTES = 512 << 20
 _WEIGHTS_AT_ONCE = 1 << 21
 _FIT_SCHEMA = "key string, index int, weight double, n bigint"
+_BLOCK_TYPES = {"labels": "float64", "lengths": "int32", "indexes": "int32", "columns": "int32", "values": "float64"}
+_BLOCK_SCHEMA = ", ".join(["keys array<string>", *(f"{name} binary" for name in _BLOCK_TYPES)])
+
+
+class _Block(NamedTuple):
+    """Examples that have ``labels`` for the same ``keys``, as a sparse matrix with a column for each of ``indexes``."""
+
+    keys: list[str]
+    labels: np.ndarray
+    lengths: np.ndarray
+    indexes: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    def times(self, per_column: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(self.values * per_column.take(self.columns), np.cumsum(self.lengths) - self.lengths)
+
+    def transposed_times(self, per_row: np.ndarray) -> np.ndarray:
+        return np.bincount(self.columns, self.values * np.repeat(per_row, self.lengths))
 
 
 def with_constant(entries: str) -> Column:
@@ -68,27 +88,32 @@ def fit_ridge(
     any width will do. Keys are solved together, about ``weights_at_once`` weights at a time, until each
     one's gradient has shrunk by ``tolerance``.
     """
+    labels = F.array(F.struct("key", "label")).alias("labels")
+    return fit_ridge_to_labels(examples.select(labels, "entries"), penalty, tolerance, weights_at_once)
+
+
+def fit_ridge_to_labels(
+    examples: DataFrame, penalty: float, tolerance: float = 1e-8, weights_at_once: int = _WEIGHTS_AT_ONCE
+) -> DataFrame:
+    """``fit_ridge`` for examples that serve several keys: their ``labels`` are an array of ``(key, label)``.
+
+    Each example is packed once, whatever the number of its keys, into blocks that every step uses as they are.
+    """
     if penalty <= 0:
         raise ValueError(f"The penalty must be positive, not {penalty}.")
-    rows = materialize(examples.select("key", "label", with_constant("entries").alias("entries")))
-    value = F.col("value")
+    rows = examples.select(F.sort_array("labels").alias("labels"), with_constant("entries").alias("entries"))
+    arrays = rows.select("labels.key", "labels.label", "entries.index", "entries.value")
+    blocks = materialize(arrays.withColumn("kind", F.to_json("key")).mapInArrow(_pack, _BLOCK_SCHEMA))
     features, count = materialize_counted(
-        rows.select("key", "label", F.inline("entries"))
+        blocks.mapInArrow(_column_sums, "key string, index int, total double, squares double, moment double")
         .groupBy("key", "index")
-        .agg(
-            F.xxhash64("key", "index").alias("slot"),
-            F.sum(value).alias("total"),
-            F.sum(value * value).alias("squares"),
-            F.sum(value * F.col("label")).alias("moment"),
-        )
+        .agg(*[F.sum(name).alias(name) for name in ("total", "squares", "moment")])
     )
     n_parts = math.ceil(count / weights_at_once)
-    slots = F.transform("entries.index", lambda index: F.xxhash64("key", index)).alias("slots")
     fits = [local_frame(rows.sparkSession, [], _FIT_SCHEMA)]
     for part in range(n_parts):
-        in_part = F.pmod(F.xxhash64("key"), F.lit(n_parts)) == part
-        if sums := features.where(in_part).toArrow().sort_by("slot"):
-            fitted = _solve(rows.where(in_part).select(slots, "entries.value"), sums, penalty, tolerance)
+        if sums := features.where(F.pmod(F.xxhash64("key"), F.lit(n_parts)) == part).toArrow():
+            fitted = _solve(blocks, sums.sort_by([("key", "ascending"), ("index", "ascending")]), penalty, tolerance)
             fits.append(materialize(rows.sparkSession.createDataFrame(fitted, _FIT_SCHEMA)))
     return union_all(fits)
 
@@ -107,11 +132,46 @@ def to_matrix(gram: bytes) -> np.ndarray:
     return values.reshape(math.isqrt(len(values)), -1)
 
 
-def _solve(rows: DataFrame, sums: pa.Table, penalty: float, tolerance: float) -> pa.Table:
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for kind in batch["kind"].unique():
+            alike = batch.filter(pc.equal(batch["kind"], kind))
+            for start in range(0, len(alike), _ROWS_PER_BLOCK):
+                rows = alike.slice(start, _ROWS_PER_BLOCK)
+                used = rows["index"].flatten().dictionary_encode()
+                labels, values = rows["label"].flatten(), rows["value"].flatten()
+                arrays = labels, rows["index"].value_lengths(), used.dictionary, used.indices, values
+                typed = zip(_BLOCK_TYPES.items(), arrays, strict=True)
+                packed = {name: [np.asarray(array, dtype).tobytes()] for (name, dtype), array in typed}
+                yield pa.record_batch({"keys": pa.array([rows["key"][0].as_py()], pa.list_(pa.string())), **packed})
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
+    for batch in batches:
+        for row in range(len(batch)):
+            arrays = (np.frombuffer(batch[name][row].as_py(), dtype) for name, dtype in _BLOCK_TYPES.items())
+            yield _Block(batch["keys"][row].as_py(), *arrays)
+
+
+def _column_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in _unpack(batches):
+        total, squares = np.bincount(block.columns, block.values), np.bincount(block.columns, block.values**2)
+        for key, labels in zip(block.keys, block.labels.reshape(len(block.lengths), -1).T, strict=True):
+            sums = {"total": total, "squares": squares, "moment": block.transposed_times(labels)}
+            yield pa.record_batch({"key": pa.repeat(key, len(total)), "index": block.indexes, **sums})
+
+
+def _slots(keys: np.ndarray | int, indexes: np.ndarray) -> np.ndarray:
+    """One number for a key's number and an index, which sorts like the two."""
+    return (np.asarray(keys, np.int64) << 32) + indexes
+
+
+def _solve(blocks: DataFrame, sums: pa.Table, penalty: float, tolerance: float) -> pa.Table:
     """Preconditioned conjugate gradients on the centred normal equations, with a step size for each key."""
-    slots, totals, squares, moments = (sums[name].to_numpy() for name in ("slot", "total", "squares", "moment"))
-    keys = sums["key"].combine_chunks().dictionary_encode().indices.to_numpy()
-    constant = sums["index"].to_numpy() == CONSTANT
+    indexes, totals, squares, moments = (sums[name].to_numpy() for name in ("index", "total", "squares", "moment"))
+    encoded = sums["key"].combine_chunks().dictionary_encode()
+    keys, numbers = encoded.indices.to_numpy(), {key: n for n, key in enumerate(encoded.dictionary.to_pylist())}
+    slots, constant = _slots(keys, indexes), indexes == CONSTANT
 
     def per_key(values: np.ndarray) -> np.ndarray:
         return np.bincount(keys, values)[keys]
@@ -127,7 +187,8 @@ def _solve(rows: DataFrame, sums: pa.Table, penalty: float, tolerance: float) ->
         if not (unsettled := size > goal).any():
             weights[constant] = (mean_label - per_key(means * weights))[constant]
             return pa.table({"key": sums["key"], "index": sums["index"], "weight": weights, "n": n.astype(np.int64)})
-        bent = _gram_times(rows, slots, direction) - totals * per_key(means * direction) + penalty * direction
+        product = _gram_times(blocks, numbers, slots, direction)
+        bent = product - totals * per_key(means * direction) + penalty * direction
         step = np.divide(size, per_key(direction * bent), out=np.zeros_like(size), where=unsettled)
         weights, residual = weights + step * direction, residual - step * bent * ~constant
         size, before = per_key(residual**2 / diagonal), size
@@ -135,18 +196,20 @@ def _solve(rows: DataFrame, sums: pa.Table, penalty: float, tolerance: float) ->
     raise ArithmeticError("The ridge regression did not converge; try a larger penalty.")
 
 
-def _gram_times(rows: DataFrame, slots: np.ndarray, vector: np.ndarray) -> np.ndarray:
-    shared = rows.sparkSession.sparkContext.broadcast((slots, vector))
+def _gram_times(blocks: DataFrame, numbers: dict[str, int], slots: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    shared = blocks.sparkSession.sparkContext.broadcast((slots, vector))
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, factors = shared.value
         product = np.zeros(len(known))
-        for batch in batches:
-            places = np.searchsorted(known, batch["slots"].flatten().to_numpy())
-            values, owners = batch["value"].flatten().to_numpy(), batch["value"].value_parent_indices().to_numpy()
-            product += np.bincount(places, values * np.bincount(owners, values * factors[places])[owners], len(known))
+        for block in _unpack(batches):
+            for key in block.keys:
+                if key in numbers:
+                    places = np.searchsorted(known, _slots(numbers[key], block.indexes))
+                    product[places] += block.transposed_times(block.times(factors[places]))
         yield pa.record_batch({"place": np.flatnonzero(product), "value": product[product != 0]})
 
-    sums = rows.mapInArrow(multiply, "place long, value double").groupBy("place").sum("value").toArrow()
+    needed = blocks.where(F.arrays_overlap("keys", F.lit([*numbers])))
+    sums = needed.mapInArrow(multiply, "place long, value double").groupBy("place").sum("value").toArrow()
     shared.destroy()
     return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), len(slots))

@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citytraits.execution import lookup_side, materialize
-from citytraits.functions.text import WHOLE_TEXT, tokens, word_bucket
-from citytraits.models.linear import CONSTANT, fit_ridge, with_constant
+from citytraits.execution import join_lookup, lookup_side, materialize
+from citytraits.functions.text import WHOLE_TEXT, tally, tokens, word_bucket
+from citytraits.models.linear import CONSTANT, fit_ridge, fit_ridge_to_labels, with_constant
 from citytraits.operators.lexicon import term_shares
-from citytraits.operators.timelines import distinct_statuses
 
 # Added to a user's token count, so that a short timeline pulls its prediction less far from the mean.
 _DAMPING_TOKENS = 30
 # Predictions stop changing long before the weights do.
 _TEXT_TOLERANCE = 1e-2
+_STATUSES_PER_PIECE = 1000
 
 
 def refit_lexicon(newest: DataFrame, scores: DataFrame, lexicon: DataFrame, penalty: float) -> DataFrame:
@@ -44,23 +44,42 @@ def refit_lexicon(newest: DataFrame, scores: DataFrame, lexicon: DataFrame, pena
 def word_bags(statuses: DataFrame) -> DataFrame:
     """Per user with a token, ``entries`` for all their hashed tokens, with every status counted once.
 
-    A value is the square root of the token's share, which evens out common and rare words.
+    A value is the square root of the token's share, which evens out common and rare words. Tokens are counted
+    within a timeline's row. A long timeline is counted in pieces, which are then added up, so it is no hot key.
     """
-    counts = (
-        distinct_statuses(statuses, "text")
-        .select("screen_name", F.explode(tokens("text")).alias("term"))
-        .groupBy("screen_name", word_bucket("term").alias("index"))
-        .count()
+
+    def entry(index: Column, uses: Column, _: Column) -> Column:
+        return F.struct(index.alias("index"), uses.cast("bigint").alias("value"))
+
+    lengths = statuses.groupBy("screen_name").agg(F.ceil(F.count("*") / _STATUSES_PER_PIECE).alias("n_pieces"))
+    buckets = F.transform(tokens(F.concat_ws(" ", "timeline.text")), word_bucket).alias("buckets")
+    pieces = materialize(
+        join_lookup(statuses.select("screen_name", "id", "text"), lengths.where("n_pieces > 1"), "screen_name", "left")
+        .groupBy("screen_name", F.pmod(F.xxhash64("id"), "n_pieces").alias("piece"))
+        .agg(F.collect_set(F.struct("id", "text")).alias("timeline"))
+        .select("screen_name", "piece", buckets)
+        .select("screen_name", "piece", tally(F.col("buckets"), entry).alias("entries"), F.size("buckets").alias("all"))
+    )
+    added_up = (
+        pieces.where("piece IS NOT NULL")
+        .select("screen_name", F.inline("entries"))
+        .groupBy("screen_name", "index")
+        .agg(F.sum("value").alias("count"))
+        .groupBy("screen_name")
+        .agg(_entries(F.col("count")), F.sum("count").alias("all"))
     )
-    bags = counts.groupBy("screen_name").agg(_entries(F.col("count")), (F.sum("count") + _DAMPING_TOKENS).alias("all"))
+    whole = pieces.where(F.col("piece").isNull() & (F.col("all") > 0)).drop("piece")
+    bags = whole.unionByName(added_up).withColumn("all", F.col("all") + _DAMPING_TOKENS)
     scaled = F.transform("entries", lambda entry: entry.withField("value", F.sqrt(entry["value"] / F.col("all"))))
     return bags.select("screen_name", scaled.alias("entries"))
 
 
 def fit_text_model(bags: DataFrame, scores: DataFrame, penalty: float) -> DataFrame:
     """A ridge regression per facet on the ``word_bags`` of the scored users: rows of ``facet, index, weight``."""
-    examples = bags.join(scores, "screen_name").withColumnsRenamed({"facet": "key", "score": "label"})
-    return fit_ridge(examples, penalty, _TEXT_TOLERANCE).select(F.col("key").alias("facet"), "index", "weight")
+    label = F.struct(F.col("facet").alias("key"), F.col("score").alias("label"))
+    labels = scores.groupBy("screen_name").agg(F.collect_list(label).alias("labels"))
+    fitted = fit_ridge_to_labels(bags.join(labels, "screen_name"), penalty, _TEXT_TOLERANCE)
+    return fitted.select(F.col("key").alias("facet"), "index", "weight")
 
 
 def predict_scores(model: DataFrame, bags: DataFrame) -> DataFrame:

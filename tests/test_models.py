@@ -132,6 +132,42 @@ def test_ridge_regression_gives_the_exact_solution_for_each_key_at_any_width(spa
     assert_rows(linear.fit_ridge(examples, 2.0, weights_at_once=4), expected)
 
 
+def test_the_text_model_keeps_no_copy_of_a_user_per_facet(spark, checkpoint_sizes):
+    users = spark.range(300).selectExpr("string(id) AS screen_name", "id")
+    bags = users.selectExpr("screen_name", "array(named_struct('index', int(id % 2), 'value', 1D)) AS entries")
+    scores = users.selectExpr("screen_name", "explode(array('f', 'g', 'h')) AS facet", "double(id % 2) AS score")
+    weights = {-1: 0.5, 0: -0.25, 1: 0.25}
+    expected = [(facet, index, weight) for facet in "fgh" for index, weight in weights.items()]
+    assert_rows(text_traits.fit_text_model(bags, scores, penalty=150.0), expected)
+    assert max(checkpoint_sizes) <= 300
+
+
+def test_examples_with_labels_for_some_of_the_keys_give_each_key_its_exact_solution(spark):
+    rng = np.random.default_rng(2)
+    dense, labels, known = rng.random((60, 3)), rng.random((60, 2)), rng.random((60, 2)) < 0.7
+    rows = [
+        ([*enumerate(row)], [*itertools.compress(zip("ab", own, strict=True), present)])
+        for row, own, present in zip(dense, labels, known, strict=True)
+    ]
+    schema = "entries array<struct<index: int, value: double>>, labels array<struct<key: string, label: double>>"
+    expected = []
+    for key, column, present in zip("ab", labels.T, known.T, strict=True):
+        x, y = dense[present], column[present]
+        centred = x - x.mean(axis=0)
+        best = np.linalg.solve(centred.T @ centred + np.eye(3), centred.T @ y)
+        weights = enumerate((y.mean() - x.mean(axis=0) @ best, *best), -1)
+        expected += [(key, index, float(weight), len(y)) for index, weight in weights]
+    assert_rows(linear.fit_ridge_to_labels(local_frame(spark, rows, schema), 1.0, weights_at_once=3), expected)
+
+
+def test_a_long_timeline_is_counted_whole_and_each_status_once(spark):
+    rows = [(number, "feed", "rain rain" if number % 5 else "Sun") for number in range(2500)]
+    rows += [(-1, "ann", "sun, sun"), (-2, "ann", None), (-3, "mute", "123")]
+    bags = text_traits.word_bags(local_frame(spark, rows * 2, "id bigint, screen_name string, text string"))
+    expected = [("ann", (2 / 32) ** 0.5), ("feed", (500 / 4530) ** 0.5), ("feed", (4000 / 4530) ** 0.5)]
+    assert_rows(bags.selectExpr("screen_name", "explode(entries.value)"), expected)
+
+
 def test_a_signal_in_one_word_among_thousands_of_commoner_ones_is_learned(spark):
     common = " ".join(map("".join, itertools.product("abcdefghijklm", repeat=3)))
     rows = [(number, f"u{number}", common + " zebra" * 3000 * (number % 4 == 0)) for number in range(40)]
