@@ -94,6 +94,14 @@ def salted_join(
     return salted.join(copied, [*keys, salt], how).drop(salt)
 
 
+def is_hot(rows: DataFrame, key: str) -> Column:
+    """Whether a row's ``key`` has enough rows to unbalance a shuffle; never null. A sketch scans the keys for it."""
+    hashed = F.xxhash64(key)
+    commonest, total = _sketched_keys(rows, hashed)
+    most = total / shuffle_partitions(rows) / _SALTS_PER_SHARE
+    return hashed.isin([common for common, count in commonest if count > most])
+
+
 def _sketched_keys(rows: DataFrame, hashed: Column) -> tuple[list[Row], int]:
     commonest = F.call_function("approx_top_k", hashed, F.lit(_SALTED_KEYS), F.lit(16 * _SALTED_KEYS))
     return tuple(rows.agg(commonest, F.count("*")).first())

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citytraits.execution import join_lookup, materialize
+from citytraits.execution import is_hot, join_lookup, materialize
 from citytraits.functions import utc
 from citytraits.functions.once import all_computed_once
 from citytraits.functions.strict_json import Json, document, with_document
@@ -26,6 +26,8 @@ MESSAGE_FIELDS = {
 POINT = ("lon", "lat")
 # Fields that are read only on request: a post's text, and the post that a delete notice names.
 _FURTHER_FIELDS = {"text": (".text", Json.string), "deleted_id": (".delete.status.id", Json.integer)}
+# What an account keeps throughout a spell.
+_GUISE = ("screen_name", "protected")
 
 
 def screen_messages(raw: DataFrame, fields: Collection[str] = MESSAGE_FIELDS) -> DataFrame:
@@ -138,19 +140,62 @@ def hourly_health(screened: DataFrame) -> DataFrame:
 
 
 def account_spells(account_posts: DataFrame) -> DataFrame:
-    """Per ``user_id``, each run of consecutive posts under one screen name and privacy flag."""
-    guise = F.struct("screen_name", "protected")
-    in_order = with_previous(materialize(account_posts), ["user_id"], ["seq"], before=guise)
-    starts = (~guise.eqNullSafe(F.col("before"))).cast("int")
+    """Per ``user_id``, each run of consecutive posts under one screen name and privacy flag.
+
+    Posts are first folded into runs, which finishes every account that never changes. An account that is too
+    prolific for one task skips the folding: each of its posts is a run.
+    """
+    stored = materialize(account_posts.select("user_id", "seq", *_GUISE).dropna(subset="user_id"))
+    prolific = is_hot(stored, "user_id")
+    single = stored.where(prolific).withColumns({"n_posts": F.lit(1), "whole": F.lit(False)})
+    runs = materialize(_fold_runs(stored.where(~prolific)).unionByName(single))
+    only_spells = runs.where("whole").select(
+        "user_id",
+        F.lit(1).alias("spell_no"),
+        *_GUISE,
+        "n_posts",
+        F.col("seq").alias("from_seq"),
+        F.col("screen_name").alias("latest_name"),
+    )
+    return _link_spells(runs.where("not whole").drop("whole")).unionByName(only_spells, allowMissingColumns=True)
+
+
+def _fold_runs(account_posts: DataFrame) -> DataFrame:
+    """The first post of each run, with the run's ``n_posts``; ``whole`` tells that the account has no other run."""
+    guise, account = F.struct(*_GUISE), Window.partitionBy("user_id").orderBy("seq")
+    all_posts = account.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    firsts = account_posts.select(
+        "*",
+        F.lag(guise).over(account).alias("before"),
+        F.row_number().over(account).alias("place"),
+        F.count("*").over(all_posts).alias("total"),
+    ).where(~guise.eqNullSafe(F.col("before")))
+    next_place = F.coalesce(F.lead("place").over(account), F.col("total") + 1)
+    return firsts.withColumn("n_posts", next_place - F.col("place")).select(
+        *account_posts.columns, "n_posts", (F.col("n_posts") == F.col("total")).alias("whole")
+    )
+
+
+def _link_spells(runs: DataFrame) -> DataFrame:
+    """Merge an account's neighbouring runs of one name and flag into spells, and number and close those."""
+    guise = F.struct(*_GUISE)
+    in_order = with_previous(runs, ["user_id"], ["seq"], before=guise)
+    starts = ~guise.eqNullSafe(F.col("before"))
     spells = materialize(
-        with_running_sums(in_order, ["user_id"], ["seq"], spell_no=starts)
-        .groupBy("user_id", "spell_no", "screen_name", "protected")
-        .agg(F.count("*").alias("n_posts"), F.min("seq").alias("from_seq"))
+        with_running_sums(in_order, ["user_id"], ["seq"], spell_no=starts.cast("int"), so_far=F.col("n_posts"))
+        .where(starts)
+        .select("user_id", "spell_no", *_GUISE, "seq", (F.col("so_far") - F.col("n_posts")).alias("posts_before"))
+    )
+    ends = spells.where("spell_no > 1").selectExpr(
+        "user_id", "spell_no - 1 AS spell_no", "seq AS to_seq", "posts_before AS posts_by_end"
+    )
+    accounts = runs.groupBy("user_id").agg(
+        F.max_by("screen_name", "seq").alias("latest_name"), F.sum("n_posts").alias("total")
     )
-    ends = spells.select("user_id", (F.col("spell_no") - 1).alias("spell_no"), F.col("from_seq").alias("to_seq"))
-    latest = spells.groupBy("user_id").agg(F.max_by("screen_name", "spell_no").alias("latest_name"))
-    closed = join_lookup(spells, latest, "user_id").join(ends, ["user_id", "spell_no"], "left")
-    return closed.select(*spells.columns, "to_seq", "latest_name")
+    closed = join_lookup(spells, accounts, "user_id").join(ends, ["user_id", "spell_no"], "left")
+    n_posts = (F.coalesce("posts_by_end", "total") - F.col("posts_before")).alias("n_posts")
+    from_seq = F.col("seq").alias("from_seq")
+    return closed.select("user_id", "spell_no", *_GUISE, n_posts, from_seq, "to_seq", "latest_name")
 
 
 def posts_after_deletions(raw: DataFrame) -> DataFrame:
