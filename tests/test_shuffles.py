@@ -6,20 +6,23 @@ All accounts, texts and bodies are made up for these tests.
 from __future__ import annotations
 
 import itertools
+import json
 import random
 import threading
 from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from citytraits.execution import is_hot, local_frame
-from citytraits.operators import messages
+from citytraits.operators import messages, responses
 from citytraits.plans import intake
 from tests.compare import assert_rows, rows_of
 from tests.rows import arrivals, message, write_tables
 
 POSTS = "user_id long, seq long, screen_name string, protected boolean"
+ANSWERS = "response_id long, http_code int, body string"
 
 
 def shuffle_sizes(plan) -> Iterator[int]:
@@ -98,3 +101,34 @@ def test_repeated_and_unusable_messages_leave_a_steady_account_one_spell(spark,
     rows = arrivals([*payloads, post(5, 5, "redelivered"), post(99, 6), post(None, 100), None, ""], first=0)
     spells = intake.account_history(spark, write_tables(tmp_path, stream_messages=rows * 2))
     assert_rows(spells, [(user_id, 1, "ann", False, 2, 2 * user_id, None, "ann") for user_id in range(30)])
+
+
+def tree(name: str) -> str:
+    return json.dumps({"tree": {"id": name}})
+
+
+def root(response_id: int | None, name: str) -> tuple:
+    return response_id, "0", 0, name, None, None, True
+
+
+@pytest.mark.parametrize("n_copies", [1, 3000])
+def test_bodies_are_shuffled_once_however_often_an_answer_is_copied(spark, with_shuffles, n_copies):
+    answers = [(number, 200, tree(f"n{number}")) for number in range(300)]
+    frame = local_frame(spark, answers + answers[:1] * n_copies, ANSWERS)
+    nodes, shuffled = with_shuffles(responses.tree_nodes, frame)
+    assert_rows(nodes, [root(number, f"n{number}") for number in range(300)])
+    assert len(answers) <= sum(shuffled) < 1.1 * len(answers)
+
+
+def test_different_bodies_under_one_id_are_all_parsed_and_by_several_tasks(spark):
+    nodes = responses.tree_nodes(local_frame(spark, [(7, 200, tree(f"n{number}")) for number in range(300)], ANSWERS))
+    loads = [count for _, count in rows_of(nodes.groupBy(F.spark_partition_id()).count())]
+    assert sum(loads) == 300 and max(loads) < 150
+
+
+def test_trees_of_repeated_failed_and_null_answers(spark):
+    plain = [(number, 200, tree("a")) for number in range(100)]
+    repeated = [(1, 200, tree("b")), (2, 200, tree("a") + " "), (None, 200, tree("c"))]
+    unusable = [(3, 500, tree("d")), (4, None, tree("e")), (5, 200, None), (6, 200, ""), (None, 200, None)]
+    nodes = responses.tree_nodes(local_frame(spark, (plain + repeated + unusable) * 2, ANSWERS))
+    assert_rows(nodes, [*(root(number, "a") for number in range(100)), root(1, "b"), root(2, "a"), root(None, "c")])
