city_distinctive_terms: shuffle an author's words together

Symptom: city_distinctive_terms shuffled 111 MB for 69 MB of statuses and roster lines.
Evidence: 87 MB of it was one exchange of 4.9 million rows, one per member and term, each repeating the name and city.
Fix: a status's tokens travel as one text and are made distinct per author after the shuffle; authors with over 10,000 statuses are still spread by term, which bounds the gathered row.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 610 -> 444 s, shuffle 2.01 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.87 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 713 -> 212 MB; at 6 GB of input CPU 2054 -> 1661 s, shuffle 12.10 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 2.61 -> 5.23 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 713 -> 247 MB; with hot keys, at 1 GB of input CPU 567 -> 608 s, shuffle 2.01 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.87 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 713 -> 212 MB.

@@ -5,7 +5,7 @@ These use whole timelines, so a prolific author's statuses are first reduced by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citytraits.execution import fresh_key, join_lookup, materialize
@@ -18,6 +18,10 @@ from citytraits.operators.timelines import distinct_statuses
 
 UNDETERMINED = "und"
 
+# The tokens of at most so many statuses are gathered in one row.
+_STATUSES_PER_ROW = 10_000
+_AUTHOR_BUCKETS = 1 << 16
+
 
 def with_main_language(users: DataFrame, statuses: DataFrame) -> DataFrame:
     """Add ``main_lang``: the language that a user writes most, the lowest code on ties, else ``und``."""
@@ -61,12 +65,9 @@ def posting_habits(statuses: DataFrame, members: DataFrame) -> DataFrame:
 
 def distinctive_terms(statuses: DataFrame, members: DataFrame, count: int) -> DataFrame:
     """Each city's terms with the highest z-score of the log odds that a user of it lives there."""
-    used = (
-        join_lookup(statuses.select("screen_name", "text"), members.select("screen_name", "city"), "screen_name")
-        .select("screen_name", "city", computed_once(F.array_distinct(tokens("text"))).alias("tokens"))
-        .where(F.size("tokens") > 0)
-        .select("screen_name", "city", F.explode(F.array_prepend("tokens", WHOLE_TEXT)).alias("term"))
-        .distinct()
+    prolific, cities = _may_be_prolific(statuses), members.select("screen_name", "city")
+    used = _terms_gathered(statuses.where(~prolific), cities).unionByName(
+        _terms_one_by_one(statuses.where(prolific), cities.where(prolific))
     )
     usage = materialize(
         used.groupBy("city", "term")
@@ -83,3 +84,41 @@ def distinctive_terms(statuses: DataFrame, members: DataFrame, count: int) -> Da
     return first_per_key(scored, [fresh_key("city")], [F.desc("z_score"), "term"], count).select(
         "city", "term", "place", "n_city_users", "n_other_users", "z_score"
     )
+
+
+def _may_be_prolific(statuses: DataFrame) -> Column:
+    """True for every ``screen_name`` with too many statuses for one row, and for the others in its hash bucket.
+
+    Buckets are collected in place of names, so that the list is bounded however many such authors there are.
+    """
+    bucket = F.pmod(F.hash("screen_name"), F.lit(_AUTHOR_BUCKETS))
+    prolific = statuses.groupBy("screen_name").count().where(F.col("count") > _STATUSES_PER_ROW)
+    return bucket.isin([number for (number,) in prolific.select(bucket).distinct().collect()])
+
+
+def _terms_gathered(statuses: DataFrame, cities: DataFrame) -> DataFrame:
+    """A row of ``city`` and ``term`` for each member and term that they used, ``WHOLE_TEXT`` included.
+
+    A status is shuffled as one text of its tokens, and an author's texts are split when they have met in one row.
+    If ``cities`` is too large to broadcast, the join's shuffle is the one that brings them together.
+    """
+    words = F.array_join(F.array_distinct(tokens("text")), " ")
+    terms = F.array_distinct(F.split(F.listagg(F.nullif("words", F.lit("")), " "), " "))
+    return (
+        join_lookup(statuses.select("screen_name", words.alias("words")), cities, "screen_name")
+        .groupBy("screen_name", "city")
+        .agg(terms.alias("terms"))
+        .select("city", F.explode(F.array_prepend("terms", WHOLE_TEXT)).alias("term"))
+    )
+
+
+def _terms_one_by_one(statuses: DataFrame, cities: DataFrame) -> DataFrame:
+    """``_terms_gathered`` for authors too prolific for one row. Each task shuffles each of their terms once."""
+    return (
+        join_lookup(statuses.select("screen_name", "text"), cities, "screen_name")
+        .select("screen_name", "city", computed_once(F.array_distinct(tokens("text"))).alias("tokens"))
+        .where(F.size("tokens") > 0)
+        .select("screen_name", "city", F.explode(F.array_prepend("tokens", WHOLE_TEXT)).alias("term"))
+        .distinct()
+        .drop("screen_name")
+    )

@@ -15,14 +15,16 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citytraits.execution import is_hot, local_frame
+from citytraits.execution import BROADCAST_BYTES, is_hot, local_frame
 from citytraits.operators import messages, responses
-from citytraits.plans import intake
-from tests.compare import assert_rows, rows_of
-from tests.rows import arrivals, message, write_tables
+from citytraits.plans import behaviour, intake
+from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.rows import arrivals, message, status, write_tables
 
 POSTS = "user_id long, seq long, screen_name string, protected boolean"
 ANSWERS = "response_id long, http_code int, body string"
+TERMS = ["".join(letters) for letters in itertools.product("abcdef", repeat=3)]
+ROSTER = [("f", f"{number},{'Rio' if number % 2 else 'Zug'},u{number}") for number in range(200)]
 
 
 def shuffle_sizes(plan) -> Iterator[int]:
@@ -132,3 +134,41 @@ def test_trees_of_repeated_failed_and_null_answers(spark):
     unusable = [(3, 500, tree("d")), (4, None, tree("e")), (5, 200, None), (6, 200, ""), (None, 200, None)]
     nodes = responses.tree_nodes(local_frame(spark, (plain + repeated + unusable) * 2, ANSWERS))
     assert_rows(nodes, [*(root(number, "a") for number in range(100)), root(1, "b"), root(2, "a"), root(None, "c")])
+
+
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES, 0])
+def test_no_row_is_shuffled_per_member_and_term(spark, tmp_path, monkeypatch, with_shuffles, broadcast_bytes):
+    monkeypatch.setattr("citytraits.execution.BROADCAST_BYTES", broadcast_bytes)
+    rng = random.Random(0)
+    timelines = [status(number, f"u{number % 200}", " ".join(rng.sample(TERMS, 50))) for number in range(400)]
+    data = write_tables(tmp_path, roster_lines=ROSTER, statuses=timelines)
+    terms, shuffled = with_shuffles(behaviour.city_distinctive_terms, spark, data)
+    assert len(terms) == 2 * 20
+    assert len(ROSTER) < sum(shuffled) < 20 * len(ROSTER)
+
+
+def test_the_terms_of_a_prolific_author_are_not_gathered_in_one_row(spark, tmp_path, with_shuffles):
+    feeds = [status(number, f"u{number % 2 * 2}", TERMS[number // 2 % len(TERMS)]) for number in range(21_000)]
+    data = write_tables(tmp_path, roster_lines=ROSTER, statuses=feeds)
+    terms, shuffled = with_shuffles(behaviour.city_distinctive_terms, spark, data)
+    assert [row[:5] for row in terms] == [("zug", term, place, 2, 0) for place, term in enumerate(TERMS[:20], start=1)]
+    assert 2 * len(TERMS) <= max(shuffled) < len(feeds) / 10
+
+
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES, 0])
+def test_terms_of_prolific_silent_repeated_and_nameless_authors(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("citytraits.execution.BROADCAST_BYTES", broadcast_bytes)
+    texts = {
+        "u0": ["Sun, sun and rain", None, "", "  fog  "] * 3000,
+        "u1": [None, "123"] * 6000,
+        "u2": [None, "", " ", "42 \u6771\u4eac"],
+        "u3": ["", "sun", None, "caf\u00e9s\tRAIN\n", "7"],
+        "u4": ["rain", "bow"],
+        "u5": ["rainbow " * 2000],
+        "U5": ["unlisted"],
+        None: ["nameless"],
+    }
+    posts = [(name, text) for name, own in texts.items() for text in own]
+    timelines = [status(number, *post) for number, post in enumerate(posts)]
+    data = write_tables(tmp_path, roster_lines=[*ROSTER, ("f", None)] * 2, statuses=timelines * 2)
+    assert_matches_sql(behaviour.city_distinctive_terms(spark, data), "city_distinctive_terms", data)
