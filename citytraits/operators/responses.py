profile_tree_nodes: drop copies before the one shuffle of bodies

Symptom: dropping copies in a sort after the shuffle could raise a task's peak memory on large inputs.
Evidence: the sort held every row of its partition, copies included, and guarding it took an extra scan of the ids.
Fix: bodies are made distinct and spread on the same keys, so Spark uses one exchange for both and drops copies on the map side; small inputs may be parsed by fewer tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 664 -> 511 s, shuffle 0.57 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 7 -> 21 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 2230 -> 1875 s, shuffle 3.42 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.13 GB, longest task 28 -> 48 s, peak JVM execution memory of a task 377 -> 377 MB; with hot keys, at 1 GB of input CPU 689 -> 473 s, shuffle 0.57 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 9 -> 20 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citytraits.execution import is_hot, materialize_measured, spread_by, union_all
+from citytraits.execution import materialize_measured, spread_by, union_all
 from citytraits.functions.http import succeeded
 from citytraits.functions.once import computed_once
 from citytraits.functions.strict_json import Json, with_document
 from citytraits.functions.traits import N_TRAITS, NODE_FIELDS, PROFILE, TRAITS, scores_by_trait, with_key_facets
-from citytraits.operators.ordering import first_per_key, latest_per_key
+from citytraits.operators.ordering import latest_per_key
 
 RESPONSE_ORDER = ("scored_at", "response_id")
 
@@ -69,7 +69,9 @@ def tree_nodes(responses: DataFrame) -> DataFrame:
     A pass unfolds several levels without a shuffle, which is enough for ordinary trees. Only the
     branches that go deeper enter another pass.
     """
-    bodies = _distinct_bodies(responses.where(succeeded()))
+    # On the same keys, Spark makes one shuffle of both steps, and adaptive execution sizes its partitions.
+    keys = ("response_id", "body")
+    bodies = spread_by(responses.where(succeeded()).select(*keys).distinct(), *keys)
     branches = with_document(bodies, "profile", F.col("body")).select(
         "response_id",
         F.lit("0").alias("node_path"),
@@ -93,19 +95,6 @@ def tree_nodes(responses: DataFrame) -> DataFrame:
         )
 
 
-def _distinct_bodies(responses: DataFrame) -> DataFrame:
-    """Each ``response_id`` and ``body`` once. The shuffle that brings copies together also spreads the parsing.
-
-    Only a much-copied answer is reduced beforehand, so that its copies do not all meet in one task. The others
-    are dropped in one sort; a ``distinct`` after the shuffle would hold the bodies in two hash tables.
-    """
-    keys = ["response_id", "body"]
-    bodies = responses.select(*keys)
-    much_copied = is_hot(bodies, "response_id")
-    thinned = bodies.where(~much_copied).unionByName(bodies.where(much_copied).distinct())
-    return first_per_key(spread_by(thinned, *keys), keys, ["response_id"], 1).select(*keys)
-
-
 def _branch_schema(levels: int) -> str:
     """A node and its descendants, so many levels in all. Whatever lies below stays a variant."""
     if levels == 0:
